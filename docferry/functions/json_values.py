@@ -21,6 +21,11 @@ def members(document: Column) -> Column:
     return F.try_variant_get(document, "$", "map<string,variant>")
 
 
+def elements(value: Column) -> Column:
+    """An array's elements as variants; null for any other value."""
+    return F.try_variant_get(value, "$", "array<variant>")
+
+
 def member(value: Column, name: str) -> Column:
     """An object's member by its exact name; null if it is absent or the value is no object."""
     if name.isidentifier():

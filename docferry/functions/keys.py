@@ -23,7 +23,11 @@ def key_bucket(schema: T.StructType, key: Sequence[str], buckets: int = DEFAULT_
     Unlike a Spark partition id it is the same in every run, which makes resuming safe. With 16
     buckets it is the digest's first hex digit, so that any database can compute it too.
     """
-    leading_bits = F.conv(F.substring(key_digest(schema, key), 1, 6), 16, 10).cast("bigint")
+    return digest_bucket(key_digest(schema, key), buckets)
+
+
+def digest_bucket(digest: Column, buckets: int) -> Column:
+    leading_bits = F.conv(F.substring(digest, 1, 6), 16, 10).cast("bigint")
     return F.shiftright(leading_bits * buckets, 24).cast("int")
 
 

@@ -55,8 +55,7 @@ def _float_text(value: Column, data_type: T.DataType) -> Column:
     candidates = [F.format_string(f"%.{count - 1}E", wide) for count in digits]
     exact = [F.when(text.cast(data_type.simpleString()) == value, text) for text in candidates]
     shortest = F.regexp_replace(F.coalesce(*exact), r"(\.\d+?)0*E\+?(-?)0*(\d+)", "$1E$2$3")
-    needless = printed.rlike(rf"\.\d{{{digits[0]},}}E") & (F.length(shortest) < F.length(printed))
-    return F.when(needless, shortest).otherwise(printed)
+    return F.when(printed.rlike(rf"\.\d{{{digits[0]},}}E"), shortest).otherwise(printed)
 
 
 def json_text(value: Column, data_type: T.DataType, keep_nulls: bool = False) -> Column:

@@ -1,8 +1,12 @@
 """Constant audit columns, declared as text."""
 
 import re
+from collections.abc import Mapping
 from datetime import datetime
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 _RUN_TIME_WORDS = ("CURRENTTIMESTAMP", "CURRENT_TIMESTAMP")
 _BIGINT_RANGE = range(-(2**63), 2**63)
 
@@ -42,5 +46,13 @@ def typed_constant(text: str, run_time: datetime) -> Constant:
     return content
 
 
+def literals(constants: Mapping[str, Constant]) -> dict[str, Column]:
+    """The constants as columns; an integer is a ``bigint``, however small it is."""
+    return {
+        name: F.lit(value).cast("bigint") if type(value) is int else F.lit(value)
+        for name, value in constants.items()
+    }
+
+
 def _split(text: str, separator: str) -> list[str]:
     return [part.strip() for part in re.split(separator, text) if part.strip()]

@@ -11,11 +11,12 @@ from pyspark.sql import types as T
 
 from docferry.functions.columns import column
 from docferry.functions.json_values import convert_value, is_present, member, member_text
-from docferry.operators.documents import DOCUMENT, ID_FIELD, id_text, id_value, with_document
+from docferry.operators.documents import DOCUMENT, ID_FIELD, id_text, with_document
 from docferry.operators.mapping import (
     Mapping,
     Projection,
     checks_for,
+    computed,
     require_distinct,
     require_fields,
 )
@@ -33,8 +34,11 @@ class ExportDocumentMapping(Mapping):
         require_fields([self.text_column], source.columns)
         require_distinct([self.id_column, self.doc_column])
         text = column(self.text_column)
-        columns = {self.id_column: id_text(self.text_column), self.doc_column: text}
-        return Projection(with_document(source, self.text_column), columns, text, _line_checks())
+        rows, columns = computed(
+            with_document(source, self.text_column),
+            {self.id_column: id_text(self.text_column), self.doc_column: text},
+        )
+        return Projection(rows, columns, text, _line_checks(columns[self.id_column]))
 
 
 @dataclass(frozen=True)
@@ -54,22 +58,28 @@ class ExportFlatMapping(Mapping):
         require_fields([self.text_column], source.columns)
         renames = {ID_FIELD: ID_FIELD, **self.renames}
         require_distinct(renames.values())
-        text = column(self.text_column)
-        values, columns, failures = {}, {}, {}
-        for index, (source_field, name) in enumerate(renames.items()):
-            values[f"_member_{index}"] = member(F.col(DOCUMENT), source_field)
-            value = F.col(f"_member_{index}")
-            data_type = T.DataType.fromDDL(self.types.get(name, "string"))
-            if source_field == ID_FIELD or data_type == T.StringType():
-                columns[name] = member_text(value, text, source_field)
-            else:
-                columns[name] = convert_value(value, data_type)
-            if name in self.skip_reasons:
-                failures[name] = is_present(value) & F.isnull(columns[name])
-        rows = with_document(source, self.text_column).withColumns(values)
-        checks = _line_checks() | checks_for(self.skip_reasons, failures)
-        return Projection(rows, columns, text, checks)
-
-
-def _line_checks() -> dict[str, Column]:
-    return {"malformed": F.isnull(DOCUMENT), "null_key": ~is_present(id_value())}
+        require_fields(self.skip_reasons, renames.values())
+        found = {name: f"_member_{index}" for index, name in enumerate(renames.values())}
+        parsed = with_document(source, self.text_column).withColumns(
+            {found[name]: member(F.col(DOCUMENT), origin) for origin, name in renames.items()}
+        )
+        values = {
+            name: self._value(name, origin, F.col(found[name])) for origin, name in renames.items()
+        }
+        rows, columns = computed(parsed, values)
+        failures = {
+            name: is_present(F.col(found[name])) & F.isnull(columns[name])
+            for name in self.skip_reasons
+        }
+        checks = _line_checks(columns[renames[ID_FIELD]]) | checks_for(self.skip_reasons, failures)
+        return Projection(rows, columns, column(self.text_column), checks)
+
+    def _value(self, name: str, origin: str, value: Column) -> Column:
+        data_type = T.DataType.fromDDL(self.types[name]) if name in self.types else T.StringType()
+        if origin == ID_FIELD or data_type == T.StringType():
+            return member_text(value, column(self.text_column), origin)
+        return convert_value(value, data_type)
+
+
+def _line_checks(key: Column) -> dict[str, Column]:
+    return {"malformed": F.isnull(DOCUMENT), "null_key": F.isnull(key)}

@@ -65,7 +65,8 @@ class DocumentMapping(Mapping):
         row = F.struct(*map(quoted, source.columns))
         document = json_text(row, source.schema, self.keep_nulls)
         key = render(column(ID_FIELD), source.schema[ID_FIELD].dataType)
-        return Projection(source, {self.id_column: key, self.doc_column: document}, F.to_json(row))
+        rows, columns = computed(source, {self.id_column: key, self.doc_column: document})
+        return Projection(rows, columns, columns[self.doc_column])
 
 
 @dataclass(frozen=True)
@@ -97,17 +98,22 @@ class FlatMapping(Mapping):
         lineage = self.lineage(source.schema)
         for name in self.types.keys() - lineage.keys():
             log.warning("Ignoring the type declared for '%s', which is no target column", name)
-        columns, failures = {}, {}
-        for name, origin in lineage.items():
-            value, data_type = column(origin.name), self._target_type(name, origin.dataType)
-            converted = convert(value, origin.dataType, data_type)
-            if data_type == T.StringType() and {name, "*"} & set(self.strip_nul):
-                converted = strip_nul(converted)
-            if name in self.skip_reasons:
-                failures[name] = F.isnotnull(value) & F.isnull(converted)
-            columns[name] = converted
+        rows, columns = computed(
+            source, {name: self._value(name, origin) for name, origin in lineage.items()}
+        )
+        require_fields(self.skip_reasons, columns)
+        failures = {
+            name: F.isnotnull(column(lineage[name].name)) & F.isnull(columns[name])
+            for name in self.skip_reasons
+        }
         original = F.to_json(F.struct(*map(quoted, source.columns)))
-        return Projection(source, columns, original, checks_for(self.skip_reasons, failures))
+        return Projection(rows, columns, original, checks_for(self.skip_reasons, failures))
+
+    def _value(self, name: str, origin: T.StructField) -> Column:
+        data_type = self._target_type(name, origin.dataType)
+        value = convert(column(origin.name), origin.dataType, data_type)
+        cleaned = data_type == T.StringType() and {name, "*"} & set(self.strip_nul)
+        return strip_nul(value) if cleaned else value
 
     def _target_type(self, name: str, source_type: T.DataType) -> T.DataType:
         if name in self.types:
@@ -119,9 +125,15 @@ class FlatMapping(Mapping):
         return source_type
 
 
+def computed(rows: DataFrame, columns: dict[str, Column]) -> tuple[DataFrame, dict[str, Column]]:
+    """Add the columns under private names, so that checks refer to them instead of redoing them."""
+    private = {name: f"_mapped_{index}" for index, name in enumerate(columns)}
+    extended = rows.withColumns({private[name]: value for name, value in columns.items()})
+    return extended, {name: F.col(alias) for name, alias in private.items()}
+
+
 def checks_for(skip_reasons: dict[str, str], failures: dict[str, Column]) -> dict[str, Column]:
     """Turn failed conversions by column into checks by reason; columns may share a reason."""
-    require_fields(skip_reasons, failures)
     checks = {}
     for name, reason in skip_reasons.items():
         checks[reason] = checks[reason] | failures[name] if reason in checks else failures[name]

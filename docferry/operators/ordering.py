@@ -25,23 +25,24 @@ def with_previous(
 ) -> DataFrame:
     """Add ``name``: the non-null ``value`` of the nearest earlier row of the same group.
 
-    ``position`` is an integer that is unique within a group, and the group columns are not null.
-    A task sorts blocks of at most ``2 ** block_bits`` rows. Negate the position to look ahead.
+    ``position`` is an integer that is unique within a group; negate it to look ahead. A task sorts
+    blocks of at most ``2 ** block_bits`` rows, each led by a row that carries the earlier value in.
     """
     rows = rows.withColumns(
         {"_position": position, "_block": F.shiftright(position, block_bits), "_value": value}
     )
     last_in_block = "max_by(_value, _position) FILTER (WHERE _value IS NOT NULL)"
-    carried = (
+    carriers = (
         rows.groupBy(*group, "_block")
         .agg(*named(_value=last_in_block))
-        .select(*group, "_block", _last_earlier_value(group, "_block").alias("_carried"))
+        .withColumn("_value", _last_earlier_value(group, "_block"))
+        .where("_value IS NOT NULL")
     )
-    nearest = F.coalesce(_last_earlier_value([*group, "_block"], "_position"), "_carried")
     return (
-        rows.join(carried, [*group, "_block"], "left")
-        .withColumn(name, nearest)
-        .drop("_position", "_block", "_value", "_carried")
+        rows.unionByName(carriers, allowMissingColumns=True)
+        .withColumn(name, _last_earlier_value([*group, "_block"], "_position"))
+        .where("_position IS NOT NULL")
+        .drop("_position", "_block", "_value")
     )
 
 

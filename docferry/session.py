@@ -1,14 +1,17 @@
-"""The Spark session that the command line starts."""
+"""Starting a Spark session, and working within one that the caller owns."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+CONCURRENT_JOBS = 8
+
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # A load writes accepted and skipped rows side by side; two open files spare it a sort.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Recording the Python call site of every expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -22,3 +25,24 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """
     options = {**DEFAULTS, **(overrides or {})}
     return SparkSession.builder.appName("docferry").config(map=options).getOrCreate()
+
+
+@contextmanager
+def default_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those SQL options that the session does not set itself."""
+    unset = [name for name in options if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, options[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions side by side, so that small ones share the cluster."""
+    inheriting = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        futures = [pool.submit(inheriting(action)) for action in actions]
+    return [future.result() for future in futures]

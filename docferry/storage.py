@@ -3,7 +3,7 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -28,22 +28,15 @@ class Folder:
     def _locate(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
-    def make(self) -> None:
-        self._files.mkdirs(self._locate(""))
+    def make(self, name: str = "") -> None:
+        self._files.mkdirs(self._locate(name))
 
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._locate(name))
 
     def names(self, name: str = "") -> list[str]:
-        """The entries of a subfolder; none if it is absent."""
-        if not self.exists(name):
-            return []
-        entries = self._files.listStatus(self._locate(name))
-        return sorted(entry.getPath().getName() for entry in entries)
-
-    def size(self, name: str = "") -> int:
-        """The bytes in a file, or in all files below a subfolder."""
-        return self._files.getContentSummary(self._locate(name)).getLength()
+        """The entries of a subfolder."""
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._locate(name))]
 
     def read(self, name: str) -> bytes:
         stream = self._files.open(self._locate(name))
@@ -79,6 +72,11 @@ def unique_name() -> str:
     return uuid.uuid4().hex
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new path below ``spark.checkpoint.dir``, which all executors can read and write.
 
@@ -87,18 +85,21 @@ def work_folder(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
-        if not context.master.startswith("local"):
+        if not is_single_process(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="docferry-"))
         root = context.getCheckpointDir()
     return f"{root.rstrip('/')}/{label}-{unique_name()}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into a work folder, so that later steps survive lost executors."""
+def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute ``rows`` once into a work folder, so that later steps survive lost executors.
+
+    Stored rows also have a known size, by which Spark decides whether a join may broadcast them.
+    """
     spark = rows.sparkSession
     path = work_folder(spark, label)
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -106,7 +107,12 @@ def materialize_counting(rows: DataFrame, label: str, condition: str) -> tuple[D
     """Like :func:`materialize`, also counting the rows that meet a SQL condition on the way."""
     observation = Observation()
     stored = materialize(rows.observe(observation, *named(found=f"count_if({condition})")), label)
-    return stored, observation.get["found"]
+    return stored, observed(observation).get("found", 0)
+
+
+def observed(observation: Observation) -> dict[str, int]:
+    """The metrics of a finished action; none if Spark skipped the observed step as empty."""
+    return observation.get if observation._jo.getRow().size() else {}
 
 
 def arrow_table(rows: Iterable[Mapping[str, object]], schema: StructType) -> pa.Table:
