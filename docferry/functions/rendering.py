@@ -50,11 +50,21 @@ def _float_text(value: Column, data_type: T.DataType) -> Column:
     Before Java 19 the JVM prints needless digits for some values in exponent form, such as
     1.9999999999999998E23 for 2.0E23, so shorter forms are tried for the long ones.
     """
-    digits = _FLOAT_DIGITS[type(data_type)]
+    digits, sql_type = _FLOAT_DIGITS[type(data_type)], data_type.simpleString()
+
+    def first_exact(candidates: list[Column]) -> Column:
+        return F.coalesce(*[F.when(text.cast(sql_type) == value, text) for text in candidates])
+
     printed, wide = value.cast("string"), value.cast("double")
-    candidates = [F.format_string(f"%.{count - 1}E", wide) for count in digits]
-    exact = [F.when(text.cast(data_type.simpleString()) == value, text) for text in candidates]
-    shortest = F.regexp_replace(F.coalesce(*exact), r"(\.\d+?)0*E\+?(-?)0*(\d+)", "$1E$2$3")
+    rounded = first_exact([F.format_string(f"%.{count - 1}E", wide) for count in digits])
+    shortest = F.regexp_replace(rounded, r"(\.\d+?)0*E\+?(-?)0*(\d+)", "$1E$2$3")
+    if sql_type == "double":
+        # Formatting rounds the printed digits a second time; a whole number has exact ones.
+        whole = value.try_cast("bigint").cast("decimal(19,0)")
+        plain = first_exact([F.round(whole, -zeros).cast("string") for zeros in (4, 3, 2, 1)])
+        exponent = F.concat(F.lit("$1.$2E"), F.substring_index(printed, "E", -1))
+        exact = F.regexp_replace(plain, r"(\d)(\d+?)0*\z", exponent)
+        shortest = F.coalesce(F.when(F.abs(value) >= 1e17, exact), shortest)
     return F.when(printed.rlike(rf"\.\d{{{digits[0]},}}E"), shortest).otherwise(printed)
 
 

@@ -4,7 +4,7 @@ Screened rows hold the target's columns and the bookkeeping columns named below.
 on the way, so one pass over the source yields the target's rows, the quarantine and all counters.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -68,6 +68,10 @@ def usable(screened: DataFrame) -> DataFrame:
     return screened.where(f"{REASON} IS NULL")
 
 
+def in_buckets(screened: DataFrame, buckets: Iterable[int]) -> DataFrame:
+    return screened.where(f"{BUCKET} IN ({', '.join(map(str, buckets))})")
+
+
 def settle(screened: DataFrame, key: Sequence[str], *, last: bool) -> DataFrame:
     """Reduce the usable rows of each key to the last or first one, and count them in ``_copies``.
 

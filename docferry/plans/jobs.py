@@ -28,9 +28,10 @@ from docferry.plans.load import LoadPlan, LoadRun, run_load
 from docferry.plans.repair import repair
 from docferry.plans.report import LoadReport
 from docferry.plans.settings import read_settings
-from docferry.sinks.database import Database, DatabaseTarget
+from docferry.sinks.database import DatabaseTarget
 from docferry.sinks.embedded import embedded_url
 from docferry.sinks.hosts import Hosts
+from docferry.sinks.jdbc import Database
 from docferry.sinks.table_store import Layout, TableStore
 from docferry.sinks.target import TableTarget, WriteMode
 from docferry.sources.tables import SCHEMAS, read_table, table_path

@@ -142,7 +142,7 @@ class LoadRun:
     def _rows_of(self, buckets: Sequence[int]) -> DataFrame:
         if len(buckets) == self._plan.buckets:
             return self.screened
-        return self.screened.where(f"{BUCKET} IN ({', '.join(map(str, buckets))})")
+        return screening.in_buckets(self.screened, buckets)
 
     def _conflicts(self, wave: Sequence[int]) -> dict[int, str]:
         if self._plan.mode is not WriteMode.APPEND:

@@ -23,8 +23,9 @@ from docferry.operators.ranges import RangeSplit
 from docferry.plans.load import LoadPlan, run_load
 from docferry.plans.report import LoadReport
 from docferry.reconcile.checksums import SAMPLE_SIZE
-from docferry.sinks.database import Database, DatabaseTarget
+from docferry.sinks.database import DatabaseTarget
 from docferry.sinks.hosts import Hosts
+from docferry.sinks.jdbc import Database
 from docferry.sinks.table_store import TableStore
 from docferry.sinks.target import TableTarget, Target
 from docferry.sources.collection import Source

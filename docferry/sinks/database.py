@@ -1,153 +1,97 @@
-"""A table of a relational database as the target of a load, through Spark's JDBC writer.
+"""A table of a relational database as the target of a load.
 
 Each bucket is one transaction on the host whose turn it is. Into an empty table a task writes its
-bucket directly. Otherwise, or if that fails, the rows go to a transfer table first, from where
+bucket directly. Otherwise, or if that breaks off, the rows go to a transfer table first, from where
 plain SQL merges each bucket. That way also survives a task which commits and is then run again.
 """
 
 import logging
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager
-from dataclasses import dataclass, field, replace
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import replace
 from functools import partial
 
-from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docferry.functions.columns import column, quoted
 from docferry.operators.mapping import require_fields
-from docferry.operators.screening import BUCKET
+from docferry.operators.screening import BUCKET, in_buckets
 from docferry.session import in_parallel
-from docferry.sinks.hosts import Hosts
+from docferry.sinks.jdbc import Database, TableInfo
 from docferry.sinks.staging import Counts, Staged
 from docferry.sinks.table_store import TableStore
 from docferry.sinks.target import Outcome, Target, WriteMode, error_text
-from docferry.storage import unique_name
+from docferry.storage import local_frame, unique_name
 
 log = logging.getLogger(__name__)
 
-# The isolation levels and their numbers in java.sql.Connection.
-ISOLATION_LEVELS = {"READ_COMMITTED": 2, "REPEATABLE_READ": 4, "SERIALIZABLE": 8}
 # A larger bucket is not left to a single task; many tasks send it to a transfer table.
 MAX_TASK_ROWS = 5_000_000
+# How often a transfer, or a transaction that lost a conflict with another, is tried.
+ATTEMPTS = 3
 KEY_TEXT_TYPE = "VARCHAR(1024)"
-TRANSFER_ATTEMPTS = 3
 
-_WRITE_ERRORS = (Py4JJavaError, PySparkException)
+_WRITE_ERRORS = (Py4JJavaError, PySparkException, OSError)
+# The class of SQL states for deadlocks and serialization failures.
+_ROLLED_BACK = "40"
 
-
-@dataclass(frozen=True)
-class Database:
-    """How to reach a database. ``url`` is a JDBC URL in which ``{host}`` stands for each host.
-
-    ``options``, such as user and password, go to the connection and to Spark's JDBC source.
-    """
-
-    url: str
-    hosts: Hosts = Hosts(("localhost",))
-    isolation: str = "READ_COMMITTED"
-    batch_size: int = 1000
-    options: Mapping[str, str] = field(default_factory=dict, repr=False)
-
-    def __post_init__(self):
-        if self.isolation not in ISOLATION_LEVELS:
-            raise ValueError(f"The isolation level must be one of {list(ISOLATION_LEVELS)}")
-        if self.batch_size < 1:
-            raise ValueError("A batch needs at least one row")
-
-    def spark_options(self, table: str, host: str | None = None) -> dict[str, str]:
-        tuning = {"batchsize": str(self.batch_size), "isolationLevel": self.isolation}
-        return {**self.options, **tuning, "url": self._url_of(host), "dbtable": table}
-
-    @contextmanager
-    def transaction(self, spark: SparkSession, host: str | None = None) -> Iterator[JavaObject]:
-        """A JDBC connection whose work is committed at the end, or rolled back on an error."""
-        properties = spark._jvm.java.util.Properties()
-        for name, value in self.options.items():
-            properties.setProperty(name, str(value))
-        connect = spark._jvm.java.sql.DriverManager.getConnection
-        with closing(connect(self._url_of(host), properties)) as connection:
-            connection.setTransactionIsolation(ISOLATION_LEVELS[self.isolation])
-            connection.setAutoCommit(False)
-            try:
-                yield connection
-                connection.commit()
-            except BaseException:
-                connection.rollback()
-                raise
-
-    def execute(self, spark: SparkSession, *statements: str, host: str | None = None) -> int:
-        """Run statements in one transaction; return the number of rows that the last changed."""
-        with self.transaction(spark, host) as connection:
-            cursor = connection.createStatement()
-            return [cursor.executeLargeUpdate(statement) for statement in statements][-1]
-
-    def _url_of(self, host: str | None) -> str:
-        return self.url.replace("{host}", host or self.hosts.names[0])
-
-
-def _fetch(results: JavaObject, *columns: str | int) -> list[tuple[str, ...]]:
-    rows = []
-    with closing(results):
-        while results.next():
-            rows.append(tuple(results.getString(name) for name in columns))
-    return rows
+Buckets = dict[int, Counts]
 
 
 class DatabaseTarget(Target):
-    """The table ``name`` or ``schema.name``, whose conflicts the database itself resolves."""
+    """The table ``name`` or ``schema.name``, whose key conflicts the database itself detects."""
 
     def __init__(self, store: TableStore, name: str, database: Database):
         super().__init__(store, name)
-        self._spark, self._database = store.spark, database
+        self.database = database
+        self._spark = store.spark
+        self._schema, self._key = T.StructType(), ()
+        self._info: TableInfo | None = None
+        self._was_empty = False
 
     def read(self, **options: object) -> DataFrame:
         """The stored rows; pass Spark's ``partitionColumn`` options to read them in parallel."""
-        settings = {"fetchsize": self._database.batch_size, **options}
-        return self._spark.read.load(format="jdbc", **self._database.spark_options(self.name), **settings)
+        return self.database.read(self._spark, self.name, **options)
 
     def primary_key(self) -> Sequence[str]:
-        with self._database.transaction(self._spark) as connection:
-            metadata = connection.getMetaData()
-            parts = metadata.getPrimaryKeys(None, *self._catalog_names(connection))
-            found = sorted((int(place), name) for place, name in _fetch(parts, "KEY_SEQ", "COLUMN_NAME"))
-            folded = metadata.storesUpperCaseIdentifiers()
-        return [name.lower() if folded and name.isupper() else name for _, name in found]
+        key = self.database.describe(self._spark, self.name).key
+        return [name.lower() if name.isupper() else name for name in key]
 
     def open(self, schema: T.StructType, key: Sequence[str], *, truncate: bool) -> None:
         self._schema, self._key = schema, key
-        if not self._describe():
+        self._info = self.database.describe(self._spark, self.name)
+        if not self._info.columns:
             self._create(self.name, schema)
-            parts = ", ".join(map(self._quoted, key))
-            self._execute(f"ALTER TABLE {self.name} ADD PRIMARY KEY ({parts})")
-        spellings = {name.lower(): name for name in self._describe()}
-        require_fields([name.lower() for name in schema.names], spellings)
-        self._columns = {name: self._quoted(spellings[name.lower()]) for name in schema.names}
+            self._execute(f"ALTER TABLE {self.name} ADD PRIMARY KEY ({self._listed(key)})")
+            self._info, self._was_empty = replace(self._info, columns=schema.names), True
+            return
+        require_fields(map(str.lower, schema.names), map(str.lower, self._info.columns))
         if truncate:
             self._execute(f"TRUNCATE TABLE {self.name}")
-        with self._database.transaction(self._spark) as connection:
-            cursor = connection.createStatement()
-            cursor.setMaxRows(1)
-            self._was_empty = not _fetch(cursor.executeQuery(f"SELECT 1 FROM {self.name}"), 1)
+        self._was_empty = not self.database.fetch(self._spark, f"SELECT 1 FROM {self.name}", 1)
 
     def rows_to_check(self) -> None:
         return None
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         leading = column(keys.columns[0])
-        values = [row[0] for row in keys.select(leading).distinct().collect()]
+        values = [row[0] for row in keys.select(leading).collect()]
         return self.read().where(leading.isin(values)).join(keys, keys.columns, "left_semi")
 
     def publish(self, staged: Staged, mode: WriteMode) -> Outcome:
-        outcome, by_host = Outcome(), defaultdict(dict)
+        hosts, outcome, by_host = self.database.hosts, Outcome(), defaultdict(dict)
         for bucket, counts in sorted(staged.buckets.items()):
-            share = by_host[self._database.hosts.of(bucket)] if counts.written else outcome.passed
-            share[bucket] = counts
+            if not counts.written:
+                outcome.passed[bucket] = counts
+                continue
+            by_host[hosts.of(bucket)][bucket] = counts
+            turn = f"{bucket % len(hosts.names) + 1}/{len(hosts.names)}"
+            log.info("Connecting to host %s (%s) for partition %d", hosts.of(bucket), turn, bucket)
         schema = T.StructType([*self._schema, T.StructField(BUCKET, T.IntegerType())])
         rows = self._spark.read.schema(schema).parquet(*staged.accepted)
         writes = [partial(self._publish_on, host, rows, by_host[host], mode) for host in by_host]
@@ -156,55 +100,56 @@ class DatabaseTarget(Target):
             outcome.failed |= part.failed
         return outcome
 
-    def _publish_on(
-        self, host: str, rows: DataFrame, buckets: dict[int, Counts], mode: WriteMode
-    ) -> Outcome:
-        names = self._database.hosts.names
-        for bucket in buckets:
-            turn = bucket % len(names) + 1
-            log.info("Connecting to host %s (%d/%d) for partition %d", host, turn, len(names), bucket)
+    def _publish_on(self, host: str, rows: DataFrame, buckets: Buckets, mode: WriteMode) -> Outcome:
         if self._was_empty and all(counts.written <= MAX_TASK_ROWS for counts in buckets.values()):
-            task = F.expr(f"int(array_position(array({_listed(buckets)}), {BUCKET})) - 1")
-            own = rows.where(f"{BUCKET} IN ({_listed(buckets)})").repartitionById(len(buckets), task)
+            task = F.expr(f"int(array_position(array({_numbers(buckets)}), {BUCKET})) - 1")
+            one_per_task = in_buckets(rows, buckets).repartitionById(len(buckets), task)
             try:
-                self._append(own.drop(BUCKET), self.name, host)
+                self.database.append(one_per_task.drop(BUCKET), self.name, host)
                 return Outcome(passed=buckets)
             except _WRITE_ERRORS as error:
-                log.warning("Merging after a direct write to %s broke off: %s", host, error_text(error))
+                log.warning("A direct write to %s broke off; merging: %s", host, error_text(error))
                 # Any row of these buckets that the table holds now came from this run.
                 mode = WriteMode.REPLACE
         try:
-            with self._transfer_table(rows, buckets, host) as transfer:
+            with self._transfer_table(rows.schema, host) as transfer:
+                self._transfer(rows, transfer, buckets, host)
                 return self._merge(transfer, buckets, mode, host)
-        except (*_WRITE_ERRORS, OSError) as error:
+        except _WRITE_ERRORS as error:
             return Outcome(failed=dict.fromkeys(buckets, error_text(error)))
 
     @contextmanager
-    def _transfer_table(self, rows: DataFrame, buckets: dict[int, Counts], host: str) -> Iterator[str]:
-        """A new table with each row of the buckets exactly once; it is dropped afterwards."""
-        suffix, bucket_column = f"transfer_{unique_name()[:12]}", self._quoted(BUCKET)
-        name = ".".join([*self.name.split(".")[:-1], suffix])
-        self._create(name, rows.schema, host)
+    def _transfer_table(self, schema: T.StructType, host: str) -> Iterator[str]:
+        """A new table beside the target, which is dropped afterwards."""
+        own_name = f"transfer_{unique_name()[:12]}"
+        name = ".".join([*self.name.split(".")[:-1], own_name])
+        self._create(name, schema, host)
         try:
-            unsent = list(buckets)
-            for _ in range(TRANSFER_ATTEMPTS):
-                self._append(rows.where(f"{BUCKET} IN ({_listed(unsent)})"), name, host)
-                with self._database.transaction(self._spark, host) as connection:
-                    tally = f"SELECT {bucket_column}, COUNT(*) FROM {name} GROUP BY {bucket_column}"
-                    arrived = dict(_fetch(connection.createStatement().executeQuery(tally), 1, 2))
-                unsent = [one for one in unsent if int(arrived.get(str(one), 0)) != buckets[one].written]
-                if not unsent:
-                    break
-                self._execute(f"DELETE FROM {name} WHERE {bucket_column} IN ({_listed(unsent)})", host=host)
-            else:
-                raise OSError(f"Buckets {unsent} did not arrive whole on host {host}")
-            parts = ", ".join(map(self._quoted, (BUCKET, *self._key)))
-            self._execute(f"CREATE INDEX {suffix}_keys ON {name} ({parts})", host=host)
+            indexed = self._listed([BUCKET, *self._key])
+            self._execute(f"CREATE INDEX {own_name}_keys ON {name} ({indexed})", host=host)
             yield name
         finally:
-            self._execute(f"DROP TABLE {name}", host=host)
-
-    def _merge(self, transfer: str, buckets: dict[int, Counts], mode: WriteMode, host: str) -> Outcome:
+            try:
+                self._execute(f"DROP TABLE {name}", host=host)
+            except _WRITE_ERRORS as error:
+                log.warning("Could not drop the transfer table %s: %s", name, error_text(error))
+
+    def _transfer(self, rows: DataFrame, transfer: str, buckets: Buckets, host: str) -> None:
+        """Send each row exactly once, by sending again the buckets that arrived with a surplus."""
+        bucket_column, unsent = self._info.quoted(BUCKET), list(buckets)
+        tally = f"SELECT {bucket_column}, COUNT(*) FROM {transfer} GROUP BY {bucket_column}"
+        for _ in range(ATTEMPTS):
+            self.database.append(in_buckets(rows, unsent), transfer, host)
+            counted = self.database.fetch(self._spark, tally, len(buckets), host)
+            arrived = {int(bucket): int(count) for bucket, count in counted}
+            unsent = [bucket for bucket in unsent if arrived.get(bucket) != buckets[bucket].written]
+            if not unsent:
+                return
+            condition = f"{bucket_column} IN ({_numbers(unsent)})"
+            self._execute(f"DELETE FROM {transfer} WHERE {condition}", host=host)
+        raise OSError(f"Buckets {unsent} did not arrive whole on host {host}")
+
+    def _merge(self, transfer: str, buckets: Buckets, mode: WriteMode, host: str) -> Outcome:
         outcome = Outcome()
         for bucket, counts in buckets.items():
             try:
@@ -217,53 +162,42 @@ class DatabaseTarget(Target):
         return outcome
 
     def _merge_statements(self, transfer: str, bucket: int, mode: WriteMode) -> list[str]:
-        incoming = f"FROM {transfer} incoming WHERE incoming.{self._quoted(BUCKET)} = {bucket}"
+        table, info, names = self.name, self._info, self._schema.names
+        incoming = f"FROM {transfer} incoming WHERE incoming.{info.quoted(BUCKET)} = {bucket}"
         same_key = " AND ".join(
-            f"{self.name}.{self._columns[name]} = incoming.{self._quoted(name)}" for name in self._key
+            f"{table}.{info.column(name)} = incoming.{info.quoted(name)}" for name in self._key
         )
-        values = ", ".join(f"incoming.{self._quoted(name)}" for name in self._columns)
-        insert = f"INSERT INTO {self.name} ({', '.join(self._columns.values())}) SELECT {values} {incoming}"
+        columns = ", ".join(map(info.column, names))
+        insert = f"INSERT INTO {table} ({columns}) SELECT {self._listed(names)} {incoming}"
         if mode is WriteMode.REPLACE:
-            return [f"DELETE FROM {self.name} WHERE EXISTS (SELECT 1 {incoming} AND {same_key})", insert]
+            delete = f"DELETE FROM {table} WHERE EXISTS (SELECT 1 {incoming} AND {same_key})"
+            return [delete, insert]
         if mode is WriteMode.INSERT_IGNORE:
-            return [f"{insert} AND NOT EXISTS (SELECT 1 FROM {self.name} WHERE {same_key})"]
+            return [f"{insert} AND NOT EXISTS (SELECT 1 FROM {table} WHERE {same_key})"]
         return [insert]
 
-    def _describe(self) -> list[str]:
-        """The table's columns as the database spells them; none if the table is absent."""
-        with self._database.transaction(self._spark) as connection:
-            metadata, (schema, table) = connection.getMetaData(), self._catalog_names(connection)
-            self._quote = metadata.getIdentifierQuoteString()
-            found = _fetch(metadata.getColumns(None, schema, table, None), "TABLE_NAME", "COLUMN_NAME")
-        return [name for owner, name in found if owner == table]
-
-    def _catalog_names(self, connection: JavaObject) -> tuple[str, str]:
-        metadata, name = connection.getMetaData(), self.name
-        if metadata.storesUpperCaseIdentifiers():
-            name = name.upper()
-        elif metadata.storesLowerCaseIdentifiers():
-            name = name.lower()
-        schema, _, table = name.rpartition(".")
-        return schema or connection.getSchema(), table
-
     def _create(self, table: str, schema: T.StructType, host: str | None = None) -> None:
         """Have Spark create a table in the database's dialect, with a key that can be indexed."""
-        fields = [T.StructField(one.name, one.dataType, one.name not in self._key) for one in schema]
+        fields = [T.StructField(own.name, own.dataType, own.name not in self._key) for own in schema]
         texts = [name for name in self._key if schema[name].dataType == T.StringType()]
         types = ", ".join(f"{quoted(name)} {KEY_TEXT_TYPE}" for name in texts)
-        empty = self._spark.createDataFrame([], T.StructType(fields)).limit(0)
-        self._append(empty, table, host, **({"createTableColumnTypes": types} if types else {}))
-
-    def _append(self, rows: DataFrame, table: str, host: str | None, **options: str) -> None:
-        settings = options | self._database.spark_options(table, host)
-        rows.write.save(format="jdbc", mode="append", **settings)
+        options = {"createTableColumnTypes": types} if types else {}
+        no_rows = local_frame(self._spark, [], T.StructType(fields))
+        self.database.append(no_rows, table, host, **options)
 
     def _execute(self, *statements: str, host: str | None = None) -> int:
-        return self._database.execute(self._spark, *statements, host=host)
+        """Run one transaction, again if the database rolled it back in favour of another."""
+        for _ in range(ATTEMPTS - 1):
+            try:
+                return self.database.execute(self._spark, *statements, host=host)
+            except Py4JJavaError as error:
+                if not (error.java_exception.getSQLState() or "").startswith(_ROLLED_BACK):
+                    raise
+        return self.database.execute(self._spark, *statements, host=host)
 
-    def _quoted(self, name: str) -> str:
-        return self._quote + name.replace(self._quote, self._quote * 2) + self._quote
+    def _listed(self, names: Iterable[str]) -> str:
+        return ", ".join(map(self._info.quoted, names))
 
 
-def _listed(buckets: Sequence[int] | Mapping[int, object]) -> str:
+def _numbers(buckets: Iterable[int]) -> str:
     return ", ".join(map(str, buckets))

@@ -121,8 +121,8 @@ def arrow_table(rows: Iterable[Mapping[str, object]], schema: StructType) -> pa.
 
 
 def local_frame(
-    spark: SparkSession, rows: Iterable[Mapping[str, object]], schema: str
+    spark: SparkSession, rows: Iterable[Mapping[str, object]], schema: StructType | str
 ) -> DataFrame:
     """A few local rows, such as the counters of a load, as a DataFrame."""
-    fields = StructType.fromDDL(schema)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.createDataFrame(arrow_table(rows, fields), fields)
