@@ -34,7 +34,7 @@ LOG_REPORTS = {
     "records": parse_records,
     "timings": partitions.partition_timings,
     "hosts": partitions.host_failures,
-    "errors": lambda lines: error_groups(parse_records(lines)),
+    "errors": error_groups,
 }
 LEDGER_REPORTS = {
     "runs": reports.run_report,

@@ -21,7 +21,7 @@ TRANSACTIONS = FlatMapping(
     omit=("note", "shipping", "basket", "feed_seq", "read_at"),
 )
 
-# From the lines of the purchases export to typed columns; a line that does not convert is set aside.
+# From the exported purchases to typed columns; a line that does not convert is set aside.
 PURCHASES = ExportFlatMapping(
     renames={
         "_id": "id",

@@ -4,6 +4,7 @@ Only an unquoted null marker means null, so null, empty text, blank text and tex
 marker all stay apart. Spark's CSV source cannot tell the first from the last.
 """
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -34,6 +35,12 @@ class CsvDialect:
         if set(self.null_marker) & {self.delimiter, self.quote, "\r", "\n"}:
             raise ValueError("The CSV null marker must hold no delimiter, quote or line break")
 
+    @property
+    def quotes_only_text(self) -> bool:
+        """Whether numbers, booleans and times never need quotes, which spares checking them."""
+        specials = (self.delimiter, self.quote, self.null_marker)
+        return not any(re.fullmatch(r"[\w.:+-]+", special) for special in specials)
+
     def encode_field(self, text: Column) -> Column:
         """A text as one field, without its NUL characters.
 
@@ -57,7 +64,8 @@ class CsvDialect:
 
     def split_records(self, content: Column) -> Column:
         """The records of a file; line breaks inside quotes do not end a record."""
-        record = rf"(?s)(?!\z)((?:{self._quoted}|[^\r\n])*+)(?:\r\n?|\n|\z)"
+        quote = _literal(self.quote)
+        record = rf"(?s)(?!\z)((?:[^\r\n{quote}]++|{self._quoted}|{quote})*+)(?:\r\n?|\n|\z)"
         return F.regexp_extract_all(content, F.lit(record))
 
     def split_fields(self, record: Column) -> Column:

@@ -6,6 +6,8 @@ from pyspark.sql import types as T
 
 from docferry.functions.casts import convert, decimal_places
 
+MEMBERS = T.MapType(T.StringType(), T.VariantType())
+
 # How schema_of_variant prints the wrappers {"$oid": text} and {"$date": text}.
 _OBJECT_ID = "OBJECT<`$oid`: STRING>"
 _WRAPPED_DATE = r"\AOBJECT<`\$date`: (?:STRING|BIGINT)>\z"
@@ -16,9 +18,15 @@ _INEXACT_NUMBER = rf"-?(?:\d[\d.]*+[eE]|[\d.]{{{_EXACT_DIGITS + 1}}})"
 _TOKEN = r'"(?:[^"\\]++|\\.)*+"|-?\d[\d.eE+-]*+|[^"\d-]++'
 
 
-def members(document: Column) -> Column:
-    """An object's members as a map from key to variant; null for any other value."""
-    return F.try_variant_get(document, "$", "map<string,variant>")
+def distinct_keys(members: Column) -> Column:
+    """A parsed object in which a repeated key is left only with its last value."""
+    keys = F.map_keys(members)
+    last_ones = F.filter(
+        F.map_entries(members),
+        lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), entry["key"]),
+    )
+    repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+    return F.when(repeats, F.map_from_entries(last_ones)).otherwise(members)
 
 
 def elements(value: Column) -> Column:
@@ -27,10 +35,8 @@ def elements(value: Column) -> Column:
 
 
 def member(value: Column, name: str) -> Column:
-    """An object's member by its exact name; null if it is absent or the value is no object."""
-    if name.isidentifier():
-        return F.try_variant_get(value, f"$.{name}", "variant")
-    return F.try_element_at(members(value), F.lit(name))
+    """An object's member by its plain name; null if it is absent or the value is no object."""
+    return F.try_variant_get(value, f"$.{name}", "variant")
 
 
 def is_present(value: Column) -> Column:
@@ -72,6 +78,11 @@ def is_uuid(text: Column) -> Column:
     return text.rlike(_UUID)
 
 
+def bare_object_id(json: Column) -> Column:
+    """The hex of a text ``{"$oid":hex}``; any other text as it is."""
+    return F.regexp_replace(json, r'\A\{"\$oid":"(\p{XDigit}+)"\}\z', "$1")
+
+
 def member_text(value: Column, text: Column, name: str | Column) -> Column:
     """A top-level member as a key or text column holds it; null if it is absent or null.
 
@@ -102,7 +113,8 @@ def _resolve_surrogates(json: Column) -> Column:
     """
     backslashes_kept = F.replace(json, F.lit("\\\\"), F.lit(r"\u005c\u005c"))
     protected = F.regexp_replace(backslashes_kept, r'"|\\(?!u005c|uD)', r"\\$0")
-    return F.parse_json(F.concat(F.lit('"'), protected, F.lit('"'))).cast("string")
+    resolved = F.try_parse_json(F.concat(F.lit('"'), protected, F.lit('"'))).cast("string")
+    return F.when(json.contains(r"\uD"), resolved).otherwise(json)
 
 
 def convert_value(value: Column, target: T.DataType) -> Column:
@@ -128,7 +140,7 @@ def convert_value(value: Column, target: T.DataType) -> Column:
 
 
 def comparable(document: Column, text: Column) -> Column:
-    """The document parsed from ``text``, such that equal values print as equal JSON.
+    """The members parsed from ``text``, such that equal values print as equal JSON.
 
     A variant already drops key order, spacing, escapes and trailing zeros. It holds very long
     numbers and those with an exponent as doubles, so texts with such numbers are parsed again.
@@ -141,7 +153,8 @@ def comparable(document: Column, text: Column) -> Column:
         ),
     )
     inexact = F.isnotnull(document) & text.rlike(rf"[:,\[]\s*+{_INEXACT_NUMBER}")
-    return F.when(inexact, F.try_parse_json(F.array_join(respelt, ""))).otherwise(document)
+    exact = distinct_keys(F.from_json(F.array_join(respelt, ""), MEMBERS))
+    return F.when(inexact, exact).otherwise(document)
 
 
 def _spell_exactly(number: Column) -> Column:

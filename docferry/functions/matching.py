@@ -1,6 +1,8 @@
 """Searching the free text of logs and ledgers."""
 
 import string
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,19 +22,31 @@ def mentions(text: Column, *phrases: str | tuple[str, ...], ignore_case: bool =
 
     A phrase given as a tuple matches if its parts occur in that order, at any distance.
     """
-    patterns = []
+    lowered = F.lower(text) if ignore_case else text
+    conditions = []
     for phrase in phrases:
-        if isinstance(phrase, str):
-            patterns.append(_literal(phrase))
-        else:
-            # Settling on the first occurrence of each part keeps long lines linear.
-            patterns.append(r"\A" + "".join(f"(?>.*?{_literal(part)})" for part in phrase))
-    return text.rlike(("(?si)" if ignore_case else "(?s)") + "|".join(patterns))
+        parts = (phrase,) if isinstance(phrase, str) else phrase
+        # Settling on the first occurrence of each part keeps long lines linear.
+        in_order = "".join(f"(?>.*?{_literal(part)})" for part in parts)
+        pattern = _literal(parts[0]) if len(parts) == 1 else rf"\A{in_order}"
+        # A plain search rules most texts out far more cheaply than the exact pattern does.
+        longest = max(parts, key=len)
+        possible = lowered.contains(longest.lower() if ignore_case else longest)
+        conditions.append(possible & text.rlike(("(?si)" if ignore_case else "(?s)") + pattern))
+    return reduce(or_, conditions)
+
+
+def captured(text: Column, pattern: str, group: int = 1) -> Column:
+    """What a group of a pattern captures; null if that is nothing.
+
+    Prefer this before a cast: Spark finds an empty text unreadable by throwing, which is slow.
+    """
+    return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
 
 
 def captured_number(text: Column, pattern: str, group: int = 1) -> Column:
     """The digits that a pattern captures, as a number; null without a match or if too large."""
-    return F.regexp_extract(text, pattern, group).try_cast("bigint")
+    return captured(text, pattern, group).try_cast("bigint")
 
 
 def number_after(text: Column, label: str) -> Column:

@@ -49,7 +49,8 @@ def run_features(runs: DataFrame, partitions: DataFrame) -> DataFrame:
     )
     work = (
         partitions.where(f"status = '{PASS}'")
-        .select(*RUN_KEY, *named(size=written + skipped, inserts="contains(run_info, 'mode=INSERT')"))
+        .withColumn("size", written + skipped)
+        .withColumn("inserts", F.col("run_info").contains("mode=INSERT"))
         .groupBy(*RUN_KEY)
         .agg(*named(**FEATURES))
     )

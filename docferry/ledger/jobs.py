@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from docferry.ledger import chains, durations, reports, resume, updates
-from docferry.ledger.states import PARTITION_KEY, RUN_KEY
+from docferry.ledger.states import RUN_KEY
 from docferry.ledger.store import Ledger
 from docferry.operators.joins import attach
 from docferry.sources.tables import read_table, table_path
@@ -59,7 +59,8 @@ def ledger_stalled_partitions(
     spark: SparkSession, data_dir: str, timeout_seconds: int = updates.NETWORK_TIMEOUT_SECONDS
 ) -> DataFrame:
     """Find the partitions that have been silent for longer than the network timeout."""
-    return updates.stalled_partitions(read_table(spark, data_dir, "ledger_updates"), timeout_seconds)
+    status_reports = read_table(spark, data_dir, "ledger_updates")
+    return updates.stalled_partitions(status_reports, timeout_seconds)
 
 
 def learn_run_duration(
@@ -94,7 +95,7 @@ def ledger_start_resume_runs(
     """In a copy of the ledger, open a run for each unfinished table; return the new partitions."""
     ledger = _ledger_copy(spark, data_dir, work_dir)
     is_new = f"run_id = {resume.start_resume_runs(ledger, now)}"
-    partitions = ledger.partitions.read().where(is_new).select(*PARTITION_KEY, "token_max", "status")
+    partitions = ledger.partitions.read().where(is_new).drop("start_time", "run_info")
     runs = ledger.runs.read().where(is_new)
     return attach(
         partitions,

@@ -24,7 +24,8 @@ def run_report(runs: DataFrame, partitions: DataFrame) -> DataFrame:
     """Per run its partitions by status, the rows written, its duration and its throughput."""
     counts = {name: f"count_if(status = '{status}')" for name, status in _STATUS_COLUMNS.items()}
     counts["other_status"] = f"count(*) - {' - '.join(counts.values())}"
-    totals = partitions.groupBy(*RUN_KEY).agg(*named(**counts, rows_written=F.sum(committed_rows())))
+    written = F.sum(committed_rows())
+    totals = partitions.groupBy(*RUN_KEY).agg(*named(**counts, rows_written=written))
     return (
         runs.join(totals, RUN_KEY, "left")
         .select(*RUN_KEY, *counts, "rows_written", *named(elapsed_seconds=elapsed_seconds()))

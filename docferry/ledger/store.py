@@ -7,9 +7,11 @@ from operator import itemgetter
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from docferry.ledger.states import IS_PENDING, NOT_STARTED, PARTITION_KEY, RUN_KEY
+from docferry.functions.columns import named
+from docferry.ledger.states import IS_PENDING, NOT_STARTED, PARTITION_KEY, RUN_KEY, STARTED
 from docferry.sinks.table_store import Change, Layout, Table, TableStore
 from docferry.sources.tables import SCHEMAS
+from docferry.storage import local_frame
 
 LocalRows = Sequence[Mapping[str, object]]
 Rows = DataFrame | LocalRows
@@ -47,7 +49,27 @@ class Ledger:
         """Insert or replace rows of both tables, one per key, in a single commit."""
         self.store.commit(*self._patch(self.runs, runs), *self._patch(self.partitions, partitions))
 
-    def record_progress(self, reports: DataFrame) -> None:
+    def record_progress(
+        self, table_name: str, run_id: int, written: Mapping[int, int], every: int
+    ) -> None:
+        """Add a status report for each multiple of ``every`` that the rows of a bucket reach."""
+        due = [{"bucket": bucket, "n": rows} for bucket, rows in written.items() if rows >= every]
+        if not due:
+            return
+        buckets = local_frame(self.store.spark, due, "bucket bigint, n bigint")
+        marks = buckets.selectExpr("bucket", f"explode(sequence({every}L, n, {every}L)) AS mark")
+        reports = marks.select(
+            *named(
+                update_seq="mark",
+                table_name=F.lit(table_name),
+                run_id=f"{run_id}L",
+                token_min="bucket",
+                partition_id="bucket",
+                status=F.lit(STARTED),
+                run_info="concat('rows_written=', mark)",
+                reported_at="now()",
+            )
+        )
         self.store.commit(Change(self.progress.name, add=[self.store.stage(reports)]))
 
     def add_runs(self, runs: DataFrame, partitions: DataFrame) -> None:

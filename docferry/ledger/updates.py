@@ -34,14 +34,15 @@ def apply_reports(ledger: Ledger, reports: DataFrame) -> None:
     Every report sets the status. A STARTED report also sets the start time, any other the text.
     Reports without a status or without a ledger row are ignored.
     """
+    starts = f"status = '{STARTED}'"
     changes = (
         reports.where("status IS NOT NULL")
         .groupBy(*PARTITION_KEY)
         .agg(
             *named(
                 reported="max_by(status, update_seq)",
-                start=f"max_by(struct(reported_at), update_seq) FILTER (WHERE status = '{STARTED}')",
-                result=f"max_by(struct(run_info), update_seq) FILTER (WHERE status != '{STARTED}')",
+                start=f"max_by(struct(reported_at), update_seq) FILTER (WHERE {starts})",
+                result=f"max_by(struct(run_info), update_seq) FILTER (WHERE NOT {starts})",
             )
         )
     )

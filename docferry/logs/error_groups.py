@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from docferry.functions.columns import first_that_applies, named
 from docferry.functions.matching import failure_causes
 from docferry.logs.lines import is_error
+from docferry.logs.records import parse_records
 from docferry.operators.joins import attach
 from docferry.storage import materialize
 
@@ -38,14 +39,15 @@ def template(message: Column) -> Column:
     return F.trim(message)
 
 
-def error_groups(records: DataFrame, min_variants: int = MIN_VARIANTS) -> DataFrame:
-    """One row per kind of error among parsed log records.
+def error_groups(lines: DataFrame, min_variants: int = MIN_VARIANTS) -> DataFrame:
+    """One row per kind of error in the logs.
 
     Errors are the records of level ERROR, warnings that speak of an error, and any record with a
     stack trace. A row has the group's ``template``, the ``known_cause`` that the fixed diagnosis
     gives it (else 'other'), the exception classes of its traces, and how often, in how many files
     and when it occurred.
     """
+    records = parse_records(lines, keep=is_error(F.col("line_text")))
     variants = materialize(_variants(records), "error-variants")
     general = _generalise(variants.select("template").distinct(), min_variants)
     groups = (

@@ -1,9 +1,8 @@
 """The messages that a load logs, and how to recognise them in a line."""
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from docferry.functions.matching import mentions
+from docferry.functions.matching import captured, mentions
 from docferry.functions.times import utc_instant
 
 # The layout of a line for Python's logging, and the two messages that end a partition.
@@ -40,4 +39,4 @@ def is_error(text: Column) -> Column:
 
 def logged_at(text: Column) -> Column:
     """The UTC time with which a line begins; null if it has none, or an impossible one."""
-    return utc_instant(F.regexp_extract(text, rf"\A{TIME}", 0).try_cast("timestamp_ntz"))
+    return utc_instant(captured(text, rf"\A{TIME}", 0).try_cast("timestamp_ntz"))

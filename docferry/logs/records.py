@@ -1,28 +1,34 @@
 """Log lines as typed records, with stack traces and summaries attached to their header line."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docferry.functions.columns import named
 from docferry.logs.lines import TIME, logged_at
-from docferry.operators.ordering import BLOCK_BITS, with_previous
+from docferry.operators.ordering import with_previous
 
 # What precedes a message. Groups: level, thread, source.
 _HEADER = rf"\A{TIME} (DEBUG|INFO|WARN|ERROR) +\[([^\]]+)\] ([^ ]+) - "
 
 
-def parse_records(lines: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
+def parse_records(lines: DataFrame, keep: Column | None = None) -> DataFrame:
     """One row per header line, whose ``message`` takes in the lines up to the next header.
 
     The lines before a file's first header form a record without time, level, thread and source.
+    ``keep`` is a condition on lines. Those that fail it still end records, but are left out of them
+    and cost little to shuffle.
     """
     text = F.col("line_text")
     header = F.regexp_extract(text, _HEADER, 0)
     marked = lines.withColumn(
         "header_length", F.when(F.isnull(logged_at(text)), 0).otherwise(F.length(header))
     )
+    if keep is not None:
+        marked = marked.withColumn("line_text", F.when(keep, text))
     own_start = F.expr("IF(header_length > 0, line_no, NULL)")
-    placed = with_previous(marked, "start", own_start, ["log_file"], F.col("line_no"), block_bits)
+    placed = with_previous(marked, "start", own_start, ["log_file"], F.col("line_no")).where(
+        "line_text IS NOT NULL"
+    )
     in_order = "sort_array(collect_list(struct(line_no, line_text))).line_text"
     records = placed.groupBy("log_file", F.coalesce(own_start, "start")).agg(
         *named(

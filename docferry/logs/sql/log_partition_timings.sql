@@ -10,7 +10,8 @@ WITH events AS (
 ), numbered AS (
     SELECT
         *,
-        count(write_mode) OVER (PARTITION BY log_file, partition_id ORDER BY line_no DESC) AS stretch
+        count(write_mode) OVER (PARTITION BY log_file, partition_id ORDER BY line_no DESC)
+            AS stretch
     FROM events
 ), timed AS (
     SELECT

@@ -4,46 +4,75 @@ A line is a document if it is exactly one valid JSON object. A key that is repea
 object counts once, with its last value.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docferry.functions.columns import once, quoted
-from docferry.functions.json_values import member, member_text
+from docferry.functions.json_values import MEMBERS, distinct_keys
 
 DOCUMENT = "document"
 ID_FIELD = "_id"
 
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unreadable",
+}
+_END_MARK = "docferry_end_of_line"
 
-def with_document(lines: DataFrame, text_column: str = "json_text") -> DataFrame:
-    """Add ``document``: the line as a variant, or null if it is no document."""
-    # Spark has no per-call option for this; without it a repeated key makes a line invalid.
-    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser stops after the first value and would overlook anything behind it. So the line
-    # is parsed as an array element, and must be followed directly by its own hash.
-    text = quoted(text_column)
-    wrapped = rf"""
-        CASE WHEN {text} RLIKE r'\A\s*\{{'
-        THEN try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']')) END"""
-    document = f"""
-        CASE WHEN try_variant_get(_wrapped, '$[1]', 'bigint') = xxhash64({text})
-        THEN variant_get(_wrapped, '$[0]') END"""
-    return (
-        lines.withColumn("_wrapped", F.expr(wrapped))
-        .withColumn(DOCUMENT, once(F.expr(document)))
-        .drop("_wrapped")
-    )
 
+def with_members(lines: DataFrame, text_column: str = "json_text") -> DataFrame:
+    """Add ``document``: a map of all top-level members as variants; null for any other line."""
+    parsed = _parse(lines, MEMBERS, text_column)
+    return parsed.withColumn(DOCUMENT, once(distinct_keys(F.col(DOCUMENT))))
 
-def documents(lines: DataFrame, text_column: str = "json_text") -> DataFrame:
-    """The lines that are documents, with their ``document``."""
-    return with_document(lines, text_column).where(f"{DOCUMENT} IS NOT NULL")
+
+def with_fields(
+    lines: DataFrame,
+    names: Sequence[str],
+    text_column: str = "json_text",
+    as_text: Sequence[str] = (),
+) -> DataFrame:
+    """Add ``document``: some members, for :func:`parsed_field`; null for any other line.
+
+    This is the cheaper way to parse, since all other members are only checked. The members are
+    variants, except that those named in ``as_text`` are strings or else their compact JSON.
+    """
+    fields = [
+        T.StructField(name, T.StringType() if name in as_text else T.VariantType())
+        for name in (*names, _END_MARK)
+    ]
+    # Spark cannot address fields whose names differ only in case, so they are numbered instead.
+    numbered = [T.StructField(f"at_{place}", own.dataType) for place, own in enumerate(fields)]
+    parsed = _parse(lines, T.StructType(fields), text_column)
+    return parsed.withColumn(DOCUMENT, once(F.col(DOCUMENT).cast(T.StructType(numbered))))
 
 
-def id_value() -> Column:
-    """A parsed line's ``_id`` as a variant."""
-    return member(F.col(DOCUMENT), ID_FIELD)
+def parsed_field(place: int) -> Column:
+    """One of the members that :func:`with_fields` parsed; null if the document lacks it."""
+    return F.col(f"{DOCUMENT}.at_{place}")
 
 
-def id_text(text_column: str = "json_text") -> Column:
-    """A parsed line's ``_id`` as the text that keys the target; null if it has none."""
-    return member_text(id_value(), F.col(quoted(text_column)), ID_FIELD)
+def documents(lines: DataFrame, text_column: str = "json_text") -> DataFrame:
+    """The lines that are documents, with the map of their members as ``document``."""
+    return with_members(lines, text_column).where(f"{DOCUMENT} IS NOT NULL")
+
+
+def _parse(lines: DataFrame, shape: T.DataType, text_column: str) -> DataFrame:
+    # Spark has no per-call option for this; without it a repeated key makes a line invalid.
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The parser stops after the first value and would overlook anything behind it. So the line
+    # is parsed as an array element, and must be followed directly by a mark.
+    wrapped = F.expr(f"""concat('{{"line":[', {quoted(text_column)}, ',{{"{_END_MARK}":0}}]}}')""")
+    schema = T.StructType().add("line", T.ArrayType(shape)).add("unreadable", T.StringType())
+    document = f"""
+        CASE WHEN _parsed.unreadable IS NULL AND get(_parsed.line, 1)['{_END_MARK}'] IS NOT NULL
+        THEN _parsed.line[0] END"""
+    return (
+        lines.withColumn("_parsed", F.from_json(wrapped, schema, _STRICT))
+        .withColumn(DOCUMENT, F.expr(document))
+        .drop("_parsed")
+    )

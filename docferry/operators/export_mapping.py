@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docferry.functions.columns import column
-from docferry.functions.json_values import convert_value, is_present, member, member_text
-from docferry.operators.documents import DOCUMENT, ID_FIELD, id_text, with_document
+from docferry.functions.json_values import bare_object_id, convert_value, is_present, member_text
+from docferry.operators.documents import DOCUMENT, ID_FIELD, parsed_field, with_fields
 from docferry.operators.mapping import (
     Mapping,
     Projection,
@@ -35,8 +35,8 @@ class ExportDocumentMapping(Mapping):
         require_distinct([self.id_column, self.doc_column])
         text = column(self.text_column)
         rows, columns = computed(
-            with_document(source, self.text_column),
-            {self.id_column: id_text(self.text_column), self.doc_column: text},
+            with_fields(source, [ID_FIELD], self.text_column),
+            {self.id_column: member_text(parsed_field(0), text, ID_FIELD), self.doc_column: text},
         )
         return Projection(rows, columns, text, _line_checks(columns[self.id_column]))
 
@@ -58,27 +58,28 @@ class ExportFlatMapping(Mapping):
         require_fields([self.text_column], source.columns)
         renames = {ID_FIELD: ID_FIELD, **self.renames}
         require_distinct(renames.values())
-        require_fields(self.skip_reasons, renames.values())
-        found = {name: f"_member_{index}" for index, name in enumerate(renames.values())}
-        parsed = with_document(source, self.text_column).withColumns(
-            {found[name]: member(F.col(DOCUMENT), origin) for origin, name in renames.items()}
-        )
-        values = {
-            name: self._value(name, origin, F.col(found[name])) for origin, name in renames.items()
+        id_column, text = renames[ID_FIELD], column(self.text_column)
+        declared = {name: T.DataType.fromDDL(ddl) for name, ddl in self.types.items()}
+        typed = {
+            name: declared[name]
+            for name in renames.values()
+            if name != id_column and declared.get(name, T.StringType()) != T.StringType()
+        }
+        require_fields(self.skip_reasons, typed)
+
+        found = {name: parsed_field(place) for place, name in enumerate(renames.values())}
+        values = {id_column: member_text(found.pop(id_column), text, ID_FIELD)} | {
+            name: convert_value(member, typed[name]) if name in typed else bare_object_id(member)
+            for name, member in found.items()
         }
+        as_text = [origin for origin, name in renames.items() if name not in (id_column, *typed)]
+        parsed = with_fields(source, list(renames), self.text_column, as_text)
         rows, columns = computed(parsed, values)
         failures = {
-            name: is_present(F.col(found[name])) & F.isnull(columns[name])
-            for name in self.skip_reasons
+            name: is_present(found[name]) & F.isnull(columns[name]) for name in self.skip_reasons
         }
-        checks = _line_checks(columns[renames[ID_FIELD]]) | checks_for(self.skip_reasons, failures)
-        return Projection(rows, columns, column(self.text_column), checks)
-
-    def _value(self, name: str, origin: str, value: Column) -> Column:
-        data_type = T.DataType.fromDDL(self.types[name]) if name in self.types else T.StringType()
-        if origin == ID_FIELD or data_type == T.StringType():
-            return member_text(value, column(self.text_column), origin)
-        return convert_value(value, data_type)
+        checks = _line_checks(columns[id_column]) | checks_for(self.skip_reasons, failures)
+        return Projection(rows, columns, text, checks)
 
 
 def _line_checks(key: Column) -> dict[str, Column]:

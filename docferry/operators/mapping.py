@@ -106,7 +106,7 @@ class FlatMapping(Mapping):
             name: F.isnotnull(column(lineage[name].name)) & F.isnull(columns[name])
             for name in self.skip_reasons
         }
-        original = F.to_json(F.struct(*map(quoted, source.columns)))
+        original = F.to_json(F.struct(*[quoted(origin.name) for origin in lineage.values()]))
         return Projection(rows, columns, original, checks_for(self.skip_reasons, failures))
 
     def _value(self, name: str, origin: T.StructField) -> Column:

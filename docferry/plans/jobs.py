@@ -39,6 +39,7 @@ from docferry.storage import local_frame, work_folder
 
 SETTINGS_DIR = Path(__file__).parent / "loads"
 ROWS_PER_TRANSACTION = 500_000
+URL_OPTION = "spark.docferry.database.url"
 
 
 def _work_dir(spark: SparkSession, work_dir: str | None) -> str:
@@ -261,11 +262,12 @@ def migrate_to_database(
 ) -> DataFrame:
     """Write the mapped transactions into a database, and return the rows that it then holds.
 
-    ``{host}`` in the JDBC ``url`` stands for each of the hosts. Without a URL this is a trial run
-    on one machine, in which all hosts lead to the same embedded database.
+    ``{host}`` in the JDBC ``url``, by default ``spark.docferry.database.url``, stands for each of
+    the hosts. Without a URL this is a trial run on one machine, in which all hosts lead to the same
+    embedded database.
     """
     work_dir = _work_dir(spark, work_dir)
-    url = url or embedded_url(spark, f"{work_dir}/embedded")
+    url = url or spark.conf.get(URL_OPTION, None) or embedded_url(spark, f"{work_dir}/embedded")
     store, ledger = _workspace(spark, work_dir)
     target = DatabaseTarget(
         store, "transactions", Database(url, Hosts.parse(hosts), isolation, batch_size)

@@ -7,16 +7,12 @@ import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import functions as F
-
-from docferry.functions.columns import named
 from docferry.ledger.states import ENDED, FAIL, FAILED, NOT_STARTED, PASS, RUN_TYPE, STARTED
 from docferry.ledger.store import Ledger, LedgerBatch
 from docferry.logs.lines import COPY_COMPLETED, INSERT_COMPLETED
 from docferry.plans.report import LoadReport
-from docferry.sinks.staging import Counts, Staged
+from docferry.sinks.staging import Counts
 from docferry.sinks.target import Outcome, WriteMode
-from docferry.storage import local_frame
 
 log = logging.getLogger(__name__)
 
@@ -59,22 +55,6 @@ class Journal:
             log.info("Partition %d: Starting execution", bucket)
         self._mark([self._partition(bucket, STARTED) for bucket in wave])
 
-    def progress(self, staged: Staged, every: int) -> None:
-        """Add a progress report for every so many rows that a bucket has staged."""
-        due = [
-            self._partition(bucket, STARTED) | {"rows": counts.written}
-            for bucket, counts in staged.buckets.items()
-            if counts.written >= every
-        ]
-        if not due:
-            return
-        schema = "table_name string, run_id long, token_min long, partition_id long, status string"
-        marks = local_frame(self._ledger.store.spark, due, f"{schema}, rows long").withColumn(
-            "update_seq", F.expr(f"explode(sequence({every}L, rows, {every}L))")
-        )
-        texts = named(run_info="concat('rows_written=', update_seq)", reported_at="now()")
-        self._ledger.record_progress(marks.select("*", *texts).drop("rows"))
-
     def settle(self, wave: Sequence[int], outcome: Outcome) -> None:
         """Note how the buckets fared; those that the outcome does not name had no rows."""
         rows = []
@@ -126,4 +106,4 @@ class Journal:
         try:
             self._ledger.record(partitions=partitions)
         except Exception:
-            log.warning("Could not record the state of %d partitions", len(partitions), exc_info=True)
+            log.warning("Could not record the state of some partitions", exc_info=True)

@@ -70,7 +70,7 @@ class LoadPlan:
     def __post_init__(self):
         object.__setattr__(self, "mode", WriteMode(self.mode.lower()))
         if self.truncate and self.resume:
-            raise ValueError("A resumed run cannot empty the target: finished buckets would be lost")
+            raise ValueError("A resumed run cannot empty the target, which holds finished buckets")
         if self.buckets < 1 or self.wave_size < 1:
             raise ValueError("A load needs at least one bucket, and at least one per commit")
         if self.progress_every < 0 or self.sample_size < 0:
@@ -90,7 +90,7 @@ class LoadRun:
     """A run in progress. Creating it checks the plan, prepares the target and opens the record."""
 
     def __init__(self, source: DataFrame, plan: LoadPlan, target: Target, ledger: Ledger):
-        self._plan, self._target = plan, target
+        self._plan, self._target, self._ledger = plan, target, ledger
         projection = plan.mapping.project(source)
         self.key = list(plan.key or target.primary_key() or _first_column(projection.columns))
         constants = literals(plan.constants)
@@ -164,8 +164,11 @@ class LoadRun:
         staged = stage(target.store, rows)
         rows_read = self._rows_read(wave, observed(scan).get("rows"), staged)
         if plan.progress_every:
-            self._journal.progress(staged, plan.progress_every)
-        target.store.commit(staged.quarantine(target.name))
+            written = {bucket: counts.written for bucket, counts in staged.buckets.items()}
+            run_id = self._report.run_id
+            self._ledger.record_progress(plan.name, run_id, written, plan.progress_every)
+        if staged.total.set_aside:
+            target.store.commit(staged.quarantine(target.name))
         outcome = target.publish(staged, plan.mode)
         undone = sum((staged.buckets[bucket] for bucket in outcome.failed), Counts())
         self._report.rows_read += rows_read - undone.written - undone.skipped

@@ -46,7 +46,7 @@ class SettingsError(ValueError):
 
 @dataclass(frozen=True)
 class TargetSettings:
-    """A ``table`` in the folder ``path``; or in a ``database``, with its staged files in ``path``."""
+    """A ``table`` in the folder ``path``, or in a ``database`` with ``path`` for staged files."""
 
     path: str
     table: str
@@ -133,12 +133,12 @@ def _settings(content: dict, now: datetime) -> Settings:
         **section("validation", validation),
     )
     ledger_path = section("ledger", lambda path=None: path)
-    settings = Settings(section("source", _source), plan, target, ledger_path, content.pop("spark", {}))
+    source, spark_options = section("source", _source), content.pop("spark", {})
     if content:
         raise ValueError(f"Unknown sections {list(content)}")
     if plan.resume and not ledger_path:
         raise ValueError("A run can only be resumed with the [ledger] path of the earlier one")
-    return settings
+    return Settings(source, plan, target, ledger_path, spark_options)
 
 
 def _source(stages: str = "[]", split: Mapping | None = None, **others) -> Source:

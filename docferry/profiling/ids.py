@@ -6,15 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docferry.functions.columns import named, once
-from docferry.functions.json_values import id_shape, is_uuid, member_text, members
-from docferry.operators.documents import (
-    DOCUMENT,
-    ID_FIELD,
-    documents,
-    id_text,
-    id_value,
-    with_document,
-)
+from docferry.functions.json_values import id_shape, is_uuid, member_text
+from docferry.operators.documents import DOCUMENT, ID_FIELD, documents, parsed_field, with_fields
 from docferry.storage import local_frame
 
 _SHAPES = ("number", "oid", "other", "string")
@@ -22,21 +15,17 @@ _SHAPES = ("number", "oid", "other", "string")
 
 def id_shapes(lines: DataFrame) -> DataFrame:
     """Per collection the lines by the shape of their id, and the type that the key column needs."""
-    shaped = with_document(lines).select(
-        "coll_name",
-        *named(
-            readable=f"{DOCUMENT} IS NOT NULL",
-            shape=id_shape(id_value()),
-            uuid=is_uuid(id_value().try_cast("string")),
-        ),
+    text = F.when(F.expr("shape = 'string'"), parsed_field(0).cast("string"))
+    shaped = _with_shape(lines).select(
+        "coll_name", "shape", *named(readable=f"{DOCUMENT} IS NOT NULL", uuid=is_uuid(text))
     )
     counts = shaped.groupBy("coll_name").agg(
         *named(
             malformed="count_if(NOT readable)",
             no_id="count_if(readable AND shape IS NULL)",
             object_ids="count_if(shape = 'oid')",
-            uuid_ids="count_if(shape = 'string' AND uuid)",
-            text_ids="count_if(shape = 'string' AND NOT uuid)",
+            uuid_ids="count_if(uuid)",
+            text_ids="count_if(NOT uuid)",
             number_ids="count_if(shape = 'number')",
             compound_ids="count_if(shape = 'other')",
         )
@@ -47,12 +36,8 @@ def id_shapes(lines: DataFrame) -> DataFrame:
 
 def id_collisions(lines: DataFrame) -> DataFrame:
     """The text keys that ids of several shapes would share, such as 42 and "42"."""
-    ids = (
-        documents(lines)
-        .withColumn("shape", once(id_shape(id_value())))
-        .where("shape IS NOT NULL")
-        .groupBy("coll_name", id_text().alias("id"))
-    )
+    text = member_text(parsed_field(0), F.col("json_text"), ID_FIELD)
+    ids = _with_shape(lines).where("shape IS NOT NULL").groupBy("coll_name", text.alias("id"))
     seen = ", ".join(f"IF(bool_or(shape = '{shape}'), '{shape}', NULL)" for shape in _SHAPES)
     return ids.agg(
         *named(
@@ -64,6 +49,10 @@ def id_collisions(lines: DataFrame) -> DataFrame:
     ).where("contains(shapes, ',')")
 
 
+def _with_shape(lines: DataFrame) -> DataFrame:
+    return with_fields(lines, [ID_FIELD]).withColumn("shape", once(id_shape(parsed_field(0))))
+
+
 def declared_keys(mappings: DataFrame, settings: Mapping[str, Sequence[str]]) -> DataFrame:
     """Rows of (coll_name, key_fields, key_source) for the collections with a declared key.
 
@@ -87,7 +76,7 @@ def repeated_keys(lines: DataFrame, keys: DataFrame) -> DataFrame:
     """The key values that several documents share; without a declared key, ``_id`` is the key."""
 
     def part(field: Column) -> Column:
-        value = member_text(F.try_element_at("members", field), F.col("json_text"), field)
+        value = member_text(F.try_element_at(DOCUMENT, field), F.col("json_text"), field)
         return F.concat(field, F.lit("="), F.coalesce(value, F.lit("NULL")))
 
     fields = F.expr(f"nvl(key_fields, array('{ID_FIELD}'))")
@@ -97,7 +86,6 @@ def repeated_keys(lines: DataFrame, keys: DataFrame) -> DataFrame:
     )
     return (
         documents(lines.join(keys, "coll_name", "left"))
-        .withColumn("members", members(F.col(DOCUMENT)))
         .groupBy("coll_name", *resolved)
         .agg(*named(docs="count(*)", first_line="min(line_no)"))
         .where("docs > 1")

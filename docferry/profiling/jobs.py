@@ -72,7 +72,11 @@ def resolved_key_duplicates(
 
 
 def range_split_by_id(
-    spark: SparkSession, data_dir: str, field: str = "_id", strategy: str = "sample", ranges: int = 16
+    spark: SparkSession,
+    data_dir: str,
+    field: str = "_id",
+    strategy: str = "sample",
+    ranges: int = 16,
 ) -> DataFrame:
     """Split the transactions into key ranges of about equal size, for parallel reading."""
     found = RangeSplit(field, strategy, ranges).describe(read_table(spark, data_dir, "txn_docs"))

@@ -55,7 +55,10 @@ def batches(
         .groupBy("bucket", *named(batch_no=f"(row_no - 1) DIV {batch_rows} + 1"))
         .agg(
             *named(
-                row_count="count(*)", first_id="min(id)", last_id="max(id)", rows_so_far="max(row_no)"
+                row_count="count(*)",
+                first_id="min(id)",
+                last_id="max(id)",
+                rows_so_far="max(row_no)",
             )
         )
         .withColumn("progress_mark", F.expr(f"IF({mark} > rows_so_far - row_count, {mark}, NULL)"))

@@ -92,7 +92,10 @@ def heavy_values(fields: Mapping[str, DataFrame], share: float = HEAVY_SHARE) ->
     """
     counts = reduce(
         DataFrame.union,
-        [_count_candidates(rows, share).withColumn("field", F.lit(name)) for name, rows in fields.items()],
+        (
+            _count_candidates(rows, share).withColumn("field", F.lit(name))
+            for name, rows in fields.items()
+        ),
     )
     return (
         counts.withColumn("field_rows", F.sum("count").over(Window.partitionBy("field")))
@@ -105,7 +108,8 @@ def _count_candidates(rows: DataFrame, share: float) -> DataFrame:
     """The rows per candidate value, and under a null value those of all others."""
     values = rows.toDF("value").where("value IS NOT NULL")
     # The summary holds at most 2 / share values, which bounds the broadcast.
-    candidates = values.freqItems(["value"], share / 2).selectExpr("explode(value_freqItems) AS key")
+    summary = values.freqItems(["value"], share / 2)
+    candidates = summary.selectExpr("explode(value_freqItems) AS key")
     return (
         values.join(F.broadcast(candidates), F.expr("value = key"), "left")
         .groupBy("key")

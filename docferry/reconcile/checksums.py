@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docferry.functions.columns import named, quoted
-from docferry.functions.keys import DEFAULT_BUCKETS, digest_bucket, key_digest, row_checksum, row_hash
+from docferry.functions.keys import (
+    DEFAULT_BUCKETS,
+    digest_bucket,
+    key_digest,
+    row_checksum,
+    row_hash,
+)
 from docferry.operators.buckets import per_bucket
 from docferry.storage import materialize, materialize_counting
 

@@ -8,16 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docferry.functions.columns import named, once
-from docferry.functions.json_values import comparable, members
+from docferry.functions.json_values import comparable, if_typed, member_text
 from docferry.operators.dedupe import one_per_key
-from docferry.operators.documents import DOCUMENT, documents, id_text, with_document
+from docferry.operators.documents import DOCUMENT, ID_FIELD, documents, with_members
 
 
 def document_differences(lines: DataFrame, target: DataFrame) -> DataFrame:
     """Rows of (id, outcome, line_no); the outcome is 'match', 'changed', 'missing' or 'extra'."""
-    source = _latest(lines, _digest(_comparable("json_text")))
-    stored = with_document(target, "doc").select(
-        "id", *named(found=_digest(_comparable("doc")), in_target="true")
+    source = _latest(lines, _document_digest("json_text"))
+    stored = with_members(target, "doc").select(
+        "id", *named(found=_document_digest("doc"), in_target="true")
     )
     outcome = """
         CASE WHEN in_target IS NULL THEN 'missing' WHEN line_no IS NULL THEN 'extra'
@@ -44,22 +44,29 @@ def field_differences(lines: DataFrame, target: DataFrame) -> DataFrame:
 
 
 def _latest(lines: DataFrame, expected: Column) -> DataFrame:
-    identified = documents(lines).withColumn("id", once(id_text())).where("id IS NOT NULL")
+    key = member_text(F.col(DOCUMENT)[ID_FIELD], F.col("json_text"), ID_FIELD)
+    identified = documents(lines).withColumn("id", once(key)).where("id IS NOT NULL")
     versions = identified.select("id", "line_no", expected.alias("expected"))
     return one_per_key(versions, ["id"], "line_no")
 
 
-def _comparable(text_column: str) -> Column:
-    return comparable(F.col(DOCUMENT), F.col(text_column))
+def _member_texts(text_column: str) -> Column:
+    """A map from each top-level field to a text that is equal exactly for equal values."""
 
+    def text(_: Column, value: Column) -> Column:
+        # Printing a variant is slow, so a string is only marked as one.
+        return F.coalesce(F.concat(F.lit('"'), if_typed(value, "STRING")), F.to_json(value))
 
-def _digest(value: Column) -> Column:
-    return F.md5(F.to_json(value))
+    return F.transform_values(comparable(F.col(DOCUMENT), F.col(text_column)), text)
 
 
 def _member_digests(text_column: str) -> Column:
-    """A map from each top-level field to its value's digest, or to 'null' for a null."""
+    """Like :func:`_member_texts`, with digests for the texts that are no shorter than one."""
     return F.transform_values(
-        members(_comparable(text_column)),
-        lambda _, value: F.when(F.is_variant_null(value), "null").otherwise(_digest(value)),
+        _member_texts(text_column),
+        lambda _, text: F.when(F.octet_length(text) < 32, text).otherwise(F.md5(text)),
     )
+
+
+def _document_digest(text_column: str) -> Column:
+    return F.md5(F.to_json(F.sort_array(F.map_entries(_member_texts(text_column)))))

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docferry.functions.columns import column, quoted
 from docferry.functions.csv import CsvDialect
@@ -11,17 +12,23 @@ from docferry.functions.rendering import render
 
 RECORDS_PER_FILE = 50_000
 
+_PLAIN_TYPES = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
+
 
 def csv_records(
     rows: DataFrame, dialect: CsvDialect = CsvDialect(), keep: Sequence[str] = ()
 ) -> DataFrame:
     """The ``keep`` columns, and all columns together as one record named ``csv_line``."""
     kept = [quoted(name) for name in keep]
-    texts = {
-        f"_text_{index}": render(column(field.name), field.dataType)
-        for index, field in enumerate(rows.schema)
-    }
-    record = F.concat_ws(dialect.delimiter, *[dialect.encode_field(F.col(name)) for name in texts])
+    texts, fields = {}, []
+    for index, own in enumerate(rows.schema):
+        text = render(column(own.name), own.dataType)
+        if dialect.quotes_only_text and isinstance(own.dataType, _PLAIN_TYPES):
+            fields.append(F.coalesce(text, F.lit(dialect.null_marker)))
+        else:
+            texts[f"_text_{index}"] = text
+            fields.append(dialect.encode_field(F.col(f"_text_{index}")))
+    record = F.concat_ws(dialect.delimiter, *fields)
     return rows.withColumns(texts).select(*kept, record.alias("csv_line"))
 
 

@@ -104,8 +104,10 @@ class DatabaseTarget(Target):
         if self._was_empty and all(counts.written <= MAX_TASK_ROWS for counts in buckets.values()):
             task = F.expr(f"int(array_position(array({_numbers(buckets)}), {BUCKET})) - 1")
             one_per_task = in_buckets(rows, buckets).repartitionById(len(buckets), task)
+            # Rows in key order fill the primary key's index page by page.
+            in_order = one_per_task.drop(BUCKET).sortWithinPartitions(*map(quoted, self._key))
             try:
-                self.database.append(one_per_task.drop(BUCKET), self.name, host)
+                self.database.append(in_order, self.name, host)
                 return Outcome(passed=buckets)
             except _WRITE_ERRORS as error:
                 log.warning("A direct write to %s broke off; merging: %s", host, error_text(error))
@@ -178,7 +180,7 @@ class DatabaseTarget(Target):
 
     def _create(self, table: str, schema: T.StructType, host: str | None = None) -> None:
         """Have Spark create a table in the database's dialect, with a key that can be indexed."""
-        fields = [T.StructField(own.name, own.dataType, own.name not in self._key) for own in schema]
+        fields = [T.StructField(f.name, f.dataType, f.name not in self._key) for f in schema]
         texts = [name for name in self._key if schema[name].dataType == T.StringType()]
         types = ", ".join(f"{quoted(name)} {KEY_TEXT_TYPE}" for name in texts)
         options = {"createTableColumnTypes": types} if types else {}

@@ -8,9 +8,9 @@ from docferry.functions.csv import CsvDialect
 from docferry.functions.json_values import elements, if_typed, member
 from docferry.functions.rendering import render
 from docferry.functions.times import from_epoch_millis
-from docferry.operators.documents import DOCUMENT, with_document
+from docferry.operators.documents import DOCUMENT, parsed_field, with_fields
 from docferry.sinks.csv_files import RECORDS_PER_FILE, csv_records, write_records
-from docferry.sources.csv_files import read_csv_files
+from docferry.sources.csv_files import read_csv_files, read_records
 from docferry.sources.tables import read_table
 from docferry.storage import work_folder
 
@@ -40,12 +40,14 @@ def copy_csv_lines(
     work_dir: str | None = None,
     records_per_file: int = RECORDS_PER_FILE,
 ) -> DataFrame:
-    """Write the payments as bulk-load files, and return each one's exact CSV record."""
+    """Write the payments as bulk-load files, and return the CSV records that those hold."""
     names = "_id accountid memo amount settled paidat valuedate digest".split()
     payments = read_table(spark, data_dir, "payment_docs").select(*names)
-    records = csv_records(payments.withColumn("loaded_by", F.lit("BULK, v1")), keep=["_id"])
-    write_records(records, f"{work_dir or work_folder(spark, 'bulk')}/payments", records_per_file)
-    return records
+    path = f"{work_dir or work_folder(spark, 'bulk')}/payments"
+    records = csv_records(payments.withColumn("loaded_by", F.lit("BULK, v1")))
+    write_records(records, path, records_per_file)
+    first_field = "bigint(substring_index(csv_line, ',', 1)) AS _id"
+    return read_records(spark, path).selectExpr(first_field, "csv_line")
 
 
 def csv_dialect_roundtrip(
@@ -68,29 +70,27 @@ def csv_dialect_roundtrip(
 
 
 def document_field_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read typed and nested values out of the document table, to confirm that its JSON is usable."""
-    document = F.col(DOCUMENT)
-    shipping = member(document, "shipping")
+    """Read typed and nested values out of the document table, to confirm that it is usable."""
+    names = ["status", "shipping", "items", "customerId"]
+    status, shipping, items, customer = map(parsed_field, range(len(names)))
     total_qty = F.aggregate(
         "items",
         F.expr("CAST(0 AS DECIMAL(38, 0))"),
         lambda total, item: total + F.zeroifnull(if_typed(member(item, "qty"), "BIGINT")),
     )
     return (
-        with_document(read_table(spark, data_dir, "doc_target"), "doc")
-        .withColumn("items", elements(member(document, "items")))
+        with_fields(read_table(spark, data_dir, "doc_target"), names, "doc")
+        .withColumn("items", elements(items))
         .select(
             "id",
             *named(
-                is_object=F.isnotnull(document),
-                status=if_typed(member(document, "status"), "STRING"),
+                is_object=F.isnotnull(DOCUMENT),
+                status=if_typed(status, "STRING"),
                 city=if_typed(member(shipping, "city"), "STRING"),
                 express=if_typed(member(shipping, "express"), "BOOLEAN"),
                 item_count=F.array_size("items"),
                 total_qty=total_qty.try_cast("bigint"),
-                has_customer_key=F.when(
-                    F.isnotnull(document), F.isnotnull(member(document, "customerId"))
-                ),
+                has_customer_key=F.when(F.isnotnull(DOCUMENT), F.isnotnull(customer)),
             ),
         )
     )

@@ -59,7 +59,7 @@ class Target(ABC):
 
     @abstractmethod
     def open(self, schema: T.StructType, key: Sequence[str], *, truncate: bool) -> None:
-        """Create the table if it is absent, check that it takes such rows, and empty it if asked."""
+        """Create the table if absent, check that it takes such rows, and empty it if asked."""
 
     @abstractmethod
     def rows_to_check(self) -> DataFrame | None:
@@ -101,7 +101,7 @@ class TableTarget(Target):
         self._was_empty = not self.table.layout.paths
 
     def rows_to_check(self) -> DataFrame | None:
-        # The buckets of a run share no key, so a table that began empty holds nothing to clash with.
+        # The buckets of a run share no key, so a table that began empty has none to clash with.
         return None if self._was_empty else self.table.read()
 
     def publish(self, staged: Staged, mode: WriteMode) -> Outcome:

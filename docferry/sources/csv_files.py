@@ -9,24 +9,31 @@ from docferry.functions.csv import CsvDialect
 from docferry.functions.rendering import NESTED_TYPES
 
 
-def read_csv_files(
-    spark: SparkSession, path: str, schema: T.StructType, dialect: CsvDialect = CsvDialect()
-) -> DataFrame:
-    """Read headerless files in a dialect; a record that does not fit the schema is an error.
+def read_records(spark: SparkSession, path: str, dialect: CsvDialect = CsvDialect()) -> DataFrame:
+    """The records of headerless files as ``csv_line``, without their final line break.
 
     Records may span lines, so a task takes one file at a time. The writer limits their size.
     """
-    records = spark.read.text(path, wholetext=True).select(
-        F.explode(dialect.split_records(F.col("value"))).alias("record")
-    )
-    fields = dialect.split_fields(F.col("record"))
-    complaint = F.concat(F.lit(f"Expected {len(schema)} CSV fields in: "), "record")
-    checked = F.when(F.size(fields) == len(schema), fields).otherwise(F.raise_error(complaint))
+    files = spark.read.text(path, wholetext=True)
+    return files.select(F.explode(dialect.split_records(F.col("value"))).alias("csv_line"))
+
+
+def read_csv_files(
+    spark: SparkSession, path: str, schema: T.StructType, dialect: CsvDialect = CsvDialect()
+) -> DataFrame:
+    """Read headerless files in a dialect; a record that does not fit the schema is an error."""
+    complaint = F.concat(F.lit(f"Expected {len(schema)} CSV fields in: "), "csv_line")
+    fits = F.when(F.size("fields") == len(schema), True).otherwise(F.raise_error(complaint))
     values = [
         _parse(dialect.decode_field(F.get("fields", index)), field.dataType).alias(field.name)
         for index, field in enumerate(schema)
     ]
-    return records.select(once(checked).alias("fields")).select(*values)
+    return (
+        read_records(spark, path, dialect)
+        .withColumn("fields", once(dialect.split_fields(F.col("csv_line"))))
+        .where(fits)
+        .select(*values)
+    )
 
 
 def _parse(text: Column, data_type: T.DataType) -> Column:

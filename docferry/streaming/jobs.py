@@ -20,7 +20,7 @@ def _store(spark: SparkSession) -> TableStore:
 def _load_feed(spark: SparkSession, data_dir: str, mode: WriteMode, batches: int) -> DataFrame:
     feed, table = read_table(spark, data_dir, "txn_feed"), _store(spark).table("transactions")
     audit = {"created_by": "STREAM"}
-    plan = LoadPlan("store.txn_feed", TRANSACTIONS, audit, TRANSACTION_KEY, mode, order_by="feed_seq")
+    plan = LoadPlan("feed", TRANSACTIONS, audit, TRANSACTION_KEY, mode, order_by="feed_seq")
     if mode is WriteMode.REPLACE:
         batch = in_any_order("feed_seq", batches=batches)
     else:

@@ -62,7 +62,8 @@ def stream_documents(lines: DataFrame, store: TableStore) -> DataStreamWriter:
     layout = Layout.of(STREAMED_DOCUMENT_SCHEMA, ["id"], sequence="line_no")
 
     def changes(batch: DataFrame, batch_id: int) -> Iterator[Change]:
-        collections = stage_tables(store, screening.settle(batch, DOCUMENT_KEY, last=True), "coll_name")
+        settled = screening.settle(batch, DOCUMENT_KEY, last=True)
+        collections = stage_tables(store, settled, "coll_name")
         tables = {TABLE_PREFIX + name: staged for name, staged in collections.items()}
         for name, staged in tables.items():
             yield Change(name, patch=staged.accepted, create=layout)
@@ -71,7 +72,9 @@ def stream_documents(lines: DataFrame, store: TableStore) -> DataStreamWriter:
     return commit_batches(screen_documents(lines, ["line_no"]), store, "collections", changes)
 
 
-def _bookkeeping(store: TableStore, tables: Mapping[str, Staged], batch_id: int) -> Iterator[Change]:
+def _bookkeeping(
+    store: TableStore, tables: Mapping[str, Staged], batch_id: int
+) -> Iterator[Change]:
     layout, counters = Layout.of(BATCH_LOG_SCHEMA), []
     for name, staged in tables.items():
         yield staged.quarantine(name)

@@ -76,5 +76,11 @@ def test_cast_losses_tell_rounding_from_overflow(spark):
     rows = frame(spark, "id int, amount string", enumerate(amounts))
     assert_rows(
         cast_losses(rows, {"amount": "decimal(18,2)"}, "id").drop("field"),
-        [("kept", 3, 0), ("rounded", 2, 3), ("overflow", 1, 5), ("unreadable", 2, 6), ("null", 1, 8)],
+        [
+            ("kept", 3, 0),
+            ("rounded", 2, 3),
+            ("overflow", 1, 5),
+            ("unreadable", 2, 6),
+            ("null", 1, 8),
+        ],
     )

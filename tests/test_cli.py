@@ -47,7 +47,8 @@ def settings_file(tmp_path):
 def test_a_load_runs_from_its_settings_and_its_own_log_and_ledger_can_be_analysed(
     spark, tmp_path, settings_file, caplog, capsys
 ):
-    (tmp_path / "users.jsonl").write_text('{"_id":1,"age":1}\n{"_id":1,"age":"2"}\n{"_id":"a,b"}\n?')
+    lines = ['{"_id":1,"age":1}', '{"_id":1,"age":"2"}', '{"_id":"a,b"}', "?"]
+    (tmp_path / "users.jsonl").write_text("\n".join(lines))
     assert main(["load", settings_file(SETTINGS), "--set", f"folder={tmp_path}"]) == 0
     layout = logging.Formatter(LINE_FORMAT, TIME_FORMAT)
     (tmp_path / "load.log").write_text("\n".join(map(layout.format, caplog.records)))
@@ -56,7 +57,8 @@ def test_a_load_runs_from_its_settings_and_its_own_log_and_ledger_can_be_analyse
     assert_rows(spark.read.text(f"{tmp_path}/csv"), [("1,2",), ('"a,b",',)])
     assert main(["logs", "timings", f"{tmp_path}/load.log", "--output", f"{tmp_path}/timings"]) == 0
     timings = spark.read.parquet(f"{tmp_path}/timings")
-    assert_rows(timings.selectExpr("count(seconds)", "sum(attempts)", "sum(row_count)"), [(2, 2, 2)])
+    totals = timings.selectExpr("count(seconds)", "sum(attempts)", "sum(row_count)")
+    assert_rows(totals, [(2, 2, 2)])
     assert main(["ledger", "counts", f"{tmp_path}/ledger"]) == 0
     assert "match" in capsys.readouterr().out
 

@@ -27,7 +27,8 @@ def part(run_id: int, number: int, status: str | None, text: str | None = None,
 def test_chains_of_any_length_and_shape_lead_to_their_roots(spark):
     chance = random.Random(5)
     previous = {number: number - 1 for number in range(300)}
-    previous |= {n: chance.choice([None, 0, n, n + 1, 350, chance.randrange(n)]) for n in range(400, 700)}
+    for n in range(400, 700):
+        previous[n] = chance.choice([None, 0, n, n + 1, 350, chance.randrange(n)])
     parents = {n: p for n, p in previous.items() if p and p < n and p in previous}
     places = {}
     for number in sorted(previous):
@@ -65,7 +66,12 @@ def test_only_finished_runs_are_ended_and_their_summary_validates(spark, ledger)
     passed = "rows_written=10,rows_skipped=1,mode=COPY"
     ledger.record(
         [run(1), run(2), run(3), run(4, "NOT_STARTED")],
-        [part(1, 0, "PASS", passed), part(1, 1, "FAIL", passed), part(2, 0, None), part(4, 0, "PASS")],
+        [
+            part(1, 0, "PASS", passed),
+            part(1, 1, "FAIL", passed),
+            part(2, 0, None),
+            part(4, 0, "PASS"),
+        ],
     )
     late_pass = frame(spark, "ledger_updates", [part(1, 1, "PASS", update_seq=1)])
     updates.end_finished_runs(ledger, late_pass, at(5))
@@ -79,7 +85,8 @@ def test_only_finished_runs_are_ended_and_their_summary_validates(spark, ledger)
 
 
 def test_a_resume_run_is_stored_whole_or_refused_whole(ledger):
-    ledger.record([run(1), run(2, None)], [part(1, 0, "FAIL"), part(2, 7, "FAIL"), part(9, 0, "FAIL")])
+    failures = [part(1, 0, "FAIL"), part(2, 7, "FAIL"), part(9, 0, "FAIL")]
+    ledger.record([run(1), run(2, None)], failures)
     before = ledger.store.layouts()
     with pytest.raises(DuplicateRun):
         resume.start_resume_runs(ledger, at(9), run_id=1)

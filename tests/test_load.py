@@ -73,14 +73,15 @@ def test_inserting_keeps_the_first_row_and_a_second_load_adds_nothing(feed, fill
     )
 
 
-def test_appending_fails_only_the_buckets_with_a_repeated_or_stored_key(numbers, feed, filled, ledger):
+def test_appending_fails_only_buckets_with_a_repeated_or_stored_key(numbers, feed, filled, ledger):
     report = run_load(numbers.unionByName(feed.drop("seq")), PLAN, filled, ledger)
     failed = {bucket_of("a"), bucket_of("b")}
     new_rows = [*map(tuple, numbers.collect()), ("B ", 4)]
     survivors = [row for row in new_rows if bucket_of(row[0]) not in failed]
     assert_rows(filled.read(), [("a", 0), ("kept", 0), *survivors])
     assert report.outcome.failed[bucket_of("a")] == "duplicate key (id=a)"
-    assert states(ledger, report.run_id) == {n: "FAIL" if n in failed else "PASS" for n in range(16)}
+    expected = dict.fromkeys(range(16), "PASS") | dict.fromkeys(failed, "FAIL")
+    assert states(ledger, report.run_id) == expected
     assert ledger.find_run(PLAN.name).status == "FAILED"
     with pytest.raises(LoadFailed, match="duplicate key"):
         report.require_success()
@@ -163,10 +164,11 @@ def test_the_checksums_notice_a_target_that_alters_values(numbers, store, ledger
             return super().lookup(keys).withColumn("value", F.expr("nullif(value, 7)"))
 
     plan = replace(PLAN, unique_keys=True, sample_size=1000)
-    assert run_load(numbers, plan, Lossy(store, "t"), ledger).problems == ["sampled checksums differ"]
+    report = run_load(numbers, plan, Lossy(store, "t"), ledger)
+    assert report.problems == ["sampled checksums differ"]
 
 
-@pytest.mark.parametrize(("rows_read", "direction"), [(4, "duplicates or retries"), (6, "failures")])
+@pytest.mark.parametrize(("rows_read", "direction"), [(4, "or retries"), (6, "write failures")])
 def test_a_count_mismatch_is_reported_with_its_direction(caplog, rows_read, direction):
     report = LoadReport("t", 1, outcome=Outcome({0: Counts(3, 2)}), rows_read=rows_read)
     report.check_counts()
@@ -183,7 +185,7 @@ def test_a_repair_writes_only_the_flaws_and_a_second_one_nothing(spark, store):
     assert repair(source, table, {"author": "fix"}) == RepairReport(1, 2, 1)
     assert_rows(
         table.read(),
-        [("same", 1, None), ("changed", 2, "fix"), ("emptied", None, "fix"), ("missing", None, "fix")],
+        [(key, value, None if key == "same" else "fix") for key, value in source.collect()],
     )
     repaired = table.layout
     assert spark.read.parquet(*repaired.patches).count() == 4

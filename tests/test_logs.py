@@ -19,20 +19,21 @@ def line(second: int, message: str, level: str = "INFO ") -> str:
 
 def test_every_line_lands_in_exactly_one_record(spark):
     impossible = line(61, "no such second")
-    lines = log_of(spark, "banner", "", line(1, "a - b", "ERROR"), "\tat x", impossible, line(2, ""))
+    texts = ["banner", "", line(1, "a - b", "ERROR"), "\tat x", impossible, line(2, "")]
+    lines, message = log_of(spark, *texts), f"a - b\n\tat x\n{impossible}"
     header = ("task 1", "Loader:1")
     assert_rows(
         parse_records(lines).drop("log_file"),
         [
             (0, None, None, None, None, "banner\n", 2),
-            (2 * GAP, utc("2025-03-09 02:30:01"), "ERROR", *header, f"a - b\n\tat x\n{impossible}", 3),
+            (2 * GAP, utc("2025-03-09 02:30:01"), "ERROR", *header, message, 3),
             (5 * GAP, utc("2025-03-09 02:30:02"), "INFO", *header, "", 1),
         ],
     )
 
 
 def test_only_ascii_case_is_ignored_and_order_within_a_line_matters(spark):
-    texts = ["faİled", "FAILED", "timeout of a connection", "Connection\nREFUSED", "ſnapshot too old"]
+    texts = ["faİled", "FAILED", "timeout in connection", "Connection\nREFUSED", "ſnapshot too old"]
     lines = log_of(spark, *texts, "Throughput: 1 rows/sec", "THROUGHPUT: 2 rows/sec")
     assert_rows(
         diagnosis.diagnose(lines),
@@ -45,8 +46,13 @@ def test_timings_count_the_starts_since_the_previous_completion(spark):
     texts = [line(0, start), line(10, start), line(40, done), line(41, done), line(50, start)]
     lines = log_of(spark, *texts, line(45, done), start, line(55, done), line(59, start))
     assert_rows(
-        partitions.partition_timings(lines).select("line_no", "attempts", "seconds", "rows_per_sec"),
-        [(2 * GAP, 2, 30, 2.0), (3 * GAP, 0, None, None), (5 * GAP, 1, -5, 0), (7 * GAP, 1, None, None)],
+        partitions.partition_timings(lines).drop("log_file", "write_mode", "row_count"),
+        [
+            (2 * GAP, 7, 2, 30, 2.0),
+            (3 * GAP, 7, 0, None, None),
+            (5 * GAP, 7, 1, -5, 0.0),
+            (7 * GAP, 7, 1, None, None),
+        ],
     )
 
 
@@ -86,7 +92,7 @@ def test_errors_fall_into_the_groups_that_they_were_made_from(spark):
             line(3, f"Error in row: bad value '{name} {name}'", "WARN "),
         ]
     texts += [line(4, "Connection to node-1.db.example was reset", "ERROR")]
-    groups = error_groups(parse_records(log_of(spark, *texts)))
+    groups = error_groups(log_of(spark, *texts))
     assert_rows(
         groups.select("template", "known_cause", "root_exception", "occurrences"),
         [
@@ -101,4 +107,5 @@ def test_errors_fall_into_the_groups_that_they_were_made_from(spark):
 def test_the_given_logs_have_few_causes_and_some_are_new(spark, data_root):
     groups = jobs.learn_error_groups(spark, str(data_root / "sf0.01")).collect()
     new_causes = " ".join(row.template for row in groups if row.known_cause == "other")
-    assert len(groups) < 25 and "memory limit reached" in new_causes and "duplicate key" in new_causes
+    assert len(groups) < 25
+    assert "memory limit reached" in new_causes and "duplicate key" in new_causes

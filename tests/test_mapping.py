@@ -46,7 +46,8 @@ def test_constants_keep_their_order_and_must_pair_up():
 def test_a_flat_mapping_renames_casts_and_passes_the_rest_through(spark):
     schema = "_id int, `a.b` string, tags array<int>, note string"
     rows = frame(spark, schema, [(1, "2.5", [1, None], "a\0")])
-    mapping = FlatMapping({"_id": "id", "a.b": "ab"}, {"id": "string", "ab": "double"}, strip_nul=("*",))
+    types = {"id": "string", "ab": "double"}
+    mapping = FlatMapping({"_id": "id", "a.b": "ab"}, types, strip_nul=("*",))
     assert mapping.apply(rows).columns == ["id", "ab", "tags", "note"]
     assert mapping.lineage(rows.schema)["ab"].name == "a.b"
     assert_rows(mapping.apply(rows), [("1", 2.5, "[1,null]", "a")])
@@ -88,7 +89,9 @@ def test_ids_of_any_shape_become_text(spark):
 
 def test_only_exactly_one_valid_object_is_a_document(spark):
     # Deliberately corrupted lines, made up for the test.
-    broken = [None, "", "null", "[1]", '"text"', '{"_id":1', '{"_id":1,}', "{'_id':1}", '{"_id":01}']
+    broken = [None, "", "null", "[1]", "[]", '"text"', '{"_id":1', '{"_id":1,}', "{'_id':1}"]
+    broken += ['{"_id":01}', '{"_id":1,"a":[1,]}', '{"_id":1,"a":"\\x"}', '{"_id":1},{"_id":2}']
+    broken += ['{"_id":1}],"a":[{}', '{"_id":1}]}', '{"_id":1,"a":{"b":+1}}', '{"a":tru,"_id":1}']
     broken += ['{"_id":1} x', '{"_id":1}{"_id":2}', '{"_id":1},2]', '{"_id":NaN}', '{"_id":"a\tb"}']
     screened = screen(ExportDocumentMapping().project(export(spark, *broken)), ["id"], 16)
     assert_rows(screened.select("doc", REASON), [(text, "malformed") for text in broken])

@@ -24,11 +24,10 @@ def test_the_previous_value_is_carried_across_blocks_and_gaps(spark):
 
 def test_rows_are_numbered_through_a_group_that_spans_many_tasks(spark):
     rows = spark.range(0, 900, 1, 3).selectExpr("id % 10 = 0 AS rare", "string(id) AS name")
-    expected = [
-        (rare, name, number)
-        for rare in (True, False)
-        for number, name in enumerate(sorted(str(n) for n in range(900) if (n % 10 == 0) == rare), 1)
-    ]
+    expected = []
+    for rare in (True, False):
+        names = sorted(str(n) for n in range(900) if (n % 10 == 0) == rare)
+        expected += [(rare, name, number) for number, name in enumerate(names, 1)]
     with options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert_rows(with_row_number(rows, "number", ["rare"], ["name"]), expected)
 
@@ -41,7 +40,7 @@ def test_a_hot_key_is_reduced_before_the_shuffle(spark):
 
 
 def test_a_join_with_group_totals_splits_the_hot_key(spark):
-    rows = spark.range(0, 40_000, 1, 8).selectExpr("IF(id % 10 < 8, -1, id) AS key", "md5(string(id))")
+    rows = spark.range(0, 40_000, 1, 8).selectExpr("IF(id % 10 < 8, -1, id) key", "md5(string(id))")
     limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",

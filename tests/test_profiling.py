@@ -97,7 +97,8 @@ def test_id_shapes_and_their_collisions(spark):
 
 
 def test_key_fields_are_resolved_and_ordered(spark):
-    declared = [("things", name, name, None, place) for name, place in [("b", 1), ("a.x", 1), ("c", 0)]]
+    places = {"b": 1, "a.x": 1, "c": 0}
+    declared = [("things", name, name, None, place) for name, place in places.items()]
     resolved = ids.declared_keys(frame(spark, "field_mappings", declared), {"other": ["k"]})
     lines = export(spark, '{"a.x":{"z":1,"y":"é"},"c":"NULL"}', '{"a.x":{"z": 1,"y":"\\u00e9"}}')
     assert_rows(
@@ -197,10 +198,13 @@ def test_key_overlap_of_the_transactions(spark, data_root):
 
 
 def test_heavy_values_are_found_wherever_they_lie(spark):
-    value = "CASE WHEN id < 1000 THEN -1 WHEN id % 90 = 0 THEN -2 WHEN id % 190 = 1 THEN -3 ELSE id END"
+    value = """
+        CASE WHEN id < 1000 THEN -1 WHEN id % 90 = 0 THEN -2 WHEN id % 190 = 1 THEN -3
+        ELSE id END"""
     values = spark.range(0, 100_000, 1, 5).selectExpr(value)
-    fields = {"f": values.union(frame(spark, "id long", [(None,)] * 5000)), "empty": values.limit(0)}
-    assert_rows(sketches.heavy_values(fields), [("f", "-1", 100_000, 1000), ("f", "-2", 100_000, 1100)])
+    nulls = frame(spark, "id long", [(None,)] * 5000)
+    found = sketches.heavy_values({"f": values.union(nulls), "empty": values.limit(0)})
+    assert_rows(found, [("f", "-1", 100_000, 1000), ("f", "-2", 100_000, 1100)])
 
 
 def test_heavy_keys_of_the_given_tables(spark, data_root):
@@ -214,7 +218,9 @@ def test_heavy_keys_of_the_given_tables(spark, data_root):
 
 
 def test_document_size_quantiles_are_close_in_rank(spark, data_root):
-    query = "SELECT coll_name, list(strlen(json_text)) FROM raw_docs WHERE json_text NOTNULL GROUP BY 1"
+    query = """
+        SELECT coll_name, list(strlen(json_text)) FROM raw_docs
+        WHERE json_text IS NOT NULL GROUP BY coll_name"""
     exact = dict(duckdb_over(data_root / "sf0.1").sql(query).fetchall())
     rows = jobs.approx_document_sizes(spark, str(data_root / "sf0.1")).collect()
     assert len(rows) == len(exact)

@@ -43,7 +43,7 @@ def as_json(value: object, keep_nulls: bool, name: str = "") -> str:
     match value:
         case dict():
             kept = {key: inner for key, inner in value.items() if keep_nulls or inner is not None}
-            members = [f"{as_json(key, True)}:{as_json(kept[key], keep_nulls, key)}" for key in kept]
+            members = [f"{as_json(k, True)}:{as_json(kept[k], keep_nulls, k)}" for k in kept]
             return "{" + ",".join(members) + "}"
         case list():
             return "[" + ",".join(as_json(item, keep_nulls) for item in value) + "]"
@@ -69,7 +69,8 @@ def payments(spark, data_root, tmp_path_factory):
         {"_id": 1},
         {"_id": 2, "memo": '\0\x1f\x7f"\\/\b\f😀 ', "digest": b"", "scores": [], "fees": []},
         {"_id": 3, "fxrate": 2e23, "risk": -0.0, "sentms": -1, "amount": Decimal("0.00")},
-        {"_id": 4, "scores": [None, 1e-3, 9e9, math.inf], "card": {}, "fees": [("z", None), ("a", 1)]},
+        {"_id": 4, "scores": [None, 1e-3, 9e9, math.inf]},
+        {"_id": 6, "card": {}, "fees": [("z", None), ("a", 1)]},
         {"_id": 5, "paidat": utc("1969-12-31 23:59:59.10"), "localat": datetime(2025, 3, 9, 2, 30)},
     ]
     folder = tmp_path_factory.mktemp("payments")
@@ -108,7 +109,8 @@ def test_nested_fields_as_json(spark, payments):
     def text(row: dict, name: str) -> str | None:
         return None if row[name] is None else as_json(row[name], False, name)
 
-    expected = [(row["_id"], *(text(row, name) for name in ("scores", "fees", "card"))) for row in rows]
+    nested = ("scores", "fees", "card")
+    expected = [(row["_id"], *(text(row, name) for name in nested)) for row in rows]
     assert_rows(nested_fields_to_json(spark, folder), expected)
 
 
@@ -152,4 +154,5 @@ def test_sizes_durations_and_keys_for_people(spark):
     ]
     number = F.col("n")
     rows = frame(spark, "n bigint", cases)
-    assert_rows(rows.select("n", byte_size_text(number), duration_text(number), key_text(["n"])), cases)
+    texts = rows.select("n", byte_size_text(number), duration_text(number), key_text(["n"]))
+    assert_rows(texts, cases)

@@ -91,7 +91,10 @@ def test_a_row_redelivered_in_a_later_batch_counts_once(store, deliver):
 
 def test_a_late_report_does_not_reopen_a_partition(store, deliver):
     time = utc("2025-07-01")
-    first = [(5, "t", 1, 0, 0, "PASS", "rows_written=30"), (2, "t", 1, 1, 1, "STARTED", "rows_written=9")]
+    first = [
+        (5, "t", 1, 0, 0, "PASS", "rows_written=30"),
+        (2, "t", 1, 1, 1, "STARTED", "rows_written=9"),
+    ]
     second = [(1, "t", 1, 0, 0, "STARTED", "rows_written=10", time), (3, "t", 1, 1, 1, "STARTED")]
     monitor = monitors.RUN_PROGRESS
     deliver(lambda stream: monitor.watch(stream, store), "ledger_updates", first, second)
