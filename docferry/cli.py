@@ -5,10 +5,11 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 from time import gmtime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from docferry.catalog import all_jobs
 from docferry.functions.csv import CsvDialect
@@ -18,12 +19,15 @@ from docferry.logs import diagnosis, partitions
 from docferry.logs.error_groups import error_groups
 from docferry.logs.lines import LINE_FORMAT, TIME_FORMAT
 from docferry.logs.records import parse_records
-from docferry.plans.settings import read_settings
+from docferry.plans.repair import repair
+from docferry.plans.settings import Settings, read_settings
+from docferry.reconcile.rows import differences
 from docferry.session import build_session
 from docferry.sinks.csv_files import csv_records, write_records
 from docferry.sinks.table_store import TableStore
 from docferry.sinks.target import error_text
 from docferry.sources.text_files import read_logs
+from docferry.streaming.loads import stream_load
 
 log = logging.getLogger(__name__)
 
@@ -59,8 +63,37 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _load(arguments: argparse.Namespace) -> None:
     """Run the load that a settings file describes."""
+    spark, settings = _configured(arguments)
+    settings.run(spark).require_success()
+
+
+def _stream(arguments: argparse.Namespace) -> None:
+    """Load what has arrived in a settings file's source since this command last ran."""
+    spark, settings = _configured(arguments)
+    source, table = settings.source.read_stream(spark), settings.target.stored_table(spark)
+    writer = stream_load(source, settings.plan, table, settings.target.copy_of)
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def _compare(arguments: argparse.Namespace) -> None:
+    """List the keys on which a settings file's target differs from its source."""
+    spark, settings = _configured(arguments)
+    source, target = settings.source.read(spark), settings.target.connect(spark)
+    plan = settings.plan.with_key(source, target)
+    _emit(differences(plan.expected_rows(source), target.read(), plan.key), arguments)
+
+
+def _repair(arguments: argparse.Namespace) -> None:
+    """Insert, update and delete rows until a settings file's target equals its source."""
+    spark, settings = _configured(arguments)
+    table = settings.target.stored_table(spark)
+    plan = replace(settings.plan, key=table.layout.key)
+    repair(plan.expected_rows(settings.source.read(spark)), table, plan.constants)
+
+
+def _configured(arguments: argparse.Namespace) -> tuple[SparkSession, Settings]:
     settings = read_settings(arguments.settings, dict(arguments.set))
-    settings.run(build_session(settings.spark_options)).require_success()
+    return build_session(settings.spark_options), settings
 
 
 def _jobs(_: argparse.Namespace) -> None:
@@ -118,7 +151,9 @@ def _parser() -> argparse.ArgumentParser:
         if emits:
             own.add_argument("--output", help="write all rows to this new Parquet folder")
 
-    add(_load, settings=None, settable="a variable of the settings file")
+    variable = "a variable of the settings file"
+    for command in (_load, _stream, _compare, _repair):
+        add(command, settings=None, settable=variable, emits=command is _compare)
     add(_jobs)
     add(_run, job=all_jobs(), data_dir=None, settable="an option of the job", emits=True)
     add(_logs, report=LOG_REPORTS, path=None, emits=True)

@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docferry.functions.columns import named
+from docferry.functions.columns import named, quoted
 
 SALTS = 256
+# From this ratio of sizes on, it pays to read the smaller side of a join twice.
+LOPSIDED = 20
 
 
 def attach(
@@ -23,6 +25,22 @@ def attach(
     return rows.withColumn("_key", packed).join(lookup, "_key", how).drop("_key")
 
 
+def narrowed_to(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys of ``stored``, or at least those that occur in ``rows``.
+
+    An outer join would shuffle all keys of a huge table to meet a few rows. A semi join with
+    their keys, which Spark broadcasts if they are small enough, only has to scan it.
+    """
+    stored_keys, wanted = (side.select(*map(quoted, key)) for side in (stored, rows))
+    if _estimated_bytes(stored_keys) < LOPSIDED * _estimated_bytes(wanted):
+        return stored_keys
+    return stored_keys.join(wanted, list(key), "left_semi")
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def with_group_size(rows: DataFrame, name: str, group: Sequence[str], spread: str) -> DataFrame:
     """Add ``name``: the number of rows in a row's group, whose columns are not null.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from docferry.functions.columns import first_that_applies, named, quoted
 from docferry.functions.keys import key_bucket, key_text, row_hash
 from docferry.operators.dedupe import one_per_key
+from docferry.operators.joins import narrowed_to
 from docferry.operators.mapping import Projection, require_distinct, require_fields
 
 BUCKET = "_bucket"
@@ -94,7 +95,7 @@ def flag_known(screened: DataFrame, stored: DataFrame, key: Sequence[str]) -> Da
 
     Such rows are only counted, so they lose their other values.
     """
-    stored_keys = stored.select(*map(quoted, key), *named(**{KNOWN: "true"}))
+    stored_keys = narrowed_to(stored, screened, key).withColumn(KNOWN, F.lit(True))
     values = {
         name: F.expr(f"IF({KNOWN}, NULL, {quoted(name)})")
         for name in target_columns(screened).columns

@@ -3,8 +3,8 @@
 import logging
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass, field
-from typing import Literal
+from dataclasses import dataclass, field, replace
+from typing import Literal, Self
 
 from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
@@ -80,6 +80,31 @@ class LoadPlan:
     def wave_size(self) -> int:
         return self.buckets if self.buckets_per_commit is None else self.buckets_per_commit
 
+    def with_key(self, source: DataFrame, target: Target) -> Self:
+        """The plan with its key resolved: its own, or the target's, or else the first column."""
+        key = self.key or target.primary_key()
+        if not key:
+            key = self.mapping.apply(source).columns[:1]
+            log.warning("Neither the settings nor the target name a key; using %s", key)
+        return replace(self, key=key)
+
+    def screen(self, source: DataFrame) -> DataFrame:
+        """Every source row, mapped and with the constants, marked as usable or not."""
+        position = _arrival_position(source, self.order_by) if self.order_by else None
+        projection, constants = self.mapping.project(source), literals(self.constants)
+        return screening.screen(projection, self.key, self.buckets, position, constants)
+
+    def settle(self, screened: DataFrame) -> DataFrame:
+        """Screened rows with only that row of each key which the write mode keeps."""
+        if self.unique_keys or self.mode is WriteMode.APPEND:
+            return screened
+        return screening.settle(screened, self.key, last=self.mode is WriteMode.REPLACE)
+
+    def expected_rows(self, source: DataFrame) -> DataFrame:
+        """What a faithful copy of the source holds, apart from the audit columns."""
+        kept = self.settle(screening.usable(self.screen(source)))
+        return screening.target_columns(kept).drop(*self.constants)
+
 
 def run_load(source: DataFrame, plan: LoadPlan, target: Target, ledger: Ledger) -> LoadReport:
     """Load all pending buckets. A bucket that fails does not stop the others; see the report."""
@@ -90,12 +115,10 @@ class LoadRun:
     """A run in progress. Creating it checks the plan, prepares the target and opens the record."""
 
     def __init__(self, source: DataFrame, plan: LoadPlan, target: Target, ledger: Ledger):
+        plan = plan.with_key(source, target)
         self._plan, self._target, self._ledger = plan, target, ledger
-        projection = plan.mapping.project(source)
-        self.key = list(plan.key or target.primary_key() or _first_column(projection.columns))
-        constants = literals(plan.constants)
-        position = arrival_position(source, plan.order_by) if plan.order_by else None
-        self.screened = screening.screen(projection, self.key, plan.buckets, position, constants)
+        self.key = list(plan.key)
+        self.screened = plan.screen(source)
         self._schema = screening.target_columns(self.screened).schema
 
         run_id = ledger.new_run_id([plan.name], plan.run_id)
@@ -151,14 +174,9 @@ class LoadRun:
         found = screening.conflicting_buckets(self._rows_of(wave), stored, self.key, unique=unique)
         return {bucket: f"duplicate key ({example})" for bucket, example in found.items()}
 
-    def _one_per_key(self, rows: DataFrame) -> DataFrame:
-        if self._plan.unique_keys or self._plan.mode is WriteMode.APPEND:
-            return rows
-        return screening.settle(rows, self.key, last=self._plan.mode is WriteMode.REPLACE)
-
     def _commit(self, wave: Sequence[int]) -> Outcome:
         plan, target, scan = self._plan, self._target, Observation()
-        rows = self._one_per_key(self._rows_of(wave).observe(scan, *named(rows="count(*)")))
+        rows = plan.settle(self._rows_of(wave).observe(scan, *named(rows="count(*)")))
         if plan.mode is WriteMode.INSERT_IGNORE and (stored := target.rows_to_check()) is not None:
             rows = screening.flag_known(rows, stored, self.key)
         staged = stage(target.store, rows)
@@ -186,15 +204,14 @@ class LoadRun:
         schema = T.StructType([self.screened.schema[name] for name in (*self.key, BUCKET)])
         written = self._target.store.spark.read.schema(schema).parquet(*self._written)
         committed = written.where(~F.col(BUCKET).isin(list(self._report.outcome.failed)))
-        sample = key_sample(committed.drop(BUCKET), self.key, self._plan.sample_size)
-        keys = materialize(sample, "sampled-keys")
+        keys = key_sample(committed.drop(BUCKET), self.key, self._plan.sample_size)
         versions = screening.usable(self.screened).join(keys, self.key, "left_semi")
         names = [quoted(name) for name in self._schema.names]
-        expected = self._one_per_key(versions).select(*names)
+        expected = self._plan.settle(versions).select(*names)
         return compare_sample(expected, self._target.lookup(keys).select(*names), self.key).passed
 
 
-def arrival_position(source: DataFrame, order_by: str) -> Column:
+def _arrival_position(source: DataFrame, order_by: str) -> Column:
     """A source field as the number by which the rows of a key are ordered."""
     require_fields([order_by], source.columns)
     data_type = source.schema[order_by].dataType
@@ -205,12 +222,6 @@ def arrival_position(source: DataFrame, order_by: str) -> Column:
     return column(order_by).cast("bigint")
 
 
-def _first_column(columns: dict[str, Column]) -> list[str]:
-    name = next(iter(columns))
-    log.warning("Neither the settings nor the target name a key; using the first column, %s", name)
-    return [name]
-
-
 def _run_to_resume(ledger: Ledger, plan: LoadPlan) -> Row | None:
     if not plan.resume:
         return None

@@ -1,6 +1,7 @@
 """The counters and checks with which a run ends."""
 
 import logging
+from collections import defaultdict
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
@@ -38,7 +39,10 @@ class LoadReport:
 
     @property
     def problems(self) -> list[str]:
-        found = [f"partition {bucket}: {error}" for bucket, error in self.outcome.failed.items()]
+        by_error = defaultdict(list)
+        for bucket, error in self.outcome.failed.items():
+            by_error[error].append(bucket)
+        found = [f"partitions {buckets}: {error}" for error, buckets in by_error.items()]
         checks = {"row counts": self.counts_match, "sampled checksums": self.checksums_match}
         return found + [f"{name} differ" for name, passed in checks.items() if passed is False]
 

@@ -26,7 +26,7 @@ from docferry.reconcile.checksums import SAMPLE_SIZE
 from docferry.sinks.database import DatabaseTarget
 from docferry.sinks.hosts import Hosts
 from docferry.sinks.jdbc import Database
-from docferry.sinks.table_store import TableStore
+from docferry.sinks.table_store import Table, TableStore
 from docferry.sinks.target import TableTarget, Target
 from docferry.sources.collection import Source
 from docferry.sources.stages import parse_stages
@@ -60,6 +60,11 @@ class TargetSettings:
             return DatabaseTarget(store, self.table, self.database)
         return TableTarget(store, self.table, self.copy_of)
 
+    def stored_table(self, spark: SparkSession) -> Table:
+        if self.database:
+            raise SettingsError("Streams and repairs write to Parquet tables, not to a database")
+        return TableStore(spark, self.path).table(self.table)
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -92,7 +97,7 @@ def _fill(value: object, variables: Mapping[str, str]) -> object:
     def look_up(placeholder: re.Match) -> str:
         if placeholder[1] not in variables:
             raise ValueError(f"No value was given for {placeholder[0]}")
-        return variables[placeholder[1]]
+        return str(variables[placeholder[1]])
 
     if isinstance(value, dict):
         return {key: _fill(inner, variables) for key, inner in value.items()}

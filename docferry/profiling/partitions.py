@@ -28,12 +28,10 @@ def host_balance(
         row_count="count(size)",
         text_bytes="nvl(sum(size), 0)",
     ).select("bucket", *named(host=hosts.column(F.col("bucket"))), "row_count", "text_bytes")
-    # These windows see one row per bucket, whatever the size of the table.
     host_rows = F.sum("row_count").over(Window.partitionBy("host"))
-    all_rows = F.sum("row_count").over(Window.partitionBy())
-    return sizes.withColumn("all_rows", all_rows).select(
-        *sizes.columns,
-        *named(host_rows=host_rows, host_share=F.zeroifnull(F.try_divide(host_rows, "all_rows"))),
+    all_rows = rows.agg(F.count("*")).scalar()
+    return sizes.withColumn("host_rows", host_rows).withColumn(
+        "host_share", F.col("host_rows") / F.greatest(all_rows, F.lit(1))
     )
 
 

@@ -20,7 +20,7 @@ from docferry.functions.keys import (
     row_hash,
 )
 from docferry.operators.buckets import per_bucket
-from docferry.storage import materialize, materialize_counting
+from docferry.storage import materialize_counting
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +52,7 @@ def check_sample(
     source: DataFrame, target: DataFrame, key: Sequence[str], size: int = SAMPLE_SIZE
 ) -> SampleCheck:
     """Compare the rows of ``size`` source keys. Neither table is shuffled for it."""
-    keys = materialize(key_sample(source.select(*map(quoted, key)), key, size), "sampled-keys")
+    keys = key_sample(source.select(*map(quoted, key)), key, size)
     expected, found = (rows.join(keys, list(key), "left_semi") for rows in (source, target))
     return compare_sample(expected, found, key)
 

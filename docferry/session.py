@@ -1,8 +1,7 @@
 """Starting a Spark session, and working within one that the caller owns."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -27,17 +26,10 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("docferry").config(map=options).getOrCreate()
 
 
-@contextmanager
-def default_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those SQL options that the session does not set itself."""
-    unset = [name for name in options if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, options[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def set_default(spark: SparkSession, option: str, value: str) -> None:
+    """Set a SQL option unless the session does. It stays set, since other jobs may be under way."""
+    if spark.conf.get(option, None) is None:
+        spark.conf.set(option, value)
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from docferry.functions.columns import named, quoted
 from docferry.operators.screening import BUCKET, COPIES, KNOWN, ORIGINAL, POSITION, REASON
-from docferry.session import default_options
+from docferry.session import set_default
 from docferry.sinks.table_store import Change, Layout, TableStore
 
 QUARANTINE_SCHEMA = f"{POSITION} bigint, {REASON} string, {ORIGINAL} string, {COPIES} bigint"
@@ -84,8 +84,8 @@ def stage_tables(store: TableStore, screened: DataFrame, by: str) -> dict[str, S
 def _write(store: TableStore, screened: DataFrame, folders: list[str]) -> tuple[str, DataFrame]:
     rows = screened.withColumn("_outcome", F.expr(_OUTCOME))
     # With a file open for each outcome, a task need not sort its rows before it writes them.
-    with default_options(screened.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "4"}):
-        path = store.stage(rows, [*folders, "_outcome"])
+    set_default(screened.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "4")
+    path = store.stage(rows, [*folders, "_outcome"])
     return path, store.spark.read.schema(rows.schema).parquet(path)
 
 

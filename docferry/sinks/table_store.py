@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docferry.functions.columns import column
+from docferry.functions.columns import column, quoted
 from docferry.operators.dedupe import one_per_key
 from docferry.storage import Folder, arrow_table, unique_name
 
@@ -212,17 +212,20 @@ class Table:
             return self._scan(layout.folders, layout.schema)
         key = list(layout.key)
         schema = layout.schema.add(_VERSION, T.LongType()).add(DELETED, T.BooleanType())
+        rows = patches = self._scan(layout.patches, schema)
         settled = self._scan(layout.folders, schema)
-        rivals = patches = self._scan(layout.patches, schema)
         if layout.sequence:
-            sequenced = settled.where(column(layout.sequence).isNotNull())
-            rivals = patches.unionByName(sequenced.join(patches, key, "left_semi"))
-        if layout.sequence or len(layout.patches) > 1:
-            rivals = one_per_key(rivals, key, column(layout.sequence or _VERSION))
-        rows = settled.join(patches, key, "left_anti").unionByName(
-            rivals.where(f"{DELETED} IS NOT TRUE")
-        )
-        return rows.select(*map(column, layout.schema.names))
+            sequence = column(layout.sequence)
+            if layout.folders:
+                contested = settled.where(sequence.isNotNull()).join(patches, key, "left_semi")
+                rows = rows.unionByName(contested)
+            rows = one_per_key(rows, key, F.struct(sequence, _VERSION))
+        elif len(layout.patches) > 1:
+            rows = one_per_key(rows, key, _VERSION)
+        rows = rows.where(f"{DELETED} IS NOT TRUE")
+        if layout.folders:
+            rows = settled.join(patches, key, "left_anti").unionByName(rows)
+        return rows.select(*map(quoted, layout.schema.names))
 
     def truncate(self) -> None:
         if paths := self.layout.paths:

@@ -127,3 +127,5 @@ def require_fit(name: str, layout: Layout, schema: T.StructType, key: Sequence[s
         raise MappingError(f"Table {name} has no columns {misfits}; available: {types}")
     if list(layout.key) != list(key):
         raise MappingError(f"Table {name} is keyed by {list(layout.key)}, not by {list(key)}")
+    if layout.sequence and layout.sequence not in schema.names:
+        raise MappingError(f"Table {name} ranks its rows by {layout.sequence}, which these lack")

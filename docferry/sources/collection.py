@@ -36,3 +36,10 @@ class Source:
             rows = spark.read.options(**self.options).load(self.path, self.format, self.schema)
         rows = apply_stages(rows, self.stages)
         return self.split.repartition(rows) if self.split else rows
+
+    def read_stream(self, spark: SparkSession) -> DataFrame:
+        """The rows as they arrive, such as the new files of a folder."""
+        if self.format == EXPORT_FORMAT or not self.schema:
+            raise ValueError("A stream needs a declared schema and one of Spark's own formats")
+        reader = spark.readStream.options(**self.options)
+        return apply_stages(reader.load(self.path, self.format, self.schema), self.stages)

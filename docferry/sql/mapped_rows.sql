@@ -7,7 +7,7 @@ SELECT
     status,
     CASE WHEN regexp_full_match(createdat,
             '\s*\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d(:\d\d(\.\d+)?)?(Z|[+-][\d:]+)?)?\s*')
-        THEN TRY_CAST(createdat AS TIMESTAMPTZ) END AS created_at,
+        THEN TRY_CAST(regexp_extract(createdat, '\S.*\S') AS TIMESTAMPTZ) END AS created_at,
     CAST('0x' || left(md5(_id), 1) AS INTEGER) AS bucket,
     feed_seq
 FROM (SELECT * FROM txn_docs UNION ALL BY NAME SELECT * FROM txn_feed)

@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from docferry.operators import screening
-from docferry.operators.constants import literals
 from docferry.plans.collections import DOCUMENT_KEY, DOCUMENT_SCHEMA, TABLE_PREFIX, screen_documents
-from docferry.plans.load import LoadPlan, arrival_position
+from docferry.plans.load import LoadPlan
 from docferry.sinks.staging import Staged, stage, stage_tables
 from docferry.sinks.table_store import Change, Layout, Table, TableStore
 from docferry.sinks.target import WriteMode, require_fit
@@ -36,16 +35,16 @@ def stream_load(
     """
     if plan.mode is WriteMode.APPEND or not plan.key or not plan.order_by:
         raise ValueError("A stream needs a key, order_by, and the mode replace or insert_ignore")
-    replacing, position = plan.mode is WriteMode.REPLACE, arrival_position(source, plan.order_by)
-    extra = literals(plan.constants) | ({SEQUENCE: position} if replacing else {})
-    rows = screening.screen(plan.mapping.project(source), plan.key, plan.buckets, position, extra)
+    replacing, rows = plan.mode is WriteMode.REPLACE, plan.screen(source)
+    if replacing:
+        rows = rows.withColumn(SEQUENCE, rows[screening.POSITION])
     schema = screening.target_columns(rows).schema
     layout = Layout.of(schema, plan.key, sequence=SEQUENCE if replacing else None, copy_of=copy_of)
     table.store.create({table.name: layout})
     require_fit(table.name, table.layout, schema, plan.key)
 
     def changes(batch: DataFrame, batch_id: int) -> Iterator[Change]:
-        settled = screening.settle(batch, plan.key, last=replacing)
+        settled = plan.settle(batch)
         if replacing:
             staged = stage(table.store, settled)
             yield Change(table.name, patch=staged.accepted)

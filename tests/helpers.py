@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 from docferry.sources.tables import SCHEMAS
 from docferry.storage import local_frame
 
+Rows = DataFrame | pa.Table | Iterable[Sequence]
+
 
 def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
@@ -33,7 +35,7 @@ def export(spark: SparkSession, *texts: str | None, collection: str = "things")
     return frame(spark, "raw_docs", rows)
 
 
-def bag(rows: DataFrame | pa.Table | Iterable[Sequence]) -> Counter:
+def bag(rows: Rows) -> Counter:
     """Rows as a multiset of tuples, in which NaN equals itself and floats have 12 digits."""
     if isinstance(rows, DataFrame):
         rows = rows.toArrow()
@@ -48,7 +50,7 @@ def _plain(value: object) -> object:
     return value.astimezone(UTC) if isinstance(value, datetime) and value.tzinfo else value
 
 
-def assert_rows(actual: DataFrame, expected: DataFrame | pa.Table | Iterable[Sequence]) -> None:
+def assert_rows(actual: Rows, expected: Rows) -> None:
     """Check that two results hold the same rows, in any order."""
     found, wanted = bag(actual), bag(expected)
     unexpected, missing = list(found - wanted), list(wanted - found)

@@ -1,5 +1,6 @@
 """Settings files and the command line."""
 
+import json
 import logging
 
 import pytest
@@ -8,6 +9,7 @@ from docferry.cli import main
 from docferry.logs.lines import LINE_FORMAT, TIME_FORMAT
 from docferry.plans.jobs import SETTINGS_DIR
 from docferry.plans.settings import SettingsError, read_settings
+from docferry.sinks.table_store import TableStore
 from tests.helpers import assert_rows
 
 SETTINGS = """
@@ -63,6 +65,30 @@ def test_a_load_runs_from_its_settings_and_its_own_log_and_ledger_can_be_analyse
     assert "match" in capsys.readouterr().out
 
 
+def test_a_streamed_table_is_compared_with_its_source_and_repaired(spark, tmp_path, settings_file):
+    settings = """
+        source = { format = "json", path = "${folder}/inbox", schema = "id int, version int" }
+        mapping = { mode = "flat" }
+        load = { name = "things", key = ["id"], mode = "insert_ignore", order_by = "version" }
+        target = { path = "${folder}/target", table = "things" }"""
+    arguments = [settings_file(settings), "--set", f"folder={tmp_path}"]
+    table = TableStore(spark, f"{tmp_path}/target").table("things")
+
+    def arrive(name: str, *rows: tuple[int, int]) -> None:
+        (tmp_path / "inbox").mkdir(exist_ok=True)
+        lines = [json.dumps({"id": key, "version": version}) for key, version in rows]
+        (tmp_path / "inbox" / name).write_text("\n".join(lines))
+
+    arrive("a.json", (1, 1), (2, 1), (4, 1))
+    assert main(["stream", *arguments]) == 0
+    arrive("a.json", (1, 1), (2, 5), (3, 1))
+    assert main(["compare", *arguments, "--output", f"{tmp_path}/flaws"]) == 0
+    flaws = spark.read.parquet(f"{tmp_path}/flaws").select("id", "outcome")
+    assert_rows(flaws, [(2, "changed"), (3, "missing"), (4, "extra")])
+    assert main(["repair", *arguments]) == 0
+    assert_rows(table.read().select("id", "version"), [(1, 1), (2, 5), (3, 1)])
+
+
 def test_a_failed_load_gives_a_non_zero_status(spark, tmp_path, settings_file):
     (tmp_path / "users.jsonl").write_text('{"_id":1}\n{"_id":1}')
     strict = settings_file(SETTINGS.replace('"replace"', '"append"'))

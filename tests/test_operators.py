@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from docferry.operators.dedupe import one_per_key
-from docferry.operators.joins import attach, with_group_size
+from docferry.operators.joins import attach, narrowed_to, with_group_size
 from docferry.operators.ordering import with_previous, with_row_number
 from tests.helpers import assert_rows, frame, options, plan_of
 
@@ -52,6 +52,14 @@ def test_a_join_with_group_totals_splits_the_hot_key(spark):
         assert "skew=true" in plan_of(joined)
 
 
+def test_a_few_rows_meet_a_huge_table_without_shuffling_it(spark):
+    stored = spark.range(5_000_000)
+    found = narrowed_to(stored, spark.range(-2, 2), ["id"])
+    assert sorted(found.collect()) == [(0,), (1,)]
+    assert "Exchange hashpartitioning" not in plan_of(found)
+    assert "Join" not in plan_of(narrowed_to(stored, stored, ["id"]))
+
+
 def test_group_sizes_add_up_over_the_salts(spark):
     rows = spark.range(2000).selectExpr("least(id, 1) AS key", "id")
     sized = with_group_size(rows, "size", ["key"], spread="id")

@@ -5,9 +5,10 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from docferry.operators.mapping import FlatMapping
+from docferry.operators.mapping import FlatMapping, MappingError
 from docferry.plans.collections import read_documents
 from docferry.plans.load import LoadPlan
+from docferry.plans.repair import repair
 from docferry.sinks.table_store import TableStore
 from docferry.sinks.target import WriteMode
 from docferry.streaming import loads, monitors
@@ -56,6 +57,8 @@ def test_a_replacing_stream_lets_no_late_row_win(store, deliver):
     first, second = [("a", None, 9), ("b", 1, 2)], [("a", 5, 3), ("b", 2, 4), (None, 0, 5)]
     deliver(lambda stream: loads.stream_load(stream, plan, table), FEED, first, second)
     assert_rows(table.read(), [("a", None, 9), ("b", 2, 4)])
+    with pytest.raises(MappingError, match="ranks its rows"):
+        repair(table.read().drop(loads.SEQUENCE), table)
 
 
 def test_an_inserting_stream_counts_each_batch_once(store, deliver):
