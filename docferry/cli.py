@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from docferry.catalog import all_jobs
 from docferry.functions.csv import CsvDialect
 from docferry.ledger import chains, reports, resume
-from docferry.ledger.store import Ledger
+from docferry.ledger.store import PARTITIONS, RUNS
 from docferry.logs import diagnosis, partitions
 from docferry.logs.error_groups import error_groups
 from docferry.logs.lines import LINE_FORMAT, TIME_FORMAT
@@ -118,8 +118,9 @@ def _logs(arguments: argparse.Namespace) -> None:
 
 def _ledger(arguments: argparse.Namespace) -> None:
     """Report on the runs in a ledger."""
-    ledger = Ledger(build_session(), arguments.path)
-    _emit(LEDGER_REPORTS[arguments.report](ledger.runs.read(), ledger.partitions.read()), arguments)
+    store = TableStore(build_session(), arguments.path)
+    tables = store.table(RUNS).read(), store.table(PARTITIONS).read()
+    _emit(LEDGER_REPORTS[arguments.report](*tables), arguments)
 
 
 def _table(arguments: argparse.Namespace) -> None:

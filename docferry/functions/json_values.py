@@ -18,6 +18,17 @@ _INEXACT_NUMBER = rf"-?(?:\d[\d.]*+[eE]|[\d.]{{{_EXACT_DIGITS + 1}}})"
 _TOKEN = r'"(?:[^"\\]++|\\.)*+"|-?\d[\d.eE+-]*+|[^"\d-]++'
 
 
+def encodable(json: Column) -> Column:
+    """A JSON text with ``?`` for each escape of half a surrogate pair, which UTF-8 cannot hold.
+
+    Spark does the same, but only after sorting an object's keys, and then fails on the result.
+    """
+    high, low = r"\\ud[89ab]\p{XDigit}{2}", r"\\ud[c-f]\p{XDigit}{2}"
+    lone = rf"(?=\\u)(?i:{high}(?!{low})|(?<!{high}){low})"
+    cleaned = F.regexp_replace(F.replace(json, F.lit("\\\\"), F.lit(r"\u005c")), lone, "?")
+    return F.when(json.contains(r"\ud") | json.contains(r"\uD"), cleaned).otherwise(json)
+
+
 def distinct_keys(members: Column) -> Column:
     """A parsed object in which a repeated key is left only with its last value."""
     keys = F.map_keys(members)
@@ -145,7 +156,7 @@ def comparable(document: Column, text: Column) -> Column:
     A variant already drops key order, spacing, escapes and trailing zeros. It holds very long
     numbers and those with an exponent as doubles, so texts with such numbers are parsed again.
     """
-    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+    tokens = F.regexp_extract_all(encodable(text), F.lit(_TOKEN), 0)
     respelt = F.transform(
         tokens,
         lambda token: F.when(token.rlike(rf"\A{_INEXACT_NUMBER}"), _spell_exactly(token)).otherwise(

@@ -13,6 +13,8 @@ from docferry.sinks.table_store import Change, Layout, Table, TableStore
 from docferry.sources.tables import SCHEMAS
 from docferry.storage import local_frame
 
+RUNS, PARTITIONS, PROGRESS = "runs", "partitions", "progress"
+
 LocalRows = Sequence[Mapping[str, object]]
 Rows = DataFrame | LocalRows
 
@@ -36,11 +38,11 @@ class Ledger:
     ):
         self.store = TableStore(spark, path)
         layouts = {
-            "runs": Layout.of(SCHEMAS["ledger_runs"], RUN_KEY, copy_of=runs_copy_of),
-            "partitions": Layout.of(
+            RUNS: Layout.of(SCHEMAS["ledger_runs"], RUN_KEY, copy_of=runs_copy_of),
+            PARTITIONS: Layout.of(
                 SCHEMAS["ledger_details"], PARTITION_KEY, copy_of=partitions_copy_of
             ),
-            "progress": Layout.of(SCHEMAS["ledger_updates"]),
+            PROGRESS: Layout.of(SCHEMAS["ledger_updates"]),
         }
         self.store.create(layouts)
         self.runs, self.partitions, self.progress = map(self.store.table, layouts)

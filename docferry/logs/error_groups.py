@@ -21,6 +21,7 @@ MIN_VARIANTS = 4
 
 # What varies between occurrences of one error, and its mask; applied in this order.
 _MASKS = (
+    (r"\A(?:Error executing partition \d+|[\w$.]+(?:Exception|Error)): (?=\S)", ""),
     (r"""(?<!\w)(?:'[^']*+'|"[^"]*+")""", "<text>"),
     (r"(?<![\w.-])(?:[a-z\d-]++\.){2,}+[a-z\d-]++(?![\w-])", "<host>"),
     (r"(?<==)[^\s,)<]++", "<value>"),
@@ -33,7 +34,7 @@ _ROOT_CAUSE = r"(?s)\A.*\nCaused by: ([\w$.]+)"
 
 
 def template(message: Column) -> Column:
-    """A message with quoted texts, hosts, values, ids and numbers masked."""
+    """A message without its lead-in, and with quotes, hosts, values, ids and numbers masked."""
     for pattern, mask in _MASKS:
         message = F.regexp_replace(message, pattern, mask)
     return F.trim(message)

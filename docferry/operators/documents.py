@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docferry.functions.columns import once, quoted
-from docferry.functions.json_values import MEMBERS, distinct_keys
+from docferry.functions.columns import column, once
+from docferry.functions.json_values import MEMBERS, distinct_keys, encodable
 
 DOCUMENT = "document"
 ID_FIELD = "_id"
@@ -66,7 +66,8 @@ def _parse(lines: DataFrame, shape: T.DataType, text_column: str) -> DataFrame:
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first value and would overlook anything behind it. So the line
     # is parsed as an array element, and must be followed directly by a mark.
-    wrapped = F.expr(f"""concat('{{"line":[', {quoted(text_column)}, ',{{"{_END_MARK}":0}}]}}')""")
+    text = encodable(column(text_column))
+    wrapped = F.concat(F.lit('{"line":['), text, F.lit(f',{{"{_END_MARK}":0}}]}}'))
     schema = T.StructType().add("line", T.ArrayType(shape)).add("unreadable", T.StringType())
     document = f"""
         CASE WHEN _parsed.unreadable IS NULL AND get(_parsed.line, 1)['{_END_MARK}'] IS NOT NULL

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from docferry.functions.columns import named
 from docferry.storage import materialize
 
-BLOCK_BITS = 14
+# Blocks of 4096 positions: of a group of 10^11 rows, one task sees 25 million summaries.
+BLOCK_BITS = 12
 
 
 def with_previous(

@@ -40,6 +40,7 @@ def interrupted_load(
     faulty = _FaultyTarget(target.store, target.name)
     run = LoadRun(source, plan, faulty, ledger)
     run.write(completed)
+    run.report.require_success()
     faulty.fault = OSError("the restart drill refused the commit")
     run.write([failing])
     faulty.fault = Stopped()

@@ -24,10 +24,10 @@ from docferry.ledger.store import Ledger
 from docferry.operators.screening import NULL_KEY, POSITION, REASON, target_columns
 from docferry.plans import collections
 from docferry.plans.drill import interrupted_load
-from docferry.plans.load import LoadPlan, LoadRun, run_load
+from docferry.plans.load import DUPLICATE_KEY, LoadPlan, LoadRun, run_load
 from docferry.plans.repair import repair
 from docferry.plans.report import LoadReport
-from docferry.plans.settings import read_settings
+from docferry.plans.settings import Settings, read_settings
 from docferry.sinks.database import DatabaseTarget
 from docferry.sinks.embedded import embedded_url
 from docferry.sinks.hosts import Hosts
@@ -51,19 +51,16 @@ def _workspace(spark: SparkSession, work_dir: str | None) -> tuple[TableStore, L
     return TableStore(spark, f"{folder}/target"), Ledger(spark, f"{folder}/ledger")
 
 
-def _run(
-    spark: SparkSession, name: str, data_dir: str, work_dir: str | None
-) -> tuple[LoadReport, DataFrame]:
-    """Run a shipped settings file; return its report and the stored rows."""
+def _settings(spark: SparkSession, name: str, data_dir: str, work_dir: str | None) -> Settings:
     variables = {"data_dir": data_dir, "work_dir": _work_dir(spark, work_dir)}
-    settings = read_settings(SETTINGS_DIR / f"{name}.toml", variables)
-    return settings.run(spark), settings.target.connect(spark).read()
+    return read_settings(SETTINGS_DIR / f"{name}.toml", variables)
 
 
 def _load(spark: SparkSession, name: str, data_dir: str, work_dir: str | None) -> DataFrame:
-    report, stored = _run(spark, name, data_dir, work_dir)
-    report.require_success()
-    return stored
+    """Run a shipped settings file and return the stored rows."""
+    settings = _settings(spark, name, data_dir, work_dir)
+    settings.run(spark).require_success()
+    return settings.target.connect(spark).read()
 
 
 def migrate_flat_full(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -132,9 +129,14 @@ def migrate_flat_append_strict(
 ) -> DataFrame:
     """Append the transactions to a copy of the flat target; buckets that meet a stored key fail.
 
-    The table is returned even then. The ledger and the log report the run as failed.
+    The ledger and the log then report the run as failed, but the table is still returned. Any
+    other error is raised.
     """
-    return _run(spark, "transactions_append", data_dir, work_dir)[1]
+    settings = _settings(spark, "transactions_append", data_dir, work_dir)
+    report = settings.run(spark)
+    if not all(error.startswith(DUPLICATE_KEY) for error in report.outcome.failed.values()):
+        report.require_success()
+    return settings.target.connect(spark).read()
 
 
 def migrate_resume_from_ledger(
@@ -151,8 +153,7 @@ def migrate_run_summary(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Add the feed's new keys to a copy of the flat target, and return the run's counters."""
-    variables = {"data_dir": data_dir, "work_dir": _work_dir(spark, work_dir)}
-    settings = read_settings(SETTINGS_DIR / "feed_insert_ignore.toml", variables)
+    settings = _settings(spark, "feed_insert_ignore", data_dir, work_dir)
     target = settings.target.connect(spark)
     before = target.read()
     report = settings.run(spark)

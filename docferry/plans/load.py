@@ -27,6 +27,7 @@ from docferry.storage import materialize, observed
 log = logging.getLogger(__name__)
 
 LATEST = "latest"
+DUPLICATE_KEY = "duplicate key"
 
 
 @dataclass(frozen=True)
@@ -131,11 +132,11 @@ class LoadRun:
         if plan.truncate and quarantine_name(target.name) in target.store.layouts():
             target.store.table(quarantine_name(target.name)).truncate()
 
-        self._report = LoadReport(plan.name, run_id)
+        self.report = LoadReport(plan.name, run_id)
         self._written: list[str] = []
         prev_run_id = previous.run_id if previous else 0
         self._journal = Journal(
-            ledger, self._report, plan.mode, plan.buckets, self.pending, prev_run_id
+            ledger, self.report, plan.mode, plan.buckets, self.pending, prev_run_id
         )
 
     def complete(self) -> LoadReport:
@@ -143,9 +144,9 @@ class LoadRun:
         while self.pending:
             self.write(self.pending[: self._plan.wave_size])
         if self._plan.validate:
-            self._report.check_counts()
+            self.report.check_counts()
             if self._plan.sample_size and self._written:
-                self._report.checksums_match = self._checksums_match()
+                self.report.checksums_match = self._checksums_match()
         return self._journal.end()
 
     def write(self, wave: Sequence[int]) -> None:
@@ -172,7 +173,7 @@ class LoadRun:
             return {}
         stored, unique = self._target.rows_to_check(), self._plan.unique_keys
         found = screening.conflicting_buckets(self._rows_of(wave), stored, self.key, unique=unique)
-        return {bucket: f"duplicate key ({example})" for bucket, example in found.items()}
+        return {bucket: f"{DUPLICATE_KEY} ({example})" for bucket, example in found.items()}
 
     def _commit(self, wave: Sequence[int]) -> Outcome:
         plan, target, scan = self._plan, self._target, Observation()
@@ -183,13 +184,13 @@ class LoadRun:
         rows_read = self._rows_read(wave, observed(scan).get("rows"), staged)
         if plan.progress_every:
             written = {bucket: counts.written for bucket, counts in staged.buckets.items()}
-            run_id = self._report.run_id
+            run_id = self.report.run_id
             self._ledger.record_progress(plan.name, run_id, written, plan.progress_every)
         if staged.total.set_aside:
             target.store.commit(staged.quarantine(target.name))
         outcome = target.publish(staged, plan.mode)
         undone = sum((staged.buckets[bucket] for bucket in outcome.failed), Counts())
-        self._report.rows_read += rows_read - undone.written - undone.skipped
+        self.report.rows_read += rows_read - undone.written - undone.skipped
         self._written += staged.accepted
         return outcome
 
@@ -203,7 +204,7 @@ class LoadRun:
         """Map a sample of the written keys again from the source, and compare with the target."""
         schema = T.StructType([self.screened.schema[name] for name in (*self.key, BUCKET)])
         written = self._target.store.spark.read.schema(schema).parquet(*self._written)
-        committed = written.where(~F.col(BUCKET).isin(list(self._report.outcome.failed)))
+        committed = written.where(~F.col(BUCKET).isin(list(self.report.outcome.failed)))
         keys = key_sample(committed.drop(BUCKET), self.key, self._plan.sample_size)
         versions = screening.usable(self.screened).join(keys, self.key, "left_semi")
         names = [quoted(name) for name in self._schema.names]

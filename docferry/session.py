@@ -10,6 +10,8 @@ CONCURRENT_JOBS = 8
 
 DEFAULTS = {
     "spark.ui.enabled": "false",
+    # The progress bar would run into the lines of the log.
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -94,6 +94,7 @@ def test_a_failed_load_gives_a_non_zero_status(spark, tmp_path, settings_file):
     strict = settings_file(SETTINGS.replace('"replace"', '"append"'))
     assert main(["load", strict, "--set", f"folder={tmp_path}"]) == 1
     assert main(["load", str(tmp_path / "absent.toml")]) == 1
+    assert main(["ledger", "runs", str(tmp_path / "absent")]) == 1
 
 
 def test_a_ready_made_job_takes_typed_options(spark, data_root, tmp_path):
