@@ -44,4 +44,5 @@ def mapped_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported lines of the purchases, good and bad."""
     return read_table(spark, data_dir, "raw_docs").where("coll_name = 'purchases'")

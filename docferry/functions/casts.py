@@ -31,6 +31,7 @@ def is_number(text: Column) -> Column:
 
 
 def parse_integer(text: Column, data_type: T.IntegralType) -> Column:
+    """A whole number; null if it is unreadable, has a fraction or is too large."""
     return F.when(_reads_as(text, r"[+-]?\d++"), text.try_cast(data_type.simpleString()))
 
 

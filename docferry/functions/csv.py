@@ -20,6 +20,8 @@ def _literal(text: str) -> str:
 
 @dataclass(frozen=True)
 class CsvDialect:
+    """The special characters of a CSV format, and the expressions that write and read it."""
+
     delimiter: str = ","
     quote: str = '"'
     escape: str = '"'

@@ -27,6 +27,7 @@ def key_bucket(schema: T.StructType, key: Sequence[str], buckets: int = DEFAULT_
 
 
 def digest_bucket(digest: Column, buckets: int) -> Column:
+    """The bucket of a key whose :func:`key_digest` is at hand."""
     leading_bits = F.conv(F.substring(digest, 1, 6), 16, 10).cast("bigint")
     return F.shiftright(leading_bits * buckets, 24).cast("int")
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docferry.functions.columns import named
-from docferry.ledger.resume import RESUMED_RUN, successors
+from docferry.ledger.resume import RESUMED_RUN, with_successor
 from docferry.ledger.states import PARTITION_KEY, PASS, RUN_KEY
-from docferry.operators.joins import attach, with_group_size
+from docferry.operators.joins import attach, broadcast_if_small, with_group_size
 from docferry.storage import materialize_counting
 
 LOAD_KEY = ["table_name", "root_run_id"]
@@ -24,17 +24,18 @@ def roots(runs: DataFrame) -> DataFrame:
     known = runs.select(*RUN_KEY, *named(root_run_id="run_id", depth="0", next_id=RESUMED_RUN))
     unfinished = True
     while unfinished:
-        reached = known
+        ancestors = broadcast_if_small(
+            known.selectExpr(
+                "table_name", "run_id AS wanted", "struct(root_run_id, depth, next_id) AS ancestor"
+            )
+        )
         for _ in range(JUMPS_PER_PASS):
-            reached = _jump(reached, known)
-        known, unfinished = materialize_counting(reached, "chains", "next_id IS NOT NULL")
+            known = _jump(known, ancestors)
+        known, unfinished = materialize_counting(known, "chains", "next_id IS NOT NULL")
     return known.drop("next_id")
 
 
-def _jump(reached: DataFrame, known: DataFrame) -> DataFrame:
-    ancestors = known.selectExpr(
-        "table_name", "run_id AS wanted", "struct(root_run_id, depth, next_id) AS ancestor"
-    )
+def _jump(reached: DataFrame, ancestors: DataFrame) -> DataFrame:
     found = "next_id IS NOT NULL AND ancestor IS NOT NULL"
     # Runs that have reached their root look themselves up, which spreads them over all tasks.
     return (
@@ -52,7 +53,7 @@ def _jump(reached: DataFrame, known: DataFrame) -> DataFrame:
 def resume_chains(runs: DataFrame) -> DataFrame:
     """Per run its root and depth, the number of runs in its load, and whether it was resumed."""
     sized = with_group_size(roots(runs), "chain_runs", LOAD_KEY, spread="run_id")
-    return sized.join(successors(runs), RUN_KEY, "left").select(
+    return sized.join(with_successor(runs), RUN_KEY).select(
         *RUN_KEY, "root_run_id", "depth", "chain_runs", *named(is_last="resumed_by IS NULL")
     )
 

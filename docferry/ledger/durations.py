@@ -38,6 +38,7 @@ class DurationModel:
     rates: dict[str, float]
 
     def predict(self) -> Column:
+        """The expected seconds, for rows of :func:`run_features`."""
         terms = " + ".join(f"{rate:e} * {name}" for name, rate in self.rates.items())
         return F.expr(f"greatest({terms}, {MIN_SECONDS:e})")
 

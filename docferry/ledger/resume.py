@@ -23,19 +23,21 @@ from docferry.storage import materialize
 RESUMED_RUN = "IF(prev_run_id != 0 AND prev_run_id < run_id, prev_run_id, NULL)"
 
 
-def successors(runs: DataFrame) -> DataFrame:
-    """Rows of (table_name, run_id, resumed_by): the first run that took each run up."""
+def with_successor(runs: DataFrame) -> DataFrame:
+    """Each run's key, whether it has ``begun``, and ``resumed_by``: the first run to take it up."""
+    own = runs.select(*RUN_KEY, *named(begun=HAS_BEGUN))
+    claims = runs.select("table_name", *named(run_id=RESUMED_RUN, resumed_by="run_id"))
     return (
-        runs.selectExpr("table_name", f"{RESUMED_RUN} AS run_id", "run_id AS resumed_by")
-        .where("run_id IS NOT NULL")
+        own.unionByName(claims, allowMissingColumns=True)
         .groupBy(*RUN_KEY)
-        .agg(*named(resumed_by="min(resumed_by)"))
+        .agg(*named(begun="max(begun)", resumed_by="min(resumed_by)"))
+        .where("begun IS NOT NULL")
     )
 
 
 def pending_partitions(runs: DataFrame, partitions: DataFrame) -> DataFrame:
     """The unfinished partitions of every run that has begun, with the run that resumed it."""
-    begun = runs.where(HAS_BEGUN).select(*RUN_KEY).join(successors(runs), RUN_KEY, "left")
+    begun = with_successor(runs).where("begun").drop("begun")
     pending = partitions.where(IS_PENDING).select(*PARTITION_KEY, "token_max", "status", "run_info")
     return attach(pending, begun, RUN_KEY)
 

@@ -34,6 +34,7 @@ ERROR_LIMIT = 10
 
 
 def is_error(text: Column) -> Column:
+    """Whether a line speaks of an error, whatever its level."""
     return mentions(text, "error", "failed", "exception")
 
 

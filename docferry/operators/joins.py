@@ -7,21 +7,28 @@ from pyspark.sql import functions as F
 
 from docferry.functions.columns import named, quoted
 
+BROADCAST_BYTES = 8 << 20
 SALTS = 256
 # From this ratio of sizes on, it pays to read the smaller side of a join twice.
 LOPSIDED = 20
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Have a join send the rows to every task, if Spark knows them to be small; else shuffle."""
+    return F.broadcast(rows) if estimated_bytes(rows) <= BROADCAST_BYTES else rows
+
+
 def attach(
     rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows to a table with one row per key, such that Spark can split a hot key.
+    """Join rows to a table with one row per key, without sending a hot key to one task.
 
-    Adaptive execution only splits a skewed partition if both sides come straight from a shuffle.
-    A side that was just grouped by the key does not; joining on the key as a struct makes it so.
+    A small table is broadcast. Otherwise adaptive execution splits the skewed partitions, but only
+    if both sides come straight from a shuffle. A side that was just grouped by the key does not;
+    joining on the key as a struct makes it so.
     """
     packed = F.struct(*key)
-    lookup = per_key.withColumn("_key", packed).drop(*key)
+    lookup = broadcast_if_small(per_key.withColumn("_key", packed).drop(*key))
     return rows.withColumn("_key", packed).join(lookup, "_key", how).drop("_key")
 
 
@@ -29,15 +36,16 @@ def narrowed_to(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataF
     """The keys of ``stored``, or at least those that occur in ``rows``.
 
     An outer join would shuffle all keys of a huge table to meet a few rows. A semi join with
-    their keys, which Spark broadcasts if they are small enough, only has to scan it.
+    their keys, if those are small enough to broadcast, only has to scan it.
     """
     stored_keys, wanted = (side.select(*map(quoted, key)) for side in (stored, rows))
-    if _estimated_bytes(stored_keys) < LOPSIDED * _estimated_bytes(wanted):
+    if estimated_bytes(stored_keys) < LOPSIDED * estimated_bytes(wanted):
         return stored_keys
-    return stored_keys.join(wanted, list(key), "left_semi")
+    return stored_keys.join(broadcast_if_small(wanted), list(key), "left_semi")
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the rows' size, from the sizes of their files; huge if it has none."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 

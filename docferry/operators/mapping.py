@@ -42,6 +42,8 @@ class Projection:
 
 
 class Mapping(ABC):
+    """A rule that turns the rows of a source into those of a target."""
+
     @abstractmethod
     def project(self, source: DataFrame) -> Projection:
         """Check the mapping against the source's schema and build its expressions."""
@@ -141,6 +143,7 @@ def checks_for(skip_reasons: dict[str, str], failures: dict[str, Column]) -> dic
 
 
 def require_fields(wanted: Iterable[str], available: Iterable[str]) -> None:
+    """Reject a mapping that names absent fields, saying which there are."""
     available = list(available)
     missing = [name for name in wanted if name not in available]
     if missing:
@@ -148,6 +151,7 @@ def require_fields(wanted: Iterable[str], available: Iterable[str]) -> None:
 
 
 def require_distinct(names: Iterable[str]) -> None:
+    """Reject column names that differ at most in case."""
     uses = Counter(name.lower() for name in names)
     shared = sorted(name for name, count in uses.items() if count > 1)
     if shared:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docferry.functions.columns import named
+from docferry.operators.joins import broadcast_if_small
 from docferry.storage import materialize
 
 # Blocks of 4096 positions: of a group of 10^11 rows, one task sees 25 million summaries.
@@ -77,9 +78,8 @@ def number_pieces(
         .agg(*named(_rows="count(*)", _last="max(_serial)"))
         .select(*group, *piece, (so_far - F.col("_last")).alias("_offset"))
     )
-    # Once stored, the offsets have a known size, and Spark joins without a shuffle if it is small.
     return (
-        stored.join(materialize(offsets, "offsets"), [*group, *piece])
+        stored.join(broadcast_if_small(materialize(offsets, "offsets")), [*group, *piece])
         .withColumn(name, F.expr("_serial + _offset"))
         .drop("_serial", "_offset")
     )

@@ -62,14 +62,17 @@ def screen(
 
 
 def target_columns(screened: DataFrame) -> DataFrame:
+    """Screened rows without their bookkeeping."""
     return screened.drop(*BOOKKEEPING)
 
 
 def usable(screened: DataFrame) -> DataFrame:
+    """The screened rows that are not set aside."""
     return screened.where(f"{REASON} IS NULL")
 
 
 def in_buckets(screened: DataFrame, buckets: Iterable[int]) -> DataFrame:
+    """The screened rows of some buckets."""
     return screened.where(f"{BUCKET} IN ({', '.join(map(str, buckets))})")
 
 

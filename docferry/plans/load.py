@@ -4,7 +4,7 @@ import logging
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
-from typing import Literal, Self
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
@@ -66,10 +66,12 @@ class LoadPlan:
     validate: bool = True
     sample_size: int = 0
     run_id: int | None = None
-    resume: int | Literal["latest"] | None = None
+    resume: int | str | None = None
 
     def __post_init__(self):
         object.__setattr__(self, "mode", WriteMode(self.mode.lower()))
+        if isinstance(self.resume, str) and self.resume != LATEST:
+            raise ValueError(f"resume takes the id of a run or '{LATEST}', not '{self.resume}'")
         if self.truncate and self.resume:
             raise ValueError("A resumed run cannot empty the target, which holds finished buckets")
         if self.buckets < 1 or self.wave_size < 1:

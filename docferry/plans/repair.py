@@ -21,6 +21,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class RepairReport:
+    """How many rows a repair touched."""
+
     inserted: int = 0
     updated: int = 0
     deleted: int = 0

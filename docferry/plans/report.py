@@ -31,6 +31,7 @@ class LoadReport:
 
     @property
     def counts(self) -> Counts:
+        """The totals of the buckets that were committed."""
         return sum(self.outcome.passed.values(), Counts())
 
     @property
@@ -39,6 +40,7 @@ class LoadReport:
 
     @property
     def problems(self) -> list[str]:
+        """The errors of failed buckets, and the checks that did not pass."""
         by_error = defaultdict(list)
         for bucket, error in self.outcome.failed.items():
             by_error[error].append(bucket)
@@ -60,11 +62,13 @@ class LoadReport:
             )
 
     def require_success(self) -> "LoadReport":
+        """Raise :class:`LoadFailed` if there were any problems."""
         if problems := self.problems:
             raise LoadFailed(f"Run {self.run_id} of {self.table_name}: {'; '.join(problems)}")
         return self
 
     def summary(self) -> str:
+        """The counters as the text that the ledger and the log keep."""
         counts = self.counts
         return SUMMARY % (
             self.rows_read,

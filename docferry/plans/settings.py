@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from inspect import signature
 from pathlib import Path
+from types import NoneType, UnionType
+from typing import get_args, get_origin
 
 from pyspark.sql import SparkSession
 
@@ -61,6 +63,7 @@ class TargetSettings:
         return TableTarget(store, self.table, self.copy_of)
 
     def stored_table(self, spark: SparkSession) -> Table:
+        """The target as a table of a store."""
         if self.database:
             raise SettingsError("Streams and repairs write to Parquet tables, not to a database")
         return TableStore(spark, self.path).table(self.table)
@@ -77,6 +80,7 @@ class Settings:
     spark_options: Mapping[str, str]
 
     def run(self, spark: SparkSession) -> LoadReport:
+        """Read the source and load it."""
         ledger = Ledger(spark, self.ledger_path or work_folder(spark, "ledger"))
         return run_load(self.source.read(spark), self.plan, self.target.connect(spark), ledger)
 
@@ -108,12 +112,35 @@ def _fill(value: object, variables: Mapping[str, str]) -> object:
 
 def _build[Built](section: str, factory: Callable[..., Built], values: Mapping, **derived) -> Built:
     """Call a factory with a section's keys as its arguments."""
+    parameters = signature(factory).parameters
     try:
         signature(factory).bind(**values, **derived)
     except TypeError as error:
-        allowed = [name for name in signature(factory).parameters if name not in derived]
+        allowed = [name for name in parameters if name not in derived]
         raise ValueError(f"[{section}] takes the keys {allowed}: {error}") from None
-    return factory(**values, **derived)
+    typed = {
+        name: _typed(f"{section}.{name}", value, parameters[name].annotation)
+        for name, value in values.items()
+        if name in parameters
+    }
+    return factory(**{**values, **typed}, **derived)
+
+
+def _typed(key: str, value: object, annotation: object) -> object:
+    """Check a value's type. A number or switch may be text, since a variable can only fill text."""
+    choices = get_args(annotation) if isinstance(annotation, UnionType) else [annotation]
+    classes = tuple(get_origin(choice) or choice for choice in choices)
+    if isinstance(value, str):
+        if int in classes and re.fullmatch(r"-?[0-9]+", value):
+            return int(value)
+        if bool in classes and value in ("true", "false"):
+            return value == "true"
+        if any(issubclass(own, str) for own in classes):
+            return value
+    elif isinstance(value, classes):
+        return value
+    wanted = " or ".join(own.__name__ for own in classes if own is not NoneType)
+    raise ValueError(f"{key} must be of type {wanted}, not {type(value).__name__}")
 
 
 def _settings(content: dict, now: datetime) -> Settings:
@@ -137,7 +164,7 @@ def _settings(content: dict, now: datetime) -> Settings:
         constants=section("constants", constants),
         **section("validation", validation),
     )
-    ledger_path = section("ledger", lambda path=None: path)
+    ledger_path = section("ledger", _ledger_path)
     source, spark_options = section("source", _source), content.pop("spark", {})
     if content:
         raise ValueError(f"Unknown sections {list(content)}")
@@ -146,6 +173,10 @@ def _settings(content: dict, now: datetime) -> Settings:
     return Settings(source, plan, target, ledger_path, spark_options)
 
 
+def _ledger_path(path: str | None = None) -> str | None:
+    return path
+
+
 def _source(stages: str = "[]", split: Mapping | None = None, **others) -> Source:
     ranges = None if split is None else _build("source.split", RangeSplit, split)
     return _build("source", Source, others | {"stages": parse_stages(stages), "split": ranges})

@@ -23,7 +23,7 @@ WITH fields AS (
         THEN timezone('UTC', epoch_ms(CAST(bare_time AS BIGINT)))
         ELSE written_time END AS created_at
     FROM fields
-), judged AS (
+), screened AS (
     SELECT
         *,
         CASE
@@ -36,7 +36,7 @@ WITH fields AS (
     FROM typed
 )
 SELECT line_no, id, customer_id, order_total, created_at, skip_reason
-FROM judged
+FROM screened
 WHERE skip_reason IS NULL
 UNION ALL BY NAME
-SELECT line_no, skip_reason FROM judged WHERE skip_reason IS NOT NULL
+SELECT line_no, skip_reason FROM screened WHERE skip_reason IS NOT NULL

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from docferry.functions.columns import named, once
 from docferry.functions.json_values import id_shape, is_uuid, member_text
 from docferry.operators.documents import DOCUMENT, ID_FIELD, documents, parsed_field, with_fields
+from docferry.operators.joins import attach
 from docferry.storage import local_frame
 
 _SHAPES = ("number", "oid", "other", "string")
@@ -85,7 +86,7 @@ def repeated_keys(lines: DataFrame, keys: DataFrame) -> DataFrame:
         key_source="nvl(key_source, 'default')",
     )
     return (
-        documents(lines.join(keys, "coll_name", "left"))
+        documents(attach(lines, keys, ["coll_name"], "left"))
         .groupBy("coll_name", *resolved)
         .agg(*named(docs="count(*)", first_line="min(line_no)"))
         .where("docs > 1")

@@ -49,8 +49,8 @@ def schema_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def mapping_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the field mappings against the documents: lineage, missing sources, name clashes."""
     mappings = read_table(spark, data_dir, "field_mappings")
-    mapped_lines = _export(spark, data_dir).join(mappings, "coll_name", "left_semi")
-    return schemas.mapping_check(schemas.field_counts(mapped_lines), mappings)
+    lines = schemas.mapped_lines(_export(spark, data_dir), mappings)
+    return schemas.mapping_check(schemas.field_counts(lines), mappings)
 
 
 def id_shape_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from docferry.functions.keys import (
     row_hash,
 )
 from docferry.operators.buckets import per_bucket
+from docferry.operators.joins import broadcast_if_small, estimated_bytes
 from docferry.storage import materialize_counting
 
 log = logging.getLogger(__name__)
@@ -28,6 +29,7 @@ SAMPLE_SIZE = 1000
 RANGE_ROWS = 100
 
 _DIGEST_DIGITS = 32
+_MANY_TASKS_BYTES = 10 << 30
 
 
 @dataclass(frozen=True)
@@ -45,7 +47,13 @@ class SampleCheck:
 def key_sample(rows: DataFrame, key: Sequence[str], size: int) -> DataFrame:
     """The rows whose keys have the smallest digests: a uniform sample that any rerun repeats."""
     ranked = rows.withColumn("_digest", key_digest(rows.schema, key))
-    return ranked.orderBy("_digest").limit(size).drop("_digest")
+    if estimated_bytes(rows) > _MANY_TASKS_BYTES:
+        # One task would merge the leaders of very many, so a bound on the digest thins them first.
+        share = min((2 * size + 100) / (rows.count() + 1), 0.5)
+        likely = ranked.where(f"_digest < '{int(share * 2**128):032x}'")
+        candidates, found = materialize_counting(likely, "sample-candidates", "true")
+        ranked = candidates if found >= size else ranked
+    return broadcast_if_small(ranked.orderBy("_digest").limit(size).drop("_digest"))
 
 
 def check_sample(
@@ -126,7 +134,7 @@ def mismatch_ranges(
         if not still_open:
             break
         remaining = hashes.withColumn("prefix", F.substring("digest", 1, deepest)).join(
-            ranges.where(unsettled), "prefix", "left_semi"
+            broadcast_if_small(ranges.where(unsettled)), "prefix", "left_semi"
         )
     return reduce(DataFrame.unionByName, found)
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Hosts:
+    """Host names in the order of their turns."""
+
     names: tuple[str, ...]
 
     def __post_init__(self):
@@ -20,6 +22,7 @@ class Hosts:
         return cls(tuple(name.strip() for name in text.split(",") if name.strip()))
 
     def of(self, bucket: int) -> str:
+        """The host that takes a bucket."""
         return self.names[bucket % len(self.names)]
 
     def column(self, bucket: Column) -> Column:

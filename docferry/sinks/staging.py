@@ -59,6 +59,7 @@ class Staged:
 
 
 def quarantine_name(table_name: str) -> str:
+    """The table, in the same store, of the rows that loads into a table have set aside."""
     return f"quarantine/{table_name}"
 
 

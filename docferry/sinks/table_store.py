@@ -85,6 +85,7 @@ class Layout:
         return [*self.folders, *self.patches]
 
     def after(self, change: Change) -> "Layout":
+        """The layout once a change is applied."""
         dropped = set(change.drop)
         if not dropped.issubset(self.paths):
             raise ConcurrentChange(f"Table {change.table} was rewritten by another job")
@@ -112,6 +113,7 @@ class TableStore:
         self.path = self._folder.path
 
     def layouts(self) -> Mapping[str, Layout]:
+        """The tables by name, as of the latest commit."""
         return self._latest().tables
 
     def table(self, name: str) -> "Table":
@@ -228,6 +230,7 @@ class Table:
         return rows.select(*map(quoted, layout.schema.names))
 
     def truncate(self) -> None:
+        """Empty the table; its files stay where they are."""
         if paths := self.layout.paths:
             self.store.commit(Change(self.name, drop=paths))
 

@@ -30,6 +30,7 @@ class Source:
     split: RangeSplit | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The documents that pass the stages."""
         if self.format == EXPORT_FORMAT:
             rows = read_export(spark, self.path)
         else:

@@ -105,21 +105,23 @@ def test_a_ready_made_job_takes_typed_options(spark, data_root, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("flawed", "complaint"),
+    ("right", "wrong", "complaint"),
     [
-        (SETTINGS.replace("order_by", "orderby"), r"\[load\] takes the keys"),
-        (SETTINGS.replace("export_flat", "wide"), "mapping mode must be one of"),
-        (SETTINGS.replace('"replace"', '"merge"'), "not a valid WriteMode"),
-        (SETTINGS.replace("${folder}", "${typo}"), "No value was given"),
-        (SETTINGS.replace('format = "export"', """stages = '[{"$limit": 1}]'"""), "Unsupported"),
-        (SETTINGS + "[constants]\nnames = 'a,b'\nvalues = '1'", "cannot take"),
-        (SETTINGS + "[extras]", "Unknown sections"),
+        ("order_by", "orderby", "takes the keys"),
+        ("export_flat", "wide", "mapping mode must be one of"),
+        ('"replace"', '"merge"', "not a valid WriteMode"),
+        ("${folder}", "${typo}", "No value was given"),
+        ('format = "export"', """stages = '[{"$limit": 1}]'""", "Unsupported stage"),
+        ("[ledger]", "[constants]\nnames = 'a,b'\nvalues = '1'\n[ledger]", "cannot take"),
+        ("buckets = 2", 'truncate = "no"', "load.truncate must be of type bool"),
+        ("buckets = 2", 'key = "id"', "load.key must be of type Sequence"),
+        ("buckets = 2", 'resume = "last"', "resume takes"),
+        ("[ledger]", "[journal]", "Unknown sections"),
     ],
-    ids=lambda text: text[-24:],
 )
-def test_flawed_settings_are_rejected(settings_file, flawed, complaint):
+def test_flawed_settings_are_rejected(settings_file, right, wrong, complaint):
     with pytest.raises(SettingsError, match=complaint):
-        read_settings(settings_file(flawed), {"folder": "f"})
+        read_settings(settings_file(SETTINGS.replace(right, wrong)), {"folder": "f"})
 
 
 @pytest.mark.parametrize(
@@ -131,6 +133,12 @@ def test_validation_needs_both_switches(settings_file, switches, validates):
     assert settings.plan.validate is validates
 
 
+def test_variables_can_fill_numbers_and_switches(settings_file):
+    text = SETTINGS.replace("buckets = 2", 'resume = "${run}"\ntruncate = "${empty}"')
+    plan = read_settings(settings_file(text), {"folder": "f", "run": "17", "empty": "false"}).plan
+    assert (plan.resume, plan.truncate) == (17, False)
+
+
 def test_a_password_comes_from_the_environment_and_is_not_shown(settings_file, monkeypatch):
     # The password is made up for the test.
     monkeypatch.setenv("SHOP_PASSWORD", "not-a-real-password")

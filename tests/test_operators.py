@@ -39,7 +39,8 @@ def test_a_hot_key_is_reduced_before_the_shuffle(spark):
     assert "partial_max_by" in plan_of(winners).partition("Exchange")[2]
 
 
-def test_a_join_with_group_totals_splits_the_hot_key(spark):
+def test_a_join_with_a_large_side_splits_the_hot_key(spark, monkeypatch):
+    monkeypatch.setattr("docferry.operators.joins.BROADCAST_BYTES", 0)
     rows = spark.range(0, 40_000, 1, 8).selectExpr("IF(id % 10 < 8, -1, id) key", "md5(string(id))")
     limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -35,6 +35,16 @@ def test_the_sample_is_the_smallest_digests_and_finds_their_flaws(spark, data_ro
     assert_rows(sample.select("id", "outcome"), expected)
 
 
+@pytest.mark.parametrize("lowest_digest", ["0", "8"])
+def test_a_huge_table_gives_the_same_sample_however_its_digests_lie(
+    spark, monkeypatch, lowest_digest
+):
+    monkeypatch.setattr(checksums, "_MANY_TASKS_BYTES", 0)
+    keys = [key for key in map(str, range(3000)) if digest(key) >= lowest_digest]
+    sample = checksums.key_sample(frame(spark, "id string", zip(keys)), ["id"], 20)
+    assert_rows(sample, zip(sorted(keys, key=digest)[:20]))
+
+
 def test_buckets_match_exactly_where_no_row_differs(spark, data_root, truth):
     source, target, flawed = (Counter(int(digest(key)[0], 16) for key in keys) for keys in truth)
     found = jobs.reconcile_bucket_checksums(spark, str(data_root / "sf0.01"))
