@@ -12,10 +12,11 @@ MEMBERS = T.MapType(T.StringType(), T.VariantType())
 _OBJECT_ID = "OBJECT<`$oid`: STRING>"
 _WRAPPED_DATE = r"\AOBJECT<`\$date`: (?:STRING|BIGINT)>\z"
 _UUID = r"\A\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}\z"
-# A variant holds numbers exactly up to this many digits, unless they have an exponent.
-_EXACT_DIGITS = 38
+# A variant holds a number without exponent exactly up to this many digits and a further ".0".
+_EXACT_DIGITS = 37
 _INEXACT_NUMBER = rf"-?(?:\d[\d.]*+[eE]|[\d.]{{{_EXACT_DIGITS + 1}}})"
-_TOKEN = r'"(?:[^"\\]++|\\.)*+"|-?\d[\d.eE+-]*+|[^"\d-]++'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"?|[\d-][\d.eE+-]*+|[^"\d-]++'
 
 
 def encodable(json: Column) -> Column:
@@ -150,22 +151,20 @@ def convert_value(value: Column, target: T.DataType) -> Column:
     return value.try_cast(target)
 
 
-def comparable(document: Column, text: Column) -> Column:
-    """The members parsed from ``text``, such that equal values print as equal JSON.
+def with_exact_numbers(json: Column) -> Column:
+    """A JSON text respelt such that, once parsed, equal values print as equal JSON.
 
-    A variant already drops key order, spacing, escapes and trailing zeros. It holds very long
-    numbers and those with an exponent as doubles, so texts with such numbers are parsed again.
+    A variant already drops key order, spacing, escapes and trailing zeros. But it would hold very
+    long numbers, and those with an exponent, as doubles. An invalid text stays invalid.
     """
-    tokens = F.regexp_extract_all(encodable(text), F.lit(_TOKEN), 0)
-    respelt = F.transform(
-        tokens,
-        lambda token: F.when(token.rlike(rf"\A{_INEXACT_NUMBER}"), _spell_exactly(token)).otherwise(
-            token
-        ),
-    )
-    inexact = F.isnotnull(document) & text.rlike(rf"[:,\[]\s*+{_INEXACT_NUMBER}")
-    exact = distinct_keys(F.from_json(F.array_join(respelt, ""), MEMBERS))
-    return F.when(inexact, exact).otherwise(document)
+
+    def respelt(token: Column) -> Column:
+        inexact = token.rlike(rf"\A(?={_INEXACT_NUMBER}){_NUMBER}\z")
+        return F.when(inexact, _spell_exactly(token)).otherwise(token)
+
+    tokens = F.transform(F.regexp_extract_all(json, F.lit(_TOKEN), 0), respelt)
+    concerned = json.rlike(rf"[:,\[]\s*+{_INEXACT_NUMBER}")
+    return F.when(concerned, F.array_join(tokens, "")).otherwise(json)
 
 
 def _spell_exactly(number: Column) -> Column:
@@ -182,5 +181,5 @@ def _spell_exactly(number: Column) -> Column:
         F.when(length == 0, "0")
         .when(width > _EXACT_DIGITS, marked)
         .when(places > 0, F.concat(sign, with_point))
-        .otherwise(F.concat(sign, digits, F.repeat(F.lit("0"), -places)))
+        .otherwise(F.concat(sign, digits, F.repeat(F.lit("0"), -places), F.lit(".0")))
     )

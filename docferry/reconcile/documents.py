@@ -4,31 +4,34 @@ Key order, spacing, escapes and the spelling of numbers do not matter; array ord
 do. Per id the last line counts. Documents are reduced to digests before they are shuffled.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docferry.functions.columns import named, once
-from docferry.functions.json_values import comparable, if_typed, member_text
-from docferry.operators.dedupe import one_per_key
-from docferry.operators.documents import DOCUMENT, ID_FIELD, documents, with_members
+from docferry.functions.json_values import member_text, with_exact_numbers
+from docferry.operators.documents import DOCUMENT, ID_FIELD, with_members
+
+# For each top-level field a text that is equal exactly for equal values. Printing a variant is
+# slow, so a string is only marked as one.
+_MEMBER_TEXTS = f"""
+    transform_values({DOCUMENT}, (field, value) ->
+        IF(schema_of_variant(value) = 'STRING', concat('"', string(value)), to_json(value)))"""
 
 
 def document_differences(lines: DataFrame, target: DataFrame) -> DataFrame:
     """Rows of (id, outcome, line_no); the outcome is 'match', 'changed', 'missing' or 'extra'."""
-    source = _latest(lines, _document_digest("json_text"))
-    stored = with_members(target, "doc").select(
-        "id", *named(found=_document_digest("doc"), in_target="true")
-    )
+    digest = f"md5(to_json(sort_array(map_entries({_MEMBER_TEXTS}))))"
     outcome = """
-        CASE WHEN in_target IS NULL THEN 'missing' WHEN line_no IS NULL THEN 'extra'
+        CASE WHEN NOT in_target THEN 'missing' WHEN line_no IS NULL THEN 'extra'
         WHEN expected = found THEN 'match' ELSE 'changed' END"""
-    return source.join(stored, "id", "full").select("id", *named(outcome=outcome), "line_no")
+    return _pairs(lines, target, digest).select("id", *named(outcome=outcome), "line_no")
 
 
 def field_differences(lines: DataFrame, target: DataFrame) -> DataFrame:
     """Per top-level field, over the ids on both sides: how often it is equal, lost, and so on."""
-    source = _latest(lines, _member_digests("json_text"))
-    stored = documents(target, "doc").select("id", *named(found=_member_digests("doc")))
+    digests = f"""
+        transform_values({_MEMBER_TEXTS}, (field, text) ->
+            IF(octet_length(text) < 32, text, md5(text)))"""
     fates = """
         map_zip_with(expected, found, (field, source, target) ->
             CASE WHEN source = target THEN 'equal_docs' WHEN source != target THEN 'altered_docs'
@@ -36,37 +39,31 @@ def field_differences(lines: DataFrame, target: DataFrame) -> DataFrame:
             ELSE 'lost_docs' END)"""
     counts = ("equal_docs", "altered_docs", "null_dropped", "lost_docs", "gained_docs")
     return (
-        source.join(stored, "id")
+        _pairs(lines, target, digests)
         .selectExpr(f"explode({fates}) AS (field, fate)")
         .groupBy("field")
         .agg(*named(**{fate: f"count_if(fate = '{fate}')" for fate in counts}))
     )
 
 
-def _latest(lines: DataFrame, expected: Column) -> DataFrame:
-    key = member_text(F.col(DOCUMENT)[ID_FIELD], F.col("json_text"), ID_FIELD)
-    identified = documents(lines).withColumn("id", once(key)).where("id IS NOT NULL")
-    versions = identified.select("id", "line_no", expected.alias("expected"))
-    return one_per_key(versions, ["id"], "line_no")
-
-
-def _member_texts(text_column: str) -> Column:
-    """A map from each top-level field to a text that is equal exactly for equal values."""
-
-    def text(_: Column, value: Column) -> Column:
-        # Printing a variant is slow, so a string is only marked as one.
-        return F.coalesce(F.concat(F.lit('"'), if_typed(value, "STRING")), F.to_json(value))
-
-    return F.transform_values(comparable(F.col(DOCUMENT), F.col(text_column)), text)
-
-
-def _member_digests(text_column: str) -> Column:
-    """Like :func:`_member_texts`, with digests for the texts that are no shorter than one."""
-    return F.transform_values(
-        _member_texts(text_column),
-        lambda _, text: F.when(F.octet_length(text) < 32, text).otherwise(F.md5(text)),
+def _pairs(lines: DataFrame, target: DataFrame, summary: str) -> DataFrame:
+    """Per id a ``summary`` of its last line as ``expected``, and of its stored doc as ``found``."""
+    texts = lines.selectExpr("line_no", "json_text AS text").unionByName(
+        target.selectExpr("id", "doc AS text"), allowMissingColumns=True
+    )
+    parsed = with_members(texts.withColumn("exact", with_exact_numbers(F.col("text"))), "exact")
+    own_id = member_text(F.col(DOCUMENT)[ID_FIELD], F.col("text"), ID_FIELD)
+    return (
+        parsed.withColumn("id", once(F.coalesce("id", own_id)))
+        .where("id IS NOT NULL")
+        .select("id", "line_no", *named(summary=summary))
+        .groupBy("id")
+        .agg(
+            *named(
+                line_no="max(line_no)",
+                in_target="bool_or(line_no IS NULL)",
+                expected="max_by(summary, line_no)",
+                found="any_value(summary) FILTER (WHERE line_no IS NULL)",
+            )
+        )
     )
-
-
-def _document_digest(text_column: str) -> Column:
-    return F.md5(F.to_json(F.sort_array(F.map_entries(_member_texts(text_column)))))
