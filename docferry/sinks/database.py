@@ -52,7 +52,7 @@ class DatabaseTarget(Target):
         self._spark = store.spark
         self._schema, self._key = T.StructType(), ()
         self._info: TableInfo | None = None
-        self._was_empty = False
+        self._direct = False
 
     def read(self, **options: object) -> DataFrame:
         """The stored rows; pass Spark's ``partitionColumn`` options to read them in parallel."""
@@ -68,12 +68,14 @@ class DatabaseTarget(Target):
         if not self._info.columns:
             self._create(self.name, schema)
             self._execute(f"ALTER TABLE {self.name} ADD PRIMARY KEY ({self._listed(key)})")
-            self._info, self._was_empty = replace(self._info, columns=schema.names), True
+            self._info, self._direct = replace(self._info, columns=schema.names), True
             return
         require_fields(map(str.lower, schema.names), map(str.lower, self._info.columns))
         if truncate:
             self._execute(f"TRUNCATE TABLE {self.name}")
-        self._was_empty = not self.database.fetch(self._spark, f"SELECT 1 FROM {self.name}", 1)
+        # Only a primary key would expose a direct write that Spark has repeated.
+        any_row = self.database.fetch(self._spark, f"SELECT 1 FROM {self.name}", 1)
+        self._direct = bool(self._info.key) and not any_row
 
     def rows_to_check(self) -> None:
         return None
@@ -101,7 +103,7 @@ class DatabaseTarget(Target):
         return outcome
 
     def _publish_on(self, host: str, rows: DataFrame, buckets: Buckets, mode: WriteMode) -> Outcome:
-        if self._was_empty and all(counts.written <= MAX_TASK_ROWS for counts in buckets.values()):
+        if self._direct and all(counts.written <= MAX_TASK_ROWS for counts in buckets.values()):
             task = F.expr(f"int(array_position(array({_numbers(buckets)}), {BUCKET})) - 1")
             one_per_task = in_buckets(rows, buckets).repartitionById(len(buckets), task)
             # Rows in key order fill the primary key's index page by page.

@@ -9,8 +9,8 @@ Its cost follows the size of the change, not of the table.
 """
 
 import json
+import logging
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
 
 import pyarrow as pa
@@ -23,12 +23,14 @@ from docferry.functions.columns import column, quoted
 from docferry.operators.dedupe import one_per_key
 from docferry.storage import Folder, arrow_table, unique_name
 
+log = logging.getLogger(__name__)
+
 # A patch row with this flag removes its key from the table.
-DELETED = "_deleted"
-# Patches are folded into the table when there are more than this many.
-MAX_PATCHES = 24
+DELETED = "_store_deleted"
+# A table with more folders than this, or more patches, has some of them merged.
+MAX_FOLDERS = 24
 
-_VERSION = "_version"
+_VERSION = "_store_version"
 
 
 class ConcurrentChange(RuntimeError):
@@ -80,10 +82,19 @@ class Layout:
     def schema(self) -> T.StructType:
         return T.StructType.fromJson(self.fields)
 
+    @property
+    def stored_schema(self) -> T.StructType:
+        return self.schema.add(_VERSION, T.LongType()).add(DELETED, T.BooleanType())
+
     @property
     def paths(self) -> list[str]:
         return [*self.folders, *self.patches]
 
+    def winners(self, stored: DataFrame) -> DataFrame:
+        """Of rows in the stored schema, the one that counts for each key."""
+        rank = F.struct(column(self.sequence), _VERSION) if self.sequence else _VERSION
+        return one_per_key(stored, self.key, rank)
+
     def after(self, change: Change) -> "Layout":
         """The layout once a change is applied."""
         dropped = set(change.drop)
@@ -127,8 +138,9 @@ class TableStore:
     def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write rows to a new folder, which no reader sees until a commit names it."""
         path = f"{self.path}/data/{unique_name()}"
-        stamped = rows.withColumn(_VERSION, F.expr(f"{self._latest().version}L"))
-        stamped.write.partitionBy(*partition_by).parquet(path)
+        if _VERSION not in rows.columns:
+            rows = rows.withColumn(_VERSION, F.expr(f"{self._latest().version}L"))
+        rows.write.partitionBy(*partition_by).parquet(path)
         return path
 
     def stage_local(self, rows: Iterable[Mapping[str, object]], schema: T.StructType) -> str:
@@ -154,9 +166,12 @@ class TableStore:
             batches = {**current.last_batches, **(batch or {})}
             published = self._publish(replace(current, tables=tables, last_batches=batches))
         for name in {change.table for change in changes}:
-            if len(tables[name].patches) > MAX_PATCHES:
-                with suppress(ConcurrentChange):
-                    self.table(name).compact()
+            if max(len(tables[name].folders), len(tables[name].patches)) > MAX_FOLDERS:
+                # The commit stands whatever happens here, and the next one will try again.
+                try:
+                    self.table(name).tidy()
+                except Exception:
+                    log.warning("Could not merge the folders of table %s", name, exc_info=True)
 
     def has_batch(self, stream: str, batch_id: int) -> bool:
         """Whether a stream's batch was committed already, so that a replay must pass it over."""
@@ -209,25 +224,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as of now; later commits do not change the returned DataFrame."""
-        layout = self.layout
-        if not layout.patches:
-            return self._scan(layout.folders, layout.schema)
-        key = list(layout.key)
-        schema = layout.schema.add(_VERSION, T.LongType()).add(DELETED, T.BooleanType())
-        rows = patches = self._scan(layout.patches, schema)
-        settled = self._scan(layout.folders, schema)
-        if layout.sequence:
-            sequence = column(layout.sequence)
-            if layout.folders:
-                contested = settled.where(sequence.isNotNull()).join(patches, key, "left_semi")
-                rows = rows.unionByName(contested)
-            rows = one_per_key(rows, key, F.struct(sequence, _VERSION))
-        elif len(layout.patches) > 1:
-            rows = one_per_key(rows, key, _VERSION)
-        rows = rows.where(f"{DELETED} IS NOT TRUE")
-        if layout.folders:
-            rows = settled.join(patches, key, "left_anti").unionByName(rows)
-        return rows.select(*map(quoted, layout.schema.names))
+        return self._rows(self.layout)
 
     def truncate(self) -> None:
         """Empty the table; its files stay where they are."""
@@ -236,8 +233,43 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the table as one folder of plain Parquet, which any engine can read."""
-        paths = self.layout.paths
-        self.store.commit(Change(self.name, add=[self.store.stage(self.read())], drop=paths))
+        layout = self.layout
+        folder = self.store.stage(self._rows(layout))
+        self.store.commit(Change(self.name, add=[folder], drop=layout.paths))
+
+    def tidy(self) -> None:
+        """Merge the recent folders or patches, sparing those that outweigh all later ones."""
+        layout = self.layout
+        sizes = {path: Folder(self.store.spark, path).size() for path in layout.paths}
+        if sum(map(sizes.get, layout.patches)) > sum(map(sizes.get, layout.folders)) / 2:
+            self.compact()
+            return
+        of_patches = len(layout.patches) > len(layout.folders)
+        recent = list(layout.patches if of_patches else layout.folders)
+        while len(recent) > 2 and sizes[recent[0]] > sum(map(sizes.get, recent[1:])):
+            del recent[0]
+        rows = self._scan(recent, layout.stored_schema)
+        if of_patches:
+            change = Change(self.name, patch=[self.store.stage(layout.winners(rows))], drop=recent)
+        else:
+            change = Change(self.name, add=[self.store.stage(rows)], drop=recent)
+        self.store.commit(change)
+
+    def _rows(self, layout: Layout) -> DataFrame:
+        if not layout.patches:
+            return self._scan(layout.folders, layout.schema)
+        key = list(layout.key)
+        rows = patches = self._scan(layout.patches, layout.stored_schema)
+        settled = self._scan(layout.folders, layout.stored_schema)
+        if layout.sequence and layout.folders:
+            sequenced = settled.where(column(layout.sequence).isNotNull())
+            rows = rows.unionByName(sequenced.join(patches, key, "left_semi"))
+        if layout.sequence or len(layout.patches) > 1:
+            rows = layout.winners(rows)
+        rows = rows.where(f"{DELETED} IS NOT TRUE")
+        if layout.folders:
+            rows = settled.join(patches, key, "left_anti").unionByName(rows)
+        return rows.select(*map(quoted, layout.schema.names))
 
     def _scan(self, paths: Sequence[str], schema: T.StructType) -> DataFrame:
         rows = self.store.spark.read.schema(schema).parquet(*paths)

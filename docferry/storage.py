@@ -38,6 +38,10 @@ class Folder:
         """The entries of a subfolder."""
         return [entry.getPath().getName() for entry in self._files.listStatus(self._locate(name))]
 
+    def size(self) -> int:
+        """The bytes in all files of the folder."""
+        return self._files.getContentSummary(self._locate("")).getLength()
+
     def read(self, name: str) -> bytes:
         stream = self._files.open(self._locate(name))
         try:

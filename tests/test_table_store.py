@@ -4,7 +4,7 @@ import pytest
 
 from docferry.sinks.table_store import (
     DELETED,
-    MAX_PATCHES,
+    MAX_FOLDERS,
     Change,
     ConcurrentChange,
     Layout,
@@ -62,9 +62,24 @@ def test_concurrent_writers_lose_no_commit_and_patches_stay_few(spark, store, ta
         own.commit(Change("t", patch=staged(own, (number,))))
 
     with ThreadPoolExecutor(4) as pool:
-        list(pool.map(upsert, range(MAX_PATCHES + 6)))
-    assert len(table.layout.patches) <= MAX_PATCHES
-    assert_rows(table.read().select("id"), [(number,) for number in range(MAX_PATCHES + 6)])
+        list(pool.map(upsert, range(MAX_FOLDERS + 6)))
+    assert len(table.layout.patches) <= MAX_FOLDERS
+    assert_rows(table.read().select("id"), [(number,) for number in range(MAX_FOLDERS + 6)])
+
+
+def test_many_small_changes_never_rewrite_a_large_table(spark, store, table):
+    large = store.stage(spark.range(100, 30_000).selectExpr("int(id)", "md5(string(id)) AS value"))
+    store.commit(Change("t", add=[large]))
+    for number in range(MAX_FOLDERS + 1):
+        store.commit(Change("t", add=staged(store, (number, "added"))))
+    store.commit(Change("t", patch=staged(store, (100, "", 0, True))))
+    for number in range(MAX_FOLDERS + 1):
+        store.commit(Change("t", patch=staged(store, (0, f"patch {number}"))))
+    assert table.layout.paths[0] == large and len(table.layout.paths) == 5
+    assert_rows(
+        table.read().where("id <= 100").select("value"),
+        [(f"patch {MAX_FOLDERS}",)] + [("added",)] * MAX_FOLDERS,
+    )
 
 
 def test_a_commit_that_fails_for_one_table_changes_none(store, table):
