@@ -19,6 +19,7 @@ from docferry.logs import diagnosis, partitions
 from docferry.logs.error_groups import error_groups
 from docferry.logs.lines import LINE_FORMAT, TIME_FORMAT
 from docferry.logs.records import parse_records
+from docferry.logs.summaries import run_summaries
 from docferry.plans.repair import repair
 from docferry.plans.settings import Settings, read_settings
 from docferry.reconcile.rows import differences
@@ -36,6 +37,7 @@ LOG_REPORTS = {
     "verbosity": diagnosis.verbosity,
     "excerpts": diagnosis.excerpts,
     "records": parse_records,
+    "summaries": run_summaries,
     "timings": partitions.partition_timings,
     "hosts": partitions.host_failures,
     "errors": error_groups,
@@ -45,6 +47,7 @@ LEDGER_REPORTS = {
     "counts": reports.count_validation,
     "pending": resume.pending_partitions,
     "coverage": chains.chain_coverage,
+    "balance": lambda _, details: reports.partition_balance(details),
     "failures": lambda _, details: reports.failures_by_cause(details),
 }
 

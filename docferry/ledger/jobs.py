@@ -35,6 +35,11 @@ def ledger_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.run_report(*_tables(spark, data_dir))
 
 
+def ledger_partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how unevenly each run's rows were split, to tell a bad split from a slow database."""
+    return reports.partition_balance(read_table(spark, data_dir, "ledger_details"))
+
+
 def ledger_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each table's failed partitions by cause, with the work that was rolled back."""
     return reports.failures_by_cause(read_table(spark, data_dir, "ledger_details"))

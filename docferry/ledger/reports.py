@@ -64,6 +64,25 @@ def count_validation(runs: DataFrame, partitions: DataFrame) -> DataFrame:
     )
 
 
+def partition_balance(partitions: DataFrame) -> DataFrame:
+    """Per run how evenly its rows were spread over the passed partitions that state a count.
+
+    ``imbalance`` is the largest partition's rows over the mean: a run waits for that one, and
+    could be about so many times faster if its source were split evenly.
+    """
+    sizes = partitions.withColumn("size", committed_rows()).where("size IS NOT NULL")
+    return sizes.groupBy(*RUN_KEY).agg(
+        *named(
+            partition_count="count(*)",
+            rows_written="sum(size)",
+            smallest_rows="min(size)",
+            largest_rows="max(size)",
+            largest_partition="max(struct(size, partition_id)).partition_id",
+            imbalance="try_divide(max(size), avg(size))",
+        )
+    )
+
+
 def failures_by_cause(partitions: DataFrame) -> DataFrame:
     """Per table and cause the failed partitions and the rows that were rolled back."""
     text = F.col("run_info")

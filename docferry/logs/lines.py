@@ -1,8 +1,10 @@
 """The messages that a load logs, and how to recognise them in a line."""
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from docferry.functions.matching import captured, mentions
+from docferry.functions.columns import named
+from docferry.functions.matching import captured, captured_number, mentions
 from docferry.functions.times import utc_instant
 
 # The layout of a line for Python's logging, and the two messages that end a partition.
@@ -38,6 +40,16 @@ def is_error(text: Column) -> Column:
     return mentions(text, "error", "failed", "exception")
 
 
+def started_run(text: Column) -> Column:
+    """A struct of (run_line, table_name, run_id) for a line that starts a run, else null."""
+    run = named(
+        run_line="line_no",
+        table_name=captured(text, RUN_START, 2),
+        run_id=captured_number(text, RUN_START),
+    )
+    return F.when(text.rlike(RUN_START), F.struct(*run))
+
+
 def logged_at(text: Column) -> Column:
     """The UTC time with which a line begins; null if it has none, or an impossible one."""
     return utc_instant(captured(text, rf"\A{TIME}", 0).try_cast("timestamp_ntz"))

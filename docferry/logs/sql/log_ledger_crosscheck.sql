@@ -1,18 +1,10 @@
-WITH starts AS (
-    SELECT log_file, line_no, found.name AS table_name, found.run::BIGINT AS run_id
-    FROM (
-        SELECT *, regexp_extract(
-            line_text, 'Initialized run (\d+) for table ([^ ]+) with', ['run', 'name']
-        ) AS found
-        FROM load_logs
-    )
-    WHERE found.run != ''
-), logged AS (
+WITH logged AS (
     SELECT
         table_name, run_id, completed_partition AS partition_id,
         sum(row_count)::BIGINT AS logged_rows
     FROM read_lines AS line
-    ASOF JOIN starts ON line.log_file = starts.log_file AND line.line_no > starts.line_no
+    ASOF JOIN run_starts AS starts
+        ON line.log_file = starts.log_file AND line.line_no > starts.line_no
     WHERE completed_partition IS NOT NULL
     GROUP BY ALL
 ), recorded AS (

@@ -1,4 +1,4 @@
-"""What the casts and text cleaning of a flat load would do to the values."""
+"""What the casts and cleaning of a flat load would do to the values, and how long they get."""
 
 from collections.abc import Mapping
 
@@ -9,6 +9,8 @@ from pyspark.sql import types as T
 from docferry.functions.casts import convert, decimal_places, is_number
 from docferry.functions.columns import column, named, quoted, sql_string
 
+TEXT_LIMIT = 255
+
 
 def cast_losses(rows: DataFrame, types: Mapping[str, str], row_id: str) -> DataFrame:
     """Per text field and outcome: the number of rows, and the smallest ``row_id`` as an example.
@@ -32,6 +34,23 @@ def cast_losses(rows: DataFrame, types: Mapping[str, str], row_id: str) -> DataF
     )
 
 
+def text_sizes(rows: DataFrame, limit: int = TEXT_LIMIT) -> DataFrame:
+    """Per text column its nulls, its longest value and the rows over ``limit`` characters."""
+    texts = [field.name for field in rows.schema if field.dataType == T.StringType()]
+    figures = [
+        named(
+            column_name=sql_string(name),
+            null_rows=F.count_if(F.isnull(column(name))),
+            max_chars=F.max(F.length(column(name))),
+            max_bytes=F.max(F.octet_length(column(name))),
+            too_long_rows=F.count_if(F.length(column(name)) > limit),
+        )
+        for name in texts
+    ]
+    columns = F.array(*[F.struct(*own) for own in figures])
+    return rows.agg(columns.alias("columns")).select(F.inline("columns"))
+
+
 def _outcome(text: Column, target: T.DataType) -> Column:
     outcome = F.when(F.isnull(text), "null")
     if isinstance(target, T.StringType):

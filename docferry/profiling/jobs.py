@@ -1,11 +1,12 @@
 """Ready-made profiles of the sources in a data folder, to run before a load."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docferry.datasets import TRANSACTION_KEY
+from docferry.datasets import TRANSACTION_KEY, TRANSACTIONS
 from docferry.functions.keys import DEFAULT_BUCKETS
 from docferry.operators.ranges import RangeSplit
 from docferry.profiling import casts, ids, keys, partitions, paths, schemas, sketches
@@ -115,6 +116,14 @@ def cast_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return casts.cast_losses(read_table(spark, data_dir, "txn_docs"), types, "_id")
 
 
+def text_column_sizes(
+    spark: SparkSession, data_dir: str, limit: int = casts.TEXT_LIMIT
+) -> DataFrame:
+    """Size the text columns of the flat target, since one value too long fails a whole bucket."""
+    mapping = replace(TRANSACTIONS, omit=(), strip_nul=("note",))
+    return casts.text_sizes(mapping.apply(read_table(spark, data_dir, "txn_docs")), limit)
+
+
 def append_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the keys of the feed that would make a plain bulk append fail."""
     target = read_table(spark, data_dir, "txn_target")

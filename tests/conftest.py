@@ -10,10 +10,10 @@ from docferry.sinks.table_store import TableStore
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose time zone is far from UTC, since no result may depend on it."""
+    """A session that retries tasks, in a time zone far from UTC: no result may depend on that."""
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "2g",
             # The tests are many short jobs, for which the JVM's quick compiler is the faster one.
             "spark.driver.extraJavaOptions": (

@@ -2,6 +2,7 @@ from dataclasses import replace
 from hashlib import md5
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from docferry.ledger.reports import count_validation
@@ -143,6 +144,21 @@ def test_a_failing_spark_job_costs_only_its_wave(numbers, target, ledger):
     assert_rows(target.read(), numbers)
 
 
+@pytest.mark.parametrize("unique_keys", [True, False])
+def test_tasks_that_die_halfway_and_are_retried_change_nothing(
+    numbers, target, ledger, unique_keys
+):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    plan = replace(PLAN, mode=WriteMode.REPLACE, unique_keys=unique_keys)
+    report = run_load(numbers.mapInArrow(dying_once, numbers.schema), plan, target, ledger)
+    assert (report.rows_read, report.counts, report.problems) == (200, Counts(200), [])
+    assert_rows(target.read(), numbers)
+
+
 def test_the_key_comes_from_the_plan_or_the_target_or_the_first_column(numbers, filled, ledger):
     source, keyless = numbers.select("value", "id"), replace(PLAN, key=())
     assert LoadRun(source, keyless, filled, ledger).key == ["id"]
