@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from docferry.catalog import all_jobs
 from docferry.functions.csv import CsvDialect
 from docferry.ledger import chains, reports, resume
-from docferry.ledger.store import PARTITIONS, RUNS
+from docferry.ledger.store import PARTITIONS, RUNS, Ledger
 from docferry.logs import diagnosis, partitions
 from docferry.logs.error_groups import error_groups
 from docferry.logs.lines import LINE_FORMAT, TIME_FORMAT
 from docferry.logs.records import parse_records
 from docferry.logs.summaries import run_summaries
+from docferry.plans.collections import load_collections
 from docferry.plans.repair import repair
 from docferry.plans.settings import Settings, read_settings
 from docferry.reconcile.rows import differences
@@ -27,7 +28,7 @@ from docferry.session import build_session
 from docferry.sinks.csv_files import csv_records, write_records
 from docferry.sinks.table_store import TableStore
 from docferry.sinks.target import error_text
-from docferry.sources.text_files import read_logs
+from docferry.sources.text_files import read_export, read_logs
 from docferry.streaming.loads import stream_load
 
 log = logging.getLogger(__name__)
@@ -99,6 +100,14 @@ def _configured(arguments: argparse.Namespace) -> tuple[SparkSession, Settings]:
     return build_session(settings.spark_options), settings
 
 
+def _collections(arguments: argparse.Namespace) -> None:
+    """Upsert a folder of JSON-lines files into one document table per collection."""
+    spark = build_session()
+    store, ledger = TableStore(spark, arguments.target), Ledger(spark, arguments.ledger)
+    for report in load_collections(read_export(spark, arguments.export), store, ledger).values():
+        report.require_success()
+
+
 def _jobs(_: argparse.Namespace) -> None:
     """List the ready-made jobs."""
     for name, job in all_jobs().items():
@@ -144,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     def add(command: Callable, *, settable: str = "", emits: bool = False, **positional) -> None:
+        """Add a command with ``positional`` arguments, each given with its choices, if any."""
         about = command.__doc__
         own = commands.add_parser(command.__name__.lstrip("_"), help=about, description=about)
         own.set_defaults(command=command)
@@ -158,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     variable = "a variable of the settings file"
     for command in (_load, _stream, _compare, _repair):
         add(command, settings=None, settable=variable, emits=command is _compare)
+    add(_collections, export=None, target=None, ledger=None)
     add(_jobs)
     add(_run, job=all_jobs(), data_dir=None, settable="an option of the job", emits=True)
     add(_logs, report=LOG_REPORTS, path=None, emits=True)

@@ -145,6 +145,7 @@ def migrate_resume_from_ledger(
     """Finish the newest recorded load of the transactions, in copies of ledger and target."""
     work_dir = _work_dir(spark, work_dir)
     originals = table_path(data_dir, "ledger_runs"), table_path(data_dir, "ledger_details")
+    # The settings then find this copy at their ledger path.
     Ledger(spark, f"{work_dir}/ledger", *originals)
     return _load(spark, "transactions_resume", data_dir, work_dir)
 

@@ -68,7 +68,7 @@ class Journal:
     def end(self) -> LoadReport:
         """End the run with its summary; as failed, if a bucket failed."""
         report, now = self.report, datetime.now(UTC)
-        report.elapsed_seconds = (now - report.started_at).total_seconds()
+        report.elapsed_seconds = int((now - report.started_at).total_seconds())
         ending = {
             "end_time": now,
             "run_info": report.summary() + self._run["run_info"],

@@ -25,7 +25,7 @@ class LoadReport:
     started_at: datetime = field(default_factory=lambda: datetime.now(UTC))
     outcome: Outcome = field(default_factory=Outcome)
     rows_read: int = 0
-    elapsed_seconds: float = 0.0
+    elapsed_seconds: int = 0
     counts_match: bool | None = None
     checksums_match: bool | None = None
 
@@ -70,7 +70,9 @@ class LoadReport:
     def summary(self) -> str:
         """The counters as the text that the ledger and the log keep."""
         counts = self.counts
-        return SUMMARY % (
+        skips = {"duplicate": counts.duplicates, **counts.set_aside}
+        reasons = "".join(f"  Skipped as {why}: {rows}\n" for why, rows in skips.items() if rows)
+        figures = (
             self.rows_read,
             counts.written,
             counts.skipped,
@@ -79,3 +81,4 @@ class LoadReport:
             self.elapsed_seconds,
             self.rows_per_sec,
         )
+        return SUMMARY % figures + reasons

@@ -66,8 +66,7 @@ class DatabaseTarget(Target):
         self._schema, self._key = schema, key
         self._info = self.database.describe(self._spark, self.name)
         if not self._info.columns:
-            self._create(self.name, schema)
-            self._execute(f"ALTER TABLE {self.name} ADD PRIMARY KEY ({self._listed(key)})")
+            self._create()
             self._info, self._direct = replace(self._info, columns=schema.names), True
             return
         require_fields(map(str.lower, schema.names), map(str.lower, self._info.columns))
@@ -116,18 +115,21 @@ class DatabaseTarget(Target):
                 # Any row of these buckets that the table holds now came from this run.
                 mode = WriteMode.REPLACE
         try:
-            with self._transfer_table(rows.schema, host) as transfer:
+            with self._transfer_table(host) as transfer:
                 self._transfer(rows, transfer, buckets, host)
                 return self._merge(transfer, buckets, mode, host)
         except _WRITE_ERRORS as error:
             return Outcome(failed=dict.fromkeys(buckets, error_text(error)))
 
     @contextmanager
-    def _transfer_table(self, schema: T.StructType, host: str) -> Iterator[str]:
-        """A new table beside the target, which is dropped afterwards."""
+    def _transfer_table(self, host: str) -> Iterator[str]:
+        """A new table with the target's own column types, such as JSON; dropped afterwards."""
         own_name = f"transfer_{unique_name()[:12]}"
         name = ".".join([*self.name.split(".")[:-1], own_name])
-        self._create(name, schema, host)
+        info = self._info
+        columns = [f"{info.column(own)} AS {info.quoted(own)}" for own in self._schema.names]
+        shape = f"SELECT {', '.join(columns)}, 0 AS {info.quoted(BUCKET)} FROM {self.name}"
+        self._execute(f"CREATE TABLE {name} AS {shape} WITH NO DATA", host=host)
         try:
             indexed = self._listed([BUCKET, *self._key])
             self._execute(f"CREATE INDEX {own_name}_keys ON {name} ({indexed})", host=host)
@@ -180,14 +182,16 @@ class DatabaseTarget(Target):
             return [f"{insert} AND NOT EXISTS (SELECT 1 FROM {table} WHERE {same_key})"]
         return [insert]
 
-    def _create(self, table: str, schema: T.StructType, host: str | None = None) -> None:
-        """Have Spark create a table in the database's dialect, with a key that can be indexed."""
-        fields = [T.StructField(f.name, f.dataType, f.name not in self._key) for f in schema]
-        texts = [name for name in self._key if schema[name].dataType == T.StringType()]
+    def _create(self) -> None:
+        """Have Spark create the table in the database's dialect, and give it its key."""
+        schema, key = self._schema, self._key
+        fields = [T.StructField(own.name, own.dataType, own.name not in key) for own in schema]
+        texts = [name for name in key if schema[name].dataType == T.StringType()]
         types = ", ".join(f"{quoted(name)} {KEY_TEXT_TYPE}" for name in texts)
         options = {"createTableColumnTypes": types} if types else {}
         no_rows = local_frame(self._spark, [], T.StructType(fields))
-        self.database.append(no_rows, table, host, **options)
+        self.database.append(no_rows, self.name, **options)
+        self._execute(f"ALTER TABLE {self.name} ADD PRIMARY KEY ({self._listed(key)})")
 
     def _execute(self, *statements: str, host: str | None = None) -> int:
         """Run one transaction, again if the database rolled it back in favour of another."""

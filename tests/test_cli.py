@@ -7,6 +7,7 @@ import pytest
 
 from docferry.cli import main
 from docferry.logs.lines import LINE_FORMAT, TIME_FORMAT
+from docferry.plans.collections import read_documents
 from docferry.plans.jobs import SETTINGS_DIR
 from docferry.plans.settings import SettingsError, read_settings
 from docferry.sinks.table_store import TableStore
@@ -89,6 +90,17 @@ def test_a_streamed_table_is_compared_with_its_source_and_repaired(spark, tmp_pa
     assert_rows(table.read().select("id", "version"), [(1, 1), (2, 5), (3, 1)])
 
 
+def test_a_folder_of_exports_becomes_one_table_per_collection(spark, tmp_path):
+    (tmp_path / "export").mkdir()
+    files = {"a.1.jsonl": '{"_id":1}', "a.2.jsonl": '{"_id":1,"v":2}', "b.jsonl": '{"_id":1}'}
+    for name, text in files.items():
+        (tmp_path / "export" / name).write_text(text)
+    folders = [str(tmp_path / name) for name in ("export", "target", "ledger")]
+    assert main(["collections", *folders]) == 0
+    stored = read_documents(TableStore(spark, folders[1]))
+    assert_rows(stored, [("a", "1", '{"_id":1,"v":2}'), ("b", "1", '{"_id":1}')])
+
+
 def test_a_failed_load_gives_a_non_zero_status(spark, tmp_path, settings_file):
     (tmp_path / "users.jsonl").write_text('{"_id":1}\n{"_id":1}')
     strict = settings_file(SETTINGS.replace('"replace"', '"append"'))

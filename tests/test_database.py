@@ -83,7 +83,7 @@ def test_writes_that_are_repeated_after_their_commit_double_no_row(numbers, targ
 
         def append(self, rows, table, host=None, **options):
             super().append(rows, table, host, **options)
-            if (table, host) not in repeated and not options:
+            if (table, host) not in repeated:
                 repeated.add((table, host))
                 super().append(rows, table, host)
 

@@ -67,6 +67,7 @@ def test_inserting_keeps_the_first_row_and_a_second_load_adds_nothing(feed, fill
     first, second = (run_load(feed, plan, filled, ledger) for _ in range(2))
     assert_rows(filled.read(), [("a", 0), ("b", 2), ("B ", 4), ("kept", 0)])
     assert (first.counts.duplicates, second.counts.duplicates) == (4, 6)
+    assert "as duplicate: 6\n  Skipped as null_key: 2" in ledger.find_run(PLAN.name).run_info
     recorded = count_validation(ledger.runs.read(), ledger.partitions.read())
     assert_rows(
         recorded.select("run_id", "rows_read", "rows_written", "verdict", "partitions_agree"),
