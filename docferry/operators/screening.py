@@ -31,6 +31,9 @@ BOOKKEEPING = (BUCKET, POSITION, REASON, ORIGINAL, COPIES, KNOWN)
 
 NULL_KEY = "null_key"
 
+# Together with the source text, this tells apart the rows that are set aside.
+_APART = f"IF({REASON} IS NULL, NULL, {POSITION})"
+
 
 def screen(
     projection: Projection,
@@ -83,9 +86,8 @@ def settle(screened: DataFrame, key: Sequence[str], *, last: bool) -> DataFrame:
     makes the same choice. Rows that are set aside group by their text: null keys are no hot key.
     """
     content = row_hash(screened.schema, target_columns(screened).columns)
-    apart = F.expr(f"IF({REASON} IS NULL, NULL, {POSITION})")
     return one_per_key(
-        screened.withColumns({"_apart": apart, "_rank": F.struct(POSITION, content)}),
+        screened.withColumns({"_apart": F.expr(_APART), "_rank": F.struct(POSITION, content)}),
         [*key, REASON, ORIGINAL, "_apart"],
         "_rank",
         last=last,
@@ -98,14 +100,18 @@ def flag_known(screened: DataFrame, stored: DataFrame, key: Sequence[str]) -> Da
 
     Such rows are only counted, so they lose their other values.
     """
-    stored_keys = narrowed_to(stored, screened, key).withColumn(KNOWN, F.lit(True))
+    parts = [quoted(name) for name in key]
+    marks = {"_hash": F.xxhash64(*parts), KNOWN: F.lit(True)}
+    stored_keys = narrowed_to(stored, screened, key).withColumns(marks)
     values = {
         name: F.expr(f"IF({KNOWN}, NULL, {quoted(name)})")
         for name in target_columns(screened).columns
         if name not in key
     }
-    joined = screened.drop(KNOWN).join(stored_keys, list(key), "left")
-    return joined.withColumns(values | {KNOWN: F.isnotnull(KNOWN)})
+    # The hash passes over nulls, so it is the key's own for a usable row, and scatters the others.
+    scattered = screened.withColumn("_hash", F.xxhash64(*parts, ORIGINAL, F.expr(_APART)))
+    joined = scattered.drop(KNOWN).join(stored_keys, ["_hash", *key], "left")
+    return joined.withColumns(values | {KNOWN: F.isnotnull(KNOWN)}).drop("_hash")
 
 
 def conflicting_buckets(
@@ -115,13 +121,14 @@ def conflicting_buckets(
 
     Only the key columns are read. ``unique`` says that the source cannot repeat a key.
     """
-    if unique and stored is None:
-        return {}
-    keys = usable(screened).select(*map(quoted, key), BUCKET, COPIES, KNOWN)
+    parts, offenders = [quoted(name) for name in key], []
+    keys = usable(screened).select(*parts, BUCKET)
     if not unique:
-        totals = {BUCKET: f"min({BUCKET})", COPIES: "count(*)", KNOWN: "false"}
-        keys = keys.groupBy(*map(quoted, key)).agg(*named(**totals))
+        keys = keys.groupBy(*parts).agg(F.min(BUCKET).alias(BUCKET), F.count("*").alias(COPIES))
+        offenders.append(keys.where(f"{COPIES} > 1"))
     if stored is not None:
-        keys = flag_known(keys, stored, key)
-    examples = keys.where(f"{COPIES} > 1 OR {KNOWN}").groupBy(BUCKET).agg(F.min(key_text(key)))
+        offenders.append(keys.join(narrowed_to(stored, keys, key), list(key), "left_semi"))
+    if not offenders:
+        return {}
+    examples = reduce(DataFrame.unionByName, offenders).groupBy(BUCKET).agg(F.min(key_text(key)))
     return dict(examples.collect())

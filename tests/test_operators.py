@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from docferry.operators.dedupe import one_per_key
 from docferry.operators.joins import attach, narrowed_to, with_group_size
+from docferry.operators.mapping import FlatMapping
 from docferry.operators.ordering import with_previous, with_row_number
+from docferry.operators.screening import KNOWN, flag_known, screen
 from tests.helpers import assert_rows, frame, options, plan_of
 
 
@@ -61,6 +63,20 @@ def test_a_few_rows_meet_a_huge_table_without_shuffling_it(spark):
     assert "Join" not in plan_of(narrowed_to(stored, stored, ["id"]))
 
 
+def test_rows_without_a_key_do_not_gather_in_one_task(spark):
+    rows = spark.range(0, 3000, 1, 4).selectExpr("IF(id < 10, id, NULL) AS key", "id AS value")
+    screened = screen(FlatMapping().project(rows), ["key"], 16)
+    shuffling = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with options(spark, shuffling):
+        flagged = flag_known(screened, spark.range(5, 900).toDF("key"), ["key"])
+        tasks = flagged.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if(KNOWN))
+        _, sizes, known = zip(*tasks.collect())
+    assert max(sizes) < 600 and sum(known) == 5
+
+
 def test_group_sizes_add_up_over_the_salts(spark):
     rows = spark.range(2000).selectExpr("least(id, 1) AS key", "id")
     sized = with_group_size(rows, "size", ["key"], spread="id")
