@@ -7,7 +7,7 @@ from docferry.functions.columns import named
 from docferry.ledger.resume import RESUMED_RUN, with_successor
 from docferry.ledger.states import PARTITION_KEY, PASS, RUN_KEY
 from docferry.operators.joins import attach, broadcast_if_small, with_group_size
-from docferry.storage import materialize_counting
+from docferry.storage import materialize_measuring
 
 LOAD_KEY = ["table_name", "root_run_id"]
 # Each pass multiplies the known length of every chain by this number plus one.
@@ -31,7 +31,7 @@ def roots(runs: DataFrame) -> DataFrame:
         )
         for _ in range(JUMPS_PER_PASS):
             known = _jump(known, ancestors)
-        known, unfinished = materialize_counting(known, "chains", "next_id IS NOT NULL")
+        known, unfinished = materialize_measuring(known, "chains", "count(next_id)")
     return known.drop("next_id")
 
 

@@ -4,6 +4,7 @@ Throughout, the columns compared are those of the source; the target may have mo
 """
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -21,7 +22,7 @@ from docferry.functions.keys import (
 )
 from docferry.operators.buckets import per_bucket
 from docferry.operators.joins import broadcast_if_small, estimated_bytes
-from docferry.storage import materialize_counting
+from docferry.storage import materialize_measuring
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +52,7 @@ def key_sample(rows: DataFrame, key: Sequence[str], size: int) -> DataFrame:
         # One task would merge the leaders of very many, so a bound on the digest thins them first.
         share = min((2 * size + 100) / (rows.count() + 1), 0.5)
         likely = ranked.where(f"_digest < '{int(share * 2**128):032x}'")
-        candidates, found = materialize_counting(likely, "sample-candidates", "true")
+        candidates, found = materialize_measuring(likely, "sample-candidates", "count(*)")
         ranked = candidates if found >= size else ranked
     return broadcast_if_small(ranked.orderBy("_digest").limit(size).drop("_digest"))
 
@@ -76,7 +77,8 @@ def compare_sample(expected: DataFrame, found: DataFrame, key: Sequence[str]) ->
         CASE WHEN target_checksum IS NULL THEN 'missing'
         WHEN target_checksum = source_checksum THEN 'match' ELSE 'changed' END"""
     compared = DataFrame.join(*sides, list(key), "left").withColumn("outcome", F.expr(outcome))
-    check = SampleCheck(*materialize_counting(compared, "sample-check", "outcome != 'match'"))
+    mismatches = "count_if(outcome != 'match')"
+    check = SampleCheck(*materialize_measuring(compared, "sample-check", mismatches))
     if check.passed:
         log.info("Checksum validation passed")
     else:
@@ -114,27 +116,30 @@ def mismatch_ranges(
     target: DataFrame,
     key: Sequence[str],
     max_rows: int = RANGE_ROWS,
-    digits_per_pass: int = 4,
+    digits_per_pass: int = 5,
 ) -> DataFrame:
     """Rows of (prefix, source_rows, target_rows): the ranges of key digests to reload.
 
     A range that differs is split by the next hex digit until neither side has more than
-    ``max_rows`` rows in it. One pass over the tables settles several digits, and later passes
-    shuffle only what lies in ranges that are still too large. Two passes serve 10^11 rows.
+    ``max_rows`` rows in it. One pass over the tables settles as many digits as the largest range
+    should need, up to ``digits_per_pass``, and later passes shuffle only what lies in ranges that
+    are still too large. Two passes serve 10^13 rows.
     """
     hashes = _row_hashes(source, target, key)
-    remaining, found = hashes, []
-    for known in range(0, _DIGEST_DIGITS, digits_per_pass):
-        deepest = min(known + digits_per_pass, _DIGEST_DIGITS)
-        unsettled = f"size > {max_rows} AND {deepest} < {_DIGEST_DIGITS}"
-        ranges, still_open = materialize_counting(
-            _dirty_ranges(remaining, known + 1, deepest, max_rows), "dirty-ranges", unsettled
+    remaining, found, depth, largest = hashes, [], 0, source.count() + 1
+    while largest:
+        # Ranges vary in size, so their mean has to fall well below the limit.
+        needed = max(math.ceil(math.log(2 * largest / max_rows, 16)), 1)
+        shortest, depth = depth + 1, min(depth + min(needed, digits_per_pass), _DIGEST_DIGITS)
+        unsettled = f"size > {max_rows} AND {depth} < {_DIGEST_DIGITS}"
+        ranges, largest = materialize_measuring(
+            _dirty_ranges(remaining, shortest, depth, max_rows),
+            "dirty-ranges",
+            f"max(IF({unsettled}, size, 0))",
         )
         found.append(ranges.where(f"NOT ({unsettled})").drop("size"))
-        if not still_open:
-            break
-        remaining = hashes.withColumn("prefix", F.substring("digest", 1, deepest)).join(
-            broadcast_if_small(ranges.where(unsettled)), "prefix", "left_semi"
+        remaining = hashes.withColumn("prefix", F.substring("digest", 1, depth)).join(
+            broadcast_if_small(ranges.where(unsettled).select("prefix")), "prefix", "left_semi"
         )
     return reduce(DataFrame.unionByName, found)
 

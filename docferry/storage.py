@@ -107,11 +107,11 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counting(rows: DataFrame, label: str, condition: str) -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, also counting the rows that meet a SQL condition on the way."""
+def materialize_measuring(rows: DataFrame, label: str, aggregate: str) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, also computing a SQL aggregate on the way; 0 for no rows."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, *named(found=f"count_if({condition})")), label)
-    return stored, observed(observation).get("found", 0)
+    stored = materialize(rows.observe(observation, *named(measure=aggregate)), label)
+    return stored, observed(observation).get("measure") or 0
 
 
 def observed(observation: Observation) -> dict[str, int]:
