@@ -1,10 +1,17 @@
-"""Values inside schemaless JSON documents, which are held as Spark variants."""
+"""Values inside schemaless JSON documents, which are held as Spark variants.
+
+A variant tells a value's kind, but it is no faithful copy: it sorts keys, and decodes strings in
+the JVM's default character set. So nested and non-ASCII values are read from the text again.
+"""
+
+from functools import reduce
+from operator import getitem
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docferry.functions.casts import convert, decimal_places
+from docferry.functions.casts import convert
 
 MEMBERS = T.MapType(T.StringType(), T.VariantType())
 
@@ -12,11 +19,6 @@ MEMBERS = T.MapType(T.StringType(), T.VariantType())
 _OBJECT_ID = "OBJECT<`$oid`: STRING>"
 _WRAPPED_DATE = r"\AOBJECT<`\$date`: (?:STRING|BIGINT)>\z"
 _UUID = r"\A\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}\z"
-# A variant holds a number without exponent exactly up to this many digits and a further ".0".
-_EXACT_DIGITS = 37
-_INEXACT_NUMBER = rf"-?(?:\d[\d.]*+[eE]|[\d.]{{{_EXACT_DIGITS + 1}}})"
-_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
-_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"?|[\d-][\d.eE+-]*+|[^"\d-]++'
 
 
 def encodable(json: Column) -> Column:
@@ -71,7 +73,7 @@ def json_kind(tag: Column) -> Column:
 
 
 def if_typed(value: Column, sql_type: str) -> Column:
-    """A value that already is a 'STRING', 'BOOLEAN' or 'BIGINT', else null; nothing is coerced."""
+    """A value that already is a 'BOOLEAN', 'BIGINT' or ASCII 'STRING'; null for other types."""
     return F.when(F.schema_of_variant(value) == sql_type, value.try_cast(sql_type))
 
 
@@ -95,24 +97,40 @@ def bare_object_id(json: Column) -> Column:
     return F.regexp_replace(json, r'\A\{"\$oid":"(\p{XDigit}+)"\}\z', "$1")
 
 
+def string_at(value: Column, text: Column, *path: str) -> Column:
+    """The ``value`` at a path of the document ``text`` if it is a string, else null."""
+    return _if_ascii(if_typed(value, "STRING"), otherwise=_written(text, *path))
+
+
 def member_text(value: Column, text: Column, name: str | Column) -> Column:
-    """A top-level member as a key or text column holds it; null if it is absent or null.
+    """A top-level member as a key holds it; null if it is absent or null.
 
-    That is a string itself, the hex of ``{"$oid": hex}``, or else compact JSON. ``value`` is the
-    member ``name`` of the document ``text``. A variant sorts keys, so nested values, and only
-    those rows, are read from the text again to keep their written order.
+    That is a string itself, the hex of ``{"$oid": hex}``, or else compact JSON with the keys in
+    their written order. ``value`` is the member ``name`` of the document ``text``.
     """
     schema = F.schema_of_variant(value)
+    written = _written(text, name) if isinstance(name, str) else _written_member(text, name)
+    object_id = F.try_variant_get(value, "$['$oid']", "string")
     return (
-        F.when(schema == _OBJECT_ID, F.try_variant_get(value, "$['$oid']", "string"))
-        .when(schema.isin("STRING", "BIGINT", "BOOLEAN"), value.try_cast("string"))
-        .when(schema != "VOID", _resolve_surrogates(_written_member(text, name)))
+        F.when(schema == _OBJECT_ID, _if_ascii(object_id, otherwise=_written(written, "$oid")))
+        .when(schema.isin("STRING", "BIGINT"), _if_ascii(value.cast("string"), otherwise=written))
+        .when(schema != "VOID", _resolve_surrogates(written))
     )
 
 
-def _written_member(text: Column, name: str | Column) -> Column:
-    if isinstance(name, str):
-        return F.from_json(text, T.StructType().add(name, T.StringType()))[name]
+def _if_ascii(text: Column, otherwise: Column) -> Column:
+    return F.when(text.rlike(r"\P{ASCII}"), otherwise).otherwise(text)
+
+
+def _written(text: Column, *path: str) -> Column:
+    """The string at a path of a JSON text, or the compact JSON of any other value."""
+    shape = T.StringType()
+    for name in reversed(path):
+        shape = T.StructType().add(name, shape)
+    return reduce(getitem, path, F.from_json(text, shape))
+
+
+def _written_member(text: Column, name: Column) -> Column:
     entries = F.map_entries(F.from_json(text, "map<string,string>"))
     matching = F.filter(entries, lambda entry: entry["key"] == name)
     return F.try_element_at(matching, F.lit(-1))["value"]
@@ -149,37 +167,3 @@ def convert_value(value: Column, target: T.DataType) -> Column:
         digits = F.when(schema.rlike(rf"\A(?:{accepted})"), value.try_cast("string"))
         return convert(digits, T.StringType(), target)
     return value.try_cast(target)
-
-
-def with_exact_numbers(json: Column) -> Column:
-    """A JSON text respelt such that, once parsed, equal values print as equal JSON.
-
-    A variant already drops key order, spacing, escapes and trailing zeros. But it would hold very
-    long numbers, and those with an exponent, as doubles. An invalid text stays invalid.
-    """
-
-    def respelt(token: Column) -> Column:
-        inexact = token.rlike(rf"\A(?={_INEXACT_NUMBER}){_NUMBER}\z")
-        return F.when(inexact, _spell_exactly(token)).otherwise(token)
-
-    tokens = F.transform(F.regexp_extract_all(json, F.lit(_TOKEN), 0), respelt)
-    concerned = json.rlike(rf"[:,\[]\s*+{_INEXACT_NUMBER}")
-    return F.when(concerned, F.array_join(tokens, "")).otherwise(json)
-
-
-def _spell_exactly(number: Column) -> Column:
-    """One spelling per value: plain digits where a variant can hold them, else a marked object."""
-    sign = F.regexp_extract(number, r"\A-?", 0)
-    digits = F.btrim(F.regexp_replace(number, r"[eE].*|\D", ""), F.lit("0"))
-    length, exact_places = F.length(digits), decimal_places(number)
-    places = exact_places.try_cast("int")
-    width = F.greatest(length, exact_places, length - exact_places)
-    padded = F.lpad(digits, F.greatest(length, places + 1), "0")
-    with_point = F.overlay(padded, F.lit("."), F.length(padded) - places + 1, 0)
-    marked = F.format_string(r'{"\u0000number":"%s%s/1e%.0f"}', sign, digits, exact_places)
-    return (
-        F.when(length == 0, "0")
-        .when(width > _EXACT_DIGITS, marked)
-        .when(places > 0, F.concat(sign, with_point))
-        .otherwise(F.concat(sign, digits, F.repeat(F.lit("0"), -places), F.lit(".0")))
-    )

@@ -1,5 +1,6 @@
 """Searching the free text of logs and ledgers."""
 
+import re
 import string
 from functools import reduce
 from operator import or_
@@ -29,8 +30,9 @@ def mentions(text: Column, *phrases: str | tuple[str, ...], ignore_case: bool =
         # Settling on the first occurrence of each part keeps long lines linear.
         in_order = "".join(f"(?>.*?{_literal(part)})" for part in parts)
         pattern = _literal(parts[0]) if len(parts) == 1 else rf"\A{in_order}"
-        # A plain search rules most texts out far more cheaply than the exact pattern does.
-        longest = max(parts, key=len)
+        # A plain search rules most texts out far more cheaply than the exact pattern does. It
+        # avoids the letter I, whose lower case depends on the machine's locale.
+        longest = max(re.split("[Ii]", "i".join(parts)), key=len)
         possible = lowered.contains(longest.lower() if ignore_case else longest)
         conditions.append(possible & text.rlike(("(?si)" if ignore_case else "(?s)") + pattern))
     return reduce(or_, conditions)

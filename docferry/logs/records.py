@@ -30,7 +30,7 @@ def parse_records(lines: DataFrame, keep: Column | None = None) -> DataFrame:
         "line_text IS NOT NULL"
     )
     in_order = "sort_array(collect_list(struct(line_no, line_text))).line_text"
-    records = placed.groupBy("log_file", F.coalesce(own_start, "start")).agg(
+    records = placed.groupBy(F.coalesce(own_start, "start"), "log_file").agg(
         *named(
             line_no="min(line_no)",
             header_length="max(header_length)",

@@ -1,6 +1,5 @@
 """Every path inside the documents of schemaless collections, at any depth."""
 
-import json
 from collections import Counter
 from collections.abc import Iterator
 
@@ -8,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from docferry.functions.columns import named
+from docferry.functions.json_trees import places, storable
 
 _COUNTS = "coll_name string, path string, kind string, value_count bigint, docs bigint"
 
@@ -19,34 +19,19 @@ def nested_paths(lines: DataFrame) -> DataFrame:
     passes on one count per path and batch; no single value reaches the shuffle.
     """
 
-    # Nested functions travel with the job, so executors need not have this package installed.
-    def places(text: str | None) -> list[tuple[str, type]]:
-        try:
-            # ``int`` refuses NaN and Infinity, which are not JSON.
-            document = json.loads(text or "", parse_int=float, parse_constant=int)
-        except (ValueError, RecursionError):
-            return []
-        values = list(document.items()) if isinstance(document, dict) else []
-        for path, value in values:
-            if type(value) is dict:
-                values += [(f"{path}.{key}", inner) for key, inner in value.items()]
-            elif type(value) is list:
-                values += [(f"{path}[]", inner) for inner in value]
-        return [(path, type(value)) for path, value in values]
-
     def count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean"}
         for batch in batches:
-            tallies = {name: (Counter(), Counter()) for name in batch[0].unique().to_pylist()}
-            for name, text in zip(batch[0].to_pylist(), batch[1].to_pylist()):
-                found, (values, docs) = places(text), tallies[name]
+            names, texts = batch[0].to_pylist(), batch[1].to_pylist()
+            tallies = {name: (Counter(), Counter()) for name in set(names)}
+            for name, found in zip(names, places(texts)):
+                values, docs = tallies[name]
                 values.update(found)
                 docs.update(set(found))
             rows = [
                 {
                     "coll_name": name,
-                    "path": path.encode(errors="replace").decode(),
-                    "kind": kinds.get(kind, "null"),
+                    "path": storable(path),
+                    "kind": kind,
                     "value_count": count,
                     "docs": docs[path, kind],
                 }

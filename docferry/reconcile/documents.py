@@ -4,59 +4,67 @@ Key order, spacing, escapes and the spelling of numbers do not matter; array ord
 do. Per id the last line counts. Documents are reduced to digests before they are shuffled.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docferry.functions.columns import named, once
-from docferry.functions.json_values import member_text, with_exact_numbers
-from docferry.operators.documents import DOCUMENT, ID_FIELD, with_members
-
-# For each top-level field a text that is equal exactly for equal values. Printing a variant is
-# slow, so a string is only marked as one.
-_MEMBER_TEXTS = f"""
-    transform_values({DOCUMENT}, (field, value) ->
-        IF(schema_of_variant(value) = 'STRING', concat('"', string(value)), to_json(value)))"""
+from docferry.functions.json_trees import (
+    NULL_FINGERPRINT,
+    canonical_documents,
+    fingerprint,
+    storable,
+)
+from docferry.operators.export_mapping import ExportDocumentMapping
 
 
 def document_differences(lines: DataFrame, target: DataFrame) -> DataFrame:
     """Rows of (id, outcome, line_no); the outcome is 'match', 'changed', 'missing' or 'extra'."""
-    digest = f"md5(to_json(sort_array(map_entries({_MEMBER_TEXTS}))))"
+
+    @F.arrow_udf("string")
+    def whole(texts: pa.Array) -> pa.Array:
+        return pa.array(map(fingerprint, canonical_documents(texts.to_pylist())), pa.string())
+
     outcome = """
         CASE WHEN NOT in_target THEN 'missing' WHEN line_no IS NULL THEN 'extra'
         WHEN expected = found THEN 'match' ELSE 'changed' END"""
-    return _pairs(lines, target, digest).select("id", *named(outcome=outcome), "line_no")
+    return _pairs(lines, target, whole).select("id", *named(outcome=outcome), "line_no")
 
 
 def field_differences(lines: DataFrame, target: DataFrame) -> DataFrame:
     """Per top-level field, over the ids on both sides: how often it is equal, lost, and so on."""
-    digests = f"""
-        transform_values({_MEMBER_TEXTS}, (field, text) ->
-            IF(octet_length(text) < 32, text, md5(text)))"""
-    fates = """
+
+    @F.arrow_udf("map<string, string>")
+    def by_field(texts: pa.Array) -> pa.Array:
+        members = [
+            document and {storable(key): fingerprint(value) for key, value in document.items()}
+            for document in canonical_documents(texts.to_pylist())
+        ]
+        return pa.array(members, pa.map_(pa.string(), pa.string()))
+
+    fates = f"""
         map_zip_with(expected, found, (field, source, target) ->
             CASE WHEN source = target THEN 'equal_docs' WHEN source != target THEN 'altered_docs'
-            WHEN source IS NULL THEN 'gained_docs' WHEN source = 'null' THEN 'null_dropped'
-            ELSE 'lost_docs' END)"""
+            WHEN source IS NULL THEN 'gained_docs'
+            WHEN source = '{NULL_FINGERPRINT}' THEN 'null_dropped' ELSE 'lost_docs' END)"""
     counts = ("equal_docs", "altered_docs", "null_dropped", "lost_docs", "gained_docs")
     return (
-        _pairs(lines, target, digests)
+        _pairs(lines, target, by_field)
         .selectExpr(f"explode({fates}) AS (field, fate)")
         .groupBy("field")
         .agg(*named(**{fate: f"count_if(fate = '{fate}')" for fate in counts}))
     )
 
 
-def _pairs(lines: DataFrame, target: DataFrame, summary: str) -> DataFrame:
+def _pairs(lines: DataFrame, target: DataFrame, summary: Callable[[str], Column]) -> DataFrame:
     """Per id a ``summary`` of its last line as ``expected``, and of its stored doc as ``found``."""
-    texts = lines.selectExpr("line_no", "json_text AS text").unionByName(
-        target.selectExpr("id", "doc AS text"), allowMissingColumns=True
-    )
-    parsed = with_members(texts.withColumn("exact", with_exact_numbers(F.col("text"))), "exact")
-    own_id = member_text(F.col(DOCUMENT)[ID_FIELD], F.col("text"), ID_FIELD)
+    source = ExportDocumentMapping().apply(lines, "line_no").withColumn("id", once(F.col("id")))
     return (
-        parsed.withColumn("id", once(F.coalesce("id", own_id)))
-        .where("id IS NOT NULL")
-        .select("id", "line_no", *named(summary=summary))
+        source.where("id IS NOT NULL")
+        .unionByName(target.select("id", "doc"), allowMissingColumns=True)
+        .select("id", "line_no", summary("doc").alias("summary"))
         .groupBy("id")
         .agg(
             *named(

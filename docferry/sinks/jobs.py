@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from docferry.functions.columns import column, named
 from docferry.functions.csv import CsvDialect
-from docferry.functions.json_values import elements, if_typed, member
+from docferry.functions.json_values import elements, if_typed, member, string_at
 from docferry.functions.rendering import render
 from docferry.functions.times import from_epoch_millis
 from docferry.operators.documents import DOCUMENT, parsed_field, with_fields
@@ -85,8 +85,8 @@ def document_field_extract(spark: SparkSession, data_dir: str) -> DataFrame:
             "id",
             *named(
                 is_object=F.isnotnull(DOCUMENT),
-                status=if_typed(status, "STRING"),
-                city=if_typed(member(shipping, "city"), "STRING"),
+                status=string_at(status, F.col("doc"), "status"),
+                city=string_at(member(shipping, "city"), F.col("doc"), "shipping", "city"),
                 express=if_typed(member(shipping, "express"), "BOOLEAN"),
                 item_count=F.array_size("items"),
                 total_qty=total_qty.try_cast("bigint"),
