@@ -1,5 +1,6 @@
 """Values of any type as text and as JSON, without losing anything."""
 
+from collections.abc import Callable, Sequence
 from itertools import groupby
 
 from pyspark.sql import Column
@@ -52,16 +53,19 @@ def _float_text(value: Column, data_type: T.DataType) -> Column:
     """
     digits, sql_type = _FLOAT_DIGITS[type(data_type)], data_type.simpleString()
 
-    def first_exact(candidates: list[Column]) -> Column:
-        return F.coalesce(*[F.when(text.cast(sql_type) == value, text) for text in candidates])
+    def first_exact(options: Sequence, spell: Callable[[Column], Column]) -> Column:
+        texts = F.transform(F.lit(list(options)), spell)
+        return F.get(F.filter(texts, lambda text: text.cast(sql_type) == value), 0)
 
-    printed, wide = value.cast("string"), value.cast("double")
-    rounded = first_exact([F.format_string(f"%.{count - 1}E", wide) for count in digits])
+    printed = value.cast("string")
+    formats = [f"%.{count - 1}E" for count in digits]
+    rounded = first_exact(formats, lambda form: F.printf(form, value.cast("double")))
     shortest = F.regexp_replace(rounded, r"(\.\d+?)0*E\+?(-?)0*(\d+)", "$1E$2$3")
     if sql_type == "double":
         # Formatting rounds the printed digits a second time; a whole number has exact ones.
         whole = value.try_cast("bigint").cast("decimal(19,0)")
-        plain = first_exact([F.round(whole, -zeros).cast("string") for zeros in (4, 3, 2, 1)])
+        units = (10_000, 1000, 100, 10)
+        plain = first_exact(units, lambda unit: (F.round(whole / unit) * unit).cast("string"))
         exponent = F.concat(F.lit("$1.$2E"), F.substring_index(printed, "E", -1))
         exact = F.regexp_replace(plain, r"(\d)(\d+?)0*\z", exponent)
         shortest = F.coalesce(F.when(F.abs(value) >= 1e17, exact), shortest)
