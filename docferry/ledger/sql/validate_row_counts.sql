@@ -1,9 +1,9 @@
 SELECT
     table_name,
     run_id,
-    TRY_CAST(regexp_extract(run_info, 'Rows Read: (\d+)', 1) AS BIGINT) AS rows_read,
-    TRY_CAST(regexp_extract(run_info, 'Rows Written: (\d+)', 1) AS BIGINT) AS rows_written,
-    TRY_CAST(regexp_extract(run_info, 'Rows Skipped: (\d+)', 1) AS BIGINT) AS rows_skipped,
+    TRY_CAST(regexp_extract(run_info, 'Rows Read: (\d*)', 1) AS BIGINT) AS rows_read,
+    TRY_CAST(regexp_extract(run_info, 'Rows Written: (\d*)', 1) AS BIGINT) AS rows_written,
+    TRY_CAST(regexp_extract(run_info, 'Rows Skipped: (\d*)', 1) AS BIGINT) AS rows_skipped,
     rows_written - rows_read + rows_skipped AS difference,
     CASE sign(difference)
         WHEN 0 THEN 'match' WHEN 1 THEN 'duplicates_or_retries' WHEN -1 THEN 'write_failures'

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from docferry.functions.matching import number_after
+from docferry.functions.matching import captured_number
 
 RUN_KEY = ["table_name", "run_id"]
 PARTITION_KEY = [*RUN_KEY, "token_min", "partition_id"]
@@ -31,7 +31,7 @@ Migration Metrics:
 
 def counter(name: str) -> Column:
     """A counter such as ``rows_written`` in a partition's ``run_info``; null if it is absent."""
-    return number_after(F.col("run_info"), f"{name}=")
+    return captured_number(F.col("run_info"), rf"{name}=(\d+)")
 
 
 def committed_rows() -> Column:
