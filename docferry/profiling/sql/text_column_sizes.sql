@@ -12,9 +12,10 @@ WITH texts AS (
 )
 SELECT
     column_name,
-    count(*) FILTER (text IS NULL) AS null_rows,
+    count(texts.column_name) FILTER (text IS NULL) AS null_rows,
     max(length(text))::INTEGER AS max_chars,
     max(strlen(text))::INTEGER AS max_bytes,
     count(*) FILTER (length(text) > 255) AS too_long_rows
-FROM texts
+FROM (SELECT unnest(['id', 'status', 'note', 'shipping', 'basket']) AS column_name)
+LEFT JOIN texts USING (column_name)
 GROUP BY column_name
