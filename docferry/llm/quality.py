@@ -147,9 +147,9 @@ def fit_line_model(
 ) -> ChainModel:
     """Train on lines or whole texts that are labelled content (true) or boilerplate (false).
 
-    A sample of about ``max_chars`` characters is used, half of it for either label. Runs of its
-    lines are shuffled into sequences, so that changes of label are learnt too. A line seen with
-    both labels is content. Where the examples say nothing, the untrained weights remain.
+    A sample of about ``max_chars`` characters is used, half of it for either label. Runs of lines
+    of one label are shuffled into sequences, so that changes of label are learnt too. A line seen
+    with both labels is content. Where the examples say nothing, the untrained weights remain.
     """
     texts, good = collect_examples(examples, text, label, max_chars)
     if good.all() or not good.any():
@@ -161,8 +161,8 @@ def fit_line_model(
     features, labels, strings = zip(*described)
     features, strings = np.concatenate(features), pa.concat_arrays(strings)
     labels = flags(pc.is_in(strings, strings.filter(np.concatenate(labels))))
-    run_of = np.arange(len(labels)) // _RUN_LINES
-    order = np.argsort(np.random.default_rng(0).permutation(len(labels))[run_of], kind="stable")
+    lots = np.random.default_rng(0).random(len(labels))[np.arange(len(labels)) // _RUN_LINES]
+    order = np.argsort(labels, kind="stable")[np.argsort(lots, kind="stable")]
     return UNTRAINED_MODEL.fitted(features[order], labels[order], _PRIOR_PENALTY)
 
 
