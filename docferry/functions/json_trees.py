@@ -1,9 +1,11 @@
-"""The two things about a JSON document that need Python, since they go to any depth."""
+"""Reading JSON in Python: to any depth, with keys and numbers of any length."""
 
 import decimal
 import json
+import re
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from hashlib import md5
 
 from pyspark import cloudpickle
@@ -15,6 +17,48 @@ NULL_FINGERPRINT = repr(None)
 
 _KINDS = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean"}
 _DIGEST_LENGTH = 32
+# A stand-in stays well within what Spark's parser takes.
+_STAND_IN_DEPTH = 64
+_STAND_IN_TOKEN = 500
+
+_TOKEN = re.compile(r'''"(?:[^"\\]++|\\.)*+"?|[^][{},:" \t\n\r]++|[^ \t\n\r]''')
+# A container's tokens, with s for a string and v for any other value.
+_WELL_FORMED = re.compile(r"\[(?:[sv](?:,[sv])*+)?\]|\{(?:s:[sv](?:,s:[sv])*+)?\}")
+
+
+class _Number(str):
+    """A number as it was written."""
+
+
+def exact_members(texts: Iterable[str | None]) -> Iterator[dict[str, dict[str, str]] | None]:
+    """For each document, the top-level members in two forms.
+
+    ``text`` is a string itself, or else compact JSON with the numbers as they were written.
+    ``stand_in`` is JSON that Spark's parser takes, and differs only where that parser cannot
+    follow: deep down, and in keys and numbers of extreme length.
+    """
+
+    def keyed(members: list[tuple[str, object]]) -> dict:
+        return {storable(key): value for key, value in members}
+
+    def exact(scalar: object) -> str:
+        return scalar if type(scalar) is _Number else json.dumps(scalar, ensure_ascii=False)
+
+    def short_scalar(scalar: object) -> str:
+        too_long = type(scalar) is _Number and len(scalar) > _STAND_IN_TOKEN
+        return f"{float(scalar):.17e}".replace("inf", "1e999") if too_long else exact(scalar)
+
+    def short_key(key: str) -> str:
+        return exact(key if len(key) <= _STAND_IN_TOKEN else md5(key.encode()).hexdigest())
+
+    def forms(value: object) -> dict[str, str]:
+        text = value if type(value) is str else _spelled(value, exact, exact)
+        stand_in = _spelled(value, short_key, short_scalar, max_depth=_STAND_IN_DEPTH)
+        return {"text": storable(text), "stand_in": storable(stand_in)}
+
+    hooks = {"parse_int": _Number, "parse_float": _Number, "object_pairs_hook": keyed}
+    for document in _documents(texts, **hooks):
+        yield document and {key: forms(value) for key, value in document.items()}
 
 
 def places(texts: Iterable[str | None]) -> Iterator[list[tuple[str, str]]]:
@@ -44,7 +88,10 @@ def canonical_documents(texts: Iterable[str | None]) -> Iterator[dict | None]:
 
 def fingerprint(canonical: object) -> str:
     """A short text that is the same exactly for equal parts of canonical documents."""
-    text = repr(canonical)
+    try:
+        text = repr(canonical)
+    except RecursionError:
+        text = _spelled(canonical, repr, repr, ", ", ": ")
     return text if len(text) < _DIGEST_LENGTH else md5(text.encode()).hexdigest()
 
 
@@ -55,10 +102,68 @@ def storable(key: str) -> str:
 
 def _documents(texts: Iterable[str | None], **hooks) -> Iterator[dict | None]:
     # ``int`` refuses NaN and Infinity, which are not JSON.
-    decode = json.JSONDecoder(parse_constant=int, **hooks).decode
+    decoder = json.JSONDecoder(parse_constant=int, **hooks)
     for text in texts:
         try:
-            value = decode(text or "")
-        except (ValueError, RecursionError):
+            value = text and _decoded(text, decoder)
+        except ValueError:
             value = None
         yield value if type(value) is dict else None
+
+
+def _decoded(text: str, decoder: json.JSONDecoder) -> object:
+    """The value of a JSON text. One that is too deep for the decoder is given to it in pieces."""
+    with suppress(RecursionError):
+        return decoder.decode(text)
+    outer, shape, values = [], [], []
+    for token in _TOKEN.findall(text):
+        if token in ("[", "{"):
+            outer.append((shape, values))
+            shape, values = [token], []
+        elif token in ("]", "}"):
+            if not _WELL_FORMED.fullmatch("".join(shape) + token):
+                raise ValueError("Misplaced punctuation")
+            if token == "}":
+                members = (decoder.object_pairs_hook or dict)([*zip(values[::2], values[1::2])])
+                values = (decoder.object_hook or dict)(members)
+            closed, (shape, values) = values, outer.pop()
+            shape.append("v")
+            values.append(closed)
+        elif token in (",", ":"):
+            shape.append(token)
+        else:
+            shape.append("s" if token[0] == '"' else "v")
+            values.append(decoder.decode(token))
+    if shape != ["v"]:
+        raise ValueError("Not exactly one value")
+    return values[0]
+
+
+def _spelled(
+    value: object,
+    spell_key: Callable[[str], str],
+    spell_scalar: Callable[[object], str],
+    comma: str = ",",
+    colon: str = ":",
+    max_depth: int | None = None,
+) -> str:
+    """A value as text, without recursion. Containers at ``max_depth`` are left empty."""
+    pieces, pending = [], [("", value, 0)]
+    while pending:
+        lead, value, depth = pending.pop()
+        pieces.append(lead)
+        if depth is None:
+            continue
+        if type(value) is dict:
+            brackets, entries = "{}", [(spell_key(key) + colon, value[key]) for key in value]
+        elif type(value) is list:
+            brackets, entries = "[]", [("", inner) for inner in value]
+        else:
+            pieces.append(spell_scalar(value))
+            continue
+        pieces.append(brackets[0])
+        pending.append((brackets[1], None, None))
+        for place in reversed(range(0 if depth == max_depth else len(entries))):
+            label, inner = entries[place]
+            pending.append((comma + label if place else label, inner, depth + 1))
+    return "".join(pieces)

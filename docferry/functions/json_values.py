@@ -1,11 +1,12 @@
 """Values inside schemaless JSON documents, which are held as Spark variants.
 
-A variant tells a value's kind, but it is no faithful copy: it sorts keys, and decodes strings in
-the JVM's default character set. So nested and non-ASCII values are read from the text again.
+A variant tells a value's kind, but it is no faithful copy: it sorts keys, rounds some numbers, and
+decodes strings in the JVM's default character set. Such values are read from the text again.
 """
 
 from functools import reduce
 from operator import getitem
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +15,12 @@ from pyspark.sql import types as T
 from docferry.functions.casts import convert
 
 MEMBERS = T.MapType(T.StringType(), T.VariantType())
+# The column with the exact members of a line that Spark's parser could not read, else null.
+EXACT = "_exact_members"
+# A text that no data holds, since it is made anew in every process.
+MARK = f"mark{uuid4().hex}"
+
+_NEXT_NUMBER = r'''\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([\d-][\d.eE+-]*+)'''
 
 # How schema_of_variant prints the wrappers {"$oid": text} and {"$date": text}.
 _OBJECT_ID = "OBJECT<`$oid`: STRING>"
@@ -99,7 +106,9 @@ def bare_object_id(json: Column) -> Column:
 
 def string_at(value: Column, text: Column, *path: str) -> Column:
     """The ``value`` at a path of the document ``text`` if it is a string, else null."""
-    return _if_ascii(if_typed(value, "STRING"), otherwise=_written(text, *path))
+    exact = F.try_element_at(EXACT, F.lit(path[0]))
+    rescued = _written(exact["stand_in"], *path[1:]) if path[1:] else exact["text"]
+    return _if_ascii(if_typed(value, "STRING"), F.coalesce(rescued, _written(text, *path)))
 
 
 def member_text(value: Column, text: Column, name: str | Column) -> Column:
@@ -109,15 +118,26 @@ def member_text(value: Column, text: Column, name: str | Column) -> Column:
     their written order. ``value`` is the member ``name`` of the document ``text``.
     """
     schema = F.schema_of_variant(value)
-    written = _written(text, name) if isinstance(name, str) else _written_member(text, name)
+    written = written_member(text, name)
     object_id = F.try_variant_get(value, "$['$oid']", "string")
     return (
         F.when(schema == _OBJECT_ID, _if_ascii(object_id, otherwise=_written(written, "$oid")))
         .when(schema.isin("STRING", "BIGINT"), _if_ascii(value.cast("string"), otherwise=written))
-        .when(schema != "VOID", _resolve_surrogates(written))
+        .when(schema != "VOID", F.nvl2(EXACT, written, _resolve_surrogates(written)))
     )
 
 
+def written_member(text: Column, name: str | Column) -> Column:
+    """A top-level member's string, or else its compact JSON with every number as it was written.
+
+    Spark would take numbers through a double, so they pass its parser as marked strings.
+    """
+    marked = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{MARK}$2"')
+    found = _written(marked, name) if isinstance(name, str) else _written_member(marked, name)
+    unmarked = F.regexp_replace(found, rf'\A{MARK}|"{MARK}([^"]*+)"', "$1")
+    return F.nvl2(EXACT, F.try_element_at(EXACT, F.lit(name))["text"], unmarked)
+
+
 def _if_ascii(text: Column, otherwise: Column) -> Column:
     return F.when(text.rlike(r"\P{ASCII}"), otherwise).otherwise(text)
 
@@ -147,8 +167,8 @@ def _resolve_surrogates(json: Column) -> Column:
     return F.when(json.contains(r"\uD"), resolved).otherwise(json)
 
 
-def convert_value(value: Column, target: T.DataType) -> Column:
-    """A JSON value as a declared type other than text; null if it does not convert.
+def convert_value(value: Column, written: Column, target: T.DataType) -> Column:
+    """A JSON value, ``written`` so, as a declared type other than text; null if it does not fit.
 
     Numbers may be given as strings. Times are epoch milliseconds or ISO text, bare or as
     ``{"$date": ...}``.
@@ -163,7 +183,9 @@ def convert_value(value: Column, target: T.DataType) -> Column:
         )
     if isinstance(target, T.NumericType):
         whole = isinstance(target, T.IntegralType)
-        accepted = "STRING|BIGINT" if whole else "STRING|BIGINT|DECIMAL|DOUBLE"
+        accepted = "STRING|BIGINT" if whole else "STRING|BIGINT|DECIMAL"
         digits = F.when(schema.rlike(rf"\A(?:{accepted})"), value.try_cast("string"))
+        if not whole:
+            digits = digits.when(schema == "DOUBLE", written)
         return convert(digits, T.StringType(), target)
     return value.try_cast(target)

@@ -1,17 +1,21 @@
 """Parsing the lines of a schemaless export.
 
 A line is a document if it is exactly one valid JSON object. A key that is repeated within an
-object counts once, with its last value.
+object counts once, with its last value. Spark's parser reads the ordinary lines. It refuses deep
+nesting, very long keys and numbers, and repeated inner keys, so Python takes a second look at the
+refused lines that are enclosed in braces.
 """
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docferry.functions.columns import column, once
-from docferry.functions.json_values import MEMBERS, distinct_keys, encodable
+from docferry.functions.json_trees import exact_members
+from docferry.functions.json_values import EXACT, MARK, MEMBERS, distinct_keys, encodable
 
 DOCUMENT = "document"
 ID_FIELD = "_id"
@@ -20,14 +24,17 @@ _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unreadable",
+    # Spark handles variants by recursion, for which its stack must suffice.
+    "maxNestingDepth": "200",
 }
-_END_MARK = "docferry_end_of_line"
+_IN_BRACES = r"(?s)\A\s*+\{.*\}\s*+\z"
 
 
 def with_members(lines: DataFrame, text_column: str = "json_text") -> DataFrame:
     """Add ``document``: a map of all top-level members as variants; null for any other line."""
     parsed = _parse(lines, MEMBERS, text_column)
-    return parsed.withColumn(DOCUMENT, once(distinct_keys(F.col(DOCUMENT))))
+    rescued = F.transform_values(EXACT, lambda _, member: F.parse_json(member["stand_in"]))
+    return parsed.withColumn(DOCUMENT, once(F.coalesce(rescued, distinct_keys(F.col(DOCUMENT)))))
 
 
 def with_fields(
@@ -39,16 +46,19 @@ def with_fields(
     """Add ``document``: some members, for :func:`parsed_field`; null for any other line.
 
     This is the cheaper way to parse, since all other members are only checked. The members are
-    variants, except that those named in ``as_text`` are strings or else their compact JSON.
+    variants, except that those named in ``as_text`` are strings or else their compact JSON, in
+    which numbers with a fraction or exponent may be rounded.
     """
     fields = [
         T.StructField(name, T.StringType() if name in as_text else T.VariantType())
-        for name in (*names, _END_MARK)
+        for name in (*names, MARK)
     ]
     # Spark cannot address fields whose names differ only in case, so they are numbered instead.
     numbered = [T.StructField(f"at_{place}", own.dataType) for place, own in enumerate(fields)]
     parsed = _parse(lines, T.StructType(fields), text_column)
-    return parsed.withColumn(DOCUMENT, once(F.col(DOCUMENT).cast(T.StructType(numbered))))
+    rescued = F.when(F.isnotnull(EXACT), F.struct(*map(_rescued_field, fields)))
+    document = F.coalesce(*[own.cast(T.StructType(numbered)) for own in (F.col(DOCUMENT), rescued)])
+    return parsed.withColumn(DOCUMENT, once(document))
 
 
 def parsed_field(place: int) -> Column:
@@ -62,18 +72,34 @@ def documents(lines: DataFrame, text_column: str = "json_text") -> DataFrame:
 
 
 def _parse(lines: DataFrame, shape: T.DataType, text_column: str) -> DataFrame:
-    # Spark has no per-call option for this; without it a repeated key makes a line invalid.
-    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    """Add ``document`` as Spark's parser reads it, and the exact members where only Python can."""
+
+    @F.arrow_udf("map<string, struct<text: string, stand_in: string>>")
+    def second_look(texts: pa.Array) -> pa.Array:
+        member = pa.struct({"text": pa.string(), "stand_in": pa.string()})
+        members = pa.map_(pa.string(), member)
+        if texts.null_count == len(texts):
+            return pa.nulls(len(texts), members)
+        return pa.array(exact_members(texts.to_numpy(zero_copy_only=False)), members)
+
     # The parser stops after the first value and would overlook anything behind it. So the line
     # is parsed as an array element, and must be followed directly by a mark.
-    text = encodable(column(text_column))
-    wrapped = F.concat(F.lit('{"line":['), text, F.lit(f',{{"{_END_MARK}":0}}]}}'))
-    schema = T.StructType().add("line", T.ArrayType(shape)).add("unreadable", T.StringType())
+    text = column(text_column)
+    wrapped = F.concat(F.lit(f'{{"{MARK}":['), encodable(text), F.lit(f',{{"{MARK}":0}}]}}'))
+    schema = T.StructType().add(MARK, T.ArrayType(shape)).add("unreadable", T.StringType())
     document = f"""
-        CASE WHEN _parsed.unreadable IS NULL AND get(_parsed.line, 1)['{_END_MARK}'] IS NOT NULL
-        THEN _parsed.line[0] END"""
+        CASE WHEN _parsed.unreadable IS NULL AND get(_parsed.{MARK}, 1)['{MARK}'] IS NOT NULL
+        THEN _parsed.{MARK}[0] END"""
     return (
         lines.withColumn("_parsed", F.from_json(wrapped, schema, _STRICT))
         .withColumn(DOCUMENT, F.expr(document))
+        .withColumn(EXACT, second_look(F.when(F.isnull(DOCUMENT) & text.rlike(_IN_BRACES), text)))
         .drop("_parsed")
     )
+
+
+def _rescued_field(field: T.StructField) -> Column:
+    member = F.try_element_at(EXACT, F.lit(field.name))
+    if field.dataType == T.StringType():
+        return F.when(member["stand_in"] != "null", member["text"])
+    return F.parse_json(member["stand_in"])

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docferry.functions.columns import column
-from docferry.functions.json_values import bare_object_id, convert_value, is_present, member_text
+from docferry.functions.json_values import (
+    bare_object_id,
+    convert_value,
+    is_present,
+    member_text,
+    written_member,
+)
 from docferry.operators.documents import DOCUMENT, ID_FIELD, parsed_field, with_fields
 from docferry.operators.mapping import (
     Mapping,
@@ -21,6 +27,8 @@ from docferry.operators.mapping import (
     require_fields,
 )
 
+_PRINTED_DOUBLE = r"(?:\A|[\[:,])-?\d++\.\d++(?:[E,\]}]|\z)|Infinity"
+
 
 @dataclass(frozen=True)
 class ExportDocumentMapping(Mapping):
@@ -68,10 +76,14 @@ class ExportFlatMapping(Mapping):
         require_fields(self.skip_reasons, typed)
 
         found = {name: parsed_field(place) for place, name in enumerate(renames.values())}
-        values = {id_column: member_text(found.pop(id_column), text, ID_FIELD)} | {
-            name: convert_value(member, typed[name]) if name in typed else bare_object_id(member)
-            for name, member in found.items()
-        }
+        values = {id_column: member_text(found[id_column], text, ID_FIELD)}
+        for origin, name in list(renames.items())[1:]:
+            member, written = found[name], written_member(text, origin)
+            if name in typed:
+                values[name] = convert_value(member, written, typed[name])
+            else:
+                exact = F.when(member.rlike(_PRINTED_DOUBLE), written).otherwise(member)
+                values[name] = bare_object_id(exact)
         as_text = [origin for origin, name in renames.items() if name not in (id_column, *typed)]
         parsed = with_fields(source, list(renames), self.text_column, as_text)
         rows, columns = computed(parsed, values)
