@@ -64,11 +64,10 @@ class CsvDialect:
         is_quoted = field.startswith(self.quote)
         return F.when(is_quoted, unescaped).when(field != self.null_marker, field)
 
-    def split_records(self, content: Column) -> Column:
-        """The records of a file; line breaks inside quotes do not end a record."""
-        quote = _literal(self.quote)
-        record = rf"(?s)(?!\z)((?:[^\r\n{quote}]++|{self._quoted}|{quote})*+)(?:\r\n?|\n|\z)"
-        return F.regexp_extract_all(content, F.lit(record))
+    def count_quotes(self, line: Column) -> Column:
+        """The quotes in a line, apart from escaped ones; odd if it opens or closes a field."""
+        bare = F.regexp_replace(line, _literal(self.escape) + self._escapable, "")
+        return F.length(bare) - F.length(F.replace(bare, F.lit(self.quote)))
 
     def split_fields(self, record: Column) -> Column:
         """The fields of a record, still encoded, up to the first one that is badly quoted."""

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 # The first millisecond of the year 1 and the last of the year 9999.
 _MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
+# The calendar repeats itself every 400 years, or 146,097 days.
+_CYCLE_MILLIS = 146_097 * 86_400_000
 
 
 def utc_wall_clock(instant: Column) -> Column:
@@ -39,3 +41,15 @@ def iso_text(wall_clock: Column) -> Column:
     # The cast drops trailing zeros; two spare ones complete the last group of three digits.
     padded = F.concat(wall_clock.cast("string"), F.lit("00"))
     return F.regexp_replace(padded, r" (\d\d:\d\d:\d\d(?:\.(?:\d{3})+)?)\d*", "T$1Z")
+
+
+def epoch_millis_text(millis: Column) -> Column:
+    """Any number of milliseconds after 1970 in ISO form; years beyond 0 to 9999 get a sign."""
+    within = F.pmod(millis, _CYCLE_MILLIS)
+    cycles = ((millis.cast("decimal(20,0)") - within) / _CYCLE_MILLIS).cast("bigint")
+    wall_clock = utc_wall_clock(F.timestamp_millis(within))
+    year = F.year(wall_clock) + 400 * cycles
+    sign = F.when(year < 0, "-").when(year > 9999, "+").otherwise("")
+    digits = F.abs(year).cast("string")
+    padded = F.lpad(digits, F.greatest(F.length(digits), F.lit(4)), "0")
+    return F.concat(sign, padded, F.substr(iso_text(wall_clock), F.lit(5)))

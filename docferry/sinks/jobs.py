@@ -7,10 +7,10 @@ from docferry.functions.columns import column, named
 from docferry.functions.csv import CsvDialect
 from docferry.functions.json_values import elements, if_typed, member, string_at
 from docferry.functions.rendering import render
-from docferry.functions.times import from_epoch_millis
+from docferry.functions.times import epoch_millis_text
 from docferry.operators.documents import DOCUMENT, parsed_field, with_fields
 from docferry.sinks.csv_files import RECORDS_PER_FILE, csv_records, write_records
-from docferry.sources.csv_files import read_csv_files, read_records
+from docferry.sources.csv_files import read_csv_files
 from docferry.sources.tables import read_table
 from docferry.storage import work_folder
 
@@ -23,7 +23,7 @@ def _rendered(rows: DataFrame, names: list[str], suffix: str) -> DataFrame:
 def render_typed_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the payments' numbers, booleans, times and bytes into the text that a load sends."""
     payments = read_table(spark, data_dir, "payment_docs")
-    timed = payments.withColumn("sentms", from_epoch_millis(F.col("sentms")))
+    timed = payments.withColumn("sentms", epoch_millis_text(F.col("sentms")))
     names = "amount settled fxrate risk paidat localat sentms valuedate digest".split()
     return _rendered(timed, names, "_text")
 
@@ -44,10 +44,9 @@ def copy_csv_lines(
     names = "_id accountid memo amount settled paidat valuedate digest".split()
     payments = read_table(spark, data_dir, "payment_docs").select(*names)
     path = f"{work_dir or work_folder(spark, 'bulk')}/payments"
-    records = csv_records(payments.withColumn("loaded_by", F.lit("BULK, v1")))
+    records = csv_records(payments.withColumn("loaded_by", F.lit("BULK, v1")), keep=["_id"])
     write_records(records, path, records_per_file)
-    first_field = "bigint(substring_index(csv_line, ',', 1)) AS _id"
-    return read_records(spark, path).selectExpr(first_field, "csv_line")
+    return records
 
 
 def csv_dialect_roundtrip(

@@ -1,21 +1,66 @@
 """Reading bulk-load files back."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docferry.functions.columns import once
+from docferry.functions.columns import named, once
 from docferry.functions.csv import CsvDialect
 from docferry.functions.rendering import NESTED_TYPES
+from docferry.operators.joins import broadcast_if_small
+from docferry.operators.ordering import BLOCK_BITS
+from docferry.sources.text_files import read_lines
+from docferry.storage import materialize
 
 
 def read_records(spark: SparkSession, path: str, dialect: CsvDialect = CsvDialect()) -> DataFrame:
     """The records of headerless files as ``csv_line``, without their final line break.
 
-    Records may span lines, so a task takes one file at a time. The writer limits their size.
+    Files are read as lines, by as many tasks as their size calls for. A record goes on past a
+    line feed if an odd number of quotes precede it in the file; these are counted block by block.
+    No value is ever larger than a record.
     """
-    files = spark.read.text(path, wholetext=True)
-    return files.select(F.explode(dialect.split_records(F.col("value"))).alias("csv_line"))
+    lines = read_lines(spark, path).withColumns(
+        {
+            "block": F.shiftright("line_no", BLOCK_BITS),
+            "quotes": dialect.count_quotes(F.col("line_text")),
+        }
+    )
+
+    def earlier_quotes(group: list[str], order: str) -> Column:
+        return F.sum("quotes").over(Window.partitionBy(*group).orderBy(order)) - F.col("quotes")
+
+    # A block's last record begins at one of two lines, by whether the block begins inside quotes.
+    blocks = materialize(
+        lines.select("file", "block", "line_no", "quotes")
+        .withColumn("odd", earlier_quotes(["file", "block"], "line_no") % 2 == 1)
+        .groupBy("file", "block")
+        .agg(
+            *named(
+                quotes="sum(quotes)",
+                starts="array(max(IF(odd, NULL, line_no)), max(IF(odd, line_no, NULL)))",
+            )
+        )
+        .withColumn("inside", (earlier_quotes(["file"], "block") % 2).cast("int"))
+        .selectExpr(
+            "file",
+            "block",
+            "inside",
+            "lag(starts[inside]) IGNORE NULLS OVER (PARTITION BY file ORDER BY block) AS carried",
+        ),
+        "csv-blocks",
+    )
+    begins = (earlier_quotes(["file", "block"], "line_no") + F.col("inside")) % 2 == 0
+    start = "max(IF(begins, line_no, carried)) OVER (PARTITION BY file, block ORDER BY line_no)"
+    in_order = "sort_array(collect_list(struct(line_no, line_text))).line_text"
+    return (
+        lines.join(broadcast_if_small(blocks), ["file", "block"])
+        .withColumn("begins", begins)
+        .withColumn("start", F.expr(start))
+        .groupBy("file", "start")
+        .agg(F.regexp_replace(F.array_join(F.expr(in_order), "\n"), r"\r\z", "").alias("csv_line"))
+        .select("csv_line")
+    )
 
 
 def read_csv_files(

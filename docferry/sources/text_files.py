@@ -1,20 +1,41 @@
 """Logs and JSON-lines exports as numbered lines."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docferry.functions.columns import named
+from docferry.operators.joins import attach
 from docferry.operators.ordering import number_pieces
+from docferry.storage import materialize
 
 
-def read_logs(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of (log_file, line_no, line_text), numbered from 1 within each file."""
-    lines = spark.read.text(path).select(
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of (file, file_size, line_text, line_no), numbered from 1 within each file.
+
+    Only a line feed ends a line. Large files are read by many tasks.
+    """
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         *named(
-            log_file="_metadata.file_path", split="_metadata.file_block_start", line_text="value"
+            file="_metadata.file_path",
+            file_size="_metadata.file_size",
+            split="_metadata.file_block_start",
+            line_text="value",
         )
     )
-    numbered = number_pieces(lines, ["log_file"], ["split"], "line_no")
-    return numbered.select("log_file", "line_no", "line_text")
+    return number_pieces(lines, ["file"], ["split"], "line_no").drop("split")
+
+
+def read_logs(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of (log_file, line_no, line_text) from a file or folder, every line unchanged."""
+    lines = read_lines(spark, path)
+    # The reader swallows a byte order mark, which shows in the bytes that a file's lines lack.
+    lacking = "any_value(file_size) - sum(octet_length(line_text) + 1)"
+    marked = lines.groupBy("file").agg(*named(lacking=lacking, line_no="1L"))
+    marked = materialize(marked.where("lacking IN (2, 3)"), "marked-files")
+    restored = F.concat(F.when(F.isnull("lacking"), "").otherwise("\ufeff"), "line_text")
+    return attach(lines, marked, ["file", "line_no"], "left").select(
+        *named(log_file="file"), "line_no", *named(line_text=restored)
+    )
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from docferry.functions.csv import CsvDialect
 from docferry.sinks.csv_files import csv_records, write_records
 from docferry.sources.csv_files import read_csv_files
-from tests.helpers import assert_rows, frame, utc
+from tests.helpers import assert_rows, frame, options, utc
 
 
 def test_a_field_is_quoted_only_where_it_must_be(spark):
@@ -71,3 +71,11 @@ def test_a_record_with_too_few_fields_is_an_error(spark, tmp_path):
 def test_an_ambiguous_dialect_is_rejected(flaw):
     with pytest.raises(ValueError, match="CSV"):
         CsvDialect(**flaw)
+
+
+def test_records_that_span_splits_are_read_line_by_line(spark, tmp_path):
+    texts = [(f'{number},"\r\n' * number,) for number in range(200)]
+    rows = frame(spark, "text string", texts)
+    write_records(csv_records(rows.coalesce(1)), str(tmp_path / "files"))
+    with options(spark, {"spark.sql.files.maxPartitionBytes": "9k"}):
+        assert_rows(read_csv_files(spark, str(tmp_path / "files"), rows.schema), texts)
