@@ -30,7 +30,8 @@ DELETED = "_store_deleted"
 # A table with more folders than this, or more patches, has some of them merged.
 MAX_FOLDERS = 24
 
-_VERSION = "_store_version"
+# Rows carry the start of their folder's random name, by which the manifest tells their rank.
+_ORIGIN = "_store_origin"
 
 
 class ConcurrentChange(RuntimeError):
@@ -56,7 +57,8 @@ class Layout:
     """What a manifest says about one table.
 
     Of several rows for a key the latest commit wins, or, if the table names a ``sequence`` column,
-    the row with the highest value there, whenever it was committed.
+    the row with the highest value there, whenever it was committed. Folders that are known to lack
+    that column are listed as ``unsequenced``, so that a read need not search them for it.
     """
 
     fields: dict
@@ -64,6 +66,7 @@ class Layout:
     sequence: str | None = None
     folders: Sequence[str] = ()
     patches: Sequence[str] = ()
+    unsequenced: Sequence[str] = ()
 
     @classmethod
     def of(
@@ -84,7 +87,7 @@ class Layout:
 
     @property
     def stored_schema(self) -> T.StructType:
-        return self.schema.add(_VERSION, T.LongType()).add(DELETED, T.BooleanType())
+        return self.schema.add(_ORIGIN, T.LongType()).add(DELETED, T.BooleanType())
 
     @property
     def paths(self) -> list[str]:
@@ -92,7 +95,9 @@ class Layout:
 
     def winners(self, stored: DataFrame) -> DataFrame:
         """Of rows in the stored schema, the one that counts for each key."""
-        rank = F.struct(column(self.sequence), _VERSION) if self.sequence else _VERSION
+        origins = ", ".join(f"{_origin(path)}L" for path in self.patches)
+        commit = F.expr(f"nvl(array_position(array({origins}), {_ORIGIN}), 0)")
+        rank = F.struct(column(self.sequence), commit) if self.sequence else commit
         return one_per_key(stored, self.key, rank)
 
     def after(self, change: Change) -> "Layout":
@@ -104,7 +109,10 @@ class Layout:
         patches = [path for path in self.patches if path not in dropped]
         # A new row must outrank any earlier patch that deleted its key.
         (patches if patches and not dropped else folders).extend(change.add)
-        return replace(self, folders=folders, patches=[*patches, *change.patch])
+        # Merged patches take the place of their parts, before any that were committed meanwhile.
+        place = min(map(self.patches.index, dropped & set(self.patches)), default=len(patches))
+        patches[place:place] = change.patch
+        return replace(self, folders=folders, patches=patches)
 
 
 @dataclass(frozen=True)
@@ -138,18 +146,17 @@ class TableStore:
     def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write rows to a new folder, which no reader sees until a commit names it."""
         path = f"{self.path}/data/{unique_name()}"
-        if _VERSION not in rows.columns:
-            rows = rows.withColumn(_VERSION, F.expr(f"{self._latest().version}L"))
-        rows.write.partitionBy(*partition_by).parquet(path)
+        stamped = rows.withColumn(_ORIGIN, F.expr(f"{_origin(path)}L"))
+        stamped.write.partitionBy(*partition_by).parquet(path)
         return path
 
     def stage_local(self, rows: Iterable[Mapping[str, object]], schema: T.StructType) -> str:
         """Like :meth:`stage` for a few bookkeeping rows, which are not worth a Spark job."""
-        stamp = {_VERSION: self._latest().version}
-        stamped_schema = T.StructType([*schema, T.StructField(_VERSION, T.LongType())])
+        name = f"data/{unique_name()}.parquet"
+        stamp = {_ORIGIN: _origin(f"/{name}")}
+        stamped_schema = T.StructType([*schema, T.StructField(_ORIGIN, T.LongType())])
         content = pa.BufferOutputStream()
         pq.write_table(arrow_table(({**row, **stamp} for row in rows), stamped_schema), content)
-        name = f"data/{unique_name()}.parquet"
         self._folder.publish(name, content.getvalue().to_pybytes())
         return f"{self.path}/{name}"
 
@@ -204,6 +211,10 @@ class TableStore:
         return True
 
 
+def _origin(staged_path: str) -> int:
+    return int(staged_path.rpartition("/data/")[2][:15], 16)
+
+
 def _manifest_name(version: int) -> str:
     return f"manifests/{version:012d}.json"
 
@@ -237,17 +248,18 @@ class Table:
         folder = self.store.stage(self._rows(layout))
         self.store.commit(Change(self.name, add=[folder], drop=layout.paths))
 
+    def recent(self, paths: Sequence[str]) -> list[str]:
+        """The last of some folders, leaving out those that outweigh all later ones."""
+        sizes = [Folder(self.store.spark, path).size() for path in paths]
+        while len(sizes) > 2 and sizes[0] > sum(sizes[1:]):
+            del sizes[0]
+        return list(paths[len(paths) - len(sizes) :])
+
     def tidy(self) -> None:
-        """Merge the recent folders or patches, sparing those that outweigh all later ones."""
+        """Merge recent folders or patches. Only :meth:`compact` rewrites a whole table."""
         layout = self.layout
-        sizes = {path: Folder(self.store.spark, path).size() for path in layout.paths}
-        if sum(map(sizes.get, layout.patches)) > sum(map(sizes.get, layout.folders)) / 2:
-            self.compact()
-            return
         of_patches = len(layout.patches) > len(layout.folders)
-        recent = list(layout.patches if of_patches else layout.folders)
-        while len(recent) > 2 and sizes[recent[0]] > sum(map(sizes.get, recent[1:])):
-            del recent[0]
+        recent = self.recent(layout.patches if of_patches else layout.folders[1:])
         rows = self._scan(recent, layout.stored_schema)
         if of_patches:
             change = Change(self.name, patch=[self.store.stage(layout.winners(rows))], drop=recent)
@@ -261,8 +273,10 @@ class Table:
         key = list(layout.key)
         rows = patches = self._scan(layout.patches, layout.stored_schema)
         settled = self._scan(layout.folders, layout.stored_schema)
-        if layout.sequence and layout.folders:
-            sequenced = settled.where(column(layout.sequence).isNotNull())
+        rivals = [path for path in layout.folders if path not in layout.unsequenced]
+        if layout.sequence and rivals:
+            sequenced = self._scan(rivals, layout.stored_schema)
+            sequenced = sequenced.where(column(layout.sequence).isNotNull())
             rows = rows.unionByName(sequenced.join(patches, key, "left_semi"))
         if layout.sequence or len(layout.patches) > 1:
             rows = layout.winners(rows)
@@ -272,5 +286,5 @@ class Table:
         return rows.select(*map(quoted, layout.schema.names))
 
     def _scan(self, paths: Sequence[str], schema: T.StructType) -> DataFrame:
-        rows = self.store.spark.read.schema(schema).parquet(*paths)
+        rows = self.store.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
         return rows if paths else rows.limit(0)

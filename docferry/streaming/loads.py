@@ -5,6 +5,7 @@ are committed together.
 """
 
 from collections.abc import Iterator, Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -40,6 +41,8 @@ def stream_load(
         rows = rows.withColumn(SEQUENCE, rows[screening.POSITION])
     schema = screening.target_columns(rows).schema
     layout = Layout.of(schema, plan.key, sequence=SEQUENCE if replacing else None, copy_of=copy_of)
+    if copy_of and replacing and SEQUENCE not in source.sparkSession.read.parquet(copy_of).columns:
+        layout = replace(layout, unsequenced=[copy_of])
     table.store.create({table.name: layout})
     require_fit(table.name, table.layout, schema, plan.key)
 

@@ -21,7 +21,7 @@ from docferry.sinks.table_store import Change, Layout, TableStore
 from docferry.streaming.commits import commit_batches
 
 MINUTE, HOUR = 60, 3600
-# After this many batches the stored partial aggregates are merged, to keep reading cheap.
+# With this many stored partial aggregates, the recent ones are merged, to keep reading cheap.
 MERGE_EVERY = 24
 
 
@@ -47,8 +47,10 @@ class Monitor:
             stored = table.layout.paths
             if len(stored) < merge_every:
                 return [Change(self.name, add=[store.stage(self._merged(batch))])]
-            whole = self._merged(batch.unionByName(table.read()))
-            return [Change(self.name, add=[store.stage(whole)], drop=stored)]
+            recent = table.recent(stored)
+            earlier = batch.sparkSession.read.schema(table.layout.schema).parquet(*recent)
+            merged = self._merged(batch.unionByName(earlier))
+            return [Change(self.name, add=[store.stage(merged)], drop=recent)]
 
         return commit_batches(measured, store, self.name, changes)
 

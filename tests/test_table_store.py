@@ -1,4 +1,5 @@
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 import pytest
 
@@ -10,7 +11,7 @@ from docferry.sinks.table_store import (
     Layout,
     TableStore,
 )
-from tests.helpers import assert_rows, frame
+from tests.helpers import assert_rows, frame, options, plan_of
 
 SCHEMA = "id int, value string, seq int"
 
@@ -97,3 +98,31 @@ def test_emptying_a_copy_leaves_the_original_alone(spark, store, tmp_path):
     store.table("t").truncate()
     assert store.table("t").read().isEmpty()
     assert spark.read.parquet(original).count() == 1
+
+
+def test_the_later_commit_wins_even_if_it_was_staged_first(store, table):
+    slow = staged(store, (1, "staged first, committed last"))
+    store.commit(Change("t", patch=staged(store, (1, "early"))))
+    store.commit(Change("t", patch=staged(store, (1, "quick"))))
+    merged_meanwhile = Change("t", patch=staged(store, (1, "quick")), drop=table.layout.patches)
+    for change in (Change("t", patch=slow), merged_meanwhile):
+        store.commit(change)
+        assert_rows(table.read().select("value"), [("staged first, committed last",)])
+
+
+def test_no_commit_rewrites_the_base_however_large_the_patches(store, table):
+    base = staged(store, (0, "base"))
+    store.commit(Change("t", add=base))
+    for number in range(MAX_FOLDERS + 1):
+        store.commit(Change("t", patch=staged(store, (number + 1,))))
+    assert table.layout.folders == base and table.read().count() == MAX_FOLDERS + 2
+
+
+def test_a_read_scans_a_base_without_sequence_numbers_once(spark, store, tmp_path):
+    base = str(tmp_path / "base")
+    frame(spark, "id int, value string", [(1, "a"), (2, "b")]).write.parquet(base)
+    layout = replace(Layout.of(SCHEMA, ["id"], sequence="seq", copy_of=base), unsequenced=[base])
+    store.commit(Change("t", patch=staged(store, (1, "new", 9)), create=layout))
+    with options(spark, {"spark.sql.maxMetadataStringLength": "900"}):
+        assert plan_of(store.table("t").read()).count(base) == 1
+    assert_rows(store.table("t").read(), [(1, "new", 9), (2, "b", None)])
