@@ -1,18 +1,19 @@
 """Finding the recurring causes behind the errors of many logs.
 
-Groups are learnt from the messages in two steps. First the parts that obviously vary, such as
-numbers and hosts, are masked. Then any word is masked whose place takes many different words in
-otherwise equal messages, such as the name of a table or column. Both steps are aggregations over
-distinct messages; no two messages are ever compared as a pair.
+An error is known by its headline and by the root cause at the end of its stack trace. Both are
+made general in two steps. First the parts that obviously vary, such as numbers and hosts, are
+masked. Then all words are masked whose place takes many different words in messages of one form,
+such as the names of tables and columns. Both steps are aggregations over distinct messages; no two
+messages are ever compared as a pair, and no record is gathered whole.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docferry.functions.columns import first_that_applies, named
-from docferry.functions.matching import failure_causes
-from docferry.logs.lines import is_error
-from docferry.logs.records import parse_records
+from docferry.functions.matching import captured, failure_causes
+from docferry.logs.lines import is_error, logged_at
+from docferry.logs.records import with_header_length, with_record_start
 from docferry.operators.joins import attach
 from docferry.storage import materialize
 
@@ -29,8 +30,10 @@ _MASKS = (
     (r"\b\d++(?:\.\d++)?", "<n>"),
     (r"\s++", " "),
 )
-_THROWN = r"(?m)^([\w$.]+(?:Exception|Error))(?::|$)"
-_ROOT_CAUSE = r"(?s)\A.*\nCaused by: ([\w$.]+)"
+# The line of a stack trace that names an exception. Groups: its class, its message.
+_THROWN = (
+    r"(?s)\A(?:Caused by: |(?=[\w$.]+(?:Exception|Error)\b))([\w$.]++)(?::\s*+(.*)|\s*+\z)"
+)
 
 
 def template(message: Column) -> Column:
@@ -44,54 +47,88 @@ def error_groups(lines: DataFrame, min_variants: int = MIN_VARIANTS) -> DataFram
     """One row per kind of error in the logs.
 
     Errors are the records of level ERROR, warnings that speak of an error, and any record with a
-    stack trace. A row has the group's ``template``, the ``known_cause`` that the fixed diagnosis
-    gives it (else 'other'), the exception classes of its traces, and how often, in how many files
-    and when it occurred.
+    stack trace. A group is a ``template`` of headlines together with a ``root_cause``, which is
+    null if the traces only repeat the headline. A row also has the ``known_cause`` that the fixed
+    diagnosis finds in the records (else 'other'), the exception classes of the traces, and how
+    often, in how many files and when the error occurred.
     """
-    records = parse_records(lines, keep=is_error(F.col("line_text")))
-    variants = materialize(_variants(records), "error-variants")
-    general = _generalise(variants.select("template").distinct(), min_variants)
-    groups = (
-        attach(variants, general, ["template"], "left")
-        .groupBy(F.coalesce("general", "template").alias("template"))
+    variants = materialize(_variants(_errors(lines)), "error-variants")
+    texts = variants.selectExpr("explode(array(template, root_message)) AS text").dropna()
+    general = materialize(_generalise(texts.distinct(), min_variants), "error-templates")
+    for name in ("template", "root_message"):
+        variants = attach(variants, general.toDF(name, "general"), [name], "left")
+        variants = variants.withColumn(name, F.col("general")).drop("general")
+    root_cause = "nullif(concat_ws(': ', root_class, nullif(root_message, '')), '')"
+    groups = variants.groupBy("template", *named(root_cause=root_cause)).agg(
+        *named(
+            known_cause="nvl(min(known_cause), 'other')",
+            exception="min(exception)",
+            root_exception="min(root_exception)",
+            occurrences="sum(occurrences)",
+            with_trace="sum(with_trace)",
+            log_files="count(DISTINCT log_file)",
+            first_seen="min(first_seen)",
+            last_seen="max(last_seen)",
+            example="min(example)",
+        )
+    )
+    group_id = "left(md5(concat_ws('\\n', template, root_cause)), 16)"
+    return groups.select(*named(group_id=group_id), "*")
+
+
+def _errors(lines: DataFrame) -> DataFrame:
+    """One row per error, from the few facts that each of its lines contributes."""
+    text, is_header = F.col("line_text"), F.col("header_length") > 0
+    level = F.when(is_header, F.split_part(text, F.lit(" "), F.lit(3)))
+    message = F.expr("substr(line_text, header_length + 1)")
+    reported = (level == "ERROR") | ((level == "WARN") & is_error(message))
+    facts = named(
+        logged_at=F.when(is_header, logged_at(text)),
+        headline=F.when(reported, message),
+        thrown=F.when(text.rlike(_THROWN), F.struct("line_no", "line_text")),
+        known_cause=first_that_applies(failure_causes(message)),
+    )
+    marked = with_header_length(lines).select("log_file", "line_no", "header_length", *facts)
+    records = (
+        with_record_start(marked)
+        .where("coalesce(headline, thrown.line_text, known_cause) IS NOT NULL")
+        .groupBy("log_file", "start")
         .agg(
             *named(
-                exception="min(exception)",
-                root_exception="min(root_exception)",
-                occurrences="sum(occurrences)",
-                with_trace="sum(with_trace)",
-                log_files="count(DISTINCT log_file)",
-                first_seen="min(first_seen)",
-                last_seen="max(last_seen)",
-                example="min(example)",
+                logged_at="max(logged_at)",
+                # A trace whose header line was lost hangs on another record; it speaks for itself.
+                headline="coalesce(max(headline), min(thrown).line_text)",
+                outermost="min(thrown).line_text",
+                innermost="max(thrown).line_text",
+                known_cause="min(known_cause)",
             )
         )
     )
-    cause = F.coalesce(first_that_applies(failure_causes(F.col("template"))), F.lit("other"))
-    return groups.select(*named(group_id="left(md5(template), 16)", known_cause=cause), "*")
-
-
-def _variants(records: DataFrame) -> DataFrame:
-    """The errors, counted by file and masked first line."""
-    message, first_line = F.col("message"), F.substring_index("message", "\n", 1)
-    reported = F.expr("log_level = 'ERROR'") | (F.expr("log_level = 'WARN'") & is_error(first_line))
-    # A trace whose own header line was lost hangs on an unrelated record; it speaks for itself.
-    thrown_line = F.regexp_extract(message, f"{_THROWN}.*", 0)
-    errors = records.select(
-        "log_file",
-        "logged_at",
-        *named(
-            headline=F.when(reported, first_line).otherwise(thrown_line),
-            exception=F.regexp_extract(message, _THROWN, 1),
-            root_exception=F.regexp_extract(message, _ROOT_CAUSE, 1),
-        ),
-    ).where("headline != ''")
-    return errors.groupBy("log_file", template(F.col("headline")).alias("template")).agg(
+    return records.where("headline IS NOT NULL")
+
+
+def _variants(errors: DataFrame) -> DataFrame:
+    """The errors, counted by file, masked headline and masked root cause."""
+    innermost = F.col("innermost")
+    masked = errors.withColumns(
+        {
+            "template": template(F.col("headline")),
+            "root_message": template(F.regexp_extract(innermost, _THROWN, 2)),
+            "root_exception": captured(innermost, _THROWN),
+        }
+    )
+    tells_more = "root_message != template AND innermost != headline"
+    cause = named(
+        root_class=f"IF({tells_more}, root_exception, NULL)",
+        root_message=f"IF({tells_more}, root_message, NULL)",
+    )
+    return masked.groupBy("log_file", "template", *cause).agg(
         *named(
-            exception="min(nullif(exception, ''))",
-            root_exception="min(nullif(root_exception, ''))",
+            known_cause="min(known_cause)",
+            exception=F.min(captured(F.col("outermost"), _THROWN)),
+            root_exception="min(root_exception)",
             occurrences="count(*)",
-            with_trace="count_if(exception != '')",
+            with_trace="count(outermost)",
             first_seen="min(logged_at)",
             last_seen="max(logged_at)",
             example="min(headline)",
@@ -99,27 +136,29 @@ def _variants(records: DataFrame) -> DataFrame:
     )
 
 
-def _generalise(templates: DataFrame, min_variants: int) -> DataFrame:
-    """Rows of (template, general) for the templates in which one word turns out to vary.
+def _generalise(texts: DataFrame, min_variants: int) -> DataFrame:
+    """Rows of (text, general), in which the words that turn out to vary are masked.
 
-    A word's *context* is a hash of all other words in their places. Templates that share a
-    context differ in just that word.
+    Words are counted by their place in texts of the same length. A text's *form* is its words
+    that are about as common as its median word or more. A place varies if the texts of one form
+    have many different words there.
     """
-    hashes = "transform(split(template, ' '), (word, place) -> xxhash64(word, place))"
-    words = (
-        templates.selectExpr("md5(template) AS id", f"{hashes} AS hashes")
-        .withColumn("whole", F.expr("aggregate(hashes, 0L, (so_far, hash) -> so_far ^ hash)"))
-        .where("size(hashes) > 2")
-        .selectExpr("id", "whole", "posexplode(hashes) AS (place, hash)")
-        .selectExpr("id", "place", "xxhash64(whole ^ hash, place) AS context")
+    words = texts.selectExpr("md5(text) AS id", "split(text, ' ') AS words").selectExpr(
+        "id", "size(words) AS length", "posexplode(words) AS (place, word)"
     )
-    varying = words.groupBy("context").count().where(f"count >= {min_variants}")
-    best = attach(words, varying, ["context"]).groupBy("id").agg(
-        *named(masked="max(struct(count, place)).place")
+    usage, text = ["length", "place", "word"], Window.partitionBy("id")
+    fixed = F.when(2 * F.col("count") > F.col("median"), F.xxhash64(*usage))
+    formed = materialize(
+        attach(words, words.groupBy(*usage).count(), usage)
+        .withColumn("median", F.median("count").over(text))
+        .withColumn("form", F.bit_xor(fixed).over(text)),
+        "error-words",
     )
-    general = "transform(split(template, ' '), (word, place) -> IF(place = masked, '<*>', word))"
+    places = formed.groupBy("form", "place").agg(*named(variants="count(DISTINCT word)"))
+    shown = f"struct(place, word, IF(variants < {min_variants}, word, '<*>') AS general)"
     return (
-        templates.withColumn("id", F.md5("template"))
-        .join(best, "id")
-        .selectExpr("template", f"array_join({general}, ' ') AS general")
+        attach(formed, places, ["form", "place"])
+        .groupBy("id")
+        .agg(*named(words=f"sort_array(collect_list({shown}))"))
+        .selectExpr("array_join(words.word, ' ') AS text", "array_join(words.general, ' ')")
     )

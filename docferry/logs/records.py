@@ -1,6 +1,6 @@
 """Log lines as typed records, with stack traces and summaries attached to their header line."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docferry.functions.columns import named
@@ -11,26 +11,30 @@ from docferry.operators.ordering import with_previous
 _HEADER = rf"\A{TIME} (DEBUG|INFO|WARN|ERROR) +\[([^\]]+)\] ([^ ]+) - "
 
 
-def parse_records(lines: DataFrame, keep: Column | None = None) -> DataFrame:
-    """One row per header line, whose ``message`` takes in the lines up to the next header.
-
-    The lines before a file's first header form a record without time, level, thread and source.
-    ``keep`` is a condition on lines. Those that fail it still end records, but are left out of them
-    and cost little to shuffle.
-    """
+def with_header_length(lines: DataFrame) -> DataFrame:
+    """Add ``header_length``: the characters before a header line's message; 0 for other lines."""
     text = F.col("line_text")
     header = F.regexp_extract(text, _HEADER, 0)
-    marked = lines.withColumn(
+    return lines.withColumn(
         "header_length", F.when(F.isnull(logged_at(text)), 0).otherwise(F.length(header))
     )
-    if keep is not None:
-        marked = marked.withColumn("line_text", F.when(keep, text))
+
+
+def with_record_start(marked: DataFrame) -> DataFrame:
+    """Add ``start``: the number of a line's header line; null before a file's first header."""
     own_start = F.expr("IF(header_length > 0, line_no, NULL)")
-    placed = with_previous(marked, "start", own_start, ["log_file"], F.col("line_no")).where(
-        "line_text IS NOT NULL"
-    )
+    placed = with_previous(marked, "start", own_start, ["log_file"], F.col("line_no"))
+    return placed.withColumn("start", F.coalesce(own_start, "start"))
+
+
+def parse_records(lines: DataFrame) -> DataFrame:
+    """One row per header line, whose ``message`` takes in the lines up to the next header.
+
+    The lines before a file's first header form a record without time, level, thread and source.
+    """
+    placed = with_record_start(with_header_length(lines))
     in_order = "sort_array(collect_list(struct(line_no, line_text))).line_text"
-    records = placed.groupBy(F.coalesce(own_start, "start"), "log_file").agg(
+    records = placed.groupBy("start", "log_file").agg(
         *named(
             line_no="min(line_no)",
             header_length="max(header_length)",

@@ -2,8 +2,9 @@
 
 from docferry.logs import diagnosis, jobs, partitions
 from docferry.logs.error_groups import error_groups
+from docferry.logs.ingest import ingest_logs
 from docferry.logs.records import parse_records
-from tests.helpers import assert_rows, frame, utc
+from tests.helpers import assert_rows, frame, options, utc
 
 # Neighbouring lines then fall into different blocks, as they do in a long file.
 GAP = 10_000
@@ -109,3 +110,42 @@ def test_the_given_logs_have_few_causes_and_some_are_new(spark, data_root):
     new_causes = " ".join(row.template for row in groups if row.known_cause == "other")
     assert len(groups) < 25
     assert "memory limit reached" in new_causes and "duplicate key" in new_causes
+
+
+def test_one_headline_with_two_root_causes_gives_two_groups(spark):
+    texts = []
+    roots = ["java.lang.OutOfMemoryError: heap", "net.ConnectException: Connection refused"]
+    for root in roots * 2:
+        texts += [line(1, "Migration failed", "ERROR"), "app.JobException: aborted", "\tat app.Job"]
+        texts += ["Caused by: app.TaskException: task 7", f"Caused by: {root}", "\t... 4 more"]
+    assert_rows(
+        error_groups(log_of(spark, *texts)).select("root_cause", "known_cause", "occurrences"),
+        [
+            ("java.lang.OutOfMemoryError: heap", "other", 2),
+            ("net.ConnectException: Connection refused", "connection", 2),
+        ],
+    )
+
+
+def test_several_varying_words_and_short_messages_are_generalised(spark):
+    names = ["note", "city", "memo", "title", "body"]
+    texts = [f"no column {column} in table {table}s" for column in names for table in names]
+    texts += [f"cannot cast {one} to {other}" for one, other in zip(names, reversed(names))]
+    texts += [f"missing {name}" for name in names]
+    groups = error_groups(log_of(spark, *[line(1, text, "ERROR") for text in texts]))
+    assert_rows(
+        groups.select("template", "occurrences"),
+        [("no column <*> in table <*>", 25), ("cannot cast <*> to <*>", 5), ("missing <*>", 5)],
+    )
+
+
+def test_log_files_are_ingested_unchanged_and_only_once(spark, store, tmp_path):
+    (tmp_path / "logs").mkdir()
+    texts = ["\ufeffmarked\r", "", " a\rb\0 é ", "", "x" * 5000, "last"]
+    (tmp_path / "logs" / "a.log").write_bytes(("\n".join(texts) + "\n").encode())
+    (tmp_path / "logs" / "b.log").write_bytes(b"no final line feed")
+    for split in ("1m", "1k"):
+        with options(spark, {"spark.sql.files.maxPartitionBytes": split}):
+            ingest_logs(f"{tmp_path}/logs", store.table("lines"), lambda path: path.substr(-5, 1))
+    expected = [("a", number, text) for number, text in enumerate(texts, 1)]
+    assert_rows(store.table("lines").read(), [*expected, ("b", 1, "no final line feed")])
