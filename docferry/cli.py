@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docferry.catalog import all_jobs
 from docferry.functions.csv import CsvDialect
-from docferry.ledger import chains, reports, resume
-from docferry.ledger.store import PARTITIONS, RUNS, Ledger
+from docferry.ledger import chains, reports, resume, updates
+from docferry.ledger.store import PARTITIONS, PROGRESS, RUNS, Ledger
 from docferry.logs import diagnosis, partitions
 from docferry.logs.error_groups import error_groups
+from docferry.logs.ingest import ingest_logs
 from docferry.logs.lines import LINE_FORMAT, TIME_FORMAT
 from docferry.logs.records import parse_records
 from docferry.logs.summaries import run_summaries
@@ -41,15 +42,19 @@ LOG_REPORTS = {
     "summaries": run_summaries,
     "timings": partitions.partition_timings,
     "hosts": partitions.host_failures,
+    "overlap": partitions.sample_key_overlap,
     "errors": error_groups,
 }
+# Each report with the tables that it reads.
 LEDGER_REPORTS = {
-    "runs": reports.run_report,
-    "counts": reports.count_validation,
-    "pending": resume.pending_partitions,
-    "coverage": chains.chain_coverage,
-    "balance": lambda _, details: reports.partition_balance(details),
-    "failures": lambda _, details: reports.failures_by_cause(details),
+    "runs": (reports.run_report, RUNS, PARTITIONS),
+    "counts": (reports.count_validation, RUNS, PARTITIONS),
+    "pending": (resume.pending_partitions, RUNS, PARTITIONS),
+    "coverage": (chains.chain_coverage, RUNS, PARTITIONS),
+    "balance": (reports.partition_balance, PARTITIONS),
+    "failures": (reports.failures_by_cause, PARTITIONS),
+    "attempts": (updates.attempt_reports, PROGRESS),
+    "stalled": (updates.stalled_partitions, PROGRESS),
 }
 
 
@@ -131,8 +136,25 @@ def _logs(arguments: argparse.Namespace) -> None:
 def _ledger(arguments: argparse.Namespace) -> None:
     """Report on the runs in a ledger."""
     store = TableStore(build_session(), arguments.path)
-    tables = store.table(RUNS).read(), store.table(PARTITIONS).read()
-    _emit(LEDGER_REPORTS[arguments.report](*tables), arguments)
+    report, *tables = LEDGER_REPORTS[arguments.report]
+    _emit(report(*[store.table(name).read() for name in tables]), arguments)
+
+
+def _crosscheck(arguments: argparse.Namespace) -> None:
+    """Check that a ledger knows the partitions which log files show as completed."""
+    spark = build_session()
+    recorded = TableStore(spark, arguments.ledger).table(PARTITIONS).read()
+    _emit(partitions.ledger_crosscheck(read_logs(spark, arguments.logs), recorded), arguments)
+
+
+def _ingest(arguments: argparse.Namespace) -> None:
+    """Load a log file, or a folder of them, into a table of numbered lines."""
+    ingest_logs(arguments.logs, TableStore(build_session(), arguments.path).table(arguments.name))
+
+
+def _compact(arguments: argparse.Namespace) -> None:
+    """Rewrite a table that many upserts have changed as one folder, which is faster to read."""
+    TableStore(build_session(), arguments.path).table(arguments.name).compact()
 
 
 def _table(arguments: argparse.Namespace) -> None:
@@ -173,6 +195,9 @@ def _parser() -> argparse.ArgumentParser:
     add(_run, job=all_jobs(), data_dir=None, settable="an option of the job", emits=True)
     add(_logs, report=LOG_REPORTS, path=None, emits=True)
     add(_ledger, report=LEDGER_REPORTS, path=None, emits=True)
+    add(_crosscheck, logs=None, ledger=None, emits=True)
+    add(_ingest, logs=None, path=None, name=None)
+    add(_compact, path=None, name=None)
     add(_table, path=None, name=None, emits=True)
     add(_csv, path=None, name=None, folder=None, settable="delimiter, quote, escape or null_marker")
     return parser

@@ -1,23 +1,39 @@
-"""The stored ledger: one row per run, one per partition of a run, and progress reports."""
+"""The stored ledger: runs, their partitions and key ranges, and status reports about those."""
 
+import threading
 import time
 from collections.abc import Mapping, Sequence
+from datetime import UTC, datetime
 from operator import itemgetter
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from docferry.functions.columns import named
-from docferry.ledger.states import IS_PENDING, NOT_STARTED, PARTITION_KEY, RUN_KEY, STARTED
+from docferry.ledger.states import IS_PENDING, NOT_STARTED, PARTITION_KEY, RUN_KEY
 from docferry.sinks.table_store import Change, Layout, Table, TableStore
 from docferry.sources.tables import SCHEMAS
-from docferry.storage import local_frame
 
-RUNS, PARTITIONS, PROGRESS = "runs", "partitions", "progress"
+RUNS, PARTITIONS, PROGRESS, RANGES = "runs", "partitions", "progress", "ranges"
+# A range holds the keys after ``above`` and through ``up_to``; null leaves that end open.
+RANGES_SCHEMA = (
+    "table_name string, run_id bigint, partition_id bigint, split_by string, above string,"
+    " up_to string"
+)
 
 LocalRows = Sequence[Mapping[str, object]]
 Rows = DataFrame | LocalRows
 
+_STAMP_LOCK = threading.Lock()
+_last_stamp = 0
+
+
+def _next_stamp() -> dict[str, object]:
+    """A report's time and number: the clock's nanoseconds, made to rise within a process."""
+    global _last_stamp
+    with _STAMP_LOCK:
+        _last_stamp = max(_last_stamp + 1, time.time_ns())
+        return {"update_seq": _last_stamp, "reported_at": datetime.now(UTC)}
+
 
 class DuplicateRun(ValueError):
     """A table already has a run with this id."""
@@ -43,36 +59,37 @@ class Ledger:
                 SCHEMAS["ledger_details"], PARTITION_KEY, copy_of=partitions_copy_of
             ),
             PROGRESS: Layout.of(SCHEMAS["ledger_updates"]),
+            RANGES: Layout.of(RANGES_SCHEMA),
         }
         self.store.create(layouts)
-        self.runs, self.partitions, self.progress = map(self.store.table, layouts)
-
-    def record(self, runs: Rows = (), partitions: Rows = ()) -> None:
-        """Insert or replace rows of both tables, one per key, in a single commit."""
-        self.store.commit(*self._patch(self.runs, runs), *self._patch(self.partitions, partitions))
+        self.runs, self.partitions, self.progress, self.ranges = map(self.store.table, layouts)
 
-    def record_progress(
-        self, table_name: str, run_id: int, written: Mapping[int, int], every: int
+    def record(
+        self,
+        runs: Rows = (),
+        partitions: Rows = (),
+        reports: LocalRows = (),
+        ranges: LocalRows = (),
     ) -> None:
-        """Add a status report for each multiple of ``every`` that the rows of a bucket reach."""
-        due = [{"bucket": bucket, "n": rows} for bucket, rows in written.items() if rows >= every]
-        if not due:
-            return
-        buckets = local_frame(self.store.spark, due, "bucket bigint, n bigint")
-        marks = buckets.selectExpr("bucket", f"explode(sequence({every}L, n, {every}L)) AS mark")
-        reports = marks.select(
-            *named(
-                update_seq="mark",
-                table_name=F.lit(table_name),
-                run_id=f"{run_id}L",
-                token_min="bucket",
-                partition_id="bucket",
-                status=F.lit(STARTED),
-                run_info="concat('rows_written=', mark)",
-                reported_at="now()",
-            )
-        )
-        self.store.commit(Change(self.progress.name, add=[self.store.stage(reports)]))
+        """In a single commit, insert or replace runs and partitions, and add reports and ranges.
+
+        Each report gets its own time and sequence number.
+        """
+        stamped = [{**report, **_next_stamp()} for report in reports]
+        additions = [
+            Change(table.name, add=[self.store.stage_local(rows, table.layout.schema)])
+            for table, rows in ((self.progress, stamped), (self.ranges, ranges))
+            if rows
+        ]
+        patches = [*self._patch(self.runs, runs), *self._patch(self.partitions, partitions)]
+        self.store.commit(*patches, *additions)
+
+    def range_bounds(self, run: Row) -> tuple[str, list[str]] | None:
+        """What a run split its source by, and the last key of every range but the final one."""
+        own = (F.col("table_name") == run.table_name) & (F.col("run_id") == run.run_id)
+        ranges = self.ranges.read().where(own).collect() if self.ranges.layout.paths else []
+        ranges.sort(key=itemgetter("partition_id"))
+        return (ranges[0].split_by, [row.up_to for row in ranges[:-1]]) if ranges else None
 
     def add_runs(self, runs: DataFrame, partitions: DataFrame) -> None:
         """Store new runs together with all their partitions, unless a run id is taken."""
@@ -126,12 +143,12 @@ class Ledger:
 
 
 class LedgerBatch:
-    """Gathers the rows of many short runs, to record only their final state, in one commit."""
+    """Gathers the rows of many short runs, to record only their latest state, in one commit."""
 
     def __init__(self):
         self._runs, self._partitions = {}, {}
 
-    def record(self, runs: LocalRows = (), partitions: LocalRows = ()) -> None:
+    def record(self, runs: LocalRows = (), partitions: LocalRows = (), **_: LocalRows) -> None:
         self._runs |= {itemgetter(*RUN_KEY)(row): row for row in runs}
         self._partitions |= {itemgetter(*PARTITION_KEY)(row): row for row in partitions}
 

@@ -6,7 +6,7 @@ report that is delivered twice changes nothing.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docferry.functions.columns import named
@@ -23,6 +23,8 @@ from docferry.ledger.states import (
 )
 from docferry.ledger.store import Ledger
 from docferry.operators.dedupe import one_per_key
+from docferry.operators.joins import attach
+from docferry.operators.ordering import with_row_number
 from docferry.storage import materialize
 
 NETWORK_TIMEOUT_SECONDS = 800
@@ -107,6 +109,28 @@ def end_finished_runs(ledger: Ledger, reports: DataFrame, now: datetime) -> Data
     return ended
 
 
+def attempt_reports(reports: DataFrame) -> DataFrame:
+    """Each report with its ``attempt`` and its ``report_no`` in that, from 1, and its rows written.
+
+    An attempt begins with a STARTED report that has no counters. Every report must occur once.
+    """
+    starts = f"status = '{STARTED}' AND run_info IS NULL"
+    placed = with_row_number(reports, "place", PARTITION_KEY, ["update_seq"])
+    in_turn = Window.partitionBy(*PARTITION_KEY).orderBy("place")
+    attempts = placed.where(starts).select(
+        *PARTITION_KEY,
+        *named(attempt=F.row_number().over(in_turn), following=F.lead("place").over(in_turn)),
+        *named(first="place"),
+    )
+    written = number_after_last(F.col("run_info"), "rows_written=")
+    return (
+        attach(placed, attempts, PARTITION_KEY)
+        .where("place >= first AND (following IS NULL OR place < following)")
+        .withColumns({"report_no": F.expr("int(place - first + 1)"), "rows_written": written})
+        .select(*PARTITION_KEY, "attempt", "report_no", "status", "rows_written")
+    )
+
+
 def stalled_partitions(
     reports: DataFrame, timeout_seconds: int = NETWORK_TIMEOUT_SECONDS
 ) -> DataFrame:

@@ -3,12 +3,16 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
+from docferry.functions.casts import convert
 from docferry.functions.columns import column, named
+from docferry.functions.rendering import render
 
 log = logging.getLogger(__name__)
 
@@ -18,7 +22,11 @@ SAMPLES_PER_RANGE = 400
 
 @dataclass(frozen=True)
 class RangeSplit:
-    """How to split: ``sample`` picks cut points from a sample, ``single`` makes one range."""
+    """How to split: ``sample`` picks cut points from a sample, ``single`` makes one range.
+
+    ``files`` takes the path of a row's file for the field. Then every range is some whole files,
+    and can be read by itself in whatever order the rows are stored.
+    """
 
     field: str = "_id"
     strategy: str = "sample"
@@ -27,23 +35,59 @@ class RangeSplit:
     def __post_init__(self):
         if self.ranges < 1:
             raise ValueError("A split needs at least one range")
-        if self.strategy.lower() not in ("sample", "single"):
+        if self.strategy.lower() not in ("sample", "single", "files"):
             log.warning("Unknown split strategy '%s'; splitting by sample", self.strategy)
 
     @property
     def count(self) -> int:
         return 1 if self.strategy.lower() == "single" else self.ranges
 
+    @property
+    def key_name(self) -> str:
+        return "_metadata.file_path" if self._by_files else self.field
+
+    @property
+    def key(self) -> Column:
+        return F.col(self.key_name) if self._by_files else column(self.field)
+
+    @property
+    def _by_files(self) -> bool:
+        return self.strategy.lower() == "files"
+
+    def bounds(self, rows: DataFrame) -> list[str]:
+        """The last key of every range but the final one, as text. No range is empty."""
+        if self._by_files and len(rows.inputFiles()) < 2:
+            return []
+        keys = rows.select(self.key.alias("key")).dropna()
+        sample = self._sample(keys.select("*", render(F.col("key"), keys.schema[0].dataType)))
+        return [text for key, text in self._quantiles(sample) if key != sample[-1].key]
+
+    def read(self, rows: DataFrame, bounds: Sequence[str], number: int) -> DataFrame:
+        """The rows of one range, by a filter that the source applies. Null keys are in range 0."""
+        if not bounds:
+            return rows
+        key, key_type = self.key, rows.select(self.key).schema[0].dataType
+
+        def bound(place: int) -> Column:
+            text = F.lit(bounds[place])
+            binary = key_type == BinaryType()
+            return F.unbase64(text) if binary else convert(text, StringType(), key_type)
+
+        if number == 0:
+            return rows.where(F.isnull(key) | (key <= bound(0)))
+        above = rows.where(key > bound(number - 1))
+        return above.where(key <= bound(number)) if number < len(bounds) else above
+
     def repartition(self, rows: DataFrame) -> DataFrame:
         """The rows with one Spark partition per range."""
-        return rows.repartitionByRange(self.count, column(self.field))
+        return rows.repartitionByRange(self.count, self.key)
 
     def describe(self, rows: DataFrame) -> DataFrame:
         """Rows of (range_no, min_key, max_key, row_count) for a field without nulls.
 
         Ranges are numbered from 0. Only one row per task and range is shuffled.
         """
-        keys = rows.select(column(self.field).alias("key"))
+        keys = rows.select(self.key.alias("key"))
         return keys.groupBy(self._range_no(keys, first=0).alias("range_no")).agg(
             *named(min_key="min(key)", max_key="max(key)", row_count="count(*)")
         )
@@ -53,7 +97,7 @@ class RangeSplit:
 
         Null keys form range 0, and the others are numbered from 1.
         """
-        keys = rows.select(column(self.field).alias("key"))
+        keys = rows.select(self.key.alias("key"))
         range_no = F.when(F.isnull("key"), 0).otherwise(self._range_no(keys.dropna(), first=1))
         per_key = keys.groupBy("key").agg(*named(key_rows="count(*)"))
         return per_key.groupBy(range_no.alias("range_no")).agg(
@@ -66,20 +110,23 @@ class RangeSplit:
         )
 
     def _range_no(self, keys: DataFrame, first: int) -> Column:
-        return _bisect(F.col("key"), self._cut_points(keys), first)
-
-    def _cut_points(self, keys: DataFrame) -> list:
-        """The last key of every range but the final one.
+        cuts = [row.key for row in self._quantiles(self._sample(keys))]
+        return _bisect(F.col("key"), cuts, first)
 
-        A hot key takes several quantiles and so ends one range; it is never torn apart.
-        """
+    def _sample(self, keys: DataFrame) -> list[Row]:
         total = keys.count() if self.count > 1 else 0
         if total == 0:
             return []
         share = min(1.0, self.count * SAMPLES_PER_RANGE / total)
-        sample = sorted(row.key for row in keys.sample(share, seed=0).collect())
+        return sorted(keys.sample(share, seed=0).collect())
+
+    def _quantiles(self, sample: list[Row]) -> list[Row]:
+        """The last sampled row of every range but the final one.
+
+        A hot key takes several quantiles and so ends one range; it is never torn apart.
+        """
         ranks = [ceil(step * len(sample) / self.count) for step in range(1, self.count)]
-        return sorted({sample[rank - 1] for rank in ranks})
+        return [row for row, _ in groupby(sample[rank - 1] for rank in ranks if rank)]
 
 
 def _bisect(key: Column, cuts: Sequence, first: int) -> Column:

@@ -1,48 +1,77 @@
-"""A restart drill: break a load off on purpose, to prove that resuming it loses nothing."""
+"""Drills: make a load fail or stop on purpose, to prove that it loses nothing."""
 
-from collections.abc import Sequence
+import logging
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from contextlib import suppress
 
 from pyspark.sql import DataFrame
 
 from docferry.ledger.store import Ledger
+from docferry.operators.ordering import with_row_number
+from docferry.operators.screening import BUCKET
+from docferry.plans.journal import RUN_LOG
 from docferry.plans.load import LoadPlan, LoadRun
 from docferry.sinks.staging import Staged
-from docferry.sinks.target import Outcome, TableTarget, WriteMode
+from docferry.sinks.target import Outcome, Target
 
 
 class Stopped(BaseException):
     """Stands for the end of the process, which a run can neither catch nor record."""
 
 
-class _FaultyTarget(TableTarget):
-    """Raises its ``fault`` at the worst moment: the files are written, but not yet committed."""
+class Drill(LoadRun):
+    """A run whose attempts break at the worst moment: with rows written, but not committed.
 
-    fault: BaseException | None = None
+    ``failures`` says how many attempts at a partition fail, each after half of its rows. The
+    process ends during the attempt at the partition ``stopped``.
+    """
 
-    def publish(self, staged: Staged, mode: WriteMode) -> Outcome:
-        if self.fault:
-            raise self.fault
-        return super().publish(staged, mode)
+    def __init__(
+        self,
+        source: DataFrame,
+        plan: LoadPlan,
+        target: Target,
+        ledger: Ledger,
+        run_log: logging.Logger = RUN_LOG,
+        *,
+        failures: Mapping[int, int],
+        stopped: int | None = None,
+    ):
+        super().__init__(source, plan, target, ledger, run_log)
+        self._failures, self._stopped = Counter(failures), stopped
+
+    def rows_of(self, wave: Sequence[int]) -> DataFrame:
+        rows = super().rows_of(wave)
+        if not any(self._failures[bucket] > 0 for bucket in wave):
+            return rows
+        numbered = with_row_number(rows, "_place", [BUCKET], self.key)
+        return numbered.where(numbered["_place"] <= rows.count() // 2).drop("_place")
+
+    def publish(self, part: Staged) -> Outcome:
+        if self._stopped in part.buckets:
+            raise Stopped
+        if failing := [bucket for bucket in part.buckets if self._failures[bucket] > 0]:
+            self._failures.subtract(failing)
+            raise OSError("the drill broke off the write")
+        return super().publish(part)
 
 
 def interrupted_load(
     source: DataFrame,
     plan: LoadPlan,
-    target: TableTarget,
+    target: Target,
     ledger: Ledger,
     *,
     completed: Sequence[int],
-    failing: int,
     stopped: int,
+    failing: int | None = None,
 ) -> None:
-    """Run a load that commits some buckets, fails in the next and is stopped in another."""
-    faulty = _FaultyTarget(target.store, target.name)
-    run = LoadRun(source, plan, faulty, ledger)
+    """Run a load that commits some partitions, may fail in the next and is stopped in another."""
+    failures = {} if failing is None else {failing: plan.attempts}
+    run = Drill(source, plan, target, ledger, failures=failures, stopped=stopped)
     run.write(completed)
     run.report.require_success()
-    faulty.fault = OSError("the restart drill refused the commit")
-    run.write([failing])
-    faulty.fault = Stopped()
+    run.write(list(failures))
     with suppress(Stopped):
         run.write([stopped])

@@ -5,40 +5,32 @@ default a new folder in ``spark.checkpoint.dir``.
 """
 
 from dataclasses import replace
-from math import ceil
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from docferry.datasets import (
-    PURCHASES,
-    TRANSACTION_KEY,
-    TRANSACTIONS,
-    mapped_transactions,
-    purchase_lines,
-)
+
+from docferry.datasets import PURCHASES, TRANSACTION_KEY, mapped_transactions, purchase_lines
 from docferry.functions.columns import named
-from docferry.functions.keys import DEFAULT_BUCKETS
+from docferry.functions.keys import DEFAULT_BUCKETS, key_bucket
+from docferry.ledger.states import PASS, RUN_KEY
 from docferry.ledger.store import Ledger
+from docferry.ledger.updates import attempt_reports
+from docferry.logs.ingest import log_file
+from docferry.operators.mapping import FlatMapping
 from docferry.operators.screening import NULL_KEY, POSITION, REASON, target_columns
 from docferry.plans import collections
-from docferry.plans.drill import interrupted_load
+from docferry.plans.drill import Drill, interrupted_load
 from docferry.plans.load import DUPLICATE_KEY, LoadPlan, LoadRun, run_load
 from docferry.plans.repair import repair
 from docferry.plans.report import LoadReport
 from docferry.plans.settings import Settings, read_settings
-from docferry.sinks.database import DatabaseTarget
 from docferry.sinks.embedded import embedded_url
-from docferry.sinks.hosts import Hosts
-from docferry.sinks.jdbc import Database
 from docferry.sinks.table_store import Layout, TableStore
 from docferry.sinks.target import TableTarget, WriteMode
 from docferry.sources.tables import SCHEMAS, read_table, table_path
-from docferry.storage import local_frame, work_folder
+from docferry.storage import Folder, local_frame, work_folder
 
 SETTINGS_DIR = Path(__file__).parent / "loads"
-ROWS_PER_TRANSACTION = 500_000
 URL_OPTION = "spark.docferry.database.url"
 
 
@@ -51,8 +43,10 @@ def _workspace(spark: SparkSession, work_dir: str | None) -> tuple[TableStore, L
     return TableStore(spark, f"{folder}/target"), Ledger(spark, f"{folder}/ledger")
 
 
-def _settings(spark: SparkSession, name: str, data_dir: str, work_dir: str | None) -> Settings:
-    variables = {"data_dir": data_dir, "work_dir": _work_dir(spark, work_dir)}
+def _settings(
+    spark: SparkSession, name: str, data_dir: str, work_dir: str | None, **others: object
+) -> Settings:
+    variables = {"data_dir": data_dir, "work_dir": _work_dir(spark, work_dir), **others}
     return read_settings(SETTINGS_DIR / f"{name}.toml", variables)
 
 
@@ -181,19 +175,49 @@ def migrate_stop_and_resume(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Break a load of the transactions off after ten buckets, and finish it from the ledger."""
-    source = read_table(spark, data_dir, "txn_docs")
-    store, ledger = _workspace(spark, work_dir)
-    target = TableTarget(store, "transactions_resumed")
-    plan = LoadPlan(
-        "store.txn_docs", TRANSACTIONS, key=TRANSACTION_KEY, unique_keys=True, progress_every=10_000
-    )
-    first = replace(plan, run_id=1, constants={"migration_run_id": 1})
-    interrupted_load(source, first, target, ledger, completed=range(10), failing=10, stopped=11)
-    second = replace(plan, run_id=2, constants={"migration_run_id": 2}, resume=1)
-    run_load(source, second, target, ledger).require_success()
+    settings = _settings(spark, "transactions_in_waves", data_dir, work_dir)
+    return _stop_and_resume(spark, settings, completed=range(10), failing=10, stopped=11)
+
+
+def migrate_by_key_ranges(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Load the transactions by ranges of their id, stop after twelve, and resume the others."""
+    settings = _settings(spark, "transactions_by_range", data_dir, work_dir)
+    return _stop_and_resume(spark, settings, completed=range(12), stopped=12)
+
+
+def _stop_and_resume(spark: SparkSession, settings: Settings, **interruption) -> DataFrame:
+    source, target = settings.source.read(spark), settings.target.connect(spark)
+    first = replace(settings.plan, run_id=1, constants={"migration_run_id": 1})
+    interrupted_load(source, first, target, settings.ledger(spark), **interruption)
+    second = replace(settings.plan, run_id=2, constants={"migration_run_id": 2}, resume=1)
+    replace(settings, plan=second).run(spark).require_success()
     return target.read()
 
 
+def migrate_with_retries(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Load the transactions through three failed attempts, and return the reports of all attempts.
+
+    The run's log is left as ``migration.log`` beside its target and ledger.
+    """
+    work_dir = _work_dir(spark, work_dir)
+    settings = _settings(spark, "transactions_retried", data_dir, work_dir)
+    source, plan = settings.source.read(spark), settings.plan
+    target, ledger = settings.target.connect(spark), settings.ledger(spark)
+    with log_file(Folder(spark, work_dir), "migration.log") as run_log:
+        run = Drill(source, plan, target, ledger, run_log, failures={3: 1, 10: 2})
+        run.complete().require_success()
+    stored = target.read()
+    bucket = key_bucket(stored.schema, plan.key, plan.buckets).cast("bigint")
+    counts = stored.groupBy(bucket.alias("partition_id")).count()
+    reports = attempt_reports(ledger.progress.read()).join(counts, "partition_id", "left")
+    stored_rows = named(stored_rows=f"IF(status = '{PASS}', nvl(count, 0), NULL)")
+    return reports.select("*", *stored_rows).drop(*RUN_KEY, "token_min", "count")
+
+
 def migrate_export_flat_quarantine(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
@@ -261,6 +285,7 @@ def migrate_to_database(
     hosts: str = "node-1,node-2,node-3",
     isolation: str = "READ_COMMITTED",
     batch_size: int = 1000,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Write the mapped transactions into a database, and return the rows that it then holds.
 
@@ -268,27 +293,46 @@ def migrate_to_database(
     the hosts. Without a URL this is a trial run on one machine, in which all hosts lead to the same
     embedded database.
     """
-    work_dir = _work_dir(spark, work_dir)
-    url = url or spark.conf.get(URL_OPTION, None) or embedded_url(spark, f"{work_dir}/embedded")
-    store, ledger = _workspace(spark, work_dir)
-    target = DatabaseTarget(
-        store, "transactions", Database(url, Hosts.parse(hosts), isolation, batch_size)
+    connection = {"hosts": hosts, "isolation": isolation, "batch_size": batch_size}
+    settings = _database_settings(
+        spark, "transactions_to_database", data_dir, work_dir, url, buckets=buckets, **connection
     )
-    # A hash leads the key. It gives even ranges for parallel reads, and keeps ids apart that differ
-    # only in trailing blanks, which many databases ignore.
-    source = read_table(spark, data_dir, "txn_docs").withColumn("id_hash", F.crc32("_id"))
-    buckets = max(DEFAULT_BUCKETS, ceil(source.count() / ROWS_PER_TRANSACTION))
-    plan = LoadPlan(
-        "store.txn_docs",
-        replace(TRANSACTIONS, strip_nul=("status",)),
-        key=["id_hash", "id"],
+    settings.run(spark).require_success()
+    return settings.target.connect(spark).read()
+
+
+def migrate_database_replace(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    url: str | None = None,
+    hosts: str = "node-1,node-2,node-3",
+) -> DataFrame:
+    """Fill a database table from the flat target, upsert the feed into it, and read it back.
+
+    ``url`` and ``hosts`` are as for :func:`migrate_to_database`.
+    """
+    settings = _database_settings(spark, "feed_to_database", data_dir, work_dir, url, hosts=hosts)
+    target, ledger = settings.target.connect(spark), settings.ledger(spark)
+    filling = LoadPlan(
+        "store.txn_target",
+        FlatMapping(),
+        key=TRANSACTION_KEY,
         truncate=True,
         unique_keys=True,
-        buckets=buckets,
+        buckets=settings.plan.buckets,
     )
-    run_load(source, plan, target, ledger).require_success()
-    ranges = {"partitionColumn": "id_hash", "lowerBound": 0, "upperBound": 2**32}
-    return target.read(**ranges, numPartitions=buckets).drop("id_hash")
+    run_load(read_table(spark, data_dir, "txn_target"), filling, target, ledger).require_success()
+    settings.run(spark).require_success()
+    return target.read()
+
+
+def _database_settings(
+    spark: SparkSession, name: str, data_dir: str, work_dir: str | None, url: str | None, **others
+) -> Settings:
+    work_dir = _work_dir(spark, work_dir)
+    url = url or spark.conf.get(URL_OPTION, None) or embedded_url(spark, f"{work_dir}/embedded")
+    return _settings(spark, name, data_dir, work_dir, url=url, **others)
 
 
 def repair_target(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -4,9 +4,13 @@ The log messages are the ones that :mod:`docferry.logs` analyses.
 """
 
 import logging
-from collections.abc import Sequence
+import re
+import threading
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
+from pyspark.sql import Row
+
 from docferry.ledger.states import ENDED, FAIL, FAILED, NOT_STARTED, PASS, RUN_TYPE, STARTED
 from docferry.ledger.store import Ledger, LedgerBatch
 from docferry.logs.lines import COPY_COMPLETED, INSERT_COMPLETED
@@ -14,14 +18,25 @@ from docferry.plans.report import LoadReport
 from docferry.sinks.staging import Counts
 from docferry.sinks.target import Outcome, WriteMode
 
-log = logging.getLogger(__name__)
+RUN_LOG = logging.getLogger(__name__)
+
+# What a run's text notes for the run that resumes it.
+BUCKETS, SNAPSHOT = "Buckets", "Snapshot"
+
 
-# Ends every run's text, since a run can only be resumed with the same number of buckets.
-BUCKETS_LABEL = "  Buckets: "
+def noted(run: Row, label: str) -> str | None:
+    """What a recorded run noted under a label."""
+    found = re.search(rf"(?m)^  {label}: (.+)$", run.run_info or "")
+    return found and found[1]
 
 
 class Journal:
-    """The record of one run. Creating it starts the run, with all ``pending`` buckets to do."""
+    """The record of one run. Creating it starts the run, with all ``pending`` buckets to do.
+
+    With ``progress_every``, each start, result and progress mark is also stored as a status
+    report. ``ranges`` are the bounds of the partitions, if these are key ranges. Several threads
+    may use a journal at once.
+    """
 
     def __init__(
         self,
@@ -31,79 +46,126 @@ class Journal:
         buckets: int,
         pending: Sequence[int],
         prev_run_id: int = 0,
+        *,
+        progress_every: int = 0,
+        ranges: Sequence[Mapping[str, object]] = (),
+        log: logging.Logger = RUN_LOG,
     ):
-        self.report = report
-        self._ledger = ledger
+        self.report, self.log = report, log
+        self._ledger, self._every = ledger, progress_every
         self._inserts = mode is WriteMode.INSERT_IGNORE
         self._key = {"table_name": report.table_name, "run_id": report.run_id}
-        self._wave_start = report.started_at
+        self._lock = threading.Lock()
+        self._started: dict[int, datetime] = {}
+        self._written: dict[int, int] = {}
         self._run = self._key | {
             "run_type": RUN_TYPE,
             "prev_run_id": prev_run_id,
             "start_time": report.started_at,
-            "run_info": f"{BUCKETS_LABEL}{buckets}\n",
+            "run_info": f"  {BUCKETS}: {buckets}\n",
             "status": STARTED,
         }
-        ledger.record([self._run], [self._partition(bucket, NOT_STARTED) for bucket in pending])
+        partitions = [self._partition(bucket, NOT_STARTED) for bucket in pending]
+        ledger.record([self._run], partitions, ranges=[self._key | bounds for bounds in ranges])
         message = "Initialized run %d for table %s with %d partitions"
         log.info(message, report.run_id, report.table_name, len(pending))
 
+    def note(self, label: str, value: str) -> None:
+        """Leave a note in the run's row."""
+        self._run["run_info"] += f"  {label}: {value}\n"
+        self._ledger.record([self._run])
+
     def begin(self, wave: Sequence[int]) -> None:
-        """Note that these buckets are being written."""
-        self._wave_start = datetime.now(UTC)
-        for bucket in wave:
-            log.info("Partition %d: Starting execution", bucket)
-        self._mark([self._partition(bucket, STARTED) for bucket in wave])
-
-    def settle(self, wave: Sequence[int], outcome: Outcome) -> None:
-        """Note how the buckets fared; those that the outcome does not name had no rows."""
-        rows = []
-        for bucket in wave:
-            if bucket in outcome.failed:
-                rows.append(self._failed(bucket, outcome.failed[bucket]))
-            else:
+        """Note that an attempt at these buckets starts."""
+        with self._lock:
+            for bucket in wave:
+                self._started[bucket], self._written[bucket] = datetime.now(UTC), 0
+                self.report.outcome.failed.pop(bucket, None)
+                self.log.info("Partition %d: Starting execution", bucket)
+            self._mark([self._partition(bucket, STARTED) for bucket in wave])
+
+    def advance(self, written: Mapping[int, int]) -> None:
+        """Report each multiple of ``progress_every`` that the running attempts have now reached."""
+        with self._lock:
+            every, reports = self._every, []
+            for bucket, rows in sorted(written.items()):
+                marks = range((self._written[bucket] // every + 1) * every, rows + 1, every)
+                reports += [self._partition(bucket, STARTED, f"rows_written={n}") for n in marks]
+                self._written[bucket] = rows
+            if reports:
+                self._record(reports=reports)
+
+    def settle(
+        self, wave: Sequence[int], outcome: Outcome, keys: Mapping[int, list[str]] | None = None
+    ) -> None:
+        """Note how the buckets fared; those that the outcome does not name had no rows.
+
+        ``keys`` are a few of each bucket's keys, from which overlapping partitions can be told.
+        """
+        with self._lock:
+            rows = []
+            for bucket in wave:
+                if bucket in outcome.failed:
+                    undone = outcome.undone.get(bucket, Counts(self._written.get(bucket, 0)))
+                    rows.append(self._failed(bucket, outcome.failed[bucket], undone))
+                    continue
                 rows.append(self._passed(bucket, outcome.passed.get(bucket, Counts())))
-        self._mark(rows)
+                if keys is not None:
+                    sample = keys.get(bucket, [])
+                    message = "Partition %d sample PKs (first %d): %s"
+                    self.log.info(message, bucket, len(sample), ", ".join(sample))
+            self._mark(rows)
 
     def end(self) -> LoadReport:
-        """End the run with its summary; as failed, if a bucket failed."""
+        """End the run with its summary; as failed, if a bucket or a check failed."""
         report, now = self.report, datetime.now(UTC)
         report.elapsed_seconds = int((now - report.started_at).total_seconds())
+        summary = report.summary()
         ending = {
             "end_time": now,
-            "run_info": report.summary() + self._run["run_info"],
-            "status": FAILED if report.outcome.failed else ENDED,
+            "run_info": summary + self._run["run_info"],
+            "status": FAILED if report.problems else ENDED,
         }
         self._ledger.record([self._run | ending])
-        log.info("Ended run %d for table %s%s", report.run_id, report.table_name, report.summary())
-        if report.outcome.failed:
-            log.error("Migration failed: %d partitions were not loaded", len(report.outcome.failed))
+        self.log.info("Ended run %d for table %s%s", report.run_id, report.table_name, summary)
+        if failed := report.outcome.failed:
+            self.log.error("Migration failed: %d partitions were not loaded", len(failed))
+        elif report.problems:
+            self.log.error("Migration failed: %s", "; ".join(report.problems))
         return report
 
     def _passed(self, bucket: int, counts: Counts) -> dict:
         self.report.outcome.passed[bucket] = counts
         if self._inserts:
             processed = counts.written + counts.duplicates
-            log.info(INSERT_COMPLETED, bucket, processed, counts.written, counts.duplicates)
+            self.log.info(INSERT_COMPLETED, bucket, processed, counts.written, counts.duplicates)
         else:
-            log.info(COPY_COMPLETED, bucket, counts.written, counts.skipped)
+            self.log.info(COPY_COMPLETED, bucket, counts.written, counts.skipped)
         mode = "INSERT" if self._inserts else "COPY"
-        text = f"rows_written={counts.written},rows_skipped={counts.skipped},mode={mode}"
-        return self._partition(bucket, PASS, text)
+        return self._partition(bucket, PASS, f"{_counters(counts)},mode={mode}")
 
-    def _failed(self, bucket: int, error: str) -> dict:
+    def _failed(self, bucket: int, error: str, undone: Counts) -> dict:
         self.report.outcome.failed[bucket] = error
-        log.error("Error executing partition %d: %s", bucket, error)
-        return self._partition(bucket, FAIL, f"error={error},rows_written=0,rows_skipped=0")
+        self.log.error("Error executing partition %d: %s", bucket, error)
+        return self._partition(bucket, FAIL, f"error={error},{_counters(undone)}")
 
     def _partition(self, bucket: int, status: str, run_info: str | None = None) -> dict:
         place = dict.fromkeys(("token_min", "token_max", "partition_id"), bucket)
-        state = {"status": status, "start_time": self._wave_start, "run_info": run_info}
+        start_time = self._started.get(bucket, self.report.started_at)
+        state = {"status": status, "start_time": start_time, "run_info": run_info}
         return self._key | place | state
 
     def _mark(self, partitions: list[dict]) -> None:
+        if partitions:
+            self._record(partitions=partitions, reports=partitions if self._every else ())
+
+    def _record(self, **rows: Sequence[dict]) -> None:
         # A lost status only makes a resumed run repeat the bucket; that is no reason to stop.
         try:
-            self._ledger.record(partitions=partitions)
+            self._ledger.record(**rows)
         except Exception:
-            log.warning("Could not record the state of some partitions", exc_info=True)
+            self.log.warning("Could not record the state of some partitions", exc_info=True)
+
+
+def _counters(counts: Counts) -> str:
+    return f"rows_written={counts.written},rows_skipped={counts.skipped}"

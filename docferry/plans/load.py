@@ -1,33 +1,44 @@
 """One run of a load: map a collection, write it bucket by bucket, record and validate it."""
 
 import logging
-import re
+import threading
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, field, replace
+from functools import partial, reduce
+from itertools import batched, pairwise
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Observation, Row
+from pyspark.sql import Column, DataFrame, Observation, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docferry.functions.columns import column, named, quoted
-from docferry.functions.keys import DEFAULT_BUCKETS
+from docferry.functions.keys import DEFAULT_BUCKETS, key_text
+from docferry.ledger.states import STARTED
 from docferry.ledger.store import Ledger
 from docferry.operators import screening
 from docferry.operators.constants import Constant, literals
 from docferry.operators.mapping import DocumentMapping, Mapping, MappingError, require_fields
+from docferry.operators.ranges import RangeSplit
 from docferry.operators.screening import BUCKET
-from docferry.plans.journal import BUCKETS_LABEL, Journal
+from docferry.plans.journal import BUCKETS, RUN_LOG, SNAPSHOT, Journal, noted
+from docferry.plans.progress import watched
 from docferry.plans.report import LoadReport
 from docferry.reconcile.checksums import compare_sample, key_sample
-from docferry.sinks.staging import Counts, Staged, quarantine_name, stage
+from docferry.session import in_parallel
+from docferry.sinks.staging import Counts, Staged, quarantine_name
 from docferry.sinks.target import Outcome, Target, WriteMode, error_text
-from docferry.storage import materialize, observed
+from docferry.storage import Folder, observed, work_folder
 
 log = logging.getLogger(__name__)
 
 LATEST = "latest"
 DUPLICATE_KEY = "duplicate key"
+LOGGED_KEYS = 10
+
+# Marks a snapshot as whole, and says which columns it has.
+_SHAPE_FILE = "_shape"
 
 
 @dataclass(frozen=True)
@@ -41,11 +52,17 @@ class LoadPlan:
         order_by: The integer or timestamp field that says which row of a key came first.
         unique_keys: Whether the source enforces the key. Then a load needs no shuffle of its own.
         buckets: Into how many partitions the keys are hashed. Each is committed and resumed whole.
-        buckets_per_commit: How many buckets one Spark job writes; by default all. Smaller waves
-            lose less work when a run stops.
-        snapshot_source: Whether to read the source only once, into a work folder. This suits
-            sources that are slow or change, since waves and checks otherwise read them again.
-        progress_every: After how many rows of a bucket progress is recorded; 0 for never.
+        split: Make the partitions ranges of the source instead. Each reads only its own rows, and
+            is committed as it ends. The source must enforce the key.
+        buckets_per_commit: How many partitions one Spark job writes; by default all buckets, or
+            one range. Smaller waves lose less work when a run stops.
+        parallel_waves: How many such jobs run side by side.
+        snapshot_source: Whether to read the source once into a work folder, from which the waves
+            draw, and also a run that resumes this one after a stop. By default that is done
+            whenever hashed buckets are written in several waves.
+        attempts: How often a partition is tried before it counts as failed.
+        progress_every: After how many rows of a partition progress is reported; 0 for never.
+        partition_column: The name of an audit column for the number of each row's partition.
         validate: Whether to check the row counts, and the checksums of ``sample_size`` keys.
         run_id: The id of the run; by default the time in epoch seconds.
         resume: The id of the run whose unfinished buckets to load, or ``"latest"``.
@@ -60,9 +77,13 @@ class LoadPlan:
     order_by: str | None = None
     unique_keys: bool = False
     buckets: int = DEFAULT_BUCKETS
+    split: RangeSplit | None = None
     buckets_per_commit: int | None = None
-    snapshot_source: bool = False
+    parallel_waves: int = 4
+    snapshot_source: bool | None = None
+    attempts: int = 1
     progress_every: int = 0
+    partition_column: str | None = None
     validate: bool = True
     sample_size: int = 0
     run_id: int | None = None
@@ -76,12 +97,18 @@ class LoadPlan:
             raise ValueError("A resumed run cannot empty the target, which holds finished buckets")
         if self.buckets < 1 or self.wave_size < 1:
             raise ValueError("A load needs at least one bucket, and at least one per commit")
+        if self.attempts < 1 or self.parallel_waves < 1:
+            raise ValueError("attempts and parallel_waves must be at least 1")
+        if self.split and (self.snapshot_source or not self.unique_keys):
+            raise ValueError("A load by ranges needs unique_keys, and takes no snapshot")
         if self.progress_every < 0 or self.sample_size < 0:
             raise ValueError("progress_every and sample_size cannot be negative")
 
     @property
     def wave_size(self) -> int:
-        return self.buckets if self.buckets_per_commit is None else self.buckets_per_commit
+        if self.buckets_per_commit is None:
+            return 1 if self.split else self.buckets
+        return self.buckets_per_commit
 
     def with_key(self, source: DataFrame, target: Target) -> Self:
         """The plan with its key resolved: its own, or the target's, or else the first column."""
@@ -91,11 +118,15 @@ class LoadPlan:
             log.warning("Neither the settings nor the target name a key; using %s", key)
         return replace(self, key=key)
 
-    def screen(self, source: DataFrame) -> DataFrame:
-        """Every source row, mapped and with the constants, marked as usable or not."""
+    def screen(self, source: DataFrame, range_no: int | None = None) -> DataFrame:
+        """Every source row, mapped and with the audit columns, marked as usable or not."""
         position = _arrival_position(source, self.order_by) if self.order_by else None
-        projection, constants = self.mapping.project(source), literals(self.constants)
-        return screening.screen(projection, self.key, self.buckets, position, constants)
+        numbered = {self.partition_column: F.lit(0)} if self.partition_column else {}
+        projection, audit = self.mapping.project(source), numbered | literals(self.constants)
+        rows = screening.screen(projection, self.key, self.buckets, position, audit)
+        if range_no is not None:
+            rows = rows.withColumn(BUCKET, F.lit(range_no))
+        return rows.withColumn(self.partition_column, F.col(BUCKET)) if numbered else rows
 
     def settle(self, screened: DataFrame) -> DataFrame:
         """Screened rows with only that row of each key which the write mode keeps."""
@@ -106,7 +137,7 @@ class LoadPlan:
     def expected_rows(self, source: DataFrame) -> DataFrame:
         """What a faithful copy of the source holds, apart from the audit columns."""
         kept = self.settle(screening.usable(self.screen(source)))
-        return screening.target_columns(kept).drop(*self.constants)
+        return screening.target_columns(kept).drop(*self.constants, self.partition_column or "")
 
 
 def run_load(source: DataFrame, plan: LoadPlan, target: Target, ledger: Ledger) -> LoadReport:
@@ -117,99 +148,177 @@ def run_load(source: DataFrame, plan: LoadPlan, target: Target, ledger: Ledger)
 class LoadRun:
     """A run in progress. Creating it checks the plan, prepares the target and opens the record."""
 
-    def __init__(self, source: DataFrame, plan: LoadPlan, target: Target, ledger: Ledger):
+    def __init__(
+        self,
+        source: DataFrame,
+        plan: LoadPlan,
+        target: Target,
+        ledger: Ledger,
+        run_log: logging.Logger = RUN_LOG,
+    ):
         plan = plan.with_key(source, target)
-        self._plan, self._target, self._ledger = plan, target, ledger
+        self._source, self._plan, self._target = source, plan, target
+        self._spark, self._lock = source.sparkSession, threading.Lock()
         self.key = list(plan.key)
         self.screened = plan.screen(source)
         self._schema = screening.target_columns(self.screened).schema
 
         run_id = ledger.new_run_id([plan.name], plan.run_id)
         previous = _run_to_resume(ledger, plan)
-        self.pending = ledger.pending_buckets(previous, plan.buckets)
-        if plan.snapshot_source and self.pending:
-            folders = [BUCKET] if plan.wave_size < len(self.pending) else []
-            self.screened = materialize(self._rows_of(self.pending), "source", folders)
+        self._bounds = _range_bounds(source, plan, ledger, previous)
+        self._partitions = len(self._bounds) + 1 if plan.split else plan.buckets
+        if previous and (had := noted(previous, BUCKETS)) and int(had) != self._partitions:
+            raise ValueError(f"Run {previous.run_id} had {had} buckets, not {self._partitions}")
+        self.pending = ledger.pending_buckets(previous, self._partitions)
         target.open(self._schema, self.key, truncate=plan.truncate)
         if plan.truncate and quarantine_name(target.name) in target.store.layouts():
             target.store.table(quarantine_name(target.name)).truncate()
 
         self.report = LoadReport(plan.name, run_id)
         self._written: list[str] = []
-        prev_run_id = previous.run_id if previous else 0
         self._journal = Journal(
-            ledger, self.report, plan.mode, plan.buckets, self.pending, prev_run_id
+            ledger,
+            self.report,
+            plan.mode,
+            self._partitions,
+            self.pending,
+            previous.run_id if previous else 0,
+            progress_every=plan.progress_every,
+            ranges=_range_rows(plan.split, self._bounds) if plan.split else (),
+            log=run_log,
         )
+        several_scans = not plan.split and plan.wave_size < plan.buckets
+        wanted = several_scans if plan.snapshot_source is None else plan.snapshot_source
+        if wanted and self.pending:
+            self._use_snapshot(previous)
 
     def complete(self) -> LoadReport:
-        """Write the pending buckets wave by wave, validate the result and end the run."""
-        while self.pending:
-            self.write(self.pending[: self._plan.wave_size])
+        """Write the pending partitions, validate the result and end the run."""
+        self.write(self.pending)
         if self._plan.validate:
             self.report.check_counts()
             if self._plan.sample_size and self._written:
                 self.report.checksums_match = self._checksums_match()
         return self._journal.end()
 
-    def write(self, wave: Sequence[int]) -> None:
-        """Write some buckets with one Spark job, and record each as passed or failed."""
-        self.pending = sorted(set(self.pending).difference(wave))
+    def write(self, partitions: Sequence[int]) -> None:
+        """Write some partitions wave by wave, and record each as passed or failed when it ends."""
+        plan, partitions = self._plan, [number for number in partitions if number in self.pending]
+        self.pending = sorted(set(self.pending).difference(partitions))
+        waves = [partial(self._write_wave, wave) for wave in batched(partitions, plan.wave_size)]
+        in_parallel(self._spark, *waves, at_once=plan.parallel_waves)
+
+    def rows_of(self, wave: Sequence[int]) -> DataFrame:
+        """The screened rows that an attempt at some partitions writes."""
+        if split := self._plan.split:
+            parts = [self._plan.screen(split.read(self._source, self._bounds, n), n) for n in wave]
+            return reduce(DataFrame.union, parts)
+        if len(wave) == self._partitions:
+            return self.screened
+        return screening.in_buckets(self.screened, wave)
+
+    def publish(self, part: Staged) -> Outcome:
+        """Commit the staged rows of some partitions."""
+        return self._target.publish(part, self._plan.mode)
+
+    def _use_snapshot(self, previous: Row | None) -> None:
+        """Read from the snapshot that a stopped run left, or else take one."""
+        path = noted(previous, SNAPSHOT) if previous and previous.status == STARTED else None
+        schema, shape = self.screened.schema, self.screened.schema.simpleString().encode()
+        left = path and Folder(self._spark, path)
+        if not (left and left.exists(_SHAPE_FILE) and left.read(_SHAPE_FILE) == shape):
+            path = work_folder(self._spark, "source")
+            try:
+                rows = screening.in_buckets(self.screened, self.pending)
+                folders = [BUCKET] if self._plan.wave_size < self._partitions else []
+                rows.write.partitionBy(*folders).parquet(path)
+            except Exception as error:
+                log.warning("Each wave reads the source; no snapshot: %s", error_text(error))
+                return
+            Folder(self._spark, path).publish(_SHAPE_FILE, shape)
+        self._journal.note(SNAPSHOT, path)
+        stored = self._spark.read.schema(schema).parquet(path)
+        self.screened = stored.withColumns(literals(self._plan.constants))
+
+    def _write_wave(self, wave: Sequence[int]) -> None:
+        for _ in range(self._plan.attempts):
+            # A repeated key would only fail again.
+            conflicts = self._attempt(wave)
+            wave = [n for n in wave if n in self.report.outcome.failed and n not in conflicts]
+            if not wave:
+                return
+
+    def _attempt(self, wave: Sequence[int]) -> dict[int, str]:
+        """Stage some partitions with one Spark job and commit them; return their key conflicts."""
         self._journal.begin(wave)
         try:
             conflicts = self._conflicts(wave)
             clean = [bucket for bucket in wave if bucket not in conflicts]
-            outcome = self._commit(clean) if clean else Outcome()
-            outcome.failed |= conflicts
+            parts = self._stage(clean) if clean else []
         except Exception as error:
             log.debug("Could not write partitions %s", wave, exc_info=True)
-            outcome = Outcome(failed=dict.fromkeys(wave, error_text(error)))
-        self._journal.settle(wave, outcome)
-
-    def _rows_of(self, buckets: Sequence[int]) -> DataFrame:
-        if len(buckets) == self._plan.buckets:
-            return self.screened
-        return screening.in_buckets(self.screened, buckets)
+            self._journal.settle(wave, Outcome(failed=dict.fromkeys(wave, error_text(error))))
+            return {}
+        keys = self._logged_keys(parts) if self._journal.log.isEnabledFor(logging.INFO) else None
+        self._journal.settle(list(conflicts), Outcome(failed=conflicts))
+        commits = [partial(self._commit, part, keys) for part in parts]
+        in_parallel(self._spark, *commits, at_once=self._target.concurrency)
+        return conflicts
 
     def _conflicts(self, wave: Sequence[int]) -> dict[int, str]:
-        if self._plan.mode is not WriteMode.APPEND:
-            return {}
         stored, unique = self._target.rows_to_check(), self._plan.unique_keys
-        found = screening.conflicting_buckets(self._rows_of(wave), stored, self.key, unique=unique)
+        if self._plan.mode is not WriteMode.APPEND or (unique and stored is None):
+            return {}
+        found = screening.conflicting_buckets(self.rows_of(wave), stored, self.key, unique=unique)
         return {bucket: f"{DUPLICATE_KEY} ({example})" for bucket, example in found.items()}
 
-    def _commit(self, wave: Sequence[int]) -> Outcome:
-        plan, target, scan = self._plan, self._target, Observation()
-        rows = plan.settle(self._rows_of(wave).observe(scan, *named(rows="count(*)")))
+    def _stage(self, wave: Sequence[int]) -> list[Staged]:
+        plan, target, read, scan = self._plan, self._target, self.rows_of(wave), Observation()
+        rows = plan.settle(read.observe(scan, *named(rows="count(*)")))
         if plan.mode is WriteMode.INSERT_IGNORE and (stored := target.rows_to_check()) is not None:
             rows = screening.flag_known(rows, stored, self.key)
-        staged = stage(target.store, rows)
-        rows_read = self._rows_read(wave, observed(scan).get("rows"), staged)
-        if plan.progress_every:
-            written = {bucket: counts.written for bucket, counts in staged.buckets.items()}
-            run_id = self.report.run_id
-            self._ledger.record_progress(plan.name, run_id, written, plan.progress_every)
-        if staged.total.set_aside:
-            target.store.commit(staged.quarantine(target.name))
-        outcome = target.publish(staged, plan.mode)
-        undone = sum((staged.buckets[bucket] for bucket in outcome.failed), Counts())
-        self.report.rows_read += rows_read - undone.written - undone.skipped
-        self._written += staged.accepted
-        return outcome
-
-    def _rows_read(self, wave: Sequence[int], scanned: int | None, staged: Staged) -> int:
-        """The rows counted during the scan. A repeated stage counts twice, so doubt is checked."""
-        if scanned == staged.total.written + staged.total.skipped:
-            return scanned
-        return self._rows_of(wave).count()
+        watch = watched(rows, self._journal.advance) if plan.progress_every else nullcontext(rows)
+        with watch as rows:
+            parts = target.stage(rows, wave)
+        # A repeated stage counts its rows twice, so a count in doubt is taken again.
+        total, scanned = sum((part.total for part in parts), Counts()), observed(scan).get("rows")
+        self._count_read(scanned if scanned == total.written + total.skipped else read.count())
+        return parts
+
+    def _commit(self, part: Staged, keys: dict[int, list[str]] | None) -> None:
+        buckets = list(part.buckets)
+        try:
+            outcome = self.publish(part)
+            self._written.extend(part.accepted)
+        except Exception as error:
+            log.debug("Could not commit partitions %s", buckets, exc_info=True)
+            outcome = Outcome({}, dict.fromkeys(buckets, error_text(error)), dict(part.buckets))
+            self._count_read(-part.total.written - part.total.skipped)
+        self._journal.settle(buckets, outcome, keys)
+
+    def _count_read(self, rows: int) -> None:
+        with self._lock:
+            self.report.rows_read += rows
+
+    def _staged_keys(self, folders: Sequence[str]) -> DataFrame:
+        schema = T.StructType([self.screened.schema[name] for name in (*self.key, BUCKET)])
+        return self._spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+
+    def _logged_keys(self, parts: Sequence[Staged]) -> dict[int, list[str]]:
+        """The first keys of each staged partition, as text."""
+        if not (folders := [folder for part in parts for folder in part.accepted]):
+            return {}
+        keys = self._staged_keys(folders).select(BUCKET, key_text(self.key).alias("text"))
+        place = F.row_number().over(Window.partitionBy(BUCKET).orderBy("text"))
+        firsts = keys.withColumn("place", place).where(F.col("place") <= LOGGED_KEYS)
+        return dict(firsts.groupBy(BUCKET).agg(F.sort_array(F.collect_list("text"))).collect())
 
     def _checksums_match(self) -> bool:
         """Map a sample of the written keys again from the source, and compare with the target."""
-        schema = T.StructType([self.screened.schema[name] for name in (*self.key, BUCKET)])
-        written = self._target.store.spark.read.schema(schema).parquet(*self._written)
-        committed = written.where(~F.col(BUCKET).isin(list(self.report.outcome.failed)))
-        keys = key_sample(committed.drop(BUCKET), self.key, self._plan.sample_size)
+        written = self._staged_keys(self._written).drop(BUCKET)
+        keys = key_sample(written, self.key, self._plan.sample_size)
         versions = screening.usable(self.screened).join(keys, self.key, "left_semi")
-        names = [quoted(name) for name in self._schema.names]
+        names = [quoted(name) for name in self._schema.names if name != self._plan.partition_column]
         expected = self._plan.settle(versions).select(*names)
         return compare_sample(expected, self._target.lookup(keys).select(*names), self.key).passed
 
@@ -231,7 +340,23 @@ def _run_to_resume(ledger: Ledger, plan: LoadPlan) -> Row | None:
     run = ledger.find_run(plan.name, None if plan.resume == LATEST else plan.resume)
     if run is None:
         log.warning("Table %s has no run '%s'; loading all partitions", plan.name, plan.resume)
-    elif noted := re.search(rf"{BUCKETS_LABEL}(\d+)", run.run_info or ""):
-        if int(noted[1]) != plan.buckets:
-            raise ValueError(f"Run {run.run_id} had {noted[1]} buckets, not {plan.buckets}")
     return run
+
+
+def _range_bounds(
+    source: DataFrame, plan: LoadPlan, ledger: Ledger, previous: Row | None
+) -> list[str]:
+    """The cut points of a load by ranges: those of the resumed run, or else new ones."""
+    if previous is None:
+        return plan.split.bounds(source) if plan.split else []
+    split_by, bounds = ledger.range_bounds(previous) or (None, [])
+    if split_by != (plan.split and plan.split.key_name):
+        raise ValueError(f"Run {previous.run_id} was split by {split_by or 'hash'}, unlike this")
+    return bounds
+
+
+def _range_rows(split: RangeSplit, bounds: Sequence[str]) -> list[dict]:
+    return [
+        {"partition_id": number, "split_by": split.key_name, "above": above, "up_to": up_to}
+        for number, (above, up_to) in enumerate(pairwise([None, *bounds, None]))
+    ]

@@ -45,8 +45,12 @@ class LoadReport:
         for bucket, error in self.outcome.failed.items():
             by_error[error].append(bucket)
         found = [f"partitions {buckets}: {error}" for error, buckets in by_error.items()]
+        return found + [f"{name} differ" for name, passed in self._checks.items() if not passed]
+
+    @property
+    def _checks(self) -> dict[str, bool]:
         checks = {"row counts": self.counts_match, "sampled checksums": self.checksums_match}
-        return found + [f"{name} differ" for name, passed in checks.items() if passed is False]
+        return {name: passed for name, passed in checks.items() if passed is not None}
 
     def check_counts(self) -> None:
         """Validate that the rows written equal the rows read minus the rows skipped."""
@@ -68,7 +72,7 @@ class LoadReport:
         return self
 
     def summary(self) -> str:
-        """The counters as the text that the ledger and the log keep."""
+        """The counters and checks as the text that the ledger and the log keep."""
         counts = self.counts
         skips = {"duplicate": counts.duplicates, **counts.set_aside}
         reasons = "".join(f"  Skipped as {why}: {rows}\n" for why, rows in skips.items() if rows)
@@ -81,4 +85,8 @@ class LoadReport:
             self.elapsed_seconds,
             self.rows_per_sec,
         )
-        return SUMMARY % figures + reasons
+        verdicts = "".join(
+            f"  Validation: {name} {'match' if passed else 'differ'}\n"
+            for name, passed in self._checks.items()
+        )
+        return SUMMARY % figures + reasons + verdicts

@@ -81,8 +81,11 @@ class Settings:
 
     def run(self, spark: SparkSession) -> LoadReport:
         """Read the source and load it."""
-        ledger = Ledger(spark, self.ledger_path or work_folder(spark, "ledger"))
-        return run_load(self.source.read(spark), self.plan, self.target.connect(spark), ledger)
+        target, ledger = self.target.connect(spark), self.ledger(spark)
+        return run_load(self.source.read(spark), self.plan, target, ledger)
+
+    def ledger(self, spark: SparkSession) -> Ledger:
+        return Ledger(spark, self.ledger_path or work_folder(spark, "ledger"))
 
 
 def read_settings(path: str | Path, variables: Mapping[str, str] | None = None) -> Settings:
@@ -157,6 +160,8 @@ def _settings(content: dict, now: datetime) -> Settings:
         return {"validate": enabled and target.validate, "sample_size": sample_size}
 
     target = section("target", _target)
+    if isinstance(split := content.get("load", {}).get("split"), dict):
+        content["load"]["split"] = _build("load.split", RangeSplit, split)
     plan = section(
         "load",
         LoadPlan,

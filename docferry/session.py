@@ -15,6 +15,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With a file open for each outcome, a loading task need not sort its rows to write them.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 
@@ -28,15 +30,11 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("docferry").config(map=options).getOrCreate()
 
 
-def set_default(spark: SparkSession, option: str, value: str) -> None:
-    """Set a SQL option unless the session does. It stays set, since other jobs may be under way."""
-    if spark.conf.get(option, None) is None:
-        spark.conf.set(option, value)
-
-
-def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> list:
+def in_parallel(
+    spark: SparkSession, *actions: Callable[[], object], at_once: int = CONCURRENT_JOBS
+) -> list:
     """Run independent Spark actions side by side, so that small ones share the cluster."""
     inheriting = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheriting(action)) for action in actions]
     return [future.result() for future in futures]

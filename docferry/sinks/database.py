@@ -1,16 +1,16 @@
 """A table of a relational database as the target of a load.
 
-Each bucket is one transaction on the host whose turn it is. Into an empty table a task writes its
-bucket directly. Otherwise, or if that breaks off, the rows go to a transfer table first, from where
-plain SQL merges each bucket. That way also survives a task which commits and is then run again.
+Each bucket is one transaction on the host whose turn it is, whatever its size. Into a table that
+began empty a task writes its bucket directly. Otherwise the task writes it to a transfer table,
+from where plain SQL merges it, since Spark's JDBC writer can only insert. Both ways survive a task
+which commits and is then run again.
 """
 
 import logging
-from collections import defaultdict
+import threading
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
-from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -19,19 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docferry.functions.columns import column, quoted
+from docferry.functions.keys import key_digest
 from docferry.operators.mapping import require_fields
-from docferry.operators.screening import BUCKET, in_buckets
-from docferry.session import in_parallel
 from docferry.sinks.jdbc import Database, TableInfo
-from docferry.sinks.staging import Counts, Staged
+from docferry.sinks.staging import Staged, stage_buckets
 from docferry.sinks.table_store import TableStore
 from docferry.sinks.target import Outcome, Target, WriteMode, error_text
 from docferry.storage import local_frame, unique_name
 
 log = logging.getLogger(__name__)
 
-# A larger bucket is not left to a single task; many tasks send it to a transfer table.
-MAX_TASK_ROWS = 5_000_000
 # How often a transfer, or a transaction that lost a conflict with another, is tried.
 ATTEMPTS = 3
 KEY_TEXT_TYPE = "VARCHAR(1024)"
@@ -39,27 +36,38 @@ KEY_TEXT_TYPE = "VARCHAR(1024)"
 _WRITE_ERRORS = (Py4JJavaError, PySparkException, OSError)
 # The class of SQL states for deadlocks and serialization failures.
 _ROLLED_BACK = "40"
-
-Buckets = dict[int, Counts]
+_HASH_DIGITS = 15
+_PROBED_KEYS = 100
 
 
 class DatabaseTarget(Target):
-    """The table ``name`` or ``schema.name``, whose key conflicts the database itself detects."""
+    """The table ``name`` or ``schema.name``, whose key conflicts the database itself detects.
+
+    If the database names a ``key_hash`` column, that leads the primary key and is hidden on
+    reading. It keeps apart keys that the database would hold equal, such as texts that differ in
+    case or trailing blanks, and gives even ranges for reading the table in parallel.
+    """
 
     def __init__(self, store: TableStore, name: str, database: Database):
         super().__init__(store, name)
-        self.database = database
+        self.database, self.concurrency = database, database.connections
         self._spark = store.spark
+        self._hidden = [database.key_hash] if database.key_hash else []
         self._schema, self._key = T.StructType(), ()
         self._info: TableInfo | None = None
         self._direct = False
+        self._catalogue_lock = threading.Lock()
 
     def read(self, **options: object) -> DataFrame:
-        """The stored rows; pass Spark's ``partitionColumn`` options to read them in parallel."""
-        return self.database.read(self._spark, self.name, **options)
+        """The stored rows. Without a key hash, pass ``partitionColumn`` to read in parallel."""
+        if self._hidden:
+            bounds = {"lowerBound": 0, "upperBound": 16**_HASH_DIGITS}
+            ranges = {"partitionColumn": self._hidden[0], "numPartitions": self.concurrency}
+            options = bounds | ranges | options
+        return self.database.read(self._spark, self.name, **options).drop(*self._hidden)
 
     def primary_key(self) -> Sequence[str]:
-        key = self.database.describe(self._spark, self.name).key
+        key = self.database.describe(self._spark, self.name).key[len(self._hidden) :]
         return [name.lower() if name.isupper() else name for name in key]
 
     def open(self, schema: T.StructType, key: Sequence[str], *, truncate: bool) -> None:
@@ -67,9 +75,9 @@ class DatabaseTarget(Target):
         self._info = self.database.describe(self._spark, self.name)
         if not self._info.columns:
             self._create()
-            self._info, self._direct = replace(self._info, columns=schema.names), True
+            self._info, self._direct = replace(self._info, columns=self._columns), True
             return
-        require_fields(map(str.lower, schema.names), map(str.lower, self._info.columns))
+        require_fields(map(str.lower, self._columns), map(str.lower, self._info.columns))
         if truncate:
             self._execute(f"TRUNCATE TABLE {self.name}")
         # Only a primary key would expose a direct write that Spark has repeated.
@@ -80,46 +88,65 @@ class DatabaseTarget(Target):
         return None
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        leading = column(keys.columns[0])
-        values = [row[0] for row in keys.select(leading).collect()]
-        return self.read().where(leading.isin(values)).join(keys, keys.columns, "left_semi")
+        wanted = self._hashed(keys)
+        leading = column(wanted.columns[0])
+        values = [row[0] for row in wanted.select(leading).collect()]
+        found = self.database.read(self._spark, self.name).where(leading.isin(values))
+        return found.join(keys, keys.columns, "left_semi").drop(*self._hidden)
+
+    def stage(self, screened: DataFrame, buckets: Sequence[int]) -> list[Staged]:
+        return stage_buckets(self.store, screened, buckets)
 
     def publish(self, staged: Staged, mode: WriteMode) -> Outcome:
-        hosts, outcome, by_host = self.database.hosts, Outcome(), defaultdict(dict)
-        for bucket, counts in sorted(staged.buckets.items()):
-            if not counts.written:
-                outcome.passed[bucket] = counts
-                continue
-            by_host[hosts.of(bucket)][bucket] = counts
+        [(bucket, counts)] = staged.buckets.items()
+        if counts.written:
+            hosts = self.database.hosts
             turn = f"{bucket % len(hosts.names) + 1}/{len(hosts.names)}"
             log.info("Connecting to host %s (%s) for partition %d", hosts.of(bucket), turn, bucket)
-        schema = T.StructType([*self._schema, T.StructField(BUCKET, T.IntegerType())])
-        rows = self._spark.read.schema(schema).parquet(*staged.accepted)
-        writes = [partial(self._publish_on, host, rows, by_host[host], mode) for host in by_host]
-        for part in in_parallel(self._spark, *writes):
-            outcome.passed |= part.passed
-            outcome.failed |= part.failed
-        return outcome
-
-    def _publish_on(self, host: str, rows: DataFrame, buckets: Buckets, mode: WriteMode) -> Outcome:
-        if self._direct and all(counts.written <= MAX_TASK_ROWS for counts in buckets.values()):
-            task = F.expr(f"int(array_position(array({_numbers(buckets)}), {BUCKET})) - 1")
-            one_per_task = in_buckets(rows, buckets).repartitionById(len(buckets), task)
-            # Rows in key order fill the primary key's index page by page.
-            in_order = one_per_task.drop(BUCKET).sortWithinPartitions(*map(quoted, self._key))
+            rows = self._hashed(self._spark.read.schema(self._schema).parquet(*staged.accepted))
+            # One task is one transaction. Rows in key order fill the key's index page by page.
+            rows = rows.coalesce(1).sortWithinPartitions(*map(quoted, self._stored_key))
+            written = self._write(rows, counts.written, mode, hosts.of(bucket))
+            duplicates = counts.duplicates + counts.written - written
+            counts = replace(counts, written=written, duplicates=duplicates)
+        if counts.set_aside:
+            self.store.commit(staged.quarantine(self.name))
+        return Outcome(passed={bucket: counts})
+
+    @property
+    def _columns(self) -> list[str]:
+        return [*self._hidden, *self._schema.names]
+
+    @property
+    def _stored_key(self) -> list[str]:
+        return [*self._hidden, *self._key]
+
+    def _hashed(self, rows: DataFrame) -> DataFrame:
+        digits = F.substring(key_digest(rows.schema, self._key), 1, _HASH_DIGITS)
+        number = F.conv(digits, 16, 10).cast("bigint")
+        return rows.select(*map(number.alias, self._hidden), "*")
+
+    def _write(self, rows: DataFrame, count: int, mode: WriteMode, host: str) -> int:
+        """Commit a bucket, and return how many of its rows the table took."""
+        if self._direct:
             try:
-                self.database.append(in_order, self.name, host)
-                return Outcome(passed=buckets)
-            except _WRITE_ERRORS as error:
-                log.warning("A direct write to %s broke off; merging: %s", host, error_text(error))
-                # Any row of these buckets that the table holds now came from this run.
-                mode = WriteMode.REPLACE
-        try:
-            with self._transfer_table(host) as transfer:
-                self._transfer(rows, transfer, buckets, host)
-                return self._merge(transfer, buckets, mode, host)
-        except _WRITE_ERRORS as error:
-            return Outcome(failed=dict.fromkeys(buckets, error_text(error)))
+                self.database.append(rows, self.name, host)
+                return count
+            except _WRITE_ERRORS:
+                if self._is_committed(rows):
+                    return count
+                # The other modes know what to do with keys that only the database holds equal.
+                if mode is WriteMode.APPEND:
+                    raise
+        with self._transfer_table(host) as transfer:
+            self._transfer(rows, count, transfer, host)
+            return self._execute(*self._merge_statements(transfer, mode), host=host)
+
+    def _is_committed(self, rows: DataFrame) -> bool:
+        """Whether a bucket is in a table that began empty; it is there whole or not at all."""
+        keys = rows.select(*map(quoted, self._key))
+        probe = keys.orderBy(*map(quoted, self._key)).limit(_PROBED_KEYS)
+        return not self.lookup(probe).isEmpty()
 
     @contextmanager
     def _transfer_table(self, host: str) -> Iterator[str]:
@@ -127,72 +154,63 @@ class DatabaseTarget(Target):
         own_name = f"transfer_{unique_name()[:12]}"
         name = ".".join([*self.name.split(".")[:-1], own_name])
         info = self._info
-        columns = [f"{info.column(own)} AS {info.quoted(own)}" for own in self._schema.names]
-        shape = f"SELECT {', '.join(columns)}, 0 AS {info.quoted(BUCKET)} FROM {self.name}"
-        self._execute(f"CREATE TABLE {name} AS {shape} WITH NO DATA", host=host)
+        columns = [f"{info.column(own)} AS {info.quoted(own)}" for own in self._columns]
+        shape = f"SELECT {', '.join(columns)} FROM {self.name}"
+        self._define(f"CREATE TABLE {name} AS {shape} WITH NO DATA", host)
         try:
-            indexed = self._listed([BUCKET, *self._key])
-            self._execute(f"CREATE INDEX {own_name}_keys ON {name} ({indexed})", host=host)
+            indexed = self._listed(self._stored_key)
+            self._define(f"CREATE INDEX {own_name}_keys ON {name} ({indexed})", host)
             yield name
         finally:
             try:
-                self._execute(f"DROP TABLE {name}", host=host)
+                self._define(f"DROP TABLE {name}", host)
             except _WRITE_ERRORS as error:
                 log.warning("Could not drop the transfer table %s: %s", name, error_text(error))
 
-    def _transfer(self, rows: DataFrame, transfer: str, buckets: Buckets, host: str) -> None:
-        """Send each row exactly once, by sending again the buckets that arrived with a surplus."""
-        bucket_column, unsent = self._info.quoted(BUCKET), list(buckets)
-        tally = f"SELECT {bucket_column}, COUNT(*) FROM {transfer} GROUP BY {bucket_column}"
+    def _transfer(self, rows: DataFrame, count: int, transfer: str, host: str) -> None:
+        """Send each row exactly once, by starting over if they arrived with a surplus."""
         for _ in range(ATTEMPTS):
-            self.database.append(in_buckets(rows, unsent), transfer, host)
-            counted = self.database.fetch(self._spark, tally, len(buckets), host)
-            arrived = {int(bucket): int(count) for bucket, count in counted}
-            unsent = [bucket for bucket in unsent if arrived.get(bucket) != buckets[bucket].written]
-            if not unsent:
+            self.database.append(rows, transfer, host)
+            counted = self.database.fetch(self._spark, f"SELECT COUNT(*) FROM {transfer}", 1, host)
+            if int(counted[0][0]) == count:
                 return
-            condition = f"{bucket_column} IN ({_numbers(unsent)})"
-            self._execute(f"DELETE FROM {transfer} WHERE {condition}", host=host)
-        raise OSError(f"Buckets {unsent} did not arrive whole on host {host}")
+            self._execute(f"DELETE FROM {transfer}", host=host)
+        raise OSError(f"A bucket did not arrive whole on host {host}")
 
-    def _merge(self, transfer: str, buckets: Buckets, mode: WriteMode, host: str) -> Outcome:
-        outcome = Outcome()
-        for bucket, counts in buckets.items():
-            try:
-                written = self._execute(*self._merge_statements(transfer, bucket, mode), host=host)
-            except _WRITE_ERRORS as error:
-                outcome.failed[bucket] = error_text(error)
-            else:
-                duplicates = counts.duplicates + counts.written - written
-                outcome.passed[bucket] = replace(counts, written=written, duplicates=duplicates)
-        return outcome
-
-    def _merge_statements(self, transfer: str, bucket: int, mode: WriteMode) -> list[str]:
-        table, info, names = self.name, self._info, self._schema.names
-        incoming = f"FROM {transfer} incoming WHERE incoming.{info.quoted(BUCKET)} = {bucket}"
+    def _merge_statements(self, transfer: str, mode: WriteMode) -> list[str]:
+        table, info, names, key = self.name, self._info, self._columns, self._stored_key
+        incoming = f"FROM {transfer} incoming"
         same_key = " AND ".join(
-            f"{table}.{info.column(name)} = incoming.{info.quoted(name)}" for name in self._key
+            f"{table}.{info.column(name)} = incoming.{info.quoted(name)}" for name in key
         )
         columns = ", ".join(map(info.column, names))
         insert = f"INSERT INTO {table} ({columns}) SELECT {self._listed(names)} {incoming}"
         if mode is WriteMode.REPLACE:
-            delete = f"DELETE FROM {table} WHERE EXISTS (SELECT 1 {incoming} AND {same_key})"
+            delete = f"DELETE FROM {table} WHERE EXISTS (SELECT 1 {incoming} WHERE {same_key})"
             return [delete, insert]
         if mode is WriteMode.INSERT_IGNORE:
-            return [f"{insert} AND NOT EXISTS (SELECT 1 FROM {table} WHERE {same_key})"]
+            return [f"{insert} WHERE NOT EXISTS (SELECT 1 FROM {table} WHERE {same_key})"]
         return [insert]
 
     def _create(self) -> None:
         """Have Spark create the table in the database's dialect, and give it its key."""
-        schema, key = self._schema, self._key
-        fields = [T.StructField(own.name, own.dataType, own.name not in key) for own in schema]
-        texts = [name for name in key if schema[name].dataType == T.StringType()]
+        key, hashes = self._stored_key, [T.StructField(name, T.LongType()) for name in self._hidden]
+        fields = [
+            T.StructField(own.name, own.dataType, own.name not in key)
+            for own in (*hashes, *self._schema)
+        ]
+        texts = [name for name in self._key if self._schema[name].dataType == T.StringType()]
         types = ", ".join(f"{quoted(name)} {KEY_TEXT_TYPE}" for name in texts)
         options = {"createTableColumnTypes": types} if types else {}
         no_rows = local_frame(self._spark, [], T.StructType(fields))
         self.database.append(no_rows, self.name, **options)
         self._execute(f"ALTER TABLE {self.name} ADD PRIMARY KEY ({self._listed(key)})")
 
+    def _define(self, statement: str, host: str) -> None:
+        """Change the catalogue, one bucket at a time; such changes would only block each other."""
+        with self._catalogue_lock:
+            self._execute(statement, host=host)
+
     def _execute(self, *statements: str, host: str | None = None) -> int:
         """Run one transaction, again if the database rolled it back in favour of another."""
         for _ in range(ATTEMPTS - 1):

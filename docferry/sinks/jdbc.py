@@ -34,7 +34,8 @@ class Database:
     """``url`` is a JDBC URL in which ``{host}`` stands for each host, by default the first.
 
     ``options``, such as user and password, go to every connection. The database's JDBC library
-    must be on the class path of all Spark processes.
+    must be on the class path of all Spark processes. At most ``connections`` buckets are written
+    at a time. ``key_hash`` names a column in which tables keep a hash of their key.
     """
 
     url: str
@@ -42,12 +43,14 @@ class Database:
     isolation: str = "READ_COMMITTED"
     batch_size: int = 1000
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connections: int = 16
+    key_hash: str | None = None
 
     def __post_init__(self):
         if self.isolation not in ISOLATION_LEVELS:
             raise ValueError(f"The isolation level must be one of {list(ISOLATION_LEVELS)}")
-        if self.batch_size < 1:
-            raise ValueError("A batch needs at least one row")
+        if self.batch_size < 1 or self.connections < 1:
+            raise ValueError("A batch needs at least one row, and a load at least one connection")
 
     def read(self, spark: SparkSession, table: str, **options: object) -> DataFrame:
         source = self._source(table, None) | {"fetchsize": self.batch_size} | options

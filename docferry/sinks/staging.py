@@ -1,6 +1,7 @@
 """Writing screened rows once, sorted by what becomes of them, and counting what was stored."""
 
 from collections import Counter, defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row
@@ -8,7 +9,6 @@ from pyspark.sql import functions as F
 
 from docferry.functions.columns import named, quoted
 from docferry.operators.screening import BUCKET, COPIES, KNOWN, ORIGINAL, POSITION, REASON
-from docferry.session import set_default
 from docferry.sinks.table_store import Change, Layout, TableStore
 
 QUARANTINE_SCHEMA = f"{POSITION} bigint, {REASON} string, {ORIGINAL} string, {COPIES} bigint"
@@ -72,6 +72,15 @@ def stage(store: TableStore, screened: DataFrame) -> Staged:
     return staged
 
 
+def stage_buckets(store: TableStore, screened: DataFrame, buckets: Sequence[int]) -> list[Staged]:
+    """Stage the rows of one table in a single pass, so that each bucket can be committed alone."""
+    path, stored = _write(store, screened.withColumn("_part", F.col(BUCKET)), ["_part"])
+    parts = {bucket: Staged(f"{path}/_part={bucket}", {bucket: Counts()}) for bucket in buckets}
+    for tally in _tally(stored).collect():
+        _count(parts[tally[BUCKET]], tally)
+    return list(parts.values())
+
+
 def stage_tables(store: TableStore, screened: DataFrame, by: str) -> dict[str, Staged]:
     """Stage the rows of many tables of one shape in a single pass; column ``by`` names them."""
     # A digest is a valid folder name on every file system, which a table name need not be.
@@ -84,8 +93,6 @@ def stage_tables(store: TableStore, screened: DataFrame, by: str) -> dict[str, S
 
 def _write(store: TableStore, screened: DataFrame, folders: list[str]) -> tuple[str, DataFrame]:
     rows = screened.withColumn("_outcome", F.expr(_OUTCOME))
-    # With a file open for each outcome, a task need not sort its rows before it writes them.
-    set_default(screened.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "4")
     path = store.stage(rows, [*folders, "_outcome"])
     return path, store.spark.read.schema(rows.schema).parquet(path)
 

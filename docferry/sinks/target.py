@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from docferry.operators.mapping import MappingError
-from docferry.sinks.staging import Counts, Staged
+from docferry.sinks.staging import Counts, Staged, stage
 from docferry.sinks.table_store import Change, Layout, TableStore
 
 
@@ -27,10 +27,11 @@ class WriteMode(StrEnum):
 
 @dataclass
 class Outcome:
-    """The counts of the buckets that were committed, and the errors of those that were not."""
+    """The counts of the buckets that were committed; the errors and counts of the others."""
 
     passed: dict[int, Counts] = field(default_factory=dict)
     failed: dict[int, str] = field(default_factory=dict)
+    undone: dict[int, Counts] = field(default_factory=dict)
 
 
 def error_text(error: Exception) -> str:
@@ -45,6 +46,9 @@ def error_text(error: Exception) -> str:
 class Target(ABC):
     """A table with a primary key. ``store`` holds the staged files and the quarantine."""
 
+    # How many parts may be published side by side.
+    concurrency = 1
+
     def __init__(self, store: TableStore, name: str):
         self.store = store
         self.name = name
@@ -65,9 +69,14 @@ class Target(ABC):
     def rows_to_check(self) -> DataFrame | None:
         """The rows that Spark must check new keys against; none if there is nothing to check."""
 
+    def stage(self, screened: DataFrame, buckets: Sequence[int]) -> list[Staged]:
+        """Write the rows of some buckets to files, in the parts that the target commits at once."""
+        staged = stage(self.store, screened)
+        return [Staged(staged.path, {bucket: staged.buckets[bucket] for bucket in buckets})]
+
     @abstractmethod
     def publish(self, staged: Staged, mode: WriteMode) -> Outcome:
-        """Commit the accepted rows, each bucket whole or not at all."""
+        """Commit a part's accepted rows and its quarantine. If that fails, neither is kept."""
 
     @abstractmethod
     def lookup(self, keys: DataFrame) -> DataFrame:
@@ -81,7 +90,7 @@ class TableTarget(Target):
         super().__init__(store, name)
         self.table = store.table(name)
         self._copy_of = copy_of
-        self._was_empty = True
+        self._earlier_rows: DataFrame | None = None
 
     def read(self) -> DataFrame:
         if self._copy_of and self.name not in self.store.layouts():
@@ -98,17 +107,16 @@ class TableTarget(Target):
         require_fit(self.name, self.table.layout, schema, key)
         if truncate:
             self.table.truncate()
-        self._was_empty = not self.table.layout.paths
+        # The buckets of a run share no key, so only rows from before the run can clash.
+        self._earlier_rows = self.table.read() if self.table.layout.paths else None
 
     def rows_to_check(self) -> DataFrame | None:
-        # The buckets of a run share no key, so a table that began empty has none to clash with.
-        return None if self._was_empty else self.table.read()
+        return self._earlier_rows
 
     def publish(self, staged: Staged, mode: WriteMode) -> Outcome:
-        if mode is WriteMode.REPLACE and not self._was_empty:
-            self.store.commit(Change(self.name, patch=staged.accepted))
-        else:
-            self.store.commit(Change(self.name, add=staged.accepted))
+        how = "patch" if mode is WriteMode.REPLACE and self._earlier_rows is not None else "add"
+        quarantine = [staged.quarantine(self.name)] if staged.total.set_aside else []
+        self.store.commit(Change(self.name, **{how: staged.accepted}), *quarantine)
         return Outcome(passed=dict(staged.buckets))
 
     def lookup(self, keys: DataFrame) -> DataFrame:

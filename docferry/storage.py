@@ -4,6 +4,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -86,16 +87,19 @@ def work_folder(spark: SparkSession, label: str) -> str:
 
     Only a session on a single machine may leave the setting out; it gets a temporary folder.
     """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root is None:
         if not is_single_process(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="docferry-"))
-        root = context.getCheckpointDir()
+        root = _temporary_root()
     return f"{root.rstrip('/')}/{label}-{unique_name()}"
 
 
+@cache
+def _temporary_root() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='docferry-')}"
+
+
 def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a work folder, so that later steps survive lost executors.
 

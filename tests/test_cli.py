@@ -166,4 +166,6 @@ def test_a_password_comes_from_the_environment_and_is_not_shown(settings_file, m
 
 def test_all_shipped_settings_are_valid():
     paths = list(SETTINGS_DIR.glob("*.toml"))
-    assert paths and all(read_settings(path, {"data_dir": "d", "work_dir": "w"}) for path in paths)
+    variables = {"data_dir": "d", "work_dir": "w", "url": "jdbc:any", "hosts": "a,b"}
+    variables |= {"isolation": "SERIALIZABLE", "batch_size": "10", "buckets": "4"}
+    assert paths and all(read_settings(path, variables) for path in paths)

@@ -5,14 +5,17 @@ from dataclasses import replace
 
 import pytest
 
+from docferry.definitions import sql_definitions
 from docferry.operators.mapping import FlatMapping
+from docferry.plans import jobs
 from docferry.plans.load import LoadPlan, run_load
 from docferry.sinks.database import DatabaseTarget
 from docferry.sinks.embedded import embedded_url
 from docferry.sinks.hosts import Hosts
 from docferry.sinks.jdbc import Database
 from docferry.sinks.target import WriteMode
-from tests.helpers import assert_rows, frame
+from docferry.storage import unique_name
+from tests.helpers import assert_rows, duckdb_over, frame
 
 PLAN = LoadPlan("shop.things", FlatMapping(), unique_keys=True, buckets=4)
 ROWS = "id string, amount int"
@@ -25,9 +28,9 @@ def database(spark, tmp_path_factory):
 
 
 @pytest.fixture
-def target(spark, store, database, request):
+def target(spark, store, database):
     """A table made as an administrator would, with unquoted names and one row."""
-    name = request.node.name.partition("[")[0][-60:].lstrip("_")
+    name = f"things_{unique_name()}"
     database.execute(
         spark,
         f"CREATE TABLE {name} (amount INT, id VARCHAR(20) PRIMARY KEY)",
@@ -75,7 +78,10 @@ def test_appending_rolls_back_the_bucket_that_meets_a_stored_key(numbers, target
     assert_rows(stored(target), [("0", -1), *numbers.where("md5(id) < 'c'").collect()])
 
 
-def test_writes_that_are_repeated_after_their_commit_double_no_row(numbers, target, ledger):
+@pytest.mark.parametrize(("truncate", "tables"), [(True, 1), (False, PLAN.buckets)])
+def test_writes_that_are_repeated_after_their_commit_double_no_row(
+    numbers, target, ledger, truncate, tables
+):
     repeated = set()
 
     class Repeating(Database):
@@ -88,11 +94,37 @@ def test_writes_that_are_repeated_after_their_commit_double_no_row(numbers, targ
                 super().append(rows, table, host)
 
     unlucky = DatabaseTarget(target.store, target.name, Repeating(target.database.url))
-    run_load(numbers, replace(PLAN, truncate=True), unlucky, ledger).require_success()
-    assert len(repeated) == 2
+    plan = replace(PLAN, truncate=truncate, mode="append" if truncate else "replace")
+    run_load(numbers, plan, unlucky, ledger).require_success()
+    assert len(repeated) == tables
     assert_rows(stored(target), numbers)
 
 
+def test_keys_that_only_the_database_holds_equal_fail_an_append(spark, target, ledger):
+    twins = frame(spark, ROWS, [("a", 1), ("a ", 2)])
+    report = run_load(twins, replace(PLAN, truncate=True), target, ledger)
+    assert (len(report.outcome.failed), report.counts.written, stored(target).count()) == (1, 1, 1)
+
+    exact = DatabaseTarget(target.store, "twins", replace(target.database, key_hash="key_hash"))
+    run_load(twins, replace(PLAN, key=["id"], sample_size=2), exact, ledger).require_success()
+    run_load(twins.limit(1), replace(PLAN, mode="replace"), exact, ledger).require_success()
+    assert_rows(exact.read(), twins)
+
+
+def test_a_failed_bucket_keeps_the_rows_that_it_would_have_replaced(spark, target, ledger):
+    target.database.execute(spark, f"ALTER TABLE {target.name} ADD CHECK (amount < 100)")
+    rows = frame(spark, ROWS, [("0", 5), ("1", 100), (None, 1)])
+    report = run_load(rows, replace(PLAN, mode="replace", buckets=1), target, ledger)
+    assert list(report.outcome.failed) == [0] and not target.store.layouts()
+    assert_rows(stored(target), [("0", -1)])
+
+
+def test_the_upsert_job_equals_the_same_upsert_in_sql(spark, data_root):
+    folder = data_root / "sf0.01"
+    expected = duckdb_over(folder).sql(sql_definitions()["migrate_flat_replace"]).to_arrow_table()
+    assert_rows(jobs.migrate_database_replace(spark, str(folder)), expected)
+
+
 def test_unusable_connection_settings_are_rejected():
     with pytest.raises(ValueError, match="At least one"):
         Hosts.parse(" , ")

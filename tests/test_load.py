@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from docferry.ledger.reports import count_validation
 from docferry.ledger.store import DuplicateRun
+from docferry.ledger.updates import stalled_partitions
 from docferry.operators.mapping import FlatMapping, MappingError
 from docferry.plans.drill import interrupted_load
 from docferry.plans.load import LoadPlan, LoadRun, run_load
@@ -114,10 +115,14 @@ def test_a_stopped_load_is_resumed_without_losing_or_doubling_rows(numbers, targ
     assert states(ledger, 1) == expected | {10: "FAIL", 11: "STARTED"}
     assert_rows(target.read(), [row for row in numbers.collect() if bucket_of(row.id) < 10])
     size = sum(bucket_of(str(number)) == 3 for number in range(200))
-    assert_rows(
-        ledger.progress.read().where("partition_id = 3").select("run_info"),
-        [(f"rows_written={mark}",) for mark in range(5, size + 1, 5)],
-    )
+    reports = ledger.progress.read().orderBy("update_seq").collect()
+    assert len({report.update_seq for report in reports}) == len(reports)
+    assert [report.run_info for report in reports if report.partition_id == 3] == [
+        None,
+        *(f"rows_written={mark}" for mark in range(5, size + 1, 5)),
+        f"rows_written={size},rows_skipped=0,mode=COPY",
+    ]
+    assert_rows(stalled_partitions(ledger.progress.read(), -1).select("partition_id"), [(11,)])
 
     with pytest.raises(DuplicateRun):
         run_load(numbers, plan, target, ledger)
@@ -183,6 +188,9 @@ def test_the_checksums_notice_a_target_that_alters_values(numbers, store, ledger
     plan = replace(PLAN, unique_keys=True, sample_size=1000)
     report = run_load(numbers, plan, Lossy(store, "t"), ledger)
     assert report.problems == ["sampled checksums differ"]
+    run = ledger.find_run(PLAN.name)
+    assert run.status == "FAILED"
+    assert "row counts match\n  Validation: sampled checksums differ" in run.run_info
 
 
 @pytest.mark.parametrize(("rows_read", "direction"), [(4, "or retries"), (6, "write failures")])
