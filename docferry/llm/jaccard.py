@@ -19,7 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -29,7 +29,6 @@ from docferry.llm.batches import accumulate, map_batches, slices, with_computed
 from docferry.llm.columns import scratch_name, whole_text
 from docferry.llm.components import connected_components
 from docferry.llm.incidence import Similarity, multiply_blocks
-from docferry.operators.dedupe import one_per_key
 from docferry.operators.joins import attach, broadcast_if_small
 from docferry.storage import materialize, materialize_measuring
 
@@ -39,7 +38,7 @@ HOT_COLUMN = 500
 _ENTRIES_PER_ROW = 512
 # Spare leading columns: a few for every row, and one more for every so many shingles.
 _SPARE, _SHINGLES_PER_SPARE = 3, 64
-_PROFILE = "size long, digest binary, leading array<long>, cool long"
+_PROFILE = "size long, digest binary, leading array<long>, cool int"
 
 
 def similar_texts(
@@ -71,9 +70,10 @@ def similar_texts(
     texts = docs.select(*named(id=column(key).cast("long"), text=whole_text(text)))
     profile = partial(_profile, similarity, *_column_counts(texts, similarity, counter_bits))
     profiles = with_computed(texts, F.col("text"), _PROFILE, profile).drop("text")
-    profiles = materialize(profiles, "profiles")
-    linkable = profiles.where("id IS NOT NULL AND size > 0")
-    distinct = one_per_key(linkable, ["digest"], "id", last=False)
+    profiles = materialize(profiles.withColumn("row", F.monotonically_increasing_id()), "profiles")
+    sets = materialize(_with_first_of_equals(profiles), "sets")
+    surplus = materialize(sets.where("NOT row <=> first_row").select("row"), "surplus")
+    distinct = profiles.join(broadcast_if_small(surplus), "row", "left_anti")
 
     entries = materialize(_shared_entries(distinct, similarity), "entries")
     homes = materialize(_deal_into_blocks(entries, block_rows), "homes")
@@ -87,12 +87,11 @@ def similar_texts(
         links = _multiply(members, hosts, visits, similarity, False)
         components = connected_components(components.union(links))
 
-    firsts = linkable.groupBy("digest").agg(*named(id="min(id)"))
-    classes = firsts.join(broadcast_if_small(components), "id", "left")
-    classes = classes.selectExpr("digest", "coalesce(component, id) AS component")
-    return attach(profiles.select("id", "size", "digest"), classes, ["digest"], "left").select(
+    classes = components.toDF("first_id", "component")
+    keyed = sets.withColumn("first_id", F.coalesce("first_id", "id"))
+    return attach(keyed, classes, ["first_id"], "left").select(
         F.col("id").alias(key),
-        *named(n_shingles="size", component_id="nvl2(id, coalesce(component, id), NULL)"),
+        *named(n_shingles="size", component_id="nvl2(id, coalesce(component, first_id), NULL)"),
     )
 
 
@@ -140,34 +139,52 @@ def _profile(
     rarest_first = np.argsort(owners_of(sizes).astype(np.int64) << 32 | counts, kind="stable")
     lengths = np.minimum(sizes, sizes - least + _SPARE + sizes // _SHINGLES_PER_SPARE)
     leading = rarest_first[ranges(offsets[:-1], lengths)]
+    cool = np.bincount(owners_of(lengths)[counts[leading] < hot_from], minlength=len(sizes))
     return {
         "size": sizes,
         "digest": [xxh3_128_digest(row) for row in np.split(columns, offsets[1:-1])],
         "leading": pa.ListArray.from_arrays(offsets_of(lengths), columns[leading].view(np.int64)),
-        "cool": np.bincount(owners_of(lengths)[counts[leading] < hot_from], minlength=len(sizes)),
+        "cool": cool.astype(np.int32),
     }
 
 
+def _with_first_of_equals(profiles: DataFrame) -> DataFrame:
+    """(row, id, size, first_row, first_id); the last two are null where no row can link."""
+    rows = profiles.select("digest", "row", "id", "size")
+    firsts = rows.where("id IS NOT NULL AND size > 0").groupBy("digest")
+    firsts = firsts.agg(*named(first="min(struct(id, row))"))
+    return attach(rows, firsts, ["digest"], "left").selectExpr(
+        "row", "id", "size", "first.row AS first_row", "first.id AS first_id"
+    )
+
+
 def _shared_entries(profiles: DataFrame, similarity: Similarity) -> DataFrame:
     """(shingle, id, size, place, reach): the entries at which similar rows can first meet.
 
-    ``reach`` is the size of the largest row that is still similar if it lacks all earlier columns.
+    Rows that meet others of a fitting size in too few columns are left out; hot columns count as
+    meetings unseen. ``reach`` is the size of the largest row that is still similar if it lacks all
+    earlier columns.
     """
     over, under = similarity.threshold.as_integer_ratio()
-    entries = profiles.select(
-        "id", "size", "cool", F.posexplode("leading").alias("place", "shingle")
-    ).selectExpr("shingle", "id", "size", "place", "IF(place >= cool, id, NULL) AS salt")
-    by_size = "OVER (PARTITION BY shingle, salt ORDER BY size)"
-    met = f"""salt IS NOT NULL OR lag(size) {by_size} * {under} >= size * {over}
+    by_size = "OVER (PARTITION BY shingle ORDER BY size)"
+    met = f"""lag(size) {by_size} * {under} >= size * {over}
         OR size * {under} >= lead(size) {by_size} * {over}"""
-    reach = f"(size - place) * {over + under} DIV {over} - size"
+    cool = profiles.selectExpr("id", "size", "explode(slice(leading, 1, cool)) AS shingle")
+    meetings = cool.selectExpr("id", "size", f"int({met}) AS meetings").union(
+        profiles.selectExpr("id", "size", "size(leading) - cool")
+    )
     least = f"((size * {over} + {under - 1}) DIV {under})"
-    return (
-        entries.withColumn("met", F.expr(met))
-        .where("met")
-        .withColumn("meetings", F.count("*").over(Window.partitionBy("id")))
+    sociable = (
+        meetings.where("meetings > 0")
+        .groupBy("id", "size")
+        .agg(*named(meetings="sum(meetings)"))
         .where(f"meetings >= least({least}, {_SPARE} + {least} DIV {_SHINGLES_PER_SPARE})")
-        .select("shingle", "id", "size", "place", *named(reach=reach))
+    )
+    candidates = materialize(sociable.select("id"), "candidates")
+    return (
+        profiles.join(broadcast_if_small(candidates), "id", "left_semi")
+        .selectExpr("id", "size", "posexplode(leading) AS (place, shingle)")
+        .withColumn("reach", F.expr(f"(size - place) * {over + under} DIV {over} - size"))
         .where(f"reach * {under} >= size * {over}")
     )
 
@@ -236,7 +253,7 @@ def _multiply(
     with_itself: bool,
 ) -> DataFrame:
     """The links that the products of blocks yield. Rows travel as text, their shortest form."""
-    visitors = attach(visits, members.selectExpr("id", "block AS home", "text"), ["id"])
+    visitors = attach(members.selectExpr("id", "block AS home", "text"), visits, ["id"])
     rows = hosts.selectExpr("block", "false AS visiting", "id", "text").union(
         visitors.where("block != home").selectExpr("block", "true", "id", "text")
     )
