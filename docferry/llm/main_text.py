@@ -33,14 +33,18 @@ FURNITURE_WORDS = frozenset(
     social sponsor sponsored subscribe toolbar widget""".split()
 )
 
-# How much more a density sum counts where the page declares its content, by tag and main heading.
-_EMPHASIS = {("main", False): 3, ("main", True): 3, ("article", False): 6, ("article", True): 24}
+# How much more a density sum counts where the page points to its content.
+_NEAR_TITLE, _IN_MAIN, _IN_ARTICLE, _IN_TITLED_ARTICLE = 6, 3, 6, 24
 _PARAGRAPHS = HEADINGS | {"p", "pre"}
 _CONTAINERS = BLOCKS - _PARAGRAPHS
 _TEXT_PARTS = _PARAGRAPHS | {"blockquote", "dl", "figure", "hgroup", "ol", "table", "ul"}
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Classes that describe an element's surroundings or subject, such as "has-sidebar" or "tag-ads".
 _DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S*")
+_COMMENTS_HEADING = re.compile(
+    r"[\W\d]*+((reader|user)s?'? )?(comments?|replies|responses|leave a (comment|reply))[\W\d]*",
+    re.IGNORECASE,
+)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -61,6 +65,16 @@ class Node(Element):
     def is_mostly_links(self) -> bool:
         return 2 * self.link_chars > self.chars
 
+    def count_children(self, tag: str) -> int:
+        return sum(type(child) is Node and child.tag == tag for child in self.children)
+
+    def opening_heading(self) -> str:
+        """The plain text of the heading with which the element begins, if it does."""
+        first = next((c for c in self.children if type(c) is not str or c.strip()), "")
+        if type(first) is str or first.tag not in HEADINGS:
+            return ""
+        return "".join(child for child in first.children if type(child) is str)
+
 
 def extract_main_text(rows: DataFrame, html: str = "html") -> DataFrame:
     """Add text: the article of each row's whole page, one line per block, without a shuffle.
@@ -83,7 +97,7 @@ def main_text(page: str) -> str:
     for node in nodes:
         if parent := node.parent:
             node.in_article = parent.in_article or parent.tag in ("article", "main")
-            node.emphasis = max(parent.emphasis, _EMPHASIS.get((node.tag, node.holds_title), 1))
+            node.emphasis = max(parent.emphasis, _emphasis(node))
             node.dropped = parent.dropped or _is_furniture(node, body)
         if node.chars and not node.dropped:
             counts = node.chars, node.link_chars, node.tags, node.links
@@ -121,10 +135,21 @@ def _count(nodes: list[Node]) -> None:
             parent.holds_title |= node.holds_title or node.tag == "h1"
 
 
+def _emphasis(node: Node) -> int:
+    if node.tag == "article":
+        return _IN_TITLED_ARTICLE if node.holds_title else _IN_ARTICLE
+    if node.holds_title and node.paragraphs > 1 and node.count_children("h1"):
+        return _NEAR_TITLE
+    return _IN_MAIN if node.tag == "main" else 1
+
+
 def _is_furniture(node: Node, body: Node) -> bool:
     if node.tag in FURNITURE_TAGS or node.tag == "header" and not node.in_article:
         return True
-    suspect = node.tag == "form"
+    # By the HTML standard, an article within the article is a remark on it.
+    suspect = node.tag == "article" and node.parent.emphasis == _IN_TITLED_ARTICLE
+    if node.tag in _CONTAINERS:
+        suspect |= node.tag == "form" or bool(_COMMENTS_HEADING.fullmatch(node.opening_heading()))
     if attributes := node.attributes:
         if (
             "hidden" in attributes
@@ -186,7 +211,8 @@ def _continues(part: Node, sibling: Node | str, threshold: float) -> bool:
     alike = sibling.tag == part.tag and sibling.attributes == part.attributes
     if alike and part.attributes or sibling.tag == part.tag == "section":
         return not sibling.is_mostly_links()
-    return (sibling.in_article or alike and sibling.paragraphs > 1) and sibling.density >= threshold
+    likely = sibling.in_article or alike and sibling.count_children("p") > 1
+    return likely and sibling.density >= threshold
 
 
 def _blocks(root: Node) -> Iterator[str]:

@@ -29,6 +29,9 @@ LAYOUTS = {
     "class names": f"""<div class="page has-sidebar"><div id="cookieNotice">{ASIDE}</div>
         <div class="post"><h1 id="share">Title</h1><div class="entry">{BODY}
         <div class="ad-slot">{ASIDE}</div></div></div><div id="comments">{REMARKS}</div></div>""",
+    "long remarks without hints": f"<div><h1>Title</h1>{BODY}</div><div>{REMARKS}</div>",
+    "remarks under a heading": f"<div><h1>Title</h1>{BODY}<div><h3>4 Comments</h3>{REMARKS}</div>",
+    "remarks as articles": f"<article><h1>Title</h1>{BODY}<div><article>{ONE}</article></div>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td><h1>Title</h1>{BODY}<tr><td>{ASIDE}</table>",
     "whole page in a form": f"<form><ul>{LINKS}</ul><div><h1>Title</h1>{BODY}</div></form>",
     "split by an advert": f"""<ul>{LINKS}</ul><div><h1>Title</h1><div class="x"><p>{ONE}</div>
