@@ -19,9 +19,10 @@ _LEAST_ROWS = 32
 def bounded_sample(examples: DataFrame, text: str, label: str, max_chars: int) -> DataFrame:
     """Distinct whole texts as (label, text, place), where ``place`` numbers those of a label.
 
-    Each label gets an equal share of ``max_chars``, which its last text may overrun. The choice
-    depends only on the texts, not on their order or partitioning. Rows without a label or text
-    are left out. More than ``MAX_LABELS`` labels are an error.
+    Each label gets an equal share of ``max_chars``, which its last text may overrun. A text that
+    is longer than the share by itself is taken only for want of any other. The choice depends only
+    on the texts, not on their order or partitioning. Rows without a label or text are left out.
+    More than ``MAX_LABELS`` labels are an error.
     """
     rows = examples.select(*named(label=column(label), text=whole_text(text)))
     rows = rows.where("label IS NOT NULL AND text != ''")
@@ -35,14 +36,15 @@ def bounded_sample(examples: DataFrame, text: str, label: str, max_chars: int) -
         F.when(F.col("label") == value, max(4 * share / size, _LEAST_ROWS / count))
         for value, count, size in labels
     ]
-    in_turn = Window.partitionBy("label").orderBy("lot", "text")
+    too_long = F.length("text") > share
+    in_turn = Window.partitionBy("label").orderBy(too_long, "lot", "text")
     return (
         rows.withColumn("lot", uniform_draw("text"))
         .where(F.col("lot") < F.coalesce(*rates, F.lit(0.0)))
         .distinct()
         .withColumn("place", F.row_number().over(in_turn))
         .withColumn("before", F.sum(F.length("text")).over(in_turn) - F.length("text"))
-        .where(F.col("before") < share)
+        .where((F.col("before") < share) & (~too_long | (F.col("place") == 1)))
         .select("label", "text", "place")
     )
 

@@ -84,7 +84,7 @@ def test_ties_and_nothing_to_learn(spark):
 
 def test_the_sample_is_bounded_and_repeatable(spark):
     rows = [(f"{number:010}", "rare" if number < 3 else "common") for number in range(5000)]
-    docs = frame(spark, LABELLED, rows)
+    docs = frame(spark, LABELLED, [*rows, ("far too long " * 50, "rare")])
     sample = bounded_sample(docs, "text", "lang", 1000)
     assert_rows(sample.groupBy("label").count(), [("rare", 3), ("common", 50)])
     assert_rows(sample, bounded_sample(docs.repartition(7), "text", "lang", 1000))
