@@ -7,6 +7,7 @@ boxes are provably distant are skipped. How much that saves depends on how much
 the leading axes hold; for vectors spread evenly over many dimensions it saves little.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -28,6 +29,7 @@ from docferry.storage import materialize, materialize_measuring
 MAX_AXIS_LENGTH = 2048
 # An interval of one level is made of 2 ** _LEVEL_BITS intervals of the level below.
 _LEVEL_BITS = 4
+_LEAST_BLOCK_ROWS = 2048
 
 
 def near_duplicate_vectors(
@@ -37,7 +39,7 @@ def near_duplicate_vectors(
     min_cosine: float = 0.9,
     *,
     axes: int = 16,
-    block_values: int = 1 << 18,
+    block_values: int = 1 << 21,
 ) -> DataFrame:
     """One row per input row: its integer ``key``, n_links, component_id and kept.
 
@@ -49,8 +51,8 @@ def near_duplicate_vectors(
     nothing; neither do vectors of different lengths. A row without a key has no links and no
     component, and is kept. Other columns are ignored.
 
-    A task holds two blocks of about ``block_values`` numbers. Equal vectors are joined as one, and
-    a pair of blocks yields at most a row per vector, so no group of copies is expanded into pairs.
+    A task holds two blocks of at most ``block_values`` numbers. Equal vectors are joined as one,
+    and a pair of blocks yields at most a row per vector, so no group of copies becomes pairs.
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("min_cosine must lie between -1 and 1")
@@ -135,12 +137,16 @@ def _sorted_blocks(distinct: DataFrame, grid: Grid, block_values: int) -> tuple[
                 given = dict(zip(rows.column_names, rows.columns))
                 yield {**given, "point": point.tolist(), "cell": grid.cells(point)}
 
+    # A block travels once for each partner, so blocks are as large as leaves work for all tasks.
+    tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    even_share = max(distinct.count() // math.isqrt(3 * tasks) + 1, _LEAST_BLOCK_ROWS)
+    block_rows = f"greatest(least({block_values} DIV length, {even_share}), 1)"
     members = distinct.select("id", "copies", "vector")
     schema = f"{members.schema.toDDL()}, point array<double>, cell binary"
     located = map_batches(members, schema, locate).withColumn("length", F.size("vector"))
     blocks = (
         with_row_number(located, "place", ["length"], ["cell", "id"])
-        .withColumn("block", F.expr(f"(place - 1) DIV greatest({block_values} DIV length, 1)"))
+        .withColumn("block", F.expr(f"(place - 1) DIV {block_rows}"))
         .groupBy("length", "block")
         .agg(
             *named(members="collect_list(struct(id, copies, vector))"),

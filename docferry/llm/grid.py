@@ -123,16 +123,13 @@ class BlockJoin:
         self.compared += cosines.size
         if cosines.max() < least - ROUNDING:
             return
-        found = np.nonzero(cosines >= least - ROUNDING)
-        left, right = one.rows[found[0]], other.rows[found[1]]
-        linked = left < right
-        doubtful = linked & (cosines[found] < least + ROUNDING)
-        if doubtful.any():
-            linked[doubtful] = self._cosines_as_given(one, other)[found][doubtful] >= least
-        left, right = left[linked], right[linked]
-        np.add.at(self.degrees, left, copies[right])
-        np.add.at(self.degrees, right, copies[left])
-        unite(self.roots, left, right)
+        if (np.abs(cosines - least) < ROUNDING).any():
+            cosines = self._cosines_as_given(one, other)
+        linked = np.triu(cosines >= least, 1) if one is other else cosines >= least
+        self.degrees[one.rows] += linked @ copies[other.rows]
+        self.degrees[other.rows] += copies[one.rows] @ linked
+        left, right = np.nonzero(linked & (self.roots[one.rows, None] != self.roots[other.rows]))
+        unite(self.roots, one.rows[left], other.rows[right])
 
     def _cosines_as_given(self, one: Interval, other: Interval) -> np.ndarray:
         """Cosines without the rounding that unit vectors bring, for ties with the threshold."""
