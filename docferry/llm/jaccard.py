@@ -29,6 +29,7 @@ from docferry.llm.batches import accumulate, map_batches, slices, with_computed
 from docferry.llm.columns import scratch_name, whole_text
 from docferry.llm.components import connected_components
 from docferry.llm.incidence import Similarity, multiply_blocks
+from docferry.operators.dedupe import one_per_key
 from docferry.operators.joins import attach, broadcast_if_small
 from docferry.storage import materialize, materialize_measuring
 
@@ -98,14 +99,26 @@ def similar_texts(
 def drop_near_duplicates(
     docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, threshold: float = 0.8
 ) -> DataFrame:
-    """Keep, of each component of :func:`similar_texts`, the rows with the lowest key.
+    """Keep one row of each component of :func:`similar_texts`: that with the lowest key.
 
-    Rows without a key or words all stay, as do all columns.
+    Rows without a key all stay, and so does one row for each key without words. No column changes.
     """
-    surplus = scratch_name()
-    groups = similar_texts(docs, key, text, width, threshold).toDF(surplus, "size", "component")
-    copies = materialize(groups.where(f"{surplus} != component").select(surplus), "copies")
-    return docs.join(broadcast_if_small(copies), column(key) == F.col(surplus), "left_anti")
+    own_id = scratch_name()
+    groups = similar_texts(docs, key, text, width, threshold).toDF(own_id, "size", "component")
+    tally = groups.dropna().groupBy(own_id)
+    tally = tally.agg(*named(rows="count(*)", first=f"bool_or({own_id} = component)"))
+    marked, repeats = materialize_measuring(
+        tally.where("rows > 1 OR NOT first"), "copies", "count_if(first)"
+    )
+
+    def against(ids: DataFrame, how: str) -> DataFrame:
+        return docs.join(broadcast_if_small(ids.select(own_id)), column(key) == F.col(own_id), how)
+
+    single = against(marked, "left_anti")
+    if not repeats:
+        return single
+    repeated = against(marked.where("first"), "left_semi")
+    return single.unionByName(one_per_key(repeated, [key], F.to_json(F.struct("*"))))
 
 
 def _counter_of(columns: np.ndarray, counters: np.ndarray) -> np.ndarray:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from docferry.functions.columns import column, named
 from docferry.llm.columns import uniform_draw
 from docferry.operators.joins import attach
-from docferry.storage import local_frame, materialize
+from docferry.storage import materialize
 
 # A higher rate is drawn as a sum of parts, which is Poisson too, and its parts go to many tasks.
 MAX_PART_RATE = 16
@@ -40,12 +40,11 @@ def repetition_rates(
     sizes = docs.groupBy(column(source).cast("string").alias("source"))
     sizes = sizes.agg(F.sum(F.coalesce(F.length(column(text)), F.lit(0)) + 1).alias("size"))
     if weights is None:
-        weighted = sizes.withColumn("weight", F.pow("size", 1 / temperature))
+        weight = F.pow("size", 1 / temperature)
     else:
-        entries = [{"source": name, "weight": float(weight)} for name, weight in weights.items()]
-        listed = local_frame(docs.sparkSession, entries, "source string, weight double")
-        weighted = attach(sizes, listed, ["source"], "left").fillna(0.0, ["weight"])
-    weighted = materialize(weighted, "sources")
+        listed = [F.when(F.col("source").eqNullSafe(name), weights[name]) for name in weights]
+        weight = F.coalesce(*listed, F.lit(0.0))
+    weighted = materialize(sizes.withColumn("weight", weight), "sources")
     total_size, total_weight = weighted.agg(F.sum("size"), F.sum("weight")).first()
     share = F.col("weight") / (total_weight or 1.0)
     rate = share * (epochs * (total_size or 0)) / F.col("size")

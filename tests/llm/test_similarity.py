@@ -130,7 +130,8 @@ def test_one_document_of_each_group_stays(spark):
     text = prose(random.Random(6), 80)
     rows = [(9, text, "x"), (3, f"{text} more", "y")]
     rows += [(5, None, None), (6, None, "z"), (None, text, "k")]
-    assert_rows(drop_near_duplicates(frame(spark, f"{TEXTS}, component string", rows)), rows[1:])
+    docs = frame(spark, f"{TEXTS}, component string", [*rows, *rows[:3]])
+    assert_rows(drop_near_duplicates(docs), rows[1:])
 
 
 @pytest.mark.parametrize(
