@@ -89,9 +89,10 @@ def _errors(lines: DataFrame) -> DataFrame:
         known_cause=first_that_applies(failure_causes(message)),
     )
     marked = with_header_length(lines).select("log_file", "line_no", "header_length", *facts)
+    tells = "coalesce(headline, thrown.line_text, known_cause) IS NOT NULL"
     records = (
-        with_record_start(marked)
-        .where("coalesce(headline, thrown.line_text, known_cause) IS NOT NULL")
+        with_record_start(materialize(marked, "line-facts").where(f"header_length > 0 OR {tells}"))
+        .where(tells)
         .groupBy("log_file", "start")
         .agg(
             *named(

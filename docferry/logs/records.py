@@ -1,11 +1,11 @@
 """Log lines as typed records, with stack traces and summaries attached to their header line."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docferry.functions.columns import named
 from docferry.logs.lines import TIME, logged_at
-from docferry.operators.ordering import with_previous
+from docferry.operators.ordering import BLOCK_BITS, with_previous
 
 # What precedes a message. Groups: level, thread, source.
 _HEADER = rf"\A{TIME} (DEBUG|INFO|WARN|ERROR) +\[([^\]]+)\] ([^ ]+) - "
@@ -31,17 +31,23 @@ def parse_records(lines: DataFrame) -> DataFrame:
     """One row per header line, whose ``message`` takes in the lines up to the next header.
 
     The lines before a file's first header form a record without time, level, thread and source.
+    Lines are read and shuffled once, in blocks. Only the pieces of records at the edges of a block
+    are sent on, to be joined up.
     """
-    placed = with_record_start(with_header_length(lines))
-    in_order = "sort_array(collect_list(struct(line_no, line_text))).line_text"
-    records = placed.groupBy("start", "log_file").agg(
-        *named(
-            line_no="min(line_no)",
-            header_length="max(header_length)",
-            text=f"array_join({in_order}, '\n')",
-            line_count="count(*)",
-        )
+    block = Window.partitionBy("log_file", "block").orderBy("line_no")
+    whole_block = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    start = F.max(F.expr("IF(header_length > 0, line_no, NULL)"))
+    placed = (
+        with_header_length(lines.select("log_file", "line_no", "line_text"))
+        .withColumns({"block": F.shiftright("line_no", BLOCK_BITS), "line_count": F.lit(1)})
+        .withColumns({"start": start.over(block), "last_start": start.over(whole_block)})
+    )
+    inner, edges = (
+        _joined(placed.where(f"(start < last_start) IS {side}"), "block", "start")
+        for side in ("TRUE", "NOT TRUE")
     )
+    edges = edges.withColumn("start", start.over(Window.partitionBy("log_file").orderBy("line_no")))
+    records = inner.union(_joined(edges, "start")).withColumnRenamed("line_text", "text")
     header = F.expr("left(text, header_length)")
     parts = {
         name: F.when(F.expr("header_length > 0"), F.regexp_extract(header, _HEADER, group))
@@ -53,3 +59,15 @@ def parse_records(lines: DataFrame) -> DataFrame:
         *named(logged_at=logged_at(header), **parts, message="substr(text, header_length + 1)"),
         "line_count",
     )
+
+
+def _joined(pieces: DataFrame, *record: str) -> DataFrame:
+    """The lines or pieces of each record as one piece."""
+    in_order = "sort_array(collect_list(struct(line_no, line_text))).line_text"
+    whole = named(
+        line_no="min(line_no)",
+        header_length="max(header_length)",
+        line_text=F.array_join(F.expr(in_order), "\n"),
+        line_count="sum(line_count)",
+    )
+    return pieces.groupBy("log_file", *record).agg(*whole).drop(*record)

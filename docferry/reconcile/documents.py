@@ -1,7 +1,8 @@
 """Comparison of export lines with a table of (id, doc) by the meaning of their JSON.
 
 Key order, spacing, escapes and the spelling of numbers do not matter; array order, case and kind
-do. Per id the last line counts. Documents are reduced to digests before they are shuffled.
+do. Per id the last line counts. The sides are paired in the JVM, so that Python never sees an old
+version, or an id that only one side has.
 """
 
 from collections.abc import Callable
@@ -29,8 +30,10 @@ def document_differences(lines: DataFrame, target: DataFrame) -> DataFrame:
 
     outcome = """
         CASE WHEN NOT in_target THEN 'missing' WHEN line_no IS NULL THEN 'extra'
-        WHEN expected = found THEN 'match' ELSE 'changed' END"""
-    return _pairs(lines, target, whole).select("id", *named(outcome=outcome), "line_no")
+        WHEN identical OR expected = found THEN 'match' ELSE 'changed' END"""
+    pairs = _pairs(lines, target).withColumn("identical", F.expr("expected = found"))
+    digests = _summarised(pairs, ~F.col("identical"), whole)
+    return digests.select("id", *named(outcome=outcome), "line_no")
 
 
 def field_differences(lines: DataFrame, target: DataFrame) -> DataFrame:
@@ -51,27 +54,32 @@ def field_differences(lines: DataFrame, target: DataFrame) -> DataFrame:
             WHEN source = '{NULL_FINGERPRINT}' THEN 'null_dropped' ELSE 'lost_docs' END)"""
     counts = ("equal_docs", "altered_docs", "null_dropped", "lost_docs", "gained_docs")
     return (
-        _pairs(lines, target, by_field)
+        _summarised(_pairs(lines, target), F.expr("in_target AND line_no IS NOT NULL"), by_field)
         .selectExpr(f"explode({fates}) AS (field, fate)")
         .groupBy("field")
         .agg(*named(**{fate: f"count_if(fate = '{fate}')" for fate in counts}))
     )
 
 
-def _pairs(lines: DataFrame, target: DataFrame, summary: Callable[[str], Column]) -> DataFrame:
-    """Per id a ``summary`` of its last line as ``expected``, and of its stored doc as ``found``."""
+def _summarised(pairs: DataFrame, wanted: Column, summary: Callable[[Column], Column]) -> DataFrame:
+    """Replace both texts of the ``wanted`` pairs by their summaries, and all others by null."""
+    sides = ("expected", "found")
+    return pairs.withColumns({side: summary(F.when(wanted, F.col(side))) for side in sides})
+
+
+def _pairs(lines: DataFrame, target: DataFrame) -> DataFrame:
+    """Per id its last line as ``expected``, and its stored doc as ``found``."""
     source = ExportDocumentMapping().apply(lines, "line_no").withColumn("id", once(F.col("id")))
     return (
         source.where("id IS NOT NULL")
         .unionByName(target.select("id", "doc"), allowMissingColumns=True)
-        .select("id", "line_no", summary("doc").alias("summary"))
         .groupBy("id")
         .agg(
             *named(
                 line_no="max(line_no)",
                 in_target="bool_or(line_no IS NULL)",
-                expected="max_by(summary, line_no)",
-                found="any_value(summary) FILTER (WHERE line_no IS NULL)",
+                expected="max_by(doc, line_no)",
+                found="any_value(doc) FILTER (WHERE line_no IS NULL)",
             )
         )
     )

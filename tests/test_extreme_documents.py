@@ -7,7 +7,7 @@ from docferry.operators.export_mapping import ExportDocumentMapping, ExportFlatM
 from docferry.profiling.paths import nested_paths
 from docferry.profiling.schemas import infer_schema
 from docferry.reconcile.documents import document_differences
-from tests.helpers import assert_rows, export, frame
+from tests.helpers import assert_rows, export, frame, plan_of
 
 DEEP = "[" * 30_000 + "]" * 30_000
 EXTREMES = [
@@ -67,3 +67,9 @@ def test_deep_documents_are_compared_to_the_bottom(spark):
     stored = [("1", document(1, '{"b":2.0, "a":1}')), ("2", document(2, "2"))]
     outcomes = document_differences(lines, frame(spark, "doc_target", stored)).drop("line_no")
     assert_rows(outcomes, [("1", "match"), ("2", "changed")])
+
+
+def test_documents_are_paired_before_python_compares_any(spark):
+    stored = frame(spark, "doc_target", [("1", "{}")])
+    plan = plan_of(document_differences(export(spark, '{"_id":1}'), stored))
+    assert plan.rindex("whole(") < plan.index("Exchange")

@@ -4,7 +4,7 @@ from docferry.logs import diagnosis, jobs, partitions
 from docferry.logs.error_groups import error_groups
 from docferry.logs.ingest import ingest_logs
 from docferry.logs.records import parse_records
-from tests.helpers import assert_rows, frame, options, utc
+from tests.helpers import assert_rows, frame, options, plan_of, utc
 
 # Neighbouring lines then fall into different blocks, as they do in a long file.
 GAP = 10_000
@@ -149,3 +149,14 @@ def test_log_files_are_ingested_unchanged_and_only_once(spark, store, tmp_path):
             ingest_logs(f"{tmp_path}/logs", store.table("lines"), lambda path: path.substr(-5, 1))
     expected = [("a", number, text) for number, text in enumerate(texts, 1)]
     assert_rows(store.table("lines").read(), [*expected, ("b", 1, "no final line feed")])
+
+
+def test_records_across_block_edges_come_from_one_scan_and_one_shuffle_of_all_lines(spark):
+    starts = [*range(0, 3000, 7), *range(9000, 13_000, 7)]
+    texts = [line(1, str(number)) if number in starts else str(number) for number in range(13_000)]
+    records = parse_records(frame(spark, "load_logs", [("a", *row) for row in enumerate(texts)]))
+    rows = sorted(records.collect())
+    assert [row.line_no for row in rows] == starts
+    assert "\n".join(row.message for row in rows) == "\n".join(map(str, range(13_000)))
+    final_plan = plan_of(records).partition("== Initial Plan ==")[0]
+    assert final_plan.count("Scan") == final_plan.count("ReusedExchange") == 1
