@@ -30,6 +30,8 @@ MAX_AXIS_LENGTH = 2048
 # An interval of one level is made of 2 ** _LEVEL_BITS intervals of the level below.
 _LEVEL_BITS = 4
 _LEAST_BLOCK_ROWS = 2048
+# Spark reads thousands of rows of a file at once, so a file must hold few rows of this size.
+_BLOCKS_PER_FILE = 8
 
 
 def near_duplicate_vectors(
@@ -59,7 +61,8 @@ def near_duplicate_vectors(
     keyed = _with_digest(rows, key, vector)
     merged = keyed.where("digest IS NOT NULL").groupBy("digest")
     merged = merged.agg(*named(id="min(id)", copies="count(*)", vector="any_value(vector)"))
-    distinct, longest = materialize_measuring(merged, "vectors", "max(size(vector))")
+    merged = merged.withColumn("length", F.size("vector"))
+    distinct, longest = materialize_measuring(merged, "vectors", "max(length)")
     grid = Grid(_principal_axes(distinct, min(max(longest, 1), MAX_AXIS_LENGTH), axes), min_cosine)
     blocks, last_block = _sorted_blocks(distinct, grid, block_values)
     found = materialize(_join_blocks(blocks, _near_blocks(blocks, last_block, grid), grid), "found")
@@ -139,14 +142,16 @@ def _sorted_blocks(distinct: DataFrame, grid: Grid, block_values: int) -> tuple[
 
     # A block travels once for each partner, so blocks are as large as leaves work for all tasks.
     tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    even_share = max(distinct.count() // math.isqrt(3 * tasks) + 1, _LEAST_BLOCK_ROWS)
+    count, values = distinct.selectExpr("count(*)", "nvl(sum(length), 0)").first()
+    even_share = max(count // math.isqrt(3 * tasks) + 1, _LEAST_BLOCK_ROWS)
     block_rows = f"greatest(least({block_values} DIV length, {even_share}), 1)"
-    members = distinct.select("id", "copies", "vector")
+    members = distinct.drop("digest")
     schema = f"{members.schema.toDDL()}, point array<double>, cell binary"
-    located = map_batches(members, schema, locate).withColumn("length", F.size("vector"))
+    located = map_batches(members, schema, locate)
     blocks = (
         with_row_number(located, "place", ["length"], ["cell", "id"])
         .withColumn("block", F.expr(f"(place - 1) DIV {block_rows}"))
+        .repartition(max(tasks, values // (_BLOCKS_PER_FILE * block_values)), "length", "block")
         .groupBy("length", "block")
         .agg(
             *named(members="collect_list(struct(id, copies, vector))"),
