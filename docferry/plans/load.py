@@ -213,14 +213,17 @@ class LoadRun:
         if split := self._plan.split:
             parts = [self._plan.screen(split.read(self._source, self._bounds, n), n) for n in wave]
             return reduce(DataFrame.union, parts)
-        if len(wave) == self._partitions:
-            return self.screened
-        return screening.in_buckets(self.screened, wave)
+        return self._in_buckets(wave)
 
     def publish(self, part: Staged) -> Outcome:
         """Commit the staged rows of some partitions."""
         return self._target.publish(part, self._plan.mode)
 
+    def _in_buckets(self, buckets: Sequence[int]) -> DataFrame:
+        if len(buckets) == self._partitions:
+            return self.screened
+        return screening.in_buckets(self.screened, buckets)
+
     def _use_snapshot(self, previous: Row | None) -> None:
         """Read from the snapshot that a stopped run left, or else take one."""
         path = noted(previous, SNAPSHOT) if previous and previous.status == STARTED else None
@@ -229,7 +232,7 @@ class LoadRun:
         if not (left and left.exists(_SHAPE_FILE) and left.read(_SHAPE_FILE) == shape):
             path = work_folder(self._spark, "source")
             try:
-                rows = screening.in_buckets(self.screened, self.pending)
+                rows = self._in_buckets(self.pending)
                 folders = [BUCKET] if self._plan.wave_size < self._partitions else []
                 rows.write.partitionBy(*folders).parquet(path)
             except Exception as error:
