@@ -26,9 +26,10 @@ from xxhash import xxh3_128_digest
 from docferry.functions.columns import column, named
 from docferry.llm.arrays import offsets_of, owners_of, ranges
 from docferry.llm.batches import accumulate, map_batches, slices, with_computed
-from docferry.llm.columns import scratch_name, whole_text
+from docferry.llm.columns import whole_text
 from docferry.llm.components import connected_components
 from docferry.llm.incidence import Similarity, multiply_blocks
+from docferry.llm.sieve import listed_rows, unlisted_rows
 from docferry.operators.dedupe import one_per_key
 from docferry.operators.joins import attach, broadcast_if_small
 from docferry.storage import materialize, materialize_measuring
@@ -74,17 +75,17 @@ def similar_texts(
     profiles = materialize(profiles.withColumn("row", F.monotonically_increasing_id()), "profiles")
     sets = materialize(_with_first_of_equals(profiles), "sets")
     surplus = materialize(sets.where("NOT row <=> first_row").select("row"), "surplus")
-    distinct = profiles.join(broadcast_if_small(surplus), "row", "left_anti")
+    distinct = unlisted_rows(profiles, surplus, "row")
 
-    entries = materialize(_shared_entries(distinct, similarity), "entries")
-    homes = materialize(_deal_into_blocks(entries, block_rows), "homes")
-    members = materialize(texts.join(broadcast_if_small(homes), "id").distinct(), "members")
-    leaders = homes.selectExpr("leader AS id", "block").distinct()
+    candidates = materialize(_candidates(distinct, similarity), "candidates")
+    homes = materialize(_deal_into_blocks(_entries(candidates, similarity), block_rows), "homes")
+    members = materialize(listed_rows(texts, homes, "id").distinct(), "members")
+    leaders = materialize(homes.selectExpr("leader AS id", "block").distinct(), "leaders")
     components = connected_components(_multiply(members, members, leaders, similarity, True))
-    visits = _open_visits(entries, homes, components)
+    visits = _open_visits(candidates, homes, components, similarity)
     visits, open_visits = materialize_measuring(visits, "visits", "count(*)")
     if open_visits:
-        hosts = members.join(broadcast_if_small(visits.select("block")), "block", "left_semi")
+        hosts = listed_rows(members, visits.select("block").distinct(), "block", "left_semi")
         links = _multiply(members, hosts, visits, similarity, False)
         components = connected_components(components.union(links))
 
@@ -103,21 +104,16 @@ def drop_near_duplicates(
 
     Rows without a key all stay, and so does one row for each key without words. No column changes.
     """
-    own_id = scratch_name()
-    groups = similar_texts(docs, key, text, width, threshold).toDF(own_id, "size", "component")
-    tally = groups.dropna().groupBy(own_id)
-    tally = tally.agg(*named(rows="count(*)", first=f"bool_or({own_id} = component)"))
+    groups = similar_texts(docs, key, text, width, threshold).toDF("id", "size", "component")
+    tally = groups.dropna().groupBy("id")
+    tally = tally.agg(*named(rows="count(*)", first="bool_or(id = component)"))
     marked, repeats = materialize_measuring(
         tally.where("rows > 1 OR NOT first"), "copies", "count_if(first)"
     )
-
-    def against(ids: DataFrame, how: str) -> DataFrame:
-        return docs.join(broadcast_if_small(ids.select(own_id)), column(key) == F.col(own_id), how)
-
-    single = against(marked, "left_anti")
+    single = unlisted_rows(docs, marked.select("id").toDF(key), key)
     if not repeats:
         return single
-    repeated = against(marked.where("first"), "left_semi")
+    repeated = listed_rows(docs, marked.where("first").select("id").toDF(key), key, "left_semi")
     return single.unionByName(one_per_key(repeated, [key], F.to_json(F.struct("*"))))
 
 
@@ -171,12 +167,10 @@ def _with_first_of_equals(profiles: DataFrame) -> DataFrame:
     )
 
 
-def _shared_entries(profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """(shingle, id, size, place, reach): the entries at which similar rows can first meet.
+def _candidates(profiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """(id, size, leading) of the rows that meet others of a fitting size in enough columns.
 
-    Rows that meet others of a fitting size in too few columns are left out; hot columns count as
-    meetings unseen. ``reach`` is the size of the largest row that is still similar if it lacks all
-    earlier columns.
+    Hot columns count as meetings unseen.
     """
     over, under = similarity.threshold.as_integer_ratio()
     by_size = "OVER (PARTITION BY shingle ORDER BY size)"
@@ -193,10 +187,18 @@ def _shared_entries(profiles: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(*named(meetings="sum(meetings)"))
         .where(f"meetings >= least({least}, {_SPARE} + {least} DIV {_SHINGLES_PER_SPARE})")
     )
-    candidates = materialize(sociable.select("id"), "candidates")
+    ids = materialize(sociable.select("id"), "sociable")
+    return listed_rows(profiles.select("id", "size", "leading"), ids, "id", "left_semi")
+
+
+def _entries(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Turn ``leading`` into (place, shingle, reach): the entries where similar rows can first meet.
+
+    ``reach`` is the size of the largest row that is still similar if it lacks all earlier columns.
+    """
+    over, under = similarity.threshold.as_integer_ratio()
     return (
-        profiles.join(broadcast_if_small(candidates), "id", "left_semi")
-        .selectExpr("id", "size", "posexplode(leading) AS (place, shingle)")
+        candidates.selectExpr("* EXCEPT (leading)", "posexplode(leading) AS (place, shingle)")
         .withColumn("reach", F.expr(f"(size - place) * {over + under} DIV {over} - size"))
         .where(f"reach * {under} >= size * {over}")
     )
@@ -222,17 +224,20 @@ def _deal_into_blocks(entries: DataFrame, block_rows: int) -> DataFrame:
     )
 
 
-def _open_visits(entries: DataFrame, homes: DataFrame, components: DataFrame) -> DataFrame:
+def _open_visits(
+    candidates: DataFrame, homes: DataFrame, components: DataFrame, similarity: Similarity
+) -> DataFrame:
     """(id, block): the other blocks in which a row may have a partner from another component.
 
     In each column the rows of the largest component stay at home, so they never meet each other.
     Of any other two rows, the one from the higher block visits.
     """
-    placed = (
-        entries.join(broadcast_if_small(homes), "id")
+    located = (
+        candidates.join(broadcast_if_small(homes.drop("leader")), "id")
         .join(broadcast_if_small(components), "id", "left")
         .withColumn("component", F.coalesce("component", "id"))
     )
+    placed = _entries(materialize(located, "located"), similarity)
     mixed = (
         placed.groupBy("shingle", "component")
         .agg(*named(rows="count(*)"))
@@ -240,7 +245,7 @@ def _open_visits(entries: DataFrame, homes: DataFrame, components: DataFrame) ->
         .agg(*named(largest="max(struct(rows, component)).component", components="count(*)"))
         .where("components > 1")
     )
-    placed = materialize(attach(placed, mixed, ["shingle"]), "mixed")
+    placed = materialize(listed_rows(placed, materialize(mixed, "mixed"), "shingle"), "entries")
     hosts = placed.groupBy("shingle", F.col("block").alias("host")).agg(
         *named(
             least_size="min(size)",
@@ -266,7 +271,7 @@ def _multiply(
     with_itself: bool,
 ) -> DataFrame:
     """The links that the products of blocks yield. Rows travel as text, their shortest form."""
-    visitors = attach(members.selectExpr("id", "block AS home", "text"), visits, ["id"])
+    visitors = listed_rows(members.selectExpr("id", "block AS home", "text"), visits, "id")
     rows = hosts.selectExpr("block", "false AS visiting", "id", "text").union(
         visitors.where("block != home").selectExpr("block", "true", "id", "text")
     )
