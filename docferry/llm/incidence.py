@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import groupby
+from itertools import batched, groupby
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -21,7 +21,7 @@ _STRIP_ROWS = 256
 _STRIP_ENTRIES = 1 << 16
 # A column with more entries in a block than this is cheaper to multiply in dense form.
 _DENSE_FROM = 24
-_LINKS_PER_BATCH = 10_000
+_RESULTS_PER_BATCH = 10_000
 
 
 @dataclass(frozen=True)
@@ -56,10 +56,11 @@ class Similarity:
 class Row(NamedTuple):
     """A document's row, sent to a block as one of its own or as a visitor."""
 
+    columns: np.ndarray
     block: int
     visiting: bool
     id: int
-    columns: np.ndarray
+    copies: int = 1
 
 
 class Block:
@@ -101,23 +102,41 @@ def multiply_blocks(
     The batches hold (block, visiting, id, text), sorted by the first two. Visitors are streamed.
     The links connect what the similar pairs connect, with at most one link for each row.
     """
-    links = []
-    for _, rows in groupby(_rows(similarity, batches), attrgetter("block")):
-        for link in _links(similarity, with_itself, rows):
-            links.append(link)
-            if len(links) == _LINKS_PER_BATCH:
-                yield dict(zip(("id", "other"), zip(*links)))
-                links = []
-    if links:
-        yield dict(zip(("id", "other"), zip(*links)))
+    links = (
+        link
+        for _, rows in groupby(_rows(similarity, batches), attrgetter("block"))
+        for link in _links(similarity, with_itself, rows)
+    )
+    return _in_batches(("id", "other"), links)
+
+
+def count_partners(
+    similarity: Similarity, batches: Iterator[pa.RecordBatch]
+) -> Iterator[dict[str, object]]:
+    """Multiply each block with itself and its visitors, and yield the counts (id, partners).
+
+    The batches hold (block, visiting, id, copies, text), sorted by the first two. A similar row
+    counts as often as it has copies.
+    """
+    counts = (
+        count
+        for _, rows in groupby(_rows(similarity, batches), attrgetter("block"))
+        for count in _partners(similarity, rows)
+    )
+    return _in_batches(("id", "partners"), counts)
+
+
+def _in_batches(names: Sequence[str], results: Iterable[tuple]) -> Iterator[dict[str, object]]:
+    for batch in batched(results, _RESULTS_PER_BATCH):
+        yield dict(zip(names, zip(*batch)))
 
 
 def _rows(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[Row]:
     for batch in batches:
         for part in slices(batch["text"]):
             columns, sizes = similarity.shingles(batch["text"][part])
-            labels = (batch[name][part].to_pylist() for name in ("block", "visiting", "id"))
-            yield from map(Row, *labels, np.split(columns, offsets_of(sizes)[1:-1]))
+            labels = batch[part].drop_columns("text").to_pydict().values()
+            yield from map(Row, np.split(columns, offsets_of(sizes)[1:-1]), *labels)
 
 
 def _links(
@@ -141,6 +160,22 @@ def _links(
     yield from zip(block.ids[joined].tolist(), block.ids[roots[joined]].tolist())
 
 
+def _partners(similarity: Similarity, rows: Iterable[Row]) -> Iterator[tuple[int, int]]:
+    for visiting, group in groupby(rows, attrgetter("visiting")):
+        if not visiting:
+            group = list(group)
+            block, copies = Block(group), np.array([row.copies for row in group])
+            # Every row is similar to itself, which must not count.
+            partners = -copies
+        for strip in _strips(group):
+            ids, sizes, columns = _flattened(strip)
+            similar = similarity.holds(block.overlaps(sizes, columns), sizes[:, None] + block.sizes)
+            partners += [row.copies for row in strip] @ similar
+            if visiting:
+                yield from zip(ids.tolist(), (similar @ copies).tolist())
+    yield from zip(block.ids.tolist(), partners.tolist())
+
+
 def _strips(rows: Iterable[Row]) -> Iterator[list[Row]]:
     strip, entries = [], 0
     for row in rows:

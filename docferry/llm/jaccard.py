@@ -28,7 +28,7 @@ from docferry.llm.arrays import offsets_of, owners_of, ranges
 from docferry.llm.batches import accumulate, map_batches, slices, with_computed
 from docferry.llm.columns import whole_text
 from docferry.llm.components import connected_components
-from docferry.llm.incidence import Similarity, multiply_blocks
+from docferry.llm.incidence import Similarity, count_partners, multiply_blocks
 from docferry.llm.sieve import listed_rows, unlisted_rows
 from docferry.operators.dedupe import one_per_key
 from docferry.operators.joins import attach, broadcast_if_small
@@ -50,6 +50,7 @@ def similar_texts(
     width: int = 5,
     threshold: float = 0.8,
     *,
+    count_links: bool = False,
     block_rows: int = 1024,
     counter_bits: int = 22,
 ) -> DataFrame:
@@ -63,6 +64,10 @@ def similar_texts(
     with nothing and has no component. A key names one text; repeated rows get the same result.
     Other columns are ignored.
 
+    With ``count_links``, n_links follows: the other rows linked directly, repeated ones included.
+    No pairs are listed for it, but blocks that are already connected must be multiplied too, so
+    the work then grows with the square of a group's distinct near copies.
+
     The last two arguments change only the cost. The order of the columns comes from
     ``2 ** counter_bits`` counters over all texts, which are sent to every task.
     """
@@ -81,20 +86,24 @@ def similar_texts(
     homes = materialize(_deal_into_blocks(_entries(candidates, similarity), block_rows), "homes")
     members = materialize(listed_rows(texts, homes, "id").distinct(), "members")
     leaders = materialize(homes.selectExpr("leader AS id", "block").distinct(), "leaders")
-    components = connected_components(_multiply(members, members, leaders, similarity, True))
+    links = _multiply(_by_block(members, members, leaders), similarity, with_itself=True)
+    components = connected_components(links)
     visits = _open_visits(candidates, homes, components, similarity)
     visits, open_visits = materialize_measuring(visits, "visits", "count(*)")
     if open_visits:
         hosts = listed_rows(members, visits.select("block").distinct(), "block", "left_semi")
-        links = _multiply(members, hosts, visits, similarity, False)
+        links = _multiply(_by_block(members, hosts, visits), similarity, with_itself=False)
         components = connected_components(components.union(links))
 
     classes = components.toDF("first_id", "component")
     keyed = sets.withColumn("first_id", F.coalesce("first_id", "id"))
-    return attach(keyed, classes, ["first_id"], "left").select(
-        F.col("id").alias(key),
-        *named(n_shingles="size", component_id="nvl2(id, coalesce(component, first_id), NULL)"),
-    )
+    found = attach(keyed, classes, ["first_id"], "left")
+    findings = named(n_shingles="size", component_id="nvl2(id, nvl(component, first_id), NULL)")
+    if count_links:
+        counts = _link_counts(sets, candidates, members, similarity)
+        found = attach(found, counts, ["first_id"], "left")
+        findings += named(n_links="nvl2(id, nvl(links, 0), 0)")
+    return found.select(F.col("id").alias(key), *findings)
 
 
 def drop_near_duplicates(
@@ -263,18 +272,41 @@ def _open_visits(
     )
 
 
-def _multiply(
-    members: DataFrame,
-    hosts: DataFrame,
-    visits: DataFrame,
-    similarity: Similarity,
-    with_itself: bool,
+def _link_counts(
+    sets: DataFrame, candidates: DataFrame, members: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """The links that the products of blocks yield. Rows travel as text, their shortest form."""
-    visitors = listed_rows(members.selectExpr("id", "block AS home", "text"), visits, "id")
-    rows = hosts.selectExpr("block", "false AS visiting", "id", "text").union(
-        visitors.where("block != home").selectExpr("block", "true", "id", "text")
+    """(first_id, links): for each distinct set, the other rows that are equal or similar to it.
+
+    Of two rows in different blocks, the one from the higher block visits, so a pair counts once.
+    """
+    placed = _entries(attach(candidates, members.select("id", "block"), ["id"]), similarity)
+    hosts = placed.groupBy("shingle", F.col("block").alias("host"))
+    hosts = hosts.agg(*named(least_size="min(size)", most_reach="max(reach)"))
+    visits = (
+        attach(placed, hosts, ["shingle"])
+        .where("host < block AND least_size <= reach AND size <= most_reach")
+        .selectExpr("id", "host AS block")
+        .distinct()
+    )
+    equals = sets.where("id IS NOT NULL AND size > 0").groupBy(F.col("first_id").alias("id"))
+    equals = equals.agg(*named(copies="count(*)"))
+    weighted = attach(members, equals, ["id"])
+    rows = _by_block(weighted, weighted, materialize(visits, "visits"), "copies")
+    counts = map_batches(rows, "id long, partners long", partial(count_partners, similarity))
+    counts = counts.union(equals.selectExpr("id", "copies - 1"))
+    return counts.groupBy(F.col("id").alias("first_id")).agg(*named(links="sum(partners)"))
+
+
+def _by_block(members: DataFrame, hosts: DataFrame, visits: DataFrame, *carried: str) -> DataFrame:
+    """Each block's own rows, then its visitors. Rows travel as text, their shortest form."""
+    visitors = listed_rows(members.withColumnRenamed("block", "home"), visits, "id")
+    rows = hosts.selectExpr("block", "false AS visiting", "id", *carried, "text").union(
+        visitors.where("block != home").selectExpr("block", "true", "id", *carried, "text")
     )
-    by_block = rows.repartition("block").sortWithinPartitions("block", "visiting", "id")
+    return rows.repartition("block").sortWithinPartitions("block", "visiting", "id")
+
+
+def _multiply(by_block: DataFrame, similarity: Similarity, *, with_itself: bool) -> DataFrame:
+    """The links that the products of blocks yield."""
     multiply = partial(multiply_blocks, similarity, with_itself)
     return map_batches(by_block, "id long, other long", multiply)

@@ -61,7 +61,8 @@ def similar_texts(texts: dict[int, str | None], width: int, threshold: str) -> l
         for (one, a), (other, b) in combinations(sets.items(), 2)
         if not a.isdisjoint(b) and Fraction(len(a & b), len(a | b)) >= Fraction(threshold)
     ]
-    return [(key, len(sets[key]), lowest) for key, lowest in components(sets, links).items()]
+    lowest, degrees = components(sets, links), Counter(key for link in links for key in link)
+    return [(key, len(sets[key]), lowest[key], degrees[key]) for key in sets]
 
 
 def quality_counts(text: str | None) -> tuple:

@@ -81,7 +81,7 @@ def test_odd_vectors(spark):
 
 def test_empty_tables(spark):
     assert near_duplicate_vectors(frame(spark, VECTORS, [])).count() == 0
-    assert similar_texts(frame(spark, TEXTS, []), counter_bits=8).count() == 0
+    assert similar_texts(frame(spark, TEXTS, []), count_links=True, counter_bits=8).count() == 0
 
 
 def edited(rng: random.Random, text: str, edits: int) -> str:
@@ -106,9 +106,8 @@ def test_jaccard_join_loses_no_link_between_blocks(spark, width, threshold, bits
     keyed = dict(zip(rng.sample(range(-50, 5000), len(texts)), texts))
     docs = frame(spark, TEXTS, keyed.items()).repartition(4)
     with options(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
-        found = similar_texts(
-            docs, width=width, threshold=float(threshold), block_rows=60, counter_bits=bits
-        )
+        settings = {"count_links": True, "block_rows": 60, "counter_bits": bits}
+        found = similar_texts(docs, width=width, threshold=float(threshold), **settings)
         assert_rows(found, brute_force.similar_texts(keyed, width, threshold))
 
 
@@ -121,9 +120,10 @@ def test_jaccard_join_on_odd_rows(spark):
     keyed = dict(enumerate([*texts, *ODD_TEXTS, *ODD_TEXTS, long, f"{long} end"]))
     rows = [*keyed.items(), (6, "A  B\n"), (None, "a b")]
     docs = frame(spark, f"{TEXTS}, size int, component_id int", rows)
-    expected = [*brute_force.similar_texts(keyed, 3, "0.9"), (6, 1, 4), (None, 1, None)]
-    assert (1, 9, 0) in expected
-    assert_rows(similar_texts(docs, width=3, threshold=0.9), expected)
+    *expected, repeat = brute_force.similar_texts(keyed | {999: keyed[6]}, 3, "0.9")
+    assert (1, 9, 0, 1) in expected and repeat == (999, 1, 4, 2)
+    found = similar_texts(docs, width=3, threshold=0.9, count_links=True)
+    assert_rows(found, [*expected, (6, 1, 4, 2), (None, 1, None, 0)])
 
 
 def test_one_document_of_each_group_stays(spark):
