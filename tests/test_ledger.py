@@ -7,7 +7,7 @@ import pytest
 
 from docferry.ledger import chains, durations, jobs, reports, resume, updates
 from docferry.ledger.store import DuplicateRun
-from tests.helpers import assert_rows, frame, utc
+from tests.helpers import assert_rows, frame, options, plan_of, utc
 
 START = utc("2025-01-01")
 
@@ -24,6 +24,23 @@ def part(run_id: int, number: int, status: str | None, text: str | None = None,
     return run(run_id, status, token_min=number, partition_id=number, run_info=text, **others)
 
 
+def test_the_runs_of_a_much_forked_parent_are_split_over_tasks(spark):
+    known = spark.range(0, 40_000, 1, 8).selectExpr(
+        "'t' AS table_name", "id AS run_id", "xxhash64(id) AS root_run_id", "0 AS depth"
+    )
+    known = known.selectExpr("*", "IF(run_id % 10 > 1, 0L, NULL) AS next_id")
+    ancestors = known.selectExpr("table_name", "run_id AS wanted", "struct(*) AS ancestor")
+    limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    }
+    with options(spark, limits):
+        jumped = chains._jump(chains._jump(known, ancestors), ancestors)
+        assert Counter(row.depth for row in jumped.collect()) == {1: 32_000, 0: 8000}
+        assert "skew=true" in plan_of(jumped)
+
+
 def test_chains_of_any_length_and_shape_lead_to_their_roots(spark):
     chance = random.Random(5)
     previous = {number: number - 1 for number in range(300)}
