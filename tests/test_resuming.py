@@ -8,19 +8,21 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from docferry.datasets import mapped_transactions
+from docferry.definitions import sql_definitions
 from docferry.ledger.store import Ledger
 from docferry.ledger.updates import attempt_reports, stalled_partitions
 from docferry.logs.partitions import ledger_crosscheck, sample_key_overlap
 from docferry.operators.mapping import FlatMapping
 from docferry.operators.ranges import RangeSplit
 from docferry.plans import jobs
-from docferry.plans.drill import Drill, interrupted_load
+from docferry.plans.drill import Drill, Stopped, interrupted_load
 from docferry.plans.load import LoadPlan, LoadRun, run_load
 from docferry.plans.report import LoadFailed
+from docferry.plans.settings import read_settings
 from docferry.sinks.staging import quarantine_name
 from docferry.sinks.target import TableTarget
 from docferry.sources.text_files import read_logs
-from tests.helpers import assert_rows, frame, options, plan_of
+from tests.helpers import assert_rows, duckdb_over, frame, options, plan_of
 
 PLAN = LoadPlan("shop.things", FlatMapping(), key=["id"], unique_keys=True)
 
@@ -52,6 +54,28 @@ def test_waves_and_the_resumed_run_share_one_scan_of_the_source(spark, numbers,
     assert_rows(target.read(), numbers.selectExpr("*", "IF(md5(id) < '8', 1, 2)"))
 
 
+@pytest.mark.parametrize(
+    ("name", "job"),
+    [
+        ("feed_replace", "migrate_flat_replace"),
+        ("feed_insert_ignore", "migrate_flat_insert_ignore"),
+        ("purchases_document", "migrate_export_document_replace"),
+        ("payments_by_entry", "migrate_composite_key"),
+    ],
+)
+def test_a_stopped_upsert_keeps_its_finished_buckets(spark, data_root, tmp_path, name, job):
+    folders = {"data_dir": data_root / "sf0.001", "work_dir": tmp_path}
+    settings = read_settings(jobs.SETTINGS_DIR / f"{name}.toml", folders)
+    source, ledger = settings.source.read(spark), settings.ledger(spark)
+    with pytest.raises(Stopped):
+        target = settings.target.connect(spark)
+        Drill(source, settings.plan, target, ledger, failures={}, stopped=15).complete()
+    report = replace(settings, plan=replace(settings.plan, resume="latest")).run(spark)
+    assert sorted(report.require_success().outcome.passed) == [12, 13, 14, 15]
+    expected = duckdb_over(folders["data_dir"]).sql(sql_definitions()[job]).to_arrow_table()
+    assert_rows(settings.target.connect(spark).read(), expected)
+
+
 def test_after_a_resume_the_quarantine_holds_each_bad_row_once(numbers, target, ledger):
     source = numbers.withColumn("value", F.expr("IF(value < 100, 'bad', string(value))"))
     plan = replace(PLAN, mapping=FlatMapping(types={"value": "int"}, skip_reasons={"value": "bad"}))
