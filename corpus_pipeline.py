@@ -1,7 +1,8 @@
 """From raw documents to a tokenized training mix.
 
 Every stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. ``sf_dir``
-is the data folder, which holds the tables documents and labels.
+is the data folder, which holds the tables documents and labels. An empty table gives an empty
+result. All stages but the last return the columns that they were given, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,28 +18,43 @@ from docferry.storage import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, too repetitive or largely boilerplate."""
+    """Drop documents that are too short, too repetitive or largely boilerplate.
+
+    Each row is judged by its whole text alone: null and empty texts go, repeated rows fare alike.
+    """
     return drop_poor_documents(docs, fit_line_model(labelled_texts(docs, sf_dir, "quality")))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the first document of each group of exact and near copies.
+
+    Repeated rows become one. Rows without an id or without words are copies of no other document.
+    """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def mask(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and secrets by the names of their kinds."""
+    """Replace personal data and secrets by the names of their kinds, and count n_chars anew.
+
+    Every row stays. A null text stays null, and so is its n_chars.
+    """
     masked = mask_personal_data(docs, fit_span_model(docs))
     return masked.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw one shuffled epoch in which each source weighs as the square root of its size."""
+    """Draw one shuffled epoch in which each source weighs as the square root of its size.
+
+    Null is a source like any other, and a null text counts as empty. Repeated rows share a draw.
+    """
     return mix_sources(docs, repetition_rates(docs, temperature=2.0), numbered=False)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every document, with digests by which the encoding and its decoding can be checked."""
+    """Encode every document, with digests by which the encoding and its decoding can be checked.
+
+    Every row gives one row; a null or empty text has no tokens. Extra columns are left out.
+    """
     return tokenized(docs).select(
         "doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "token_ids", "lang", "source"
     )

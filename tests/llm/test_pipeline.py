@@ -1,5 +1,6 @@
 import os
 import random
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from docferry.llm.jobs import TOKENIZER_FILE
 from docferry.storage import materialize
-from tests.helpers import frame
+from tests.helpers import assert_rows, frame
 from tests.llm.brute_force import ODD_TEXTS, prose
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -45,5 +46,24 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, data_dir):
     assert sorted(decoded) == sorted((row.doc_id, expected[row.doc_id]) for row in mixed)
 
 
+def test_each_stage_takes_odd_rows_by_itself(spark, data_dir):
+    rng = random.Random(2)
+    keyed = [(50, prose(rng, 96)), (None, prose(rng, 96)), (51, prose(rng, 50_000))]
+    keyed += enumerate(ODD_TEXTS)
+    clashing = "id row size first kept doc rate part decoded token_ids personal_data".split()
+    rows = [(n, text, None, None, None if text is None else len(text)) for n, text in keyed]
+    rows = [(*row, *clashing) for row in [rows[0], *rows]]
+    docs = frame(spark, ", ".join([DOCUMENTS, *(f"{name} string" for name in clashing)]), rows)
+    good, distinct, masked, mixed, tokens = (
+        materialize(stage(spark, docs, data_dir), name) for name, stage in corpus_pipeline.STAGES
+    )
+    assert_rows(good, rows[:4])
+    assert_rows(distinct, rows[1:])
+    assert_rows(masked, rows)
+    drawn = Counter(map(tuple, mixed.collect()))
+    assert drawn and set(drawn) <= set(rows) and drawn[rows[0]] % 2 == 0
+    assert_rows(tokens.selectExpr("doc_id", "n_tokens > 0"), [(r[0], bool(r[1])) for r in rows])
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, data_dir):
     assert corpus_pipeline.run(spark, data_dir).count() == 0
