@@ -89,7 +89,8 @@ def _compare(arguments: argparse.Namespace) -> None:
     spark, settings = _configured(arguments)
     source, target = settings.source.read(spark), settings.target.connect(spark)
     plan = settings.plan.with_key(source, target)
-    _emit(differences(plan.expected_rows(source), target.read(), plan.key), arguments)
+    expected = plan.expected_rows(source)
+    _emit(differences(expected, target.read_like(expected), plan.key), arguments)
 
 
 def _repair(arguments: argparse.Namespace) -> None:

@@ -7,6 +7,7 @@ which commits and is then run again.
 """
 
 import logging
+import re
 import threading
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -21,6 +22,7 @@ from pyspark.sql import types as T
 from docferry.functions.columns import column, quoted
 from docferry.functions.keys import key_digest
 from docferry.operators.mapping import require_fields
+from docferry.operators.ranges import RangeSplit
 from docferry.sinks.jdbc import Database, TableInfo
 from docferry.sinks.staging import Staged, stage_buckets
 from docferry.sinks.table_store import TableStore
@@ -38,6 +40,8 @@ _WRITE_ERRORS = (Py4JJavaError, PySparkException, OSError)
 _ROLLED_BACK = "40"
 _HASH_DIGITS = 15
 _PROBED_KEYS = 100
+# Any text can cut a table into ranges, so a cut point loses the signs that might need escaping.
+_UNSAFE_SIGNS = re.compile(r"[^A-Za-z0-9 _.:@/-]")
 
 
 class DatabaseTarget(Target):
@@ -59,13 +63,26 @@ class DatabaseTarget(Target):
         self._catalogue_lock = threading.Lock()
 
     def read(self, **options: object) -> DataFrame:
-        """The stored rows. Without a key hash, pass ``partitionColumn`` to read in parallel."""
+        """The stored rows. Without a key hash, :meth:`read_like` reads them in parallel."""
         if self._hidden:
             bounds = {"lowerBound": 0, "upperBound": 16**_HASH_DIGITS}
             ranges = {"partitionColumn": self._hidden[0], "numPartitions": self.concurrency}
             options = bounds | ranges | options
         return self.database.read(self._spark, self.name, **options).drop(*self._hidden)
 
+    def read_like(self, rows: DataFrame) -> DataFrame:
+        """Without a key hash, a first key column of text or integers is cut at sampled keys."""
+        info = self.database.describe(self._spark, self.name)
+        names = {name.lower(): name for name in rows.columns}
+        leading = names.get(info.key[0].lower()) if info.key and not self._hidden else None
+        key_type = rows.schema[leading].dataType if leading else None
+        if not isinstance(key_type, (T.StringType, T.IntegralType)):
+            return self.read()
+        bounds = RangeSplit(leading, ranges=self.concurrency).bounds(rows)
+        if isinstance(key_type, T.StringType):
+            bounds = [f"'{_UNSAFE_SIGNS.sub('', bound)}'" for bound in bounds]
+        return self.database.read_ranges(self._spark, self.name, info.column(leading), bounds)
+
     def primary_key(self) -> Sequence[str]:
         key = self.database.describe(self._spark, self.name).key[len(self._hidden) :]
         return [name.lower() if name.isupper() else name for name in key]

@@ -1,6 +1,6 @@
 """Reaching a relational database: Spark's JDBC source for rows, a connection for statements."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
@@ -56,6 +56,25 @@ class Database:
         source = self._source(table, None) | {"fetchsize": self.batch_size} | options
         return spark.read.load(**source)
 
+    def read_ranges(
+        self, spark: SparkSession, table: str, key: str, bounds: Sequence[str]
+    ) -> DataFrame:
+        """Read a table with a task for each range of a non-null column, cut at SQL literals.
+
+        A range rules out all earlier ones, so each row is read once, however the database sorts.
+        """
+        predicates, above = [], "1 = 1"
+        for bound in bounds:
+            predicates.append(f"{above} AND {key} <= {bound}")
+            above += f" AND {key} > {bound}"
+        options = {**self.options, "fetchsize": self.batch_size}
+        return spark.read.jdbc(
+            self._url(None),
+            table,
+            predicates=[*predicates, above],
+            properties={name: str(value) for name, value in options.items()},
+        )
+
     def append(self, rows: DataFrame, table: str, host: str | None = None, **options: str) -> None:
         """Insert rows in batches, in one transaction for each Spark partition."""
         tuning = {"batchsize": self.batch_size, "isolationLevel": self.isolation}

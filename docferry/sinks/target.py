@@ -57,6 +57,10 @@ class Target(ABC):
     def read(self) -> DataFrame:
         """The stored rows."""
 
+    def read_like(self, rows: DataFrame) -> DataFrame:
+        """The stored rows, given ``rows`` with similar keys by which the read may be split."""
+        return self.read()
+
     @abstractmethod
     def primary_key(self) -> Sequence[str]:
         """The key columns in the table's metadata; none if it has no key or is absent."""

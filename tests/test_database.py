@@ -130,3 +130,21 @@ def test_unusable_connection_settings_are_rejected():
         Hosts.parse(" , ")
     with pytest.raises(ValueError, match="isolation level"):
         Database("jdbc:any", isolation="SOMETIMES")
+
+
+@pytest.mark.parametrize(
+    ("key_type", "keys"),
+    [
+        ("string", [f"{sign}{number}" for sign in "aZé'\\" for number in range(20)]),
+        ("bigint", range(-50, 50)),
+    ],
+)
+def test_a_table_without_a_key_hash_is_read_in_ranges(spark, store, database, key_type, keys):
+    rows = frame(spark, f"id {key_type}, amount int", [(key, 1) for key in keys])
+    target = DatabaseTarget(store, f"things_{unique_name()}", database)
+    target.open(rows.schema, ["id"], truncate=False)
+    database.append(rows, target.name)
+    stored = target.read_like(rows)
+    assert_rows(stored, rows)
+    assert stored.selectExpr("spark_partition_id()").distinct().count() > 4
+    assert_rows(target.read_like(rows.limit(0)), rows)
