@@ -3,6 +3,9 @@
 A batch of texts is cut into words, and the symbols of its distinct words are laid out in one flat
 array. Each round finds every word's lowest-ranked pair of neighbours and merges all its
 occurrences; ranks come from a binary search in the sorted pair keys. Finished words drop out.
+
+A word is first parted wherever no merge joins the two bytes, which cannot change its tokens. So a
+long run without blanks, such as Chinese text or Base64, takes no more rounds than its longest part.
 """
 
 import json
@@ -35,6 +38,7 @@ class BytePairCodec:
     pair_keys: np.ndarray  # sorted: the left token in the high half, the right one in the low
     pair_ranks: np.ndarray
     merged_ids: np.ndarray  # by rank
+    joinable: np.ndarray  # for two neighbouring bytes, whether any merge joins them
     token_bytes: np.ndarray
     token_offsets: np.ndarray
     special_ids: dict[str, int]
@@ -65,13 +69,18 @@ class BytePairCodec:
             raise ValueError("Every merge must come after the merges that make its parts")
         keys = _pair_keys(left, right)
         order = np.argsort(keys)
+        token_bytes = np.frombuffer(b"".join(tokens), np.uint8)
+        token_offsets = offsets_of(np.array(list(map(len, tokens))))
+        joinable = np.zeros((256, 256), bool)
+        joinable[token_bytes[token_offsets[left + 1] - 1], token_bytes[token_offsets[right]]] = True
         return cls(
             byte_ids=np.int32([vocabulary[sign] for sign in sorted(alphabet, key=alphabet.get)]),
             pair_keys=keys[order],
             pair_ranks=order.astype(np.int32),
             merged_ids=merged.copy(),
-            token_bytes=np.frombuffer(b"".join(tokens), np.uint8),
-            token_offsets=offsets_of(np.array(list(map(len, tokens)))),
+            joinable=joinable,
+            token_bytes=token_bytes,
+            token_offsets=token_offsets,
             special_ids=special,
         )
 
@@ -115,9 +124,11 @@ class BytePairCodec:
 
     def _merge(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of all words in one array, and their number in each word."""
-        symbols, words = self.byte_ids[data], owners_of(np.diff(offsets))
+        symbols, whole_words = self.byte_ids[data], owners_of(np.diff(offsets))
+        parted = changes(whole_words) | ~self.joinable[np.roll(data, 1), data]
+        words = np.cumsum(parted, dtype=np.int32)
         # A token is written to the place of its first byte when its word is finished.
-        tokens, all_words, places = np.full(len(data), -1, np.int32), words, np.arange(len(data))
+        tokens, places = np.full(len(data), -1, np.int32), np.arange(len(data))
         ranks = self._ranks(symbols, words, places)
         while len(symbols):
             starts, lengths = runs(words)
@@ -133,7 +144,7 @@ class BytePairCodec:
             stale = np.concatenate([new, new[new > 0] - 1])
             ranks[stale] = self._ranks(symbols, words, stale)
         written = tokens >= 0
-        return tokens[written], np.bincount(all_words[written], minlength=len(offsets) - 1)
+        return tokens[written], np.bincount(whole_words[written], minlength=len(offsets) - 1)
 
     def _ranks(self, symbols: np.ndarray, words: np.ndarray, left: np.ndarray) -> np.ndarray:
         """The rank of merging each symbol at ``left`` with the next one of its word."""

@@ -6,13 +6,14 @@ import random
 import string
 import sys
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from docferry.llm import jobs
+from docferry.llm import bpe, jobs
 from docferry.llm.bpe import BytePairCodec, decode, encode
 from tests.helpers import assert_rows, frame, plan_of
 from tests.llm.brute_force import ODD_TEXTS
@@ -49,6 +50,14 @@ def test_random_texts_from_awkward_pieces(codec, library):
     assert codec.decode(ids).to_pylist() == texts
 
 
+@pytest.mark.parametrize("signs", [string.ascii_letters, list(map(chr, range(0x4E00, 0x9FA5)))])
+def test_a_long_run_without_blanks_takes_few_rounds(codec, library, monkeypatch, signs):
+    texts, rounds = ["".join(random.Random(3).choices(signs, k=50_000))], Mock(wraps=bpe.runs)
+    monkeypatch.setattr(bpe, "runs", rounds)
+    assert codec.encode(pa.array(texts)).to_pylist() == library_ids(library, texts)
+    assert rounds.call_count < 100
+
+
 def test_characters_from_all_of_unicode(codec, library):
     points = [*range(0x3100), *range(0xE000, sys.maxunicode, 23)]
     texts = [f"{sign}'s 1{sign} {sign}a" for sign in map(chr, points)]
