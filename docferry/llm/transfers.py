@@ -1,7 +1,7 @@
 """Planning which blocks move between shards, by minimum-cost flow."""
 
-from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections import defaultdict, deque
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -55,6 +55,36 @@ def min_cost_flow(supply: np.ndarray, demand: np.ndarray, costs: np.ndarray) ->
     return flow
 
 
+def cheapest_shipments(
+    surplus: Mapping[int, int], room: Mapping[int, int], cost: Callable[[int, int], int]
+) -> Iterator[tuple[int, int, int]]:
+    """(giver, taker, amount): a minimum-cost flow from shards with a surplus to others with room.
+
+    Shards whose routes all cost the same, such as those of one rack, are pooled into one node. The
+    network then grows with the number of such pools, however many shards they hold.
+    """
+    giving, taking = defaultdict(deque), defaultdict(deque)
+    for giver in surplus:
+        giving[tuple([cost(giver, taker) for taker in room])].append(giver)
+    for taker, prices in zip(room, zip(*giving)):
+        taking[prices].append(taker)
+    left, sides = {**surplus, **room}, (list(giving.values()), list(taking.values()))
+    supply, demand = (np.int64([sum(map(left.get, pool)) for pool in side]) for side in sides)
+    costs = np.int64(list(taking)).reshape(len(taking), len(giving)).T
+    flow = min_cost_flow(supply, demand, costs)
+    for route in zip(*np.nonzero(flow)):
+        pools, open_amount = [side[at] for side, at in zip(sides, route)], int(flow[route])
+        while open_amount:
+            giver, taker = (pool[0] for pool in pools)
+            amount = min(open_amount, left[giver], left[taker])
+            yield giver, taker, amount
+            open_amount -= amount
+            for pool in pools:
+                left[pool[0]] -= amount
+                if not left[pool[0]]:
+                    pool.popleft()
+
+
 def plan_transfers(
     blocks: Sequence[Block], capacities: Sequence[int], cost: Callable[[int, int], int]
 ) -> dict[Block, int]:
@@ -83,17 +113,17 @@ def plan_transfers(
     for block in sorted(set(blocks) - set(homes)):
         held[block.shard].append(block)
         room[block.shard] -= block.size
-    givers, takers = np.flatnonzero(room < 0).tolist(), np.flatnonzero(room > 0).tolist()
-    costs = np.array([[cost(giver, taker) for taker in takers] for giver in givers], np.int64)
-    flow = min_cost_flow(-room[givers], room[takers], costs.reshape(len(givers), len(takers)))
+    surplus = {shard: -free for shard, free in enumerate(room.tolist()) if free < 0}
+    spare = {shard: free for shard, free in enumerate(room.tolist()) if free > 0}
+    for giver, taker, amount in cheapest_shipments(surplus, spare, cost):
+        for block in _take(held[giver], amount, TOLERANCE * mean):
+            homes[block] = taker
+            room[giver] += block.size
+            room[taker] -= block.size
 
     leftovers = []
-    for giver, amounts in zip(givers, flow.tolist()):
+    for giver in surplus:
         waiting = held[giver]
-        for taker, amount in zip(takers, amounts):
-            for block in _take(waiting, amount, TOLERANCE * mean):
-                homes[block] = taker
-                room[[giver, taker]] += block.size, -block.size
         while waiting and (room[giver] < -TOLERANCE * mean or giver not in open_shards):
             leftovers.append(waiting.pop(0))
             room[giver] += leftovers[-1].size

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from docferry.llm.sharding import ShardSet, reshard, write_shards
-from docferry.llm.transfers import Block, min_cost_flow, plan_transfers
+from docferry.llm.transfers import Block, cheapest_shipments, min_cost_flow, plan_transfers
 from tests.helpers import assert_rows, frame
 from tests.llm.brute_force import ODD_TEXTS, prose
 
@@ -39,6 +39,31 @@ def test_flow_is_the_cheapest_of_all_assignments():
         assert flow.min() >= 0 and (flow * costs).sum() == cheapest
 
 
+def test_pooling_shards_with_equal_prices_costs_nothing():
+    rng = np.random.default_rng(2)
+    for _ in range(60):
+        supply, demand = (rng.integers(1, 50, rng.integers(0, 9)) for _ in range(2))
+        racks = np.ix_(rng.integers(3, size=len(supply)), rng.integers(3, size=len(demand)))
+        costs, first_taker = rng.integers(9, size=(3, 3))[racks], len(supply)
+        flow = np.zeros_like(costs)
+        for giver, taker, amount in cheapest_shipments(
+            dict(enumerate(supply)),
+            dict(enumerate(demand, first_taker)),
+            lambda giver, taker: costs[giver, taker - first_taker],
+        ):
+            flow[giver, taker - first_taker] += amount
+        unpooled = min_cost_flow(supply, demand, costs)
+        assert (flow.sum(axis=1) <= supply).all() and (flow.sum(axis=0) <= demand).all()
+        assert (flow.sum(), (flow * costs).sum()) == (unpooled.sum(), (unpooled * costs).sum())
+
+
+def test_thousands_of_shards_grow_within_their_racks():
+    blocks = [Block(number % 4000, "s", number, 0, 10) for number in range(4000 * 20)]
+    moves = plan_transfers(blocks, [160] * 5000, lambda old, new: 1 if old % 8 == new % 8 else 4)
+    assert Counter(moves.values()) == dict.fromkeys(range(4000, 5000), 16)
+    assert all(block.shard % 8 == new % 8 for block, new in moves.items())
+
+
 def test_blocks_follow_the_cheap_routes():
     blocks = [Block(number % 2, f"s{number % 2}", number, 0, 10) for number in range(200)]
     moves = plan_transfers(blocks, [500] * 4, lambda old, new: 1 if old + new == 3 else 5)
