@@ -12,6 +12,8 @@ ROUNDING = 1e-9
 LEAF_ROWS = 256
 
 _CELLS_PER_EPSILON = 2
+# Twice what a term can add to the error of a dot product of unit vectors in single precision.
+_SINGLE_ROUNDING = 2.0**-23
 
 
 def rescaled(vectors: np.ndarray) -> np.ndarray:
@@ -50,18 +52,38 @@ class Grid:
         return list(map(bytes, (np.floor(coordinates / width) + 128).astype(np.uint8)))
 
 
+def outlines_of(units: np.ndarray) -> np.ndarray:
+    """Half of each vector and the length of its rest, in single precision.
+
+    By the Cauchy-Schwarz inequality, the dot product of two outlines is at least the vectors'
+    cosine, apart from rounding. It costs a quarter as much.
+    """
+    kept = max(units.shape[1] // 2 - 1, 0)
+    rest = np.linalg.norm(units[:, kept:], axis=1)
+    return np.column_stack([units[:, :kept], rest]).astype(np.float32)
+
+
 class Interval:
     """Consecutive vectors of the grid order, with a box and a ball that enclose them."""
 
     def __init__(self, units: np.ndarray, coordinates: np.ndarray, start: int, end: int):
         self.rows = np.arange(start, end)
-        self.units = units[start:end]
         self.low, self.high = coordinates[start:end].min(0), coordinates[start:end].max(0)
-        self.centre = self.units.mean(0)
-        self.radius = np.linalg.norm(self.units - self.centre, axis=1).max()
+        self.centre = units[start:end].mean(0)
+        self.radius = np.linalg.norm(units[start:end] - self.centre, axis=1).max()
         middle = (start + end) // 2
         bounds = [(start, middle), (middle, end)] if end - start > LEAF_ROWS else []
         self.halves = [Interval(units, coordinates, *half) for half in bounds]
+        self.outlines = None if self.halves else outlines_of(units[start:end])
+
+    def rows_in_reach(self, other: "Interval", min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of two short intervals that, by their outlines, may link across them."""
+        rounding = (self.outlines.shape[1] + 3) * _SINGLE_ROUNDING
+        ceilings = self.outlines @ other.outlines.T
+        if ceilings.max() < min_cosine - rounding:
+            return self.rows[:0], other.rows[:0]
+        possible = ceilings >= min_cosine - rounding
+        return self.rows[possible.any(axis=1)], other.rows[possible.any(axis=0)]
 
     def least_squared_distance(self, other: "Interval") -> float:
         gaps = np.maximum(np.maximum(self.low - other.high, other.low - self.high), 0)
@@ -84,7 +106,7 @@ class BlockJoin:
         self.degrees = np.zeros(len(self._vectors), np.int64)
         self.roots = np.arange(len(self._vectors))
         self.compared = 0
-        units = unit_length(self._vectors)
+        self._units = units = unit_length(self._vectors)
         coordinates = grid.coordinates(units)
         ends = np.cumsum([0, *map(len, blocks)])
         self._wholes = [Interval(units, coordinates, *bounds) for bounds in zip(ends, ends[1:])]
@@ -119,19 +141,21 @@ class BlockJoin:
         unite(self.roots, rows, np.full_like(rows, rows[0]))
 
     def _compare(self, one: Interval, other: Interval, copies: np.ndarray) -> None:
-        cosines, least = one.units @ other.units.T, self._grid.min_cosine
-        self.compared += cosines.size
-        if cosines.max() < least - ROUNDING:
+        self.compared += len(one.rows) * len(other.rows)
+        least = self._grid.min_cosine
+        left, right = one.rows_in_reach(other, least)
+        if not len(left):
             return
+        cosines = self._units[left] @ self._units[right].T
         if (np.abs(cosines - least) < ROUNDING).any():
-            cosines = self._cosines_as_given(one, other)
-        linked = np.triu(cosines >= least, 1) if one is other else cosines >= least
-        self.degrees[one.rows] += linked @ copies[other.rows]
-        self.degrees[other.rows] += copies[one.rows] @ linked
-        left, right = np.nonzero(linked & (self.roots[one.rows, None] != self.roots[other.rows]))
-        unite(self.roots, one.rows[left], other.rows[right])
-
-    def _cosines_as_given(self, one: Interval, other: Interval) -> np.ndarray:
+            cosines = self._cosines_as_given(left, right)
+        linked = (cosines >= least) & (left[:, None] < right)
+        self.degrees[left] += linked @ copies[right]
+        self.degrees[right] += copies[left] @ linked
+        firsts, seconds = np.nonzero(linked & (self.roots[left, None] != self.roots[right]))
+        unite(self.roots, left[firsts], right[seconds])
+
+    def _cosines_as_given(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
         """Cosines without the rounding that unit vectors bring, for ties with the threshold."""
-        left, right = rescaled(self._vectors[one.rows]), rescaled(self._vectors[other.rows])
+        left, right = rescaled(self._vectors[one]), rescaled(self._vectors[other])
         return left @ right.T / np.sqrt(np.outer((left * left).sum(1), (right * right).sum(1)))

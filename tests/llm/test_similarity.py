@@ -66,6 +66,20 @@ def test_distant_and_close_intervals_are_not_compared():
     assert join.compared < 0.3 * 4000**2 / 2
 
 
+@pytest.mark.parametrize("length", [8, 64, 1536])
+def test_outlines_lose_no_link_that_single_precision_cannot_tell(length):
+    rng = np.random.default_rng(length)
+    # With nothing in the second half, an outline's bound is as tight as it can be.
+    firsts, turns = rng.normal(size=(2, 600, length)) * (np.arange(length) < length // 2 - 1)
+    firsts = unit_length(firsts)
+    turns = unit_length(turns - firsts * (firsts * turns).sum(axis=1, keepdims=True))
+    cosines = 0.9 + rng.choice([-1e-8, 1e-8], (600, 1))
+    seconds = cosines * firsts + np.sqrt(1 - cosines**2) * turns
+    join = BlockJoin(Grid(np.eye(length, 4), 0.9), firsts, seconds).run(np.ones(1200, int))
+    linked = firsts @ seconds.T >= 0.9
+    assert join.degrees.tolist() == [*linked.sum(axis=1), *linked.sum(axis=0)]
+
+
 def test_odd_vectors(spark):
     alone = [None, [], [0, 0, 0], [0, 0, 0], [3, 1]]
     alone += [[3, None, 0], [3, math.nan, 0], [math.inf, 1, 0]]
