@@ -8,7 +8,6 @@ A word is first parted wherever no merge joins the two bytes, which cannot chang
 long run without blanks, such as Chinese text or Base64, takes no more rounds than its longest part.
 """
 
-import json
 import re
 from dataclasses import dataclass
 from pathlib import Path
@@ -23,6 +22,7 @@ from docferry.llm.arrays import changes, look_up, offsets_of, owners_of, ranges,
 from docferry.llm.batches import with_computed
 from docferry.llm.columns import whole_text
 from docferry.llm.text import MARK, OTHER, SPACE, byte_strings, character_classes, code_points, utf8
+from docferry.llm.vocabulary import read_vocabulary
 
 # What follows the apostrophe in the English contractions, which are words of their own.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
@@ -44,24 +44,16 @@ class BytePairCodec:
     special_ids: dict[str, int]
 
     @classmethod
-    def load(cls, path: str | Path) -> "BytePairCodec":
-        """Read a local file in the JSON format of the tokenizers library.
+    def load(cls, path: str | Path, *, match_special: bool = True) -> "BytePairCodec":
+        """Read a local file; see :func:`read_vocabulary` for the formats.
 
-        Raises ValueError for anything but plain byte-level BPE with the usual word pattern.
+        Without ``match_special``, the spelling of a special token is encoded as ordinary text, so
+        that no document can forge a marker such as the end of a text.
         """
-        definition = json.loads(Path(path).read_text("utf-8"))
-        _require_plain_byte_level(definition)
-        vocabulary, alphabet = definition["model"]["vocab"], _byte_alphabet()
-        merges = [m.split(" ") if isinstance(m, str) else m for m in definition["model"]["merges"]]
-        left, right, merged = (
-            np.int32([[vocabulary[a], vocabulary[b], vocabulary[a + b]] for a, b in merges])
-            .reshape(-1, 3)
-            .T
-        )
-        special = {token["content"]: token["id"] for token in definition["added_tokens"]}
-        spellings = {n: t.encode() for t, n in special.items()}
-        for token in vocabulary.keys() - special.keys():
-            spellings[vocabulary[token]] = bytes(map(alphabet.get, token))
+        ids, merges, special = read_vocabulary(path)
+        triples = np.int32([[ids[a], ids[b], ids[a + b]] for a, b in merges])
+        left, right, merged = triples.reshape(-1, 3).T
+        spellings = {n: t for t, n in ids.items()} | {n: t.encode() for t, n in special.items()}
         tokens = [spellings.get(number, b"") for number in range(max(spellings) + 1)]
         made_at = np.full(len(tokens), -1)
         made_at[merged] = ranks = np.arange(len(merges))
@@ -74,18 +66,18 @@ class BytePairCodec:
         joinable = np.zeros((256, 256), bool)
         joinable[token_bytes[token_offsets[left + 1] - 1], token_bytes[token_offsets[right]]] = True
         return cls(
-            byte_ids=np.int32([vocabulary[sign] for sign in sorted(alphabet, key=alphabet.get)]),
+            byte_ids=np.int32([ids[bytes([byte])] for byte in range(256)]),
             pair_keys=keys[order],
             pair_ranks=order.astype(np.int32),
             merged_ids=merged.copy(),
             joinable=joinable,
             token_bytes=token_bytes,
             token_offsets=token_offsets,
-            special_ids=special,
+            special_ids=special if match_special else {},
         )
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The token ids of each text. The spelling of a special token becomes that token."""
+        """The token ids of each text. A spelling in ``special_ids`` becomes that token."""
         passages, passage_counts, special = self._split_at_special_tokens(texts)
         data, passage_offsets = utf8(passages)
         character_starts = np.flatnonzero(data & 0xC0 != 0x80)
@@ -224,26 +216,3 @@ def _every_other_in_a_row(places: np.ndarray) -> np.ndarray:
 
 def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left.astype(np.int64) << 32 | right
-
-
-def _byte_alphabet() -> dict[str, int]:
-    """The byte for each sign of a vocabulary: visible Latin-1 as it is, the rest from U+0100 on."""
-    visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
-    hidden = sorted(set(range(256)) - set(visible))
-    return {chr(b): b for b in visible} | {chr(256 + n): b for n, b in enumerate(hidden)}
-
-
-def _require_plain_byte_level(definition: dict) -> None:
-    model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
-    model_extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
-    token_extras = ("single_word", "lstrip", "rstrip")
-    if (
-        model.get("type", "BPE") != "BPE"
-        or splitter.get("type") != "ByteLevel"
-        or splitter.get("add_prefix_space")
-        or not splitter.get("use_regex", True)
-        or definition.get("normalizer")
-        or any(map(model.get, model_extras))
-        or any(token.get(extra) for token in definition["added_tokens"] for extra in token_extras)
-    ):
-        raise ValueError("Only plain byte-level BPE tokenizers are supported")

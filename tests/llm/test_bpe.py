@@ -1,5 +1,6 @@
-"""Encoding and decoding agree with the tokenizers library."""
+"""Encoding and decoding agree with the tokenizers and tiktoken libraries."""
 
+import base64
 import hashlib
 import os
 import random
@@ -11,6 +12,7 @@ from unittest.mock import Mock
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import tiktoken
 from tokenizers import Tokenizer
 
 from docferry.llm import bpe, jobs
@@ -18,6 +20,9 @@ from docferry.llm.bpe import BytePairCodec, decode, encode
 from tests.helpers import assert_rows, frame, plan_of
 from tests.llm.brute_force import ODD_TEXTS
 
+# How byte-level BPE usually cuts a text into words.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 
 @pytest.fixture(scope="module")
 def path() -> Path:
@@ -82,6 +87,26 @@ def test_round_trip_of_odd_rows(spark, codec):
     assert_rows(decode(odd_ids, codec).select("decoded"), [("",), ("ab",)])
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
+def test_rank_files(path, name):
+    entries = map(str.split, path.with_name(name).read_text().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
+    known = tiktoken.Encoding(name, pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    rng, tokens = random.Random(4), list(ranks)
+    texts = [b"".join(rng.choices(tokens, k=8)).decode(errors="ignore") for _ in range(20_000)]
+    codec = BytePairCodec.load(path.with_name(name))
+    ids = codec.encode(pa.array(texts))
+    assert ids.to_pylist() == list(map(known.encode_ordinary, texts))
+    assert codec.decode(ids).to_pylist() == texts
+
+
+def test_special_tokens_as_ordinary_text(path):
+    codec, library = BytePairCodec.load(path, match_special=False), Tokenizer.from_file(str(path))
+    library.encode_special_tokens, texts = True, ["one<|endoftext|> two"]
+    assert codec.encode(pa.array(texts)).to_pylist() == library_ids(library, texts)
+    assert codec.decode(pa.array([[50256]])).to_pylist() == ["<|endoftext|>"]
+
+
 def test_other_kinds_of_tokenizer_are_refused(path):
     with pytest.raises(ValueError, match="byte-level"):
         BytePairCodec.load(path.with_name("word_bpe_49k.json"))
