@@ -1,6 +1,7 @@
 """One run of a load: map a collection, write it bucket by bucket, record and validate it."""
 
 import logging
+import math
 import threading
 from collections.abc import Sequence
 from contextlib import nullcontext
@@ -36,6 +37,7 @@ log = logging.getLogger(__name__)
 LATEST = "latest"
 DUPLICATE_KEY = "duplicate key"
 LOGGED_KEYS = 10
+DEFAULT_WAVES = 4
 
 # Marks a snapshot as whole, and says which columns it has.
 _SHAPE_FILE = "_shape"
@@ -54,8 +56,8 @@ class LoadPlan:
         buckets: Into how many partitions the keys are hashed. Each is committed and resumed whole.
         split: Make the partitions ranges of the source instead. Each reads only its own rows, and
             is committed as it ends. The source must enforce the key.
-        buckets_per_commit: How many partitions one Spark job writes; by default all buckets, or
-            one range. Smaller waves lose less work when a run stops.
+        buckets_per_commit: How many partitions one Spark job writes; see :meth:`wave_size` for the
+            default. Smaller waves lose less work when a run stops.
         parallel_waves: How many such jobs run side by side.
         snapshot_source: Whether to read the source once into a work folder, from which the waves
             draw, and also a run that resumes this one after a stop. By default that is done
@@ -95,7 +97,7 @@ class LoadPlan:
             raise ValueError(f"resume takes the id of a run or '{LATEST}', not '{self.resume}'")
         if self.truncate and self.resume:
             raise ValueError("A resumed run cannot empty the target, which holds finished buckets")
-        if self.buckets < 1 or self.wave_size < 1:
+        if self.buckets < 1 or self.buckets_per_commit is not None and self.buckets_per_commit < 1:
             raise ValueError("A load needs at least one bucket, and at least one per commit")
         if self.attempts < 1 or self.parallel_waves < 1:
             raise ValueError("attempts and parallel_waves must be at least 1")
@@ -104,11 +106,15 @@ class LoadPlan:
         if self.progress_every < 0 or self.sample_size < 0:
             raise ValueError("progress_every and sample_size cannot be negative")
 
-    @property
-    def wave_size(self) -> int:
-        if self.buckets_per_commit is None:
-            return 1 if self.split else self.buckets
-        return self.buckets_per_commit
+    def wave_size(self, target: Target) -> int:
+        """The partitions of one Spark job, so few by default that a stop keeps finished work.
+
+        That is one range, or a quarter of the buckets. A target that commits each bucket by itself
+        gets them all at once.
+        """
+        if self.buckets_per_commit or self.split:
+            return self.buckets_per_commit or 1
+        return self.buckets if target.commits_by_bucket else math.ceil(self.buckets / DEFAULT_WAVES)
 
     def with_key(self, source: DataFrame, target: Target) -> Self:
         """The plan with its key resolved: its own, or the target's, or else the first column."""
@@ -187,7 +193,8 @@ class LoadRun:
             ranges=_range_rows(plan.split, self._bounds) if plan.split else (),
             log=run_log,
         )
-        several_scans = not plan.split and plan.wave_size < plan.buckets
+        self._wave_size = plan.wave_size(target)
+        several_scans = not plan.split and self._wave_size < plan.buckets
         wanted = several_scans if plan.snapshot_source is None else plan.snapshot_source
         if wanted and self.pending:
             self._use_snapshot(previous)
@@ -205,7 +212,7 @@ class LoadRun:
         """Write some partitions wave by wave, and record each as passed or failed when it ends."""
         plan, partitions = self._plan, [number for number in partitions if number in self.pending]
         self.pending = sorted(set(self.pending).difference(partitions))
-        waves = [partial(self._write_wave, wave) for wave in batched(partitions, plan.wave_size)]
+        waves = [partial(self._write_wave, wave) for wave in batched(partitions, self._wave_size)]
         in_parallel(self._spark, *waves, at_once=plan.parallel_waves)
 
     def rows_of(self, wave: Sequence[int]) -> DataFrame:
@@ -233,7 +240,7 @@ class LoadRun:
             path = work_folder(self._spark, "source")
             try:
                 rows = self._in_buckets(self.pending)
-                folders = [BUCKET] if self._plan.wave_size < self._partitions else []
+                folders = [BUCKET] if self._wave_size < self._partitions else []
                 rows.write.partitionBy(*folders).parquet(path)
             except Exception as error:
                 log.warning("Each wave reads the source; no snapshot: %s", error_text(error))

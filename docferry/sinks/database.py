@@ -52,6 +52,8 @@ class DatabaseTarget(Target):
     case or trailing blanks, and gives even ranges for reading the table in parallel.
     """
 
+    commits_by_bucket = True
+
     def __init__(self, store: TableStore, name: str, database: Database):
         super().__init__(store, name)
         self.database, self.concurrency = database, database.connections

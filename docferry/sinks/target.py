@@ -48,6 +48,8 @@ class Target(ABC):
 
     # How many parts may be published side by side.
     concurrency = 1
+    # Whether each bucket is a part of its own, however many are staged together.
+    commits_by_bucket = False
 
     def __init__(self, store: TableStore, name: str):
         self.store = store

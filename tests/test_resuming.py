@@ -54,6 +54,16 @@ def test_waves_and_the_resumed_run_share_one_scan_of_the_source(spark, numbers,
     assert_rows(target.read(), numbers.selectExpr("*", "IF(md5(id) < '8', 1, 2)"))
 
 
+def test_a_stopped_load_keeps_finished_work_without_any_setting(numbers, target, ledger):
+    plan = LoadPlan("shop.things", FlatMapping())
+    with pytest.raises(Stopped):
+        Drill(numbers, plan, target, ledger, failures={}, stopped=15).complete()
+    assert_rows(target.read(), numbers.where("md5(id) < 'c'"))
+    report = run_load(numbers, replace(plan, resume="latest"), target, ledger).require_success()
+    assert sorted(report.outcome.passed) == [12, 13, 14, 15]
+    assert_rows(target.read(), numbers)
+
+
 @pytest.mark.parametrize(
     ("name", "job"),
     [
