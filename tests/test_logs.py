@@ -1,5 +1,7 @@
 """Log analyses on short logs. All lines are made up for the tests."""
 
+import pytest
+
 from docferry.logs import diagnosis, jobs, partitions
 from docferry.logs.error_groups import error_groups
 from docferry.logs.ingest import ingest_logs
@@ -82,6 +84,35 @@ def test_sampled_keys_overlap_only_within_a_run(spark):
     assert_rows(partitions.sample_key_overlap(lines), [("a.log", None, "id=a", 2, 1, 2)])
 
 
+def sample(partition: int, keys: str) -> str:
+    return f"Partition {partition} sample PKs (first 3): {keys}"
+
+
+@pytest.mark.parametrize("run_bytes", [0, 10, 1000])
+def test_short_and_long_runs_count_odd_samples_alike(spark, run_bytes):
+    texts = [sample(1, "a"), sample(2, "a"), None, "", sample(3, ""), "Initialized run 1"]
+    texts += [sample(7, "a, b, b, , c"), sample(4, "b, a, "), sample(7, "a, c"), sample(9, "a, B")]
+    texts += [sample(10**30, "a, c"), f"Initialized run 2 {sample(0, 'b')}", sample(5, "a, b")]
+    rows = [(name, GAP * n, text) for name in ("a.log", None) for n, text in enumerate(texts)]
+    lines = frame(spark, "load_logs", [*rows, *rows[:10], ("a.log", None, sample(8, "a"))])
+    expected = [(None, "a", 2, 1, 2), (5 * GAP, "a", 3, 4, 9), (5 * GAP, "b", 3, 0, 7)]
+    assert_rows(
+        partitions.sample_key_overlap(lines, run_bytes),
+        [(name, *row) for name in ("a.log", None) for row in expected],
+    )
+
+
+def test_only_the_keys_of_long_runs_are_shuffled_one_by_one(spark):
+    def shuffles_keys(overlap) -> bool:
+        assert overlap.collect() == [("a.log", None, "hot", 50, 0, 49)]
+        steps = plan_of(overlap).partition("== Initial Plan ==")[0].splitlines()
+        return any("Exchange hashpartitioning" in step and "key_text" in step for step in steps)
+
+    lines = log_of(spark, *(sample(number, f"hot, own{number}") for number in range(50)))
+    assert not shuffles_keys(partitions.sample_key_overlap(lines))
+    assert shuffles_keys(partitions.sample_key_overlap(lines, run_bytes=100))
+
+
 def test_errors_fall_into_the_groups_that_they_were_made_from(spark):
     texts = [line(0, "all is well"), line(0, "splits are chosen", "WARN ")]
     for number, name in enumerate(["note", "city", "memo", "title", "body"]):
