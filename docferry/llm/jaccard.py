@@ -8,8 +8,9 @@ the overlap of every pair. Only the parts of it that can reach the threshold are
 2. Rows that meet too few others of a fitting size are done. The rest are dealt into blocks of
    bounded size, so that likely partners share a block.
 3. Every block is multiplied with itself, which connects nearly all groups of copies.
-4. A row then visits every other block in which, by the size bounds, it may still have a partner
-   that it is not connected with. So a huge group of copies costs linear work, and no link is lost.
+4. A row then visits every other block in which, by the size bounds and the number of columns in
+   which they meet, it may still have a partner that it is not connected with. So a huge group of
+   copies costs linear work, a phrase shared by chance moves no text, and no link is lost.
 
 Shingles are identified by 64-bit hashes, and whole sets by 128-bit hashes.
 """
@@ -19,7 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -177,7 +178,7 @@ def _with_first_of_equals(profiles: DataFrame) -> DataFrame:
 
 
 def _candidates(profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """(id, size, leading) of the rows that meet others of a fitting size in enough columns.
+    """(id, size, leading, cool) of the rows that meet others of a fitting size in enough columns.
 
     Hot columns count as meetings unseen.
     """
@@ -197,35 +198,51 @@ def _candidates(profiles: DataFrame, similarity: Similarity) -> DataFrame:
         .where(f"meetings >= least({least}, {_SPARE} + {least} DIV {_SHINGLES_PER_SPARE})")
     )
     ids = materialize(sociable.select("id"), "sociable")
-    return listed_rows(profiles.select("id", "size", "leading"), ids, "id", "left_semi")
+    return listed_rows(profiles.select("id", "size", "leading", "cool"), ids, "id", "left_semi")
 
 
-def _entries(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+def _entries(candidates: DataFrame, similarity: Similarity, *, spare: bool = False) -> DataFrame:
     """Turn ``leading`` into (place, shingle, reach): the entries where similar rows can first meet.
 
     ``reach`` is the size of the largest row that is still similar if it lacks all earlier columns.
+    With ``spare``, the later entries in cool columns are kept too.
     """
     over, under = similarity.threshold.as_integer_ratio()
+    early = f"reach * {under} >= size * {over}"
     return (
         candidates.selectExpr("* EXCEPT (leading)", "posexplode(leading) AS (place, shingle)")
         .withColumn("reach", F.expr(f"(size - place) * {over + under} DIV {over} - size"))
-        .where(f"reach * {under} >= size * {over}")
+        .where(f"{early} OR place < cool" if spare else early)
     )
 
 
+def _with_column_totals(entries: DataFrame) -> DataFrame:
+    """Add the number of ``rows`` in each entry's column, and the ``best`` (place, id) of them.
+
+    A cool column is short, so one shuffle can gather it. Hot ones are summed up and joined back.
+    """
+    in_column = """OVER (PARTITION BY shingle ORDER BY place, id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""
+    best = f"struct(first(place) {in_column} AS place, first(id) {in_column} AS id)"
+    cool, hot = entries.where("place < cool"), entries.where("place >= cool")
+    cool = cool.select("*", *named(rows=f"count(*) {in_column}", best=best))
+    totals = hot.groupBy("shingle").agg(*named(rows="count(*)", best="min(struct(place, id))"))
+    return cool.unionByName(attach(hot, totals, ["shingle"]))
+
+
 def _deal_into_blocks(entries: DataFrame, block_rows: int) -> DataFrame:
     """(id, leader, block): rows follow a leader, whose followers fill as many blocks as they need.
 
     A row's leader is the most typical row of its fullest column: the one with the fewest rarer
     shingles. In a group of near copies that is the original.
     """
-    columns = entries.groupBy("shingle").agg(*named(rows="count(*)", best="min(struct(place, id))"))
     followers = (
-        attach(entries, columns, ["shingle"])
+        _with_column_totals(entries)
         .where("rows > 1")
         .groupBy("id")
         .agg(*named(size="max(size)", leader="min(struct(-rows, best)).best.id"))
     )
+    followers = materialize(followers, "followers")
     blocks = f"ceil(sum(1 + size / {_ENTRIES_PER_ROW}) / {block_rows})"
     followings = followers.groupBy("leader").agg(*named(blocks=blocks))
     return attach(followers, followings, ["leader"]).select(
@@ -233,42 +250,65 @@ def _deal_into_blocks(entries: DataFrame, block_rows: int) -> DataFrame:
     )
 
 
+def _mixed_entries(entries: DataFrame) -> DataFrame:
+    """The entries in columns that span several blocks and components, with the ``largest`` one."""
+    spans = "min(block) < max(block) AND min(component) < max(component)"
+    mixed = entries.groupBy("shingle").agg(*named(spans=spans)).where("spans").select("shingle")
+    entries = materialize(listed_rows(entries, materialize(mixed, "mixed"), "shingle"), "entries")
+    largest = (
+        entries.groupBy("shingle", "component")
+        .agg(*named(rows="count(*)"))
+        .groupBy("shingle")
+        .agg(*named(largest="max(struct(rows, component)).component"))
+    )
+    return materialize(attach(entries, largest, ["shingle"]), "entries")
+
+
 def _open_visits(
     candidates: DataFrame, homes: DataFrame, components: DataFrame, similarity: Similarity
 ) -> DataFrame:
     """(id, block): the other blocks in which a row may have a partner from another component.
 
     In each column the rows of the largest component stay at home, so they never meet each other.
-    Of any other two rows, the one from the higher block visits.
+    Of any other two rows, the one from the higher block visits, if their overlap can suffice. Two
+    rows share at most the leading columns in which they meet, of which hot ones count unseen, and
+    the longer of their two tails: the columns after the leading ones.
     """
+    over, under = similarity.threshold.as_integer_ratio()
     located = (
         candidates.join(broadcast_if_small(homes.drop("leader")), "id")
         .join(broadcast_if_small(components), "id", "left")
         .withColumn("component", F.coalesce("component", "id"))
+        .select("*", *named(hot="size(leading) - cool", tail="size - size(leading)"))
     )
-    placed = _entries(materialize(located, "located"), similarity)
-    mixed = (
-        placed.groupBy("shingle", "component")
-        .agg(*named(rows="count(*)"))
-        .groupBy("shingle")
-        .agg(*named(largest="max(struct(rows, component)).component", components="count(*)"))
-        .where("components > 1")
-    )
-    placed = materialize(listed_rows(placed, materialize(mixed, "mixed"), "shingle"), "entries")
+    placed = _mixed_entries(_entries(materialize(located, "located"), similarity, spare=True))
     hosts = placed.groupBy("shingle", F.col("block").alias("host")).agg(
         *named(
             least_size="min(size)",
+            most_size="max(size)",
             most_reach="max(reach)",
+            most_tail="max(tail)",
             sole_component="IF(min(component) = max(component), min(component), NULL)",
             stays_home="bool_or(component = largest)",
         )
     )
+    due = """component != largest AND (host < block OR stays_home)
+        AND least_size <= reach AND size <= most_reach"""
+    prospects = named(
+        due="bool_or(due)",
+        most_overlap="count_if(place < cool) + max(hot) + max(greatest(tail, most_tail))",
+        least_size_sum="min(size + least_size)",
+    )
     return (
-        attach(placed.where("component != largest"), hosts, ["shingle"])
-        .where("host < block OR host > block AND stays_home")
-        .where("NOT component <=> sole_component AND least_size <= reach AND size <= most_reach")
+        attach(placed.where("place < cool OR component != largest"), hosts, ["shingle"])
+        .where("host != block AND NOT component <=> sole_component")
+        .where(f"least_size * {over} <= size * {under} AND size * {over} <= most_size * {under}")
+        .withColumn("due", F.expr(due))
+        .where("due OR place < cool")
+        .groupBy("id", "host")
+        .agg(*prospects)
+        .where(f"due AND most_overlap * {over + under} >= least_size_sum * {over}")
         .selectExpr("id", "host AS block")
-        .distinct()
     )
 
 

@@ -8,12 +8,12 @@ import duckdb
 import numpy as np
 import pytest
 
-from docferry.llm import definitions, jobs
+from docferry.llm import definitions, jaccard, jobs
 from docferry.llm.components import connected_components, unite
 from docferry.llm.embeddings import near_duplicate_vectors
 from docferry.llm.grid import BlockJoin, Grid, unit_length
 from docferry.llm.jaccard import drop_near_duplicates, similar_texts
-from tests.helpers import assert_rows, frame, options
+from tests.helpers import assert_rows, frame, options, plan_of
 from tests.llm import brute_force
 from tests.llm.brute_force import ODD_TEXTS, prose
 
@@ -125,6 +125,44 @@ def test_jaccard_join_loses_no_link_between_blocks(spark, width, threshold, bits
         assert_rows(found, brute_force.similar_texts(keyed, width, threshold))
 
 
+def results_of(monkeypatch, step: str) -> list:
+    """A list that fills with what a step of the Jaccard join returns."""
+    original, results = getattr(jaccard, step), []
+
+    def recording(*arguments):
+        results.append(original(*arguments))
+        return results[-1]
+
+    monkeypatch.setattr(jaccard, step, recording)
+    return results
+
+
+def test_leaders_are_chosen_once_and_a_word_shared_by_chance_moves_no_text(spark, monkeypatch):
+    homes = results_of(monkeypatch, "_deal_into_blocks")
+    visits = results_of(monkeypatch, "_open_visits")
+    # Two unrelated groups of near copies. Each copy has its rarest word in the other group too.
+    originals = [" ".join(f"{letter}{number}" for number in range(100)) for letter in "ab"]
+    keyed = dict(enumerate(f"{text} {rare}" for text in originals for rare in "xyz"))
+    found = similar_texts(frame(spark, TEXTS, keyed.items()), width=1, counter_bits=16)
+    assert_rows(found, [(key, 101, key // 3 * 3) for key in keyed])
+    assert visits[0].isEmpty()
+    assert "shingle" not in plan_of(homes[0])
+
+
+@pytest.mark.parametrize("hot_column", [0, 8, 500])
+def test_visits_keep_links_at_the_threshold_among_odd_rows(spark, monkeypatch, hot_column):
+    monkeypatch.setattr(jaccard, "HOT_COLUMN", hot_column)
+    # Sliding windows, of which neighbours share exactly four fifths, and texts within texts.
+    spans = [(f"s{n}", step * n, (step + 9) * n) for n in (1, 4, 30) for step in range(12)]
+    spans += [(f"n{n}", 0, end * n) for n in (1, 3) for end in (63, 80, 100, 125)]
+    texts = [" ".join(f"{stem}-{at}" for at in range(start, end)) for stem, start, end in spans]
+    keyed = dict(enumerate([*texts, None, "", " "]))
+    rows = [*keyed.items(), *keyed.items(), (None, texts[0])]
+    expected = [row[:3] for row in brute_force.similar_texts(keyed, 1, "0.8")]
+    found = similar_texts(frame(spark, TEXTS, rows), width=1, block_rows=1, counter_bits=16)
+    assert_rows(found, [*expected, *expected, (None, 9, None)])
+
+
 def test_jaccard_join_on_odd_rows(spark):
     numbers = [f"w{number}" for number in range(12)]
     # Nine of ten shingles are shared, which is exactly enough; only A to Z are lower-cased.
